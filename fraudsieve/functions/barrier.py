@@ -1,4 +1,4 @@
-"""Keeping a costly expression from being evaluated more than once per row."""
+"""Two wrappers that leave a value as it is, but change how Spark computes it."""
 
 from __future__ import annotations
 
@@ -15,3 +15,12 @@ def evaluated_once(costly: Column) -> Column:
     output can't be copied in this way.
     """
     return F.explode(F.array(costly))
+
+
+def compiled_in_pieces(wide: Column) -> Column:
+    """The same value, in a projection that is compiled apart from its neighbours, into small methods.
+
+    Spark would otherwise fuse the scan and dozens of features into one method of over 8,000 bytes,
+    which the JVM never optimizes. It fuses no projection that holds a lambda, however trivial.
+    """
+    return F.when(F.expr("forall(array(0), any -> true)"), wide)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fraudsieve.functions.clock import clock_seconds
 from fraudsieve.functions.triage import flag
 from fraudsieve.model.forest import STANDARD_FOREST, ForestSettings, FraudModel
-from fraudsieve.model.preprocessing import TrainingSet, as_vector
+from fraudsieve.model.preprocessing import INPUTS, TrainingSet
 from fraudsieve.operators.latest import with_current_label
 from fraudsieve.operators.ranking import ranking_quality
 from fraudsieve.schema import AMOUNT_FLAGS, MODEL_INPUTS, RAW_INPUTS
@@ -34,14 +34,13 @@ class _Trials:
 
     def __init__(self, train: DataFrame, validation: DataFrame):
         self._training = TrainingSet.prepare(train)
-        standardized = self._training.preprocessing.standardize(spread(validation), "class_label AS actual_fraud")
-        self._validation = checkpoint(standardized)
+        prepared = self._training.preprocessing.apply(spread(validation))
+        self._validation = checkpoint(prepared.selectExpr("class_label AS actual_fraud", INPUTS))
 
     def measure(self, settings: ForestSettings, inputs: Sequence[str] | None, labels: Mapping) -> DataFrame:
         """One row with the ``labels`` of a trial and its forest's quality on validation."""
         model = FraudModel.grow(self._training, settings, inputs)
-        vectors = self._validation.select("actual_fraud", as_vector(model.inputs).alias("features"))
-        return ranking_quality(model.score_vectors(vectors)).select(
+        return ranking_quality(model.score_prepared(self._validation)).select(
             *(F.lit(value).alias(name) for name, value in labels.items()),
             F.col("transactions").alias("validation_rows"),
             "roc_auc",

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve import policy
 from fraudsieve.functions.barrier import evaluated_once
-from fraudsieve.model.preprocessing import Preprocessing, TrainingSet, as_vector
-from fraudsieve.operators.features import add_features
+from fraudsieve.model.preprocessing import INPUTS, Preprocessing, TrainingSet
 from fraudsieve.session import run_together
 from fraudsieve.sources import storage
 from fraudsieve.sources.commits import Releases
@@ -91,23 +90,23 @@ class FraudModel:
         groves = run_together(examples.sparkSession, grow_grove, range(len(sizes)))
         return cls(training.preprocessing, settings, inputs, groves)
 
-    def features(self, payments: DataFrame) -> DataFrame:
-        """Raw payments with their features under the model's frozen cutoffs."""
-        return add_features(payments, self.preprocessing.cutoffs)
-
     def score(self, payments: DataFrame) -> DataFrame:
         """Raw payments with their features and ``fraud_probability``. Features keep their gaps."""
-        vector = as_vector(map(self.preprocessing.standardized_sql, self.inputs))
-        return self.score_vectors(self.features(payments).withColumn("features", vector)).drop("features")
+        return self.score_prepared(self.preprocessing.apply(payments)).drop(INPUTS)
+
+    def with_vector(self, prepared: DataFrame) -> DataFrame:
+        """Add the ``features`` vector that the groves read, to rows that have their standardized ``INPUTS``."""
+        return prepared.withColumn("features", self.preprocessing.vector(self.inputs))
 
-    def score_vectors(self, rows: DataFrame) -> DataFrame:
-        """Add ``fraud_probability``, the mean vote of all trees, to rows with a standardized ``features`` vector."""
+    def score_prepared(self, prepared: DataFrame) -> DataFrame:
+        """Add ``fraud_probability``, the mean vote of all trees, to rows that have their standardized ``INPUTS``."""
+        rows = self.with_vector(prepared)
         votes = {f"_vote_{number}": grove for number, grove in enumerate(self.groves)}
         for vote, grove in votes.items():
             outputs = {grove.probabilityCol: vote, grove.rawPredictionCol: "", grove.predictionCol: ""}
             rows = grove.transform(rows, outputs)
         total = reduce(operator.add, (vector_to_array(vote)[1] * grove.getNumTrees for vote, grove in votes.items()))
-        return rows.withColumn("fraud_probability", evaluated_once(total / self.tree_count)).drop(*votes)
+        return rows.withColumn("fraud_probability", evaluated_once(total / self.tree_count)).drop("features", *votes)
 
     @property
     def tree_count(self) -> int:

@@ -6,18 +6,20 @@ import math
 from functools import reduce
 
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudsieve import policy
+from fraudsieve.functions.triage import is_alert
 from fraudsieve.model.forest import TREES_PER_GROVE, FraudModel
-from fraudsieve.model.preprocessing import as_vector
+from fraudsieve.model.preprocessing import INPUTS
 from fraudsieve.operators.joins import join_lookup
 from fraudsieve.operators.quantiles import column_name
 from fraudsieve.operators.ranking import ranking_quality
 from fraudsieve.session import small_table
 from fraudsieve.sources.scratch import checkpoint
+from fraudsieve.sources.tables import spread
 
 ROWS_PER_RING = 1000
 
@@ -34,17 +36,17 @@ def impurity_importance(spark: SparkSession, model: FraudModel) -> DataFrame:
     return shares.withColumn("importance_rank", _importance_rank("importance"))
 
 
-def pair_with_donors(rows: DataFrame, repeats: int, seed: int) -> DataFrame:
-    """For each ``repeat``, give every row the ``inputs`` of a random other row as ``donor``.
+def pair_with_donors(rows: DataFrame, count: int, repeats: int, seed: int) -> DataFrame:
+    """For each ``repeat``, give each of ``count`` rows the ``INPUTS`` of a random other row as ``donor``.
 
     Rows are dealt at random into rings of about ``ROWS_PER_RING``, and each passes its inputs to
     its neighbour. Every row gives and receives once, so this is a permutation, without a global sort.
     """
-    rings = max(1, math.ceil(rows.count() / ROWS_PER_RING))
+    rings = max(1, math.ceil(count / ROWS_PER_RING))
     draw = F.xxhash64(F.lit(seed), "repeat", "txn_id")
     ring = Window.partitionBy("repeat", F.pmod(draw, F.lit(rings))).orderBy(draw, "txn_id")
     repeated = rows.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
-    return repeated.withColumn("donor", F.coalesce(F.lead("inputs").over(ring), F.first("inputs").over(ring)))
+    return repeated.withColumn("donor", F.coalesce(F.lead(INPUTS).over(ring), F.first(INPUTS).over(ring)))
 
 
 def shuffled_importance(model: FraudModel, validation: DataFrame, repeats: int = 1, seed: int = policy.SEED) -> DataFrame:
@@ -53,26 +55,26 @@ def shuffled_importance(model: FraudModel, validation: DataFrame, repeats: int =
     All inputs are tried in one pass that scores each row once per input. ``repeats`` averages
     over several shuffles, which is worth its cost only on small tables.
     """
-    inputs = ", ".join(map(model.preprocessing.standardized_sql, model.inputs))
-    rows = model.features(validation).selectExpr("txn_id", "class_label AS actual_fraud", f"array({inputs}) AS inputs")
-    one_swapped = F.expr("transform(inputs, (own, at) -> if(at = column_no, donor[at], own))")
+    names, impurity = model.preprocessing.inputs, model.importances()
+    rows = model.preprocessing.apply(validation).selectExpr("txn_id", "class_label AS actual_fraud", INPUTS)
+    one_swapped = F.expr(f"transform({INPUTS}, (own, at) -> if(at = column_no, donor[at], own))")
     variants = (
-        pair_with_donors(rows, repeats, seed)
-        .withColumn("column_no", F.explode(F.sequence(F.lit(_UNSHUFFLED), F.lit(len(model.inputs) - 1))))
-        .select("column_no", "repeat", "actual_fraud", array_to_vector(one_swapped).alias("features"))
+        spread(checkpoint(pair_with_donors(rows, validation.count(), repeats, seed)))
+        .withColumn("column_no", F.explode(F.sequence(F.lit(_UNSHUFFLED), F.lit(len(names) - 1))))
+        .select("column_no", "repeat", "actual_fraud", one_swapped.alias(INPUTS))
     )
-    quality = ranking_quality(model.score_vectors(variants), ["column_no", "repeat"])
+    quality = ranking_quality(model.score_prepared(variants), ["column_no", "repeat"])
     per_input = quality.groupBy("column_no").agg(F.avg("average_precision").alias("shuffled"))
     baseline = F.max(F.when(F.col("column_no") == _UNSHUFFLED, F.col("shuffled"))).over(Window.partitionBy())
     return (
         per_input.withColumn("baseline", baseline)
         .where(F.col("column_no") != _UNSHUFFLED)
         .select(
-            column_name(model.inputs).alias("feature"),
+            column_name(names).alias("feature"),
             F.col("baseline").alias("baseline_average_precision"),
             F.col("shuffled").alias("shuffled_average_precision"),
             F.expr("baseline - shuffled").alias("importance"),
-            F.lit(list(model.importances().values()))[F.col("column_no")].alias("impurity_importance"),
+            F.lit([impurity.get(name, 0.0) for name in names])[F.col("column_no")].alias("impurity_importance"),
         )
         .withColumns(
             {
@@ -120,20 +122,15 @@ def leaf_credits(groves: list[DataFrame]) -> DataFrame:
     return checkpoint(trees.applyInPandas(walk, "tree int, leaf int, credits map<int, double>"))
 
 
-def explain_scores(model: FraudModel, credits: DataFrame, scored: DataFrame, strongest: int = 5) -> DataFrame:
-    """For each scored payment, the inputs that raised its score most, given the model's :func:`leaf_credits`.
+def explain_alerts(model: FraudModel, credits: DataFrame, payments: DataFrame, strongest: int = 5) -> DataFrame:
+    """For each payment that the model alerts on, its strongest inputs, given the model's :func:`leaf_credits`.
 
     The account is exact: ``base_probability`` plus the contributions of all inputs is the score.
     ``input_value`` is the input before filling and scaling, so it is null where it was missing.
     """
-    rows = checkpoint(
-        scored.select(
-            "txn_id",
-            "fraud_probability",
-            F.expr(f"array({', '.join(model.inputs)})").alias("input_values"),
-            as_vector(map(model.preprocessing.standardized_sql, model.inputs)).alias("features"),
-        )
-    )
+    alerts = model.score_prepared(model.preprocessing.apply(payments)).where(is_alert())
+    values = F.expr(f"array({', '.join(model.inputs)})").alias("input_values")
+    rows = checkpoint(alerts.select("txn_id", "fraud_probability", values, INPUTS))
     credited = join_lookup(_leaves_reached(model, rows), credits, ["tree", "leaf"], spread_by="txn_id")
     contributions = (
         credited.select("txn_id", F.explode("credits").alias("column_no", "credit"))
@@ -150,7 +147,7 @@ def explain_scores(model: FraudModel, credits: DataFrame, scored: DataFrame, str
     )
     return (
         ranked.where(F.col("input_rank").between(1, strongest))
-        .join(rows.drop("features"), "txn_id")
+        .join(rows.drop(INPUTS), "txn_id")
         .select(
             "txn_id",
             "fraud_probability",
@@ -166,6 +163,7 @@ def explain_scores(model: FraudModel, credits: DataFrame, scored: DataFrame, str
 def _leaves_reached(model: FraudModel, rows: DataFrame) -> DataFrame:
     """One row per payment and ``tree``, with the ``leaf`` in which the payment ends up."""
     reached = {f"_leaves_{number}": grove for number, grove in enumerate(model.groves)}
+    rows = model.with_vector(rows)
     for name, grove in reached.items():
         unused = dict.fromkeys([grove.probabilityCol, grove.rawPredictionCol, grove.predictionCol], "")
         rows = grove.transform(rows, {grove.leafCol: name, **unused})

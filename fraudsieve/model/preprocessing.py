@@ -7,21 +7,25 @@ Spark ML's ``Imputer`` takes an approximate median without interpolating, and it
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudsieve.functions.barrier import compiled_in_pieces
 from fraudsieve.functions.numeric import double_sql
 from fraudsieve.operators.features import Cutoffs, add_features
-from fraudsieve.operators.quantiles import exact_quantiles, long_values
+from fraudsieve.operators.quantiles import long_values, quantiles
 from fraudsieve.schema import model_inputs, raw_inputs_in
 from fraudsieve.session import cached
 from fraudsieve.sources import storage
 from fraudsieve.sources.scratch import checkpoint
 
+# The column that holds all standardized inputs of a payment, as an array.
+INPUTS = "inputs"
+
 ROWS_PER_TRAINING_TASK = 250_000
 FEWEST_TRAINING_TASKS = 4
 
@@ -32,7 +36,7 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 def fit_medians(train_features: DataFrame) -> dict[str, float]:
     """The exact median of each input that can be missing; 0 for one that is always missing."""
     inputs = [*raw_inputs_in(train_features.columns), "log_amount", "hour_proxy", "pca_anomaly_score"]
-    medians = exact_quantiles(train_features, {name: (name, [0.5]) for name in inputs})
+    medians = quantiles(train_features, {name: (name, [0.5]) for name in inputs})
     return {name: median.values[0.5] or 0.0 for name, median in medians.items()}
 
 
@@ -56,11 +60,6 @@ def balanced_weight(class_sizes: Mapping[int, int]) -> Column:
     return F.coalesce(*weights, F.lit(None).cast("double"))
 
 
-def as_vector(inputs: Iterable[str]) -> Column:
-    """Standardized columns as the dense vector that Spark ML takes."""
-    return array_to_vector(F.expr(f"array({', '.join(inputs)})"))
-
-
 @dataclass(frozen=True)
 class Preprocessing:
     """The frozen steps from a raw payment to standardized inputs. ``scaling`` holds means and deviations."""
@@ -89,15 +88,19 @@ class Preprocessing:
         """Names of the model inputs, in order."""
         return list(self.scaling)
 
-    def standardized_sql(self, name: str) -> str:
-        """SQL for one input of a feature table, filled and scaled."""
-        mean, deviation = self.scaling[name]
-        return f"({_filled_sql(name, self.medians)} - {double_sql(mean)}) / {double_sql(deviation or 1.0)}"
+    def apply(self, payments: DataFrame) -> DataFrame:
+        """Raw payments with their features, which keep their gaps, and the filled and scaled ``INPUTS``."""
+        values = ", ".join(
+            f"({_filled_sql(name, self.medians)} - {double_sql(mean)}) * {double_sql(1 / (deviation or 1))}"
+            for name, (mean, deviation) in self.scaling.items()
+        )
+        return add_features(payments, self.cutoffs).withColumn(INPUTS, compiled_in_pieces(F.expr(f"array({values})")))
 
-    def standardize(self, payments: DataFrame, *keep: str) -> DataFrame:
-        """The ``keep`` columns of raw payments, followed by their standardized inputs."""
-        inputs = (f"{self.standardized_sql(name)} AS {name}" for name in self.inputs)
-        return add_features(payments, self.cutoffs).selectExpr(*keep, *inputs)
+    def vector(self, names: Sequence[str]) -> Column:
+        """The named ones of the ``INPUTS``, as the dense vector that Spark ML takes."""
+        if list(names) == self.inputs:
+            return array_to_vector(INPUTS)
+        return array_to_vector(F.expr(f"array({', '.join(f'{INPUTS}[{self.inputs.index(name)}]' for name in names)})"))
 
     def write(self, spark: SparkSession, folder: str) -> None:
         """Save all three steps in a folder."""
@@ -130,12 +133,13 @@ class TrainingSet:
         needed = train.selectExpr("txn_id", "class_label", *raw_inputs_in(train.columns))
         with cached(needed.repartition(tasks, "txn_id").sortWithinPartitions("txn_id")) as laid_out:
             preprocessing = Preprocessing.fit(laid_out)
-            return cls(preprocessing, class_sizes, checkpoint(preprocessing.standardize(laid_out, "class_label")))
+            rows = checkpoint(preprocessing.apply(laid_out).select("class_label", INPUTS))
+        return cls(preprocessing, class_sizes, rows)
 
     def examples(self, inputs: Sequence[str]) -> DataFrame:
         """``label``, ``weight`` and ``features`` for a Spark ML estimator."""
         return self.rows.select(
             F.col("class_label").cast("double").alias("label", metadata=_TWO_CLASSES),
             balanced_weight(self.class_sizes).alias("weight"),
-            as_vector(inputs).alias("features"),
+            self.preprocessing.vector(inputs).alias("features"),
         )

@@ -27,8 +27,12 @@ def _pooling() -> Callable[[pd.DataFrame], pd.DataFrame]:
     """The pooling step as a closure, which reaches executors without this package being installed there."""
 
     def pool(steps: pd.DataFrame) -> pd.DataFrame:
+        # A step without fraud always joins the one before it, which leaves few for the loop.
+        ordered = steps.sort_values("score_from")
+        joining = dict(zip(steps.columns, ("first", "first", "last", "sum", "sum")))
+        runs = ordered.groupby((ordered["actual_frauds"].to_numpy() > 0).cumsum()).agg(joining)
         kept = []
-        for part, low, high, rows, frauds in steps.sort_values("score_from").itertuples(index=False, name=None):
+        for part, low, high, rows, frauds in runs.itertuples(index=False, name=None):
             while kept and kept[-1][4] * rows >= frauds * kept[-1][3]:
                 _, low, _, earlier_rows, earlier_frauds = kept.pop()
                 rows, frauds = rows + earlier_rows, frauds + earlier_frauds

@@ -13,18 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve import policy
-from fraudsieve.functions.barrier import evaluated_once
+from fraudsieve.functions.barrier import compiled_in_pieces, evaluated_once
 from fraudsieve.functions.clock import hour_of_day
 from fraudsieve.functions.numeric import double_sql
 from fraudsieve.functions.triage import flag
-from fraudsieve.operators.quantiles import Ranked, exact_quantiles, long_values
+from fraudsieve.operators.quantiles import Ranked, quantiles
 from fraudsieve.schema import extreme_flag, model_inputs, raw_inputs_in, signals_in
-from fraudsieve.session import small_table
 from fraudsieve.sources import storage
 
-# The sketch's own error is 1 / accuracy; the margin absorbs what merging many sketches adds.
-_SKETCH_MARGIN = 4
-
 
 @dataclass(frozen=True)
 class Cutoffs:
@@ -55,42 +51,11 @@ class Cutoffs:
         return cls(**storage.read_json(spark, f"{folder}/cutoffs.json"))
 
 
-def _cutoff_levels(columns: Sequence[str]) -> dict[str, tuple[str, list[float]]]:
-    """For each column that gets cutoffs, the value they describe and their quantile levels."""
-    amount = {"amount": ("amount", list(policy.AMOUNT_LEVELS.values()))} if "amount" in columns else {}
-    return amount | {signal: (f"abs({signal})", [policy.TAIL_LEVEL]) for signal in signals_in(columns)}
-
-
-def cutoff_quantiles(train: DataFrame) -> dict[str, Ranked]:
-    """The exact quantiles behind the cutoffs, for the amount and signal columns that are present."""
-    return exact_quantiles(train, _cutoff_levels(train.columns))
-
-
-def sketch_cutoffs(train: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """All cutoffs from a single scan, each within ``rank_error`` of its quantile level."""
-    wanted = _cutoff_levels(train.columns)
-    levels = sorted({level for _, column_levels in wanted.values() for level in column_levels})
-    cutoffs = [
-        (column_no, name, level, levels.index(level))
-        for column_no, column in enumerate(wanted)
-        for name, level in (policy.AMOUNT_LEVELS if column == "amount" else {column: policy.TAIL_LEVEL}).items()
-    ]
-    sketches = (
-        long_values(nan_to_null(train), [value for value, _ in wanted.values()])
-        .groupBy("column_no")
-        .agg(
-            F.count("value").alias("values_used"),
-            F.percentile_approx("value", levels, round(_SKETCH_MARGIN / rank_error)).alias("quantiles"),
-        )
-    )
-    schema = "column_no int, cutoff_name string, quantile_level double, level_no int"
-    return (
-        small_table(train.sparkSession, cutoffs, schema)
-        .join(sketches, "column_no", "left")
-        .selectExpr(
-            "cutoff_name", "quantile_level", "coalesce(values_used, 0) AS values_used", "quantiles[level_no] AS cutoff"
-        )
-    )
+def cutoff_quantiles(train: DataFrame, rank_error: float = 0.0) -> dict[str, Ranked]:
+    """The quantiles behind the cutoffs, for the amount and signal columns that are present."""
+    amount = {"amount": ("amount", list(policy.AMOUNT_LEVELS.values()))} if "amount" in train.columns else {}
+    tails = {signal: (f"abs({signal})", [policy.TAIL_LEVEL]) for signal in signals_in(train.columns)}
+    return quantiles(train, amount | tails, rank_error)
 
 
 def nan_to_null(payments: DataFrame) -> DataFrame:
@@ -101,30 +66,31 @@ def nan_to_null(payments: DataFrame) -> DataFrame:
     )
 
 
-def add_measures(payments: DataFrame) -> DataFrame:
-    """Add the features that need no cutoffs.
-
-    A table without a time column is treated as daytime at hour 0, and one without signals as
-    having no anomaly. A missing value in a column that exists stays missing.
-    """
-    signals = signals_in(payments.columns)
+def _measures(columns: Sequence[str]) -> dict[str, Column]:
+    signals = signals_in(columns)
     magnitude = " + ".join(f"coalesce(abs({signal}), 0)" for signal in signals)
     present = " + ".join(f"int({signal} IS NOT NULL)" for signal in signals)
-    timed = "time_sec" in payments.columns
-    return nan_to_null(payments).withColumns(
-        {
-            "log_amount": F.log1p("amount"),
-            "hour_proxy": hour_of_day() if timed else F.lit(0),
-            "is_night_proxy": flag(hour_of_day().isin(*policy.NIGHT_HOURS)) if timed else F.lit(0),
-            "pca_anomaly_score": F.expr(f"try_divide({magnitude}, {present})") if signals else F.lit(0.0),
-        }
-    )
+    anomaly = F.expr(f"try_divide({magnitude}, {present})") if signals else F.lit(0.0)
+    timed = "time_sec" in columns
+    return {
+        "log_amount": F.log1p("amount"),
+        "hour_proxy": hour_of_day() if timed else F.lit(0),
+        "is_night_proxy": flag(hour_of_day().isin(*policy.NIGHT_HOURS)) if timed else F.lit(0),
+        "pca_anomaly_score": compiled_in_pieces(anomaly),
+    }
+
+
+def add_measures(payments: DataFrame) -> DataFrame:
+    """Add only the features that need no cutoffs."""
+    return nan_to_null(payments).withColumns(_measures(payments.columns))
 
 
 def add_features(payments: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     """The table's other columns followed by all model inputs, in one pass without a shuffle.
 
-    Comparisons with cutoffs are strict, and a missing value or cutoff never sets a flag.
+    Comparisons with cutoffs are strict, and a missing value or cutoff never sets a flag. A table
+    without a time column is treated as daytime at hour 0, and one without signals as having no
+    anomaly, but a missing value in a column that exists stays missing.
     """
     extremes = {
         extreme_flag(signal): f"abs({signal}) > {double_sql(cutoffs.tails.get(signal))}"
@@ -136,11 +102,17 @@ def add_features(payments: DataFrame, cutoffs: Cutoffs) -> DataFrame:
         "is_micro_amount": f"amount < {double_sql(cutoffs.amount_micro)}",
         **extremes,
     }
+    flags = {name: f"if({condition}, 1, 0)" for name, condition in conditions.items()}
+    derived = {
+        **_measures(payments.columns),
+        **{name: F.expr(sql) for name, sql in flags.items()},
+        "extreme_v_count": compiled_in_pieces(F.expr(" + ".join(map(flags.get, extremes)) or "0")),
+    }
     inputs = model_inputs(payments.columns)
     return (
-        add_measures(payments)
-        .withColumns({name: F.expr(f"if({condition}, 1, 0)") for name, condition in conditions.items()})
-        .withColumn("extreme_v_count", evaluated_once(F.expr(" + ".join(extremes) or "0")))
+        nan_to_null(payments)
+        .withColumns(derived)
+        .withColumn("extreme_v_count", evaluated_once(F.col("extreme_v_count")))
         .selectExpr(*(f"`{name}`" for name in payments.columns if name not in inputs), *inputs)
     )
 

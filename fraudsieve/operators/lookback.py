@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fraudsieve.functions.clock import DAY, HOUR, period_no
 from fraudsieve.functions.rules import is_test_charge
 from fraudsieve.operators.features import Cutoffs
+from fraudsieve.operators.joins import join_lookup
 from fraudsieve.operators.ordering import with_running
 from fraudsieve.session import run_together
 from fraudsieve.sources.scratch import checkpoint
@@ -38,14 +39,9 @@ def count_recent(events: DataFrame, probes: DataFrame, key: str, span: int) -> D
         .unionByName(marks)
         .withColumn("event", F.expr("if(is_event = 1, struct(time_sec, txn_id), NULL)"))
     )
-    running = with_running(
-        timeline, [key], ["time_sec", "is_event", "txn_id"], sums={"seen": "is_event"}, maxima={"previous": "event"}
-    )
-    return (
-        running.where("is_event = 0")
-        .groupBy("txn_id")
-        .agg(F.sum(F.col("sign") * F.col("seen")).alias("recent"), F.max("previous").alias("previous"))
-    )
+    order = ["time_sec", "is_event", "txn_id"]
+    readings = with_running(timeline, [key], order, {"seen": "is_event"}, {"previous": "event"}, keep="is_event = 0")
+    return readings.groupBy("txn_id").agg(F.expr("sum(sign * seen) AS recent"), F.max("previous").alias("previous"))
 
 
 def largest_recent(events: DataFrame, probes: DataFrame, key: str, span: int) -> DataFrame:
@@ -69,21 +65,25 @@ def largest_recent(events: DataFrame, probes: DataFrame, key: str, span: int) ->
         .withColumn("block", period_no(span))
         .selectExpr(key, "txn_id", f"stack(2, block, true, time_sec, 0, block, false, {span} - time_sec, 1) {lanes}")
     )
-    running = with_running(
+    readings = with_running(
         amounts.unionByName(marks, allowMissingColumns=True),
         [key, "boundary", "forwards"],
         ["reach", "turn", "txn_id"],
         maxima={"largest": "amount"},
+        keep="amount IS NULL",
     )
-    return running.where("amount IS NULL").groupBy("txn_id").agg(F.max("largest").alias("largest"))
+    return readings.groupBy("txn_id").agg(F.max("largest").alias("largest"))
 
 
 def account_context(alerts: DataFrame, payments: DataFrame) -> DataFrame:
     """Each alert with its account's last day and its merchant's last hour; null where it lacks a time or id."""
     alerts = checkpoint(alerts.select("txn_id", "fraud_probability", "account_id", "merchant_id", "time_sec"))
+    # Few accounts have an alert, so the others are dropped before anything is sorted. Most merchants do.
+    narrow = payments.select("account_id", "txn_id", "time_sec", "amount")
+    accounts = checkpoint(join_lookup(narrow, alerts.select("account_id").distinct(), ["account_id"], "txn_id"))
     questions = [
-        lambda: count_recent(payments, alerts, "account_id", DAY).withColumnRenamed("recent", "account_payments"),
-        lambda: largest_recent(payments, alerts, "account_id", DAY),
+        lambda: count_recent(accounts, alerts, "account_id", DAY).withColumnRenamed("recent", "account_payments"),
+        lambda: largest_recent(accounts, alerts, "account_id", DAY),
         lambda: count_recent(payments, alerts, "merchant_id", HOUR).selectExpr("txn_id", "recent AS merchant_payments"),
     ]
     context = alerts

@@ -64,57 +64,50 @@ def with_running(
     sums: Mapping[str, str] = _NONE,
     maxima: Mapping[str, str] = _NONE,
     totals: Mapping[str, str] = _NONE,
+    keep: str = "true",
 ) -> DataFrame:
     """Add running aggregates within each group of ``by``, whose rows ``order`` must tell apart.
 
-    The mappings go from a new column to the column it aggregates. ``sums`` and ``maxima`` run up
-    to and including the row; ``totals`` are sums over the whole group.
+    ``sums`` and ``maxima`` map a new column to the column that it aggregates, up to and including
+    the row. ``totals`` maps a new column to one of the ``sums``, and holds that sum's final value.
+    All rows are counted, but only those that meet the SQL condition ``keep`` are stored and returned.
     """
-    sliced = checkpoint(df.repartitionByRange(*by, *order).withColumn(SLICE, F.spark_partition_id()))
-    carried = _carried_over(sliced, by, sums, maxima, totals)
-
-    piece = Window.partitionBy(SLICE, *by).orderBy(*order)
+    piece = Window.partitionBy(*by, SLICE).orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = sliced.select(
-        "*",
-        *(F.sum(column).over(so_far).alias(name) for name, column in sums.items()),
-        *(F.max(column).over(so_far).alias(name) for name, column in maxima.items()),
-        *(F.sum(column).over(whole).alias(name) for name, column in totals.items()),
-    )
-    same_piece = [F.col(name).eqNullSafe(F.col(f"_carry.{name}")) for name in (SLICE, *by)]
-    return local.join(F.broadcast(carried), same_piece, "left").select(
-        *df.columns,
-        *((F.col(name) + F.coalesce(f"_carry.{name}", F.lit(0))).alias(name) for name in sums),
-        *(F.greatest(name, f"_carry.{name}").alias(name) for name in maxima),
-        *(F.coalesce(f"_carry.{name}", name).alias(name) for name in totals),
+    local = checkpoint(
+        df.repartitionByRange(*by, *order)
+        .withColumn(SLICE, F.spark_partition_id())
+        .select(
+            "*",
+            *(F.sum(column).over(so_far).alias(name) for name, column in sums.items()),
+            *(F.max(column).over(so_far).alias(name) for name, column in maxima.items()),
+            *(F.sum(sums[running]).over(whole).alias(name) for name, running in totals.items()),
+            F.lead(SLICE).over(piece).isNull().alias("_ends_piece"),
+        )
+        .where(f"_ends_piece OR ({keep})")
     )
 
-
-def _carried_over(
-    sliced: DataFrame,
-    by: Sequence[str],
-    sums: Mapping[str, str],
-    maxima: Mapping[str, str],
-    totals: Mapping[str, str],
-) -> DataFrame:
-    """What other slices hold of each slice's first and last group. No other group can span slices."""
-    if by:
-        group = F.struct(*by)
-        ends = sliced.groupBy(SLICE).agg(F.min(group).alias("_first"), F.max(group).alias("_last"))
-        sliced = sliced.join(F.broadcast(ends), SLICE).where((group == F.col("_first")) | (group == F.col("_last")))
-    pieces = sliced.groupBy(SLICE, *by).agg(
-        *(F.sum(column).alias(name) for name, column in {**sums, **totals}.items()),
-        *(F.max(column).alias(name) for name, column in maxima.items()),
-    )
+    # A piece is what one slice holds of one group. Only a slice's first and last group can have several.
     carry = F.struct(
         SLICE,
         *by,
         *(F.sum(name).over(earlier_slices(*by)).alias(name) for name in sums),
         *(F.max(name).over(earlier_slices(*by)).alias(name) for name in maxima),
-        *(F.sum(name).over(_all_slices(*by)).alias(name) for name in totals),
+        *(F.sum(running).over(_all_slices(*by)).alias(name) for name, running in totals.items()),
+    )
+    pieces = local.where("_ends_piece").select(carry.alias("_carry"), F.count("*").over(_all_slices(*by)).alias("_of"))
+    same_piece = [F.col(name).eqNullSafe(F.col(f"_carry.{name}")) for name in (SLICE, *by)]
+    return (
+        local.where(keep)
+        .join(F.broadcast(pieces.where("_of > 1")), same_piece, "left")
+        .select(
+            *df.columns,
+            *((F.col(name) + F.coalesce(f"_carry.{name}", F.lit(0))).alias(name) for name in sums),
+            *(F.greatest(name, f"_carry.{name}").alias(name) for name in maxima),
+            *(F.coalesce(f"_carry.{name}", name).alias(name) for name in totals),
+        )
     )
-    return pieces.select(carry.alias("_carry"))
 
 
 def first_rows(df: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:

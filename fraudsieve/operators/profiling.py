@@ -73,9 +73,11 @@ def _auc_by_rank_sum(values: DataFrame) -> DataFrame:
     marked = values.selectExpr(
         "column_no", "value", "hash(txn_id) AS salt", "explode(if(class_label = 1, array(-1, 1), array(0))) AS side"
     )
+    # Spark sorts by its first key alone as far as it can. This one rises with column and value together.
+    coarse_order = F.expr("3 * column_no + signum(value) * (1 - 1 / (1 + abs(value)))")
     is_mark = F.col("side") != 0
     slices = (
-        sorted_slices(marked, ["column_no", "value", "side", "salt"])
+        sorted_slices(marked, [coarse_order, "value", "side", "salt"])
         .groupBy("column_no", SLICE)
         .agg(
             F.count("*").alias("rows"),

@@ -44,11 +44,11 @@ class _Span(NamedTuple):
     below: int
     rows: int
 
-    def value_at(self, rank: int) -> float | None:
-        """The value at a rank within the span, if the span's ends settle it."""
-        if rank == self.below or self.low == self.high:
+    def value_at(self, rank: int, slack: int) -> float | None:
+        """The value at a rank within the span, or up to ``slack`` ranks from it, if the span's ends settle it."""
+        if rank - self.below <= slack or self.low == self.high:
             return self.low
-        return self.high if rank == self.below + self.rows - 1 else None
+        return self.high if self.below + self.rows - 1 - rank <= slack else None
 
 
 def long_values(df: DataFrame, expressions: Iterable[str], *keep: str) -> DataFrame:
@@ -67,30 +67,31 @@ def column_name(names: Sequence[str]) -> Column:
 
 
 def order_statistics(
-    df: DataFrame, columns: Mapping[str, str], ranks: Callable[[str, int], Iterable[int]]
+    df: DataFrame, columns: Mapping[str, str], ranks: Callable[[str, int], Iterable[int]], rank_error: float = 0.0
 ) -> dict[str, Ranked]:
     """The values at chosen ranks, counted from 0, of named SQL expressions. Nulls and NaNs are skipped.
 
-    ``ranks(name, size)`` says which ranks are wanted of a column that has ``size`` values.
+    ``ranks(name, size)`` says which ranks are wanted of a column that has ``size`` values. With a
+    ``rank_error``, a value may be off by that share of the size, which usually saves all scans but the first.
     """
+    names = list(columns)
     values = long_values(df, columns.values()).where("value IS NOT NULL AND NOT isnan(value)")
     histograms = _histograms(values.selectExpr("column_no AS span_no", f"{_FIRST_BIN} AS bin", "value"))
-    names = list(columns)
-    sizes = {column_no: int(histogram["rows"].sum()) for column_no, histogram in histograms.items()}
-    spans = {
-        (column_no, rank): _span_holding(rank, histograms[column_no], column_no, below=0)
-        for column_no, size in sizes.items()
-        for rank in ranks(names[column_no], size)
-    }
-    while unsettled := {wanted: span for wanted, span in spans.items() if span.value_at(wanted[1]) is None}:
-        finer = _refine(values, sorted(set(unsettled.values())))
-        for (column_no, rank), span in unsettled.items():
-            spans[column_no, rank] = _span_holding(rank, finer[span], column_no, span.below)
-
-    result = {name: Ranked(sizes.get(column_no, 0), {}) for column_no, name in enumerate(names)}
-    for (column_no, rank), span in spans.items():
-        result[names[column_no]].values[rank] = span.value_at(rank)
-    return result
+    found = [Ranked(int(histograms[no]["rows"].sum()) if no in histograms else 0, {}) for no in range(len(names))]
+    searches = [
+        (rank, _span_holding(rank, histogram, column_no, below=0))
+        for column_no, histogram in histograms.items()
+        for rank in ranks(names[column_no], found[column_no].size)
+    ]
+    while True:
+        for rank, span in searches:
+            column = found[span.column_no]
+            column.values[rank] = span.value_at(rank, slack=int(rank_error * column.size))
+        searches = [(rank, span) for rank, span in searches if found[span.column_no].values[rank] is None]
+        if not searches:
+            return dict(zip(names, found))
+        finer = _refine(values, sorted({span for _, span in searches}))
+        searches = [(rank, _span_holding(rank, finer[span], span.column_no, span.below)) for rank, span in searches]
 
 
 def _histograms(binned: DataFrame) -> dict[int, pd.DataFrame]:
@@ -121,7 +122,9 @@ def _span_holding(rank: int, histogram: pd.DataFrame, column_no: int, below: int
     return _Span(column_no, low, high, int(ends[at] - rows[at]), int(rows[at]))
 
 
-def exact_quantiles(df: DataFrame, wanted: Mapping[str, tuple[str, Sequence[float]]]) -> dict[str, Ranked]:
+def quantiles(
+    df: DataFrame, wanted: Mapping[str, tuple[str, Sequence[float]]], rank_error: float = 0.0
+) -> dict[str, Ranked]:
     """Quantiles by level, for each name's SQL expression and levels; None for a column without values.
 
     The quantile at level q interpolates linearly at position q * (size - 1) of the sorted values.
@@ -137,7 +140,7 @@ def exact_quantiles(df: DataFrame, wanted: Mapping[str, tuple[str, Sequence[floa
         lower, upper = column.values[math.floor(position)], column.values[math.ceil(position)]
         return lower + (upper - lower) * (position % 1)
 
-    found = order_statistics(df, {name: expression for name, (expression, _) in wanted.items()}, neighbours)
+    found = order_statistics(df, {name: value for name, (value, _) in wanted.items()}, neighbours, rank_error)
     return {
         name: Ranked(found[name].size, {level: interpolate(found[name], level) for level in levels})
         for name, (_, levels) in wanted.items()
@@ -147,7 +150,7 @@ def exact_quantiles(df: DataFrame, wanted: Mapping[str, tuple[str, Sequence[floa
 def quantile_per_group(df: DataFrame, by: str, column: str, level: float, name: str) -> DataFrame:
     """One exact quantile for each group that has values, for any number and size of groups."""
     distinct = df.where(F.col(column).isNotNull()).groupBy(by, column).agg(F.count("*").alias("rows"))
-    ranked = with_running(distinct, [by], [column], sums={"through": "rows"}, totals={"size": "rows"})
+    ranked = with_running(distinct, [by], [column], sums={"through": "rows"}, totals={"size": "through"})
     position = level * (F.col("size") - 1)
     ends = ranked.groupBy(by).agg(
         F.min(F.when(F.col("through") > F.floor(position), F.col(column))).alias("lower"),

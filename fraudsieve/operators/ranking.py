@@ -40,7 +40,7 @@ def _accumulate(levels: DataFrame, by: Sequence[str], with_total: bool = False)
         by,
         [F.desc("threshold")],
         sums={"alerts_generated": "level_rows", "frauds_caught": "level_frauds"},
-        totals={"frauds": "level_frauds"} if with_total else {},
+        totals={"frauds": "frauds_caught"} if with_total else {},
     )
 
 

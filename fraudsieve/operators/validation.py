@@ -64,9 +64,8 @@ def check_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """
     line = csv_text.bare_line(F.col("line_text"))
     data = lines.where((F.col("line_no") != 1) & (F.trim(line) != ""))
-    values = F.transform(
-        "positions", lambda position: csv_text.parse_number(csv_text.field_text(F.get("fields", position - 1)))
-    )
+    bound = F.transform("positions", lambda position: F.get("fields", position - 1))
+    values = F.transform(F.transform(bound, csv_text.field_text), csv_text.parse_number)
     *measures, label = range(len(FILE_COLUMNS))
     verdict = (
         F.when(F.col("status") != ACCEPTED, F.col("status"))

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudsieve import policy
-from fraudsieve.model.preprocessing import Preprocessing, balanced_weight, fill_missing, fit_medians
+from fraudsieve.model.preprocessing import INPUTS, Preprocessing, balanced_weight, fill_missing, fit_medians
 from fraudsieve.operators import profiling
-from fraudsieve.operators.features import add_measures, cutoff_quantiles, pack_signals, sketch_cutoffs
+from fraudsieve.operators.features import add_measures, cutoff_quantiles, pack_signals
 from fraudsieve.operators.split import TRAIN, profile_splits
 from fraudsieve.plans.history import History
 from fraudsieve.schema import MODEL_INPUTS, SIGNALS
@@ -47,9 +47,13 @@ def tail_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, "feature string, values_used bigint, cutoff double")
 
 
-def approx_feature_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All 31 cutoffs within a rank error of 0.001, from one scan of the train split."""
-    return sketch_cutoffs(History(spark, data_dir).train)
+def approx_feature_cutoffs(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
+    """All 31 cutoffs within a guaranteed rank error, which usually takes one scan of the train split."""
+    found = cutoff_quantiles(History(spark, data_dir).train, rank_error)
+    cutoffs = [(name, level, found["amount"]) for name, level in policy.AMOUNT_LEVELS.items()]
+    cutoffs += [(signal, policy.TAIL_LEVEL, found[signal]) for signal in SIGNALS]
+    rows = [(name, level, column.size, column.values[level]) for name, level, column in cutoffs]
+    return small_table(spark, rows, "cutoff_name string, quantile_level double, values_used bigint, cutoff double")
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,7 +79,9 @@ def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 66 inputs of every payment, filled, then centred and scaled by train statistics."""
     history = History(spark, data_dir)
-    return pack_signals(Preprocessing.fit(history.train).standardize(history.assigned, "txn_id", "split"))
+    standardized = Preprocessing.fit(history.train).apply(history.assigned)
+    named = (f"{INPUTS}[{place}] AS {name}" for place, name in enumerate(MODEL_INPUTS))
+    return pack_signals(standardized.selectExpr("txn_id", "split", *named))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.clock import WEEK
-from fraudsieve.functions.triage import is_alert
 from fraudsieve.model import experiments, inspection
 from fraudsieve.model.forest import STANDARD_FOREST, ForestSettings, FraudModel
 from fraudsieve.model.logistic import fit_coefficients
@@ -97,8 +96,8 @@ def alert_score_explanations(spark: SparkSession, data_dir: str, model_dir: str
     """For each alert of the saved forest, the five inputs that raised its score most, and by how much."""
     model_dir = model_dir or default_model_dir(spark, data_dir)
     model = load_or_train(spark, data_dir, model_dir)
-    alerts = model.score(spread(History(spark, data_dir).payments)).where(is_alert())
-    explained = inspection.explain_scores(model, inspection.leaf_credits(model.saved_nodes(spark, model_dir)), alerts)
+    credits = inspection.leaf_credits(model.saved_nodes(spark, model_dir))
+    explained = inspection.explain_alerts(model, credits, spread(History(spark, data_dir).payments))
     return explained.where("contribution > 0 OR input_rank = 1")
 
 

@@ -19,6 +19,7 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # The feature projections have hundreds of expressions; recording a Python call site for
     # each one takes longer than planning them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
