@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ORIGIN = "2025-03-03 00:00:00"
+ORIGIN = datetime(2025, 3, 3)
 HOUR = 3600
 DAY = 24 * HOUR
 WEEK = 7 * DAY
@@ -21,16 +23,11 @@ def hour_of_day() -> Column:
     return F.pmod(period_no(HOUR), F.lit(24)).cast("int")
 
 
-def _elapsed(timestamp: str) -> Column:
-    """Exact seconds from the origin to a zoneless timestamp, whatever the session's time zone."""
-    return (F.col(timestamp) - F.lit(ORIGIN).cast("timestamp_ntz")).cast("decimal(20, 6)")
+def zoneless(moment: datetime) -> Column:
+    """A timestamp literal that no time zone is applied to, like the timestamps in the tables."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
 def clock_seconds(timestamp: str) -> Column:
-    """A timestamp column on the scale of ``time_sec``."""
-    return _elapsed(timestamp).cast("double")
-
-
-def clock_microseconds(timestamp: str) -> Column:
-    """A timestamp column as whole microseconds from the origin."""
-    return (_elapsed(timestamp) * 1_000_000).cast("bigint")
+    """A timestamp column on the scale of ``time_sec``, whatever the session's time zone."""
+    return (F.col(timestamp) - zoneless(ORIGIN)).cast("decimal(20, 6)").cast("double")

@@ -1,27 +1,24 @@
-"""The fraud model: a class-weighted Spark ML random forest, together with its preprocessing."""
+"""The fraud model: a class-weighted random forest grown by Spark ML, together with its preprocessing."""
 
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fraudsieve import policy
 from fraudsieve.functions.barrier import evaluated_once
 from fraudsieve.model.preprocessing import INPUTS, Preprocessing, TrainingSet
+from fraudsieve.model.trees import Trees
 from fraudsieve.session import run_together
 from fraudsieve.sources import storage
 from fraudsieve.sources.commits import Releases
 
-TREES_PER_GROVE = 50
+TREES_PER_GROVE = 100
 
 
 @dataclass(frozen=True)
@@ -34,28 +31,60 @@ class ForestSettings:
     bins: int = 32
     seed: int = policy.SEED
 
-    def grove_sizes(self) -> list[int]:
-        """The trees, divided as evenly as possible into groves."""
-        groves = math.ceil(self.trees / TREES_PER_GROVE)
-        return [(self.trees + grove) // groves for grove in range(groves)]
-
 
 STANDARD_FOREST = ForestSettings()
 
 
+class _Grove(RandomForestClassificationModel):
+    """PySpark wraps every tree in a Python object as soon as a forest is fitted. This one waits to be asked."""
+
+    trees = property(RandomForestClassificationModel.trees.func)
+
+
+class _GroveClassifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> _Grove:
+        return _Grove(java_model)
+
+
+def grow_groves(examples: DataFrame, settings: ForestSettings) -> list[RandomForestClassificationModel]:
+    """The forest's trees in groves, each grown on all the examples.
+
+    Trees are independent, so this is the same kind of forest as one grown in a piece. But while one
+    grove's best splits are being gathered, the others keep the cluster busy.
+    """
+    count = math.ceil(settings.trees / TREES_PER_GROVE)
+    # Spark ML adds the partition number to a seed, so neighbouring seeds would share random streams.
+    seeds = np.random.default_rng(settings.seed).integers(2**62, size=count).tolist()
+
+    def grow(grove: int) -> RandomForestClassificationModel:
+        classifier = _GroveClassifier(
+            numTrees=(settings.trees + grove) // count,
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            maxBins=settings.bins,
+            featureSubsetStrategy="sqrt",
+            weightCol="weight",
+            seed=seeds[grove],
+            cacheNodeIds=True,
+            checkpointInterval=-1,
+        )
+        return classifier.fit(examples)
+
+    return run_together(examples.sparkSession, grow, range(count))
+
+
 @dataclass(frozen=True)
 class FraudModel:
     """Everything needed to score a raw payment.
 
-    The trees of a forest are independent, so they are grown in groves, each on all training
-    rows. Spark ML keeps a sample count and a node id per row and tree while it trains; groves cut
-    that memory, and a few grown side by side keep cores busy between each other's stages.
+    ``importances`` has the inputs that the trees read, in order, each with its share of the mean
+    decrease in Gini impurity. The shares are all 0 if no tree splits.
     """
 
     preprocessing: Preprocessing
     settings: ForestSettings
-    inputs: list[str]
-    groves: list[RandomForestClassificationModel]
+    importances: dict[str, float]
+    trees: Trees
 
     @classmethod
     def fit(cls, train: DataFrame, settings: ForestSettings = STANDARD_FOREST) -> FraudModel:
@@ -67,84 +96,38 @@ class FraudModel:
         """Grow a forest on prepared rows, from all their inputs or from the named ones."""
         if not training.class_sizes:
             raise ValueError("There are no training rows to fit a forest on")
-        inputs = list(inputs or training.preprocessing.inputs)
-        examples = training.examples(inputs)
-        sizes = settings.grove_sizes()
-        # Spark ML adds the partition number to a seed, so neighbouring seeds would share random streams.
-        seeds = np.random.default_rng(settings.seed).integers(2**62, size=len(sizes)).tolist()
-
-        def grow_grove(grove: int) -> RandomForestClassificationModel:
-            estimator = RandomForestClassifier(
-                numTrees=sizes[grove],
-                maxDepth=settings.max_depth,
-                minInstancesPerNode=settings.min_leaf_rows,
-                maxBins=settings.bins,
-                featureSubsetStrategy="sqrt",
-                weightCol="weight",
-                seed=seeds[grove],
-                cacheNodeIds=True,
-                checkpointInterval=-1,
-            )
-            return estimator.fit(examples)
-
-        groves = run_together(examples.sparkSession, grow_grove, range(len(sizes)))
-        return cls(training.preprocessing, settings, inputs, groves)
+        inputs = inputs or training.preprocessing.inputs
+        groves = grow_groves(training.examples(inputs), settings)
+        decrease = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in groves)
+        importances = dict(zip(inputs, (decrease / (decrease.sum() or 1.0)).tolist()))
+        return cls(training.preprocessing, settings, importances, Trees.from_groves(training.rows.sparkSession, groves))
+
+    @property
+    def inputs(self) -> list[str]:
+        """Names of the inputs that the trees read, in order."""
+        return list(self.importances)
 
     def score(self, payments: DataFrame) -> DataFrame:
-        """Raw payments with their features and ``fraud_probability``. Features keep their gaps."""
+        """Raw payments, in batch or streaming, with their features and ``fraud_probability``."""
         return self.score_prepared(self.preprocessing.apply(payments)).drop(INPUTS)
 
-    def with_vector(self, prepared: DataFrame) -> DataFrame:
-        """Add the ``features`` vector that the groves read, to rows that have their standardized ``INPUTS``."""
-        return prepared.withColumn("features", self.preprocessing.vector(self.inputs))
-
     def score_prepared(self, prepared: DataFrame) -> DataFrame:
-        """Add ``fraud_probability``, the mean vote of all trees, to rows that have their standardized ``INPUTS``."""
-        rows = self.with_vector(prepared)
-        votes = {f"_vote_{number}": grove for number, grove in enumerate(self.groves)}
-        for vote, grove in votes.items():
-            outputs = {grove.probabilityCol: vote, grove.rawPredictionCol: "", grove.predictionCol: ""}
-            rows = grove.transform(rows, outputs)
-        total = reduce(operator.add, (vector_to_array(vote)[1] * grove.getNumTrees for vote, grove in votes.items()))
-        return rows.withColumn("fraud_probability", evaluated_once(total / self.tree_count)).drop("features", *votes)
-
-    @property
-    def tree_count(self) -> int:
-        """How many trees the groves hold."""
-        return sum(grove.getNumTrees for grove in self.groves)
-
-    @property
-    def deepest_tree(self) -> int:
-        """The depth of the deepest tree."""
-        return max(tree.depth for grove in self.groves for tree in grove.trees)
-
-    def importances(self) -> dict[str, float]:
-        """Each input's share of the mean decrease in Gini impurity; all 0 if no tree splits."""
-        total = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
-        return dict(zip(self.inputs, (total / (total.sum() or 1.0)).tolist()))
+        """Add ``fraud_probability`` to rows that have their standardized ``INPUTS``."""
+        probability = self.trees.probability(self.preprocessing.pick(self.inputs))
+        return prepared.withColumn("fraud_probability", evaluated_once(probability))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Replace the model in a folder. The earlier one stays in use until all of this one is written."""
         with Releases(spark, folder).replacing() as slot:
             self.preprocessing.write(spark, slot)
-            storage.write_json(spark, f"{slot}/forest.json", {"settings": asdict(self.settings), "inputs": self.inputs})
-            paths = _grove_paths(slot, self.settings)
-            run_together(spark, lambda no: self.groves[no].write().overwrite().save(paths[no]), range(len(paths)))
+            self.trees.write(f"{slot}/trees")
+            description = {"settings": asdict(self.settings), "importances": self.importances}
+            storage.write_json(spark, f"{slot}/forest.json", description)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FraudModel:
         """The model last saved in a folder."""
         slot = Releases(spark, folder).current()
         saved = storage.read_json(spark, f"{slot}/forest.json")
-        settings = ForestSettings(**saved["settings"])
-        groves = run_together(spark, RandomForestClassificationModel.load, _grove_paths(slot, settings))
-        return cls(Preprocessing.read(spark, slot), settings, saved["inputs"], groves)
-
-    def saved_nodes(self, spark: SparkSession, folder: str) -> list[DataFrame]:
-        """Each grove's tree nodes, as the table that Spark ML wrote when this model was saved in ``folder``."""
-        paths = _grove_paths(Releases(spark, folder).current(), self.settings)
-        return [spark.read.parquet(f"{path}/data") for path in paths]
-
-
-def _grove_paths(slot: str, settings: ForestSettings) -> list[str]:
-    return [f"{slot}/grove-{number}" for number in range(len(settings.grove_sizes()))]
+        trees = Trees.read(spark, f"{slot}/trees")
+        return cls(Preprocessing.read(spark, slot), ForestSettings(**saved["settings"]), saved["importances"], trees)

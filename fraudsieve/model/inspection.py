@@ -3,18 +3,15 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
 
-import pandas as pd
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudsieve import policy
+from fraudsieve.functions.barrier import evaluated_once
 from fraudsieve.functions.triage import is_alert
-from fraudsieve.model.forest import TREES_PER_GROVE, FraudModel
+from fraudsieve.model.forest import FraudModel
 from fraudsieve.model.preprocessing import INPUTS
-from fraudsieve.operators.joins import join_lookup
 from fraudsieve.operators.quantiles import column_name
 from fraudsieve.operators.ranking import ranking_quality
 from fraudsieve.session import small_table
@@ -32,7 +29,7 @@ def _importance_rank(importance: str) -> Column:
 
 def impurity_importance(spark: SparkSession, model: FraudModel) -> DataFrame:
     """The inputs by their share of the forest's decrease in Gini impurity, highest first."""
-    shares = small_table(spark, model.importances().items(), "feature string, importance double")
+    shares = small_table(spark, model.importances.items(), "feature string, importance double")
     return shares.withColumn("importance_rank", _importance_rank("importance"))
 
 
@@ -55,7 +52,7 @@ def shuffled_importance(model: FraudModel, validation: DataFrame, repeats: int =
     All inputs are tried in one pass that scores each row once per input. ``repeats`` averages
     over several shuffles, which is worth its cost only on small tables.
     """
-    names, impurity = model.preprocessing.inputs, model.importances()
+    names, impurity = model.preprocessing.inputs, model.importances
     rows = model.preprocessing.apply(validation).selectExpr("txn_id", "class_label AS actual_fraud", INPUTS)
     one_swapped = F.expr(f"transform({INPUTS}, (own, at) -> if(at = column_no, donor[at], own))")
     variants = (
@@ -85,90 +82,30 @@ def shuffled_importance(model: FraudModel, validation: DataFrame, repeats: int =
     )
 
 
-def leaf_credits(groves: list[DataFrame]) -> DataFrame:
-    """Per ``tree`` and ``leaf`` of saved groves: by how much each input moved the vote on the way down.
-
-    A split is credited with the change in fraud share from its node to the child taken. The
-    root's share is credited to no input, under ``column_no`` -1.
-    """
-
-    def walk(nodes: pd.DataFrame) -> pd.DataFrame:
-        by_id = {node.id: node for node in nodes.itertuples()}
-        leaves, pending = [], [(by_id[0], {-1: by_id[0].share})]
-        while pending:
-            node, credit = pending.pop()
-            if node.left < 0:
-                leaves.append((node.tree, len(leaves), credit))
-                continue
-            # Spark ML numbers leaves from left to right, so the left child is taken up first.
-            for child in (by_id[node.right], by_id[node.left]):
-                moved = credit.get(node.column_no, 0.0) + child.share - node.share
-                pending.append((child, {**credit, node.column_no: moved}))
-        return pd.DataFrame(leaves, columns=["tree", "leaf", "credits"])
-
-    nodes = (
-        grove.selectExpr(
-            f"{number * TREES_PER_GROVE} + treeID AS tree",
-            "nodeData.id AS id",
-            "nodeData.leftChild AS left",
-            "nodeData.rightChild AS right",
-            "nodeData.split.featureIndex AS column_no",
-            "coalesce(try_divide(nodeData.impurityStats[1], "
-            "nodeData.impurityStats[0] + nodeData.impurityStats[1]), 0) AS share",
-        )
-        for number, grove in enumerate(groves)
-    )
-    trees = reduce(DataFrame.union, nodes).groupBy("tree")
-    return checkpoint(trees.applyInPandas(walk, "tree int, leaf int, credits map<int, double>"))
-
-
-def explain_alerts(model: FraudModel, credits: DataFrame, payments: DataFrame, strongest: int = 5) -> DataFrame:
-    """For each payment that the model alerts on, its strongest inputs, given the model's :func:`leaf_credits`.
+def explain_alerts(model: FraudModel, payments: DataFrame, strongest: int = 5) -> DataFrame:
+    """For each payment that the model alerts on, the inputs with the largest contributions, without a shuffle.
 
     The account is exact: ``base_probability`` plus the contributions of all inputs is the score.
     ``input_value`` is the input before filling and scaling, so it is null where it was missing.
     """
     alerts = model.score_prepared(model.preprocessing.apply(payments)).where(is_alert())
-    values = F.expr(f"array({', '.join(model.inputs)})").alias("input_values")
-    rows = checkpoint(alerts.select("txn_id", "fraud_probability", values, INPUTS))
-    credited = join_lookup(_leaves_reached(model, rows), credits, ["tree", "leaf"], spread_by="txn_id")
-    contributions = (
-        credited.select("txn_id", F.explode("credits").alias("column_no", "credit"))
-        .groupBy("txn_id", "column_no")
-        .agg((F.sum("credit") / model.tree_count).alias("contribution"))
-    )
-    is_base = F.col("column_no") < 0
-    base_first = Window.partitionBy("txn_id").orderBy(is_base.desc(), F.desc("contribution"), "column_no")
-    ranked = contributions.withColumns(
-        {
-            "base_probability": F.first("contribution").over(base_first),
-            "input_rank": F.row_number().over(base_first) - 1,
-        }
-    )
+    contributions = model.trees.contributions(model.preprocessing.pick(model.inputs))
+    largest_first = "sort_array(transform(contributions, (value, column_no) -> struct(-value, column_no))).column_no"
     return (
-        ranked.where(F.col("input_rank").between(1, strongest))
-        .join(rows.drop(INPUTS), "txn_id")
+        alerts.select(
+            "txn_id",
+            "fraud_probability",
+            F.expr(f"array({', '.join(model.inputs)})").alias("values"),
+            evaluated_once(contributions).alias("contributions"),
+        )
+        .select("*", F.posexplode(F.slice(F.expr(largest_first), 1, strongest)).alias("place", "column_no"))
         .select(
             "txn_id",
             "fraud_probability",
-            "base_probability",
-            "input_rank",
+            F.lit(model.trees.base_probability).alias("base_probability"),
+            F.expr("place + 1 AS input_rank"),
             column_name(model.inputs).alias("feature"),
-            F.col("input_values")[F.col("column_no")].alias("input_value"),
-            "contribution",
+            F.expr("values[column_no] AS input_value"),
+            F.expr("contributions[column_no] AS contribution"),
         )
     )
-
-
-def _leaves_reached(model: FraudModel, rows: DataFrame) -> DataFrame:
-    """One row per payment and ``tree``, with the ``leaf`` in which the payment ends up."""
-    reached = {f"_leaves_{number}": grove for number, grove in enumerate(model.groves)}
-    rows = model.with_vector(rows)
-    for name, grove in reached.items():
-        unused = dict.fromkeys([grove.probabilityCol, grove.rawPredictionCol, grove.predictionCol], "")
-        rows = grove.transform(rows, {grove.leafCol: name, **unused})
-    return (
-        rows.select("txn_id", F.posexplode(F.array(*map(vector_to_array, reached))).alias("grove", "leaves"))
-        .select("txn_id", "grove", F.posexplode("leaves").alias("tree", "leaf"))
-        .selectExpr("txn_id", f"grove * {TREES_PER_GROVE} + tree AS tree", "int(leaf) AS leaf")
-    )

@@ -96,11 +96,11 @@ class Preprocessing:
         )
         return add_features(payments, self.cutoffs).withColumn(INPUTS, compiled_in_pieces(F.expr(f"array({values})")))
 
-    def vector(self, names: Sequence[str]) -> Column:
-        """The named ones of the ``INPUTS``, as the dense vector that Spark ML takes."""
+    def pick(self, names: Sequence[str]) -> Column:
+        """The named ones of the ``INPUTS``, as an array."""
         if list(names) == self.inputs:
-            return array_to_vector(INPUTS)
-        return array_to_vector(F.expr(f"array({', '.join(f'{INPUTS}[{self.inputs.index(name)}]' for name in names)})"))
+            return F.col(INPUTS)
+        return F.array(*(F.expr(f"{INPUTS}[{self.inputs.index(name)}]") for name in names))
 
     def write(self, spark: SparkSession, folder: str) -> None:
         """Save all three steps in a folder."""
@@ -141,5 +141,5 @@ class TrainingSet:
         return self.rows.select(
             F.col("class_label").cast("double").alias("label", metadata=_TWO_CLASSES),
             balanced_weight(self.class_sizes).alias("weight"),
-            self.preprocessing.vector(inputs).alias("features"),
+            array_to_vector(self.preprocessing.pick(inputs)).alias("features"),
         )

@@ -37,10 +37,14 @@ def current_scores(score_log: DataFrame) -> DataFrame:
     return latest_per_payment(valid_scores(score_log), SCORE_ORDER).select("txn_id", "fraud_probability")
 
 
+def decided_reports(label_updates: DataFrame) -> DataFrame:
+    """The reports that say fraud or not fraud, with their label as ``verdict``."""
+    return label_updates.where(F.col("class_label").isin(0, 1)).withColumnRenamed("class_label", "verdict")
+
+
 def current_verdicts(label_updates: DataFrame, *details: str) -> DataFrame:
-    """Each payment's latest decided report, with its label as ``verdict`` and any further ``details``."""
-    decided = label_updates.where(F.col("class_label").isin(0, 1))
-    verdicts = decided.select("txn_id", *VERDICT_ORDER, F.col("class_label").alias("verdict"), *details)
+    """The ``verdict`` and any further ``details`` of each payment's latest decided report."""
+    verdicts = decided_reports(label_updates).select("txn_id", *VERDICT_ORDER, "verdict", *details)
     return latest_per_payment(verdicts, VERDICT_ORDER)
 
 

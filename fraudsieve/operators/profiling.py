@@ -1,16 +1,24 @@
-"""Looking at the model's inputs themselves: their gaps, their power to tell fraud apart, their drift."""
+"""Looking at what the model learns from: gaps, telling power and drift of inputs, and the maturity of labels."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudsieve.functions.clock import DAY, clock_seconds
+from fraudsieve.functions.numeric import ratio
 from fraudsieve.operators.features import Cutoffs
+from fraudsieve.operators.joins import join_lookup
+from fraudsieve.operators.latest import VERDICT_ORDER, decided_reports
 from fraudsieve.operators.ordering import PLACE, SLICE, earlier_slices, sorted_slices
 from fraudsieve.operators.quantiles import column_name, long_values, order_statistics
 from fraudsieve.schema import raw_inputs_in, signals_in
 from fraudsieve.session import small_table
 
+LABEL_AGES_IN_DAYS = (1, 3, 7, 14, 30, 60, 90)
+
 _DRIFT_BINS = 10
 
 
@@ -143,3 +151,36 @@ def measure_drift(train: DataFrame, live: DataFrame) -> DataFrame:
         .agg(F.sum("term").alias("psi"), missing("train"), missing("live"))
         .select(column_name(features).alias("feature"), "psi", "train_missing", "live_missing")
     )
+
+
+def labels_by_age(payments: DataFrame, label_updates: DataFrame, ages: Sequence[int] = LABEL_AGES_IN_DAYS) -> DataFrame:
+    """How the labels known when payments were so many days old differ from their final labels."""
+    timed = payments.where("time_sec IS NOT NULL").select("txn_id", "time_sec", "class_label")
+    transactions, first_frauds = timed.agg(F.count("*"), F.count_if(F.col("class_label") == 1)).first()
+
+    def label_after(reported: Column) -> Column:
+        return F.coalesce(F.max(F.when(reported, F.struct(*VERDICT_ORDER, "verdict")))["verdict"], "class_label")
+
+    # Only payments with a report can change, so the others count through the totals above.
+    delay = clock_seconds("reported_at") - F.col("time_sec")
+    reports = decided_reports(label_updates).select("txn_id", *VERDICT_ORDER, "verdict").distinct()
+    reported = (
+        join_lookup(reports, timed, ["txn_id"], spread_by="update_id")
+        .groupBy("txn_id", "class_label")
+        .agg(
+            label_after(F.lit(True)).alias("final"),
+            *(label_after(delay <= age * DAY).alias(f"at_{age}") for age in ages),
+        )
+    )
+    each_age = (
+        F.struct(
+            F.lit(age).alias("age_days"),
+            F.lit(transactions).cast("bigint").alias("transactions"),
+            F.expr(f"{first_frauds} + coalesce(sum(final - class_label), 0)").alias("final_frauds"),
+            F.expr(f"count_if(final > at_{age})").alias("frauds_still_hidden"),
+            F.expr(f"count_if(final < at_{age})").alias("frauds_later_cleared"),
+        )
+        for age in ages
+    )
+    counts = reported.agg(F.array(*each_age).alias("ages")).select(F.inline("ages"))
+    return counts.withColumn("known_fraud_share", ratio(F.expr("final_frauds - frauds_still_hidden"), "final_frauds"))

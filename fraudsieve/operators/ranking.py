@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudsieve import policy
 from fraudsieve.functions.numeric import alert_quality, ratio
 from fraudsieve.functions.triage import is_alert, is_fraud
 from fraudsieve.operators.evaluation import QUALITY, best_threshold, measure_alerts, with_every_group
@@ -126,6 +127,24 @@ def search_every_threshold(held_out: DataFrame) -> DataFrame:
     return found.select("split", "threshold", "alerts_generated", "frauds_caught", *QUALITY)
 
 
+def thresholds_within_budgets(held_out: DataFrame, budgets: Sequence[float] = policy.ALERT_BUDGETS) -> DataFrame:
+    """The lowest validation score that alerts on at most each budget's share of payments, measured on both splits.
+
+    The threshold is null, and nothing alerts, where even the highest score is too common.
+    """
+    validation = held_out.where(F.col("split") == VALIDATION)
+    alert_rate = F.col("alerts_generated") / validation.count()
+    lowest = (F.min(F.when(alert_rate <= budget, F.col("threshold"))) for budget in budgets)
+    thresholds = dict(zip(budgets, _accumulate(score_levels(validation), ()).agg(*lowest).first()))
+    alerts = {budget: is_alert(threshold) for budget, threshold in thresholds.items()}
+    rows = with_every_group(held_out, "split", (VALIDATION, TEST))
+    return (
+        measure_alerts(rows, "budget", alerts, ["split"], places=None)
+        .join(small_table(held_out.sparkSession, thresholds.items(), "budget double, threshold double"), "budget")
+        .select("split", "budget", "threshold", "alerts_generated", "alert_rate", "frauds_caught", "precision", "recall")
+    )
+
+
 def decile_gains(scored: DataFrame) -> DataFrame:
     """How much of the fraud each tenth of the ranking holds, and how its scores compare with its fraud rate."""
     order = [F.desc("fraud_probability"), F.asc("txn_id")]

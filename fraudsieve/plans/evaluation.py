@@ -58,6 +58,11 @@ def exact_threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.search_every_threshold(checkpoint(History(spark, data_dir).held_out_scores()))
 
 
+def alert_budget_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The threshold that fits each size of review team, and the fraud that it catches on validation and on test."""
+    return ranking.thresholds_within_budgets(checkpoint(History(spark, data_dir).held_out_scores()))
+
+
 def weekly_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What retuning the threshold every week would have given, compared with leaving it alone."""
     return evaluation.backtest_weekly(History(spark, data_dir).scored())

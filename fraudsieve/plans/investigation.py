@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudsieve.functions.rules import RULES
 from fraudsieve.model.clustering import cluster_by_signals
-from fraudsieve.operators import lookback, triage
+from fraudsieve.operators import cases, lookback, triage
 from fraudsieve.operators.evaluation import choose_on_validation, sweep_held_out
 from fraudsieve.operators.features import pack_signals
 from fraudsieve.operators.split import VALIDATION
@@ -87,3 +87,13 @@ def missed_fraud_review(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts in five groups of similar signal patterns, so that like cases can be worked together."""
     return cluster_by_signals(History(spark, data_dir).alerts())
+
+
+def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The queue as cases: alerts that follow each other on one account within a day go to one investigator."""
+    return cases.group_into_cases(History(spark, data_dir).alerts())
+
+
+def compromised_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which merchants' customers are defrauded unusually often in the week after paying there."""
+    return cases.common_points_of_purchase(History(spark, data_dir).payments)

@@ -101,3 +101,9 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each input of the live payments has moved from the train split that the model knows."""
     history = History(spark, data_dir)
     return profiling.measure_drift(history.train, history.live_payments)
+
+
+def label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much fraud is still unreported at each age of a payment, which tells how old training data must be."""
+    history = History(spark, data_dir)
+    return profiling.labels_by_age(history.payments, history.table("label_updates"))

@@ -54,9 +54,9 @@ def train_forest(
         "split",
         "transactions",
         "frauds",
-        F.lit(model.tree_count).alias("trees"),
+        F.lit(model.trees.count).alias("trees"),
         F.lit(len(model.inputs)).alias("inputs"),
-        F.lit(model.deepest_tree).alias("deepest_tree"),
+        F.lit(model.trees.depth).alias("deepest_tree"),
         "roc_auc",
         "average_precision",
     )
@@ -94,10 +94,8 @@ def permutation_importance(spark: SparkSession, data_dir: str, model_dir: str |
 
 def alert_score_explanations(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """For each alert of the saved forest, the five inputs that raised its score most, and by how much."""
-    model_dir = model_dir or default_model_dir(spark, data_dir)
     model = load_or_train(spark, data_dir, model_dir)
-    credits = inspection.leaf_credits(model.saved_nodes(spark, model_dir))
-    explained = inspection.explain_alerts(model, credits, spread(History(spark, data_dir).payments))
+    explained = inspection.explain_alerts(model, spread(History(spark, data_dir).payments))
     return explained.where("contribution > 0 OR input_rank = 1")
 
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudsieve.functions.clock import DAY, clock_microseconds, period_no
+from fraudsieve.functions.clock import DAY, ORIGIN, period_no, zoneless
 from fraudsieve.operators.latest import SCORE_ORDER, VERDICT_ORDER, current_verdicts, valid_scores
 from fraudsieve.operators.summaries import measures
 from fraudsieve.operators.triage import route
@@ -18,17 +19,18 @@ from fraudsieve.sources.tables import read_table
 
 BATCHES = 4
 
+_TICK = timedelta(microseconds=1)
 _DAILY_TOTALS = ("transactions", "alerts", "actual_frauds", "probability_sum")
 
 
-def batches_in_order(rows: DataFrame, clock: Column, count: int) -> Iterator[tuple[DataFrame, int]]:
-    """Cut the rows into ``count`` equal stretches of an integer clock; yield each with the reading it ends on."""
-    first, last = rows.agg(F.min(clock), F.max(clock)).first()
+def batches_in_order(rows: DataFrame, timestamp: str, count: int) -> Iterator[tuple[DataFrame, datetime]]:
+    """Cut the rows into ``count`` equal stretches of time, and yield each with the moment it runs up to."""
+    first, last = rows.agg(F.min(timestamp), F.max(timestamp)).first()
     if first is None:
         return
     ends = sorted({first + (last - first) * step // count for step in range(1, count + 1)})
-    for start, end in zip([first - 1, *ends], ends):
-        yield rows.where((clock > start) & (clock <= end)), end
+    for start, end in zip([first - _TICK, *ends], ends):
+        yield rows.where((F.col(timestamp) > zoneless(start)) & (F.col(timestamp) <= zoneless(end))), end
 
 
 def score_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -46,7 +48,7 @@ def upsert_current_scores(
     """
     table = score_table(spark, output_dir or new_folder(spark, "current-scores"))
     entries = valid_scores(read_table(spark, data_dir, "score_log"))
-    for batch, _ in batches_in_order(entries, clock_microseconds("scored_at"), batches):
+    for batch, _ in batches_in_order(entries, "scored_at", batches):
         table.merge(batch)
     return table.read().drop("scored_at")
 
@@ -105,12 +107,12 @@ def incremental_daily_summary(
     """
     history = History(spark, data_dir)
     table = daily_table(spark, output_dir or new_folder(spark, "daily-summary"))
-    pending = history.payments.where("time_sec IS NOT NULL").select(
-        "txn_id", "class_label", period_no(DAY).alias("day_no"), clock_microseconds("received_at").alias("received")
-    )
+    pending = history.payments.where("time_sec IS NOT NULL")
     if table.position is not None:
-        pending = pending.where(F.col("received") > table.position)
-    scored = checkpoint(history.scored(pending).drop("txn_id"))
-    for batch, received_through in batches_in_order(scored, F.col("received"), batches):
-        table.add(route(batch).groupBy("day_no", "risk_band").agg(*measures(*_DAILY_TOTALS)), received_through)
+        pending = pending.where(F.col("received_at") > zoneless(ORIGIN + table.position * _TICK))
+    scored = history.scored(pending).withColumn("day_no", period_no(DAY))
+    arrivals = checkpoint(scored.select("received_at", "day_no", "actual_fraud", "fraud_probability"))
+    for batch, received_through in batches_in_order(arrivals, "received_at", batches):
+        increments = route(batch).groupBy("day_no", "risk_band").agg(*measures(*_DAILY_TOTALS))
+        table.add(increments, position=(received_through - ORIGIN) // _TICK)
     return table.read().withColumn("avg_probability", F.expr("probability_sum / transactions")).drop("probability_sum")

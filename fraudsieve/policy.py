@@ -25,6 +25,9 @@ BALANCED_UP_TO = 0.5
 TOP_ALERTS = 100
 DAILY_CAPACITY = 100
 
+# Shares of all payments that a team might be staffed to review.
+ALERT_BUDGETS = (0.001, 0.005, 0.01, 0.02, 0.05)
+
 
 class RiskBand(NamedTuple):
     """Scores from ``floor`` up to the next band, and how they are routed."""

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fraudsieve.session import small_table
+from fraudsieve.session import cached, small_table
 from fraudsieve.sources.commits import Commit, CommitLog
 from fraudsieve.sources.storage import OwnFolders
 
@@ -64,10 +63,12 @@ class KeyedTable:
         """Whether the batch that ends at ``position`` is already in the table."""
         return self._last is not None and position <= self._last.position
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those whose key occurs in ``keys``."""
         parts = _parts_after(self._merges)
         rows = self._read_parts(parts)
+        if keys is not None:
+            rows = rows.join(keys, self._key, "left_semi")
         if len(parts) > 1:
             rows = self._winners(rows)
         return rows.where(~F.col(REMOVED)).select(*self._columns)
@@ -93,14 +94,14 @@ class KeyedTable:
         commit = Commit(number, number if position is None else position)
         self._log.record(commit)
         self._last = commit
-        recent = (_parts_after(number - age) for age in range(_READABLE_MERGES + 1))
-        self._own_parts.remove_all_but({self._path(part) for part in reduce(set.union, recent, set())})
+        readable = range(number - _READABLE_MERGES, number + 1)
+        self._own_parts.remove_all_but({self._path(part) for merges in readable for part in _parts_after(merges)})
 
     def add(self, increments: DataFrame, position: int) -> None:
         """Add ``increments`` to the stored totals. Only the keys that they name are updated."""
-        touched = self.read().join(increments, self._key, "left_semi")
-        totals = touched.unionByName(increments).groupBy(*self._key)
-        self.merge(totals.agg(*(F.sum(name).alias(name) for name in self._values)), position)
+        with cached(increments):
+            totals = self.read(keys=increments).unionByName(increments).groupBy(*self._key)
+            self.merge(totals.agg(*(F.sum(name).alias(name) for name in self._values)), position)
 
     @property
     def _merges(self) -> int:

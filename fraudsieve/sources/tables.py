@@ -13,6 +13,11 @@ from fraudsieve.sources import storage
 # A backlog is worked off in micro-batches of at most this size.
 BYTES_PER_BATCH = 64 * 2**30
 
+_CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# An empty field is null either way; naming another null value keeps a quoted empty text from being one too.
+_STRICT_READING = {"enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0"}
+
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a data folder keeps an input table: ``<name>.parquet``, a file or a folder of files."""
@@ -53,17 +58,17 @@ def export_csv(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFr
     part files are read in name order.
     """
     spark = next(iter(tables.values())).sparkSession
-    options = {"header": True, "escape": '"'}
 
     def export(name: str) -> DataFrame:
         table, path = tables[name], f"{folder}/{name}"
-        table.write.mode("overwrite").options(**options).csv(path)
-        return spark.read.schema(table.schema).options(**options, enforceSchema=False, mode="FAILFAST").csv(path)
+        table.write.mode("overwrite").options(**_CSV_FORMAT).csv(path)
+        return spark.read.schema(table.schema).options(**_CSV_FORMAT, **_STRICT_READING).csv(path)
 
     return dict(zip(tables, run_together(spark, export, tables)))
 
 
 def publish_table(spark: SparkSession, name: str, path: str) -> None:
-    """Point the catalog table ``name`` at finished Parquet files, replacing an earlier table."""
+    """Point the catalog table ``name`` at finished Parquet files, replacing an earlier table or session view."""
+    spark.catalog.dropTempView(name)
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
     spark.catalog.createTable(name, path, source="parquet")

@@ -47,7 +47,7 @@ class LabelFeedback(StreamJob):
         if self._verdicts.has_applied(batch_id):
             return
         arrived = current_verdicts(batch).join(self._payments, "txn_id").select("txn_id", F.struct("*").alias("new"))
-        standing = self._verdicts.read().select("txn_id", F.struct("*").alias("old"))
+        standing = self._verdicts.read(keys=batch).select("txn_id", F.struct("*").alias("old"))
         newer = arrived.join(standing, "txn_id", "left").where(F.isnull("old") | (_recency("new") > _recency("old")))
         with cached(newer):
             # The totals go first: until the verdicts are stored as well, a replay derives the same changes.

@@ -48,3 +48,9 @@ def awkward_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """Tables without rows."""
     return made_up.data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request) -> str:
+    """Each of the three folders in turn."""
+    return request.getfixturevalue(request.param)

@@ -34,7 +34,9 @@ def deliver(data_dir: Path | str, name: str, rows: Iterable[Mapping]) -> None:
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{len(list(folder.iterdir())):03}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir())):03}.parquet")
 
 
 def data_folder(data_dir: Path, **tables: Iterable[Mapping]) -> str:
