@@ -46,7 +46,9 @@ def pair_with_donors(rows: DataFrame, count: int, repeats: int, seed: int) -> Da
     return repeated.withColumn("donor", F.coalesce(F.lead(INPUTS).over(ring), F.first(INPUTS).over(ring)))
 
 
-def shuffled_importance(model: FraudModel, validation: DataFrame, repeats: int = 1, seed: int = policy.SEED) -> DataFrame:
+def shuffled_importance(
+    model: FraudModel, validation: DataFrame, repeats: int = 1, seed: int = policy.SEED
+) -> DataFrame:
     """How much average precision is lost when one input at a time is shuffled among the rows.
 
     All inputs are tried in one pass that scores each row once per input. ``repeats`` averages

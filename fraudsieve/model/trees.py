@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.session import run_together
-from fraudsieve.sources.scratch import new_folder
+from fraudsieve.sources.scratch import work_folder
 
 # A row goes to the right child if its input ``input_no`` exceeds the threshold. Leaves have no children (-1).
 _NODES = "grove int, tree int, node int, input_no int, threshold double, left int, right int, fraud_share double"
@@ -53,7 +53,6 @@ class Trees:
     @classmethod
     def from_groves(cls, spark: SparkSession, groves: Sequence[RandomForestClassificationModel]) -> Trees:
         """The trees of some Spark ML forests, which give up their nodes as a table when they are saved."""
-        folder = new_folder(spark, "groves")
 
         def nodes_of(grove: int) -> DataFrame:
             groves[grove].save(f"{folder}/{grove}")
@@ -69,7 +68,8 @@ class Trees:
                 "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0) AS fraud_share",
             )
 
-        return cls(reduce(DataFrame.union, run_together(spark, nodes_of, range(len(groves)))))
+        with work_folder(spark, "groves") as folder:
+            return cls(reduce(DataFrame.union, run_together(spark, nodes_of, range(len(groves)))))
 
     def write(self, path: str) -> None:
         """Save the nodes as Parquet."""

@@ -1,4 +1,4 @@
-"""Many-to-one joins that hold up when one key has a large share of the rows."""
+"""Joins that broadcast only what they have measured, and that hold up when one key has many of the rows."""
 
 from __future__ import annotations
 
@@ -7,13 +7,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 BROADCAST_BYTES = 64 * 2**20
 
-_ROW_OVERHEAD_BYTES = 64
+_ROW_OVERHEAD_BYTES = 32
 _SHARES = 10_000
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure whether a table is small enough to send to every executor. This runs a job."""
+    variable = [field.name for field in df.schema if not isinstance(field.dataType, NumericType)]
+    variable_bytes = F.octet_length(F.to_json(F.struct(*variable))) if variable else F.lit(0)
+    size = df.agg(F.sum(variable_bytes + 8 * len(df.columns) + _ROW_OVERHEAD_BYTES)).first()[0]
+    return (size or 0) <= BROADCAST_BYTES
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
     """Inner-join ``rows`` to a ``lookup`` that has one row per key.
 
@@ -21,8 +30,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by
     ``spread_by``, a column that varies within a key. The lookup is read more than once, so
     cache or store it first if it is costly.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on))
     return _salted_join(rows, lookup, list(on), spread_by)
 

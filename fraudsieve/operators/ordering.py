@@ -21,6 +21,9 @@ from fraudsieve.sources.scratch import checkpoint
 SLICE = "_slice"
 PLACE = "_place"
 
+# A piece is what one slice holds of one group. This marks its last row.
+ENDS_PIECE = "_ends_piece"
+
 _NONE: Mapping[str, str] = MappingProxyType({})
 _TOP_ROW_SALTS = 256
 
@@ -75,20 +78,23 @@ def with_running(
     piece = Window.partitionBy(*by, SLICE).orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Left to itself, the window would hash the slices to tasks and give some task three or four.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     local = checkpoint(
         df.repartitionByRange(*by, *order)
         .withColumn(SLICE, F.spark_partition_id())
+        .repartitionById(tasks, F.col(SLICE))
         .select(
             "*",
             *(F.sum(column).over(so_far).alias(name) for name, column in sums.items()),
             *(F.max(column).over(so_far).alias(name) for name, column in maxima.items()),
             *(F.sum(sums[running]).over(whole).alias(name) for name, running in totals.items()),
-            F.lead(SLICE).over(piece).isNull().alias("_ends_piece"),
+            F.lead(SLICE).over(piece).isNull().alias(ENDS_PIECE),
         )
-        .where(f"_ends_piece OR ({keep})")
+        .where(f"{ENDS_PIECE} OR ({keep})")
     )
 
-    # A piece is what one slice holds of one group. Only a slice's first and last group can have several.
+    # Only a slice's first and last group can have more than one piece.
     carry = F.struct(
         SLICE,
         *by,
@@ -96,7 +102,7 @@ def with_running(
         *(F.max(name).over(earlier_slices(*by)).alias(name) for name in maxima),
         *(F.sum(running).over(_all_slices(*by)).alias(name) for name, running in totals.items()),
     )
-    pieces = local.where("_ends_piece").select(carry.alias("_carry"), F.count("*").over(_all_slices(*by)).alias("_of"))
+    pieces = local.where(ENDS_PIECE).select(carry.alias("_carry"), F.count("*").over(_all_slices(*by)).alias("_of"))
     same_piece = [F.col(name).eqNullSafe(F.col(f"_carry.{name}")) for name in (SLICE, *by)]
     return (
         local.where(keep)
@@ -117,11 +123,12 @@ def first_rows(df: DataFrame, order: Sequence[Column | str], count: int, name: s
 
 
 def first_rows_per_group(df: DataFrame, by: str, order: Sequence[Column | str], count: int, name: str) -> DataFrame:
-    """Each group's first ``count`` payments, numbered from 1.
+    """Each group's first ``count`` rows, numbered from 1.
 
-    A group is first thinned in salted shares, so its final task sees a bounded number of rows.
+    Spark keeps only that many rows of a group in each input task. These are thinned once more
+    in salted shares, so that a group's final task sees a bounded number of rows.
     """
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64("txn_id"), F.lit(_TOP_ROW_SALTS)))
+    salted = df.withColumn("_salt", F.spark_partition_id() % _TOP_ROW_SALTS)
     for group in ([by, "_salt"], [by]):
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         salted = salted.withColumn(name, rank).where(F.col(name) <= count)

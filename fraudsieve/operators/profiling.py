@@ -20,6 +20,8 @@ from fraudsieve.session import small_table
 LABEL_AGES_IN_DAYS = (1, 3, 7, 14, 30, 60, 90)
 
 _DRIFT_BINS = 10
+_MISSING_BIN = _DRIFT_BINS
+_EDGES = tuple(f"edge_{step}" for step in range(1, _DRIFT_BINS))
 
 
 def profile_inputs(payments: DataFrame) -> DataFrame:
@@ -104,46 +106,51 @@ def _auc_by_rank_sum(values: DataFrame) -> DataFrame:
     return columns.selectExpr("column_no", f"try_divide({others_ahead}, double(marks * (rows - marks))) AS roc_auc")
 
 
-def measure_drift(train: DataFrame, live: DataFrame) -> DataFrame:
-    """The population stability index of the amount and each signal, from train to live.
-
-    Bins are the exact train deciles, plus one for missing values. Half a row is added to every
-    bin, so that an empty one has a finite weight.
-    """
-    spark, features = train.sparkSession, ["amount", *signals_in(train.columns)]
-    edge_names = [f"edge_{step}" for step in range(1, _DRIFT_BINS)]
+def _decile_edges(train: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per ``column_no`` with its nine ``_EDGES``, which are null for a column without values."""
 
-    def edge_ranks(_: str, size: int) -> list[int]:
+    def ranks(_: str, size: int) -> list[int]:
         return [(step * size - 1) // _DRIFT_BINS for step in range(1, _DRIFT_BINS)]
 
-    deciles = order_statistics(train, dict(zip(features, features)), edge_ranks)
-    edges = small_table(
-        spark,
-        [(no, *map(deciles[name].values.get, edge_ranks(name, deciles[name].size))) for no, name in enumerate(features)],
-        "column_no int, " + ", ".join(f"{edge} double" for edge in edge_names),
-    )
+    found = order_statistics(train, dict(zip(features, features)), ranks)
+    rows = [(no, *map(column.values.get, ranks(name, column.size))) for no, (name, column) in enumerate(found.items())]
+    return small_table(train.sparkSession, rows, ", ".join(["column_no int", *(f"{edge} double" for edge in _EDGES)]))
+
+
+def _bin_counts(train: DataFrame, live: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The ``train`` and ``live`` rows in every bin of every column, empty bins included."""
     sides = train.selectExpr("1 AS train", "0 AS live", *features).union(live.selectExpr("0", "1", *features))
-    edges_below = " + ".join(f"if({edge} < value, 1, 0)" for edge in edge_names)
+    edges_below = " + ".join(f"if({edge} < value, 1, 0)" for edge in _EDGES)
     every_bin = small_table(
-        spark,
-        [(column_no, bin_no, 0, 0) for column_no in range(len(features)) for bin_no in range(_DRIFT_BINS + 1)],
+        train.sparkSession,
+        [(column_no, bin_no, 0, 0) for column_no in range(len(features)) for bin_no in range(_MISSING_BIN + 1)],
         "column_no int, bin int, train int, live int",
     )
-    bins = (
+    return (
         long_values(sides, features, "train", "live")
-        .join(F.broadcast(edges), "column_no")
-        .selectExpr("column_no", f"if(value IS NULL, {_DRIFT_BINS}, {edges_below}) AS bin", "train", "live")
+        .join(F.broadcast(_decile_edges(train, features)), "column_no")
+        .selectExpr("column_no", f"if(value IS NULL, {_MISSING_BIN}, {edges_below}) AS bin", "train", "live")
         .union(every_bin)
         .groupBy("column_no", "bin")
         .agg(F.sum("train").alias("train"), F.sum("live").alias("live"))
     )
 
+
+def measure_drift(train: DataFrame, live: DataFrame) -> DataFrame:
+    """The population stability index of the amount and each signal, from train to live.
+
+    Bins are the exact train deciles, plus one for missing values. Half a row is added to every
+    bin, so that an empty one has a finite weight.
+    """
+    features = ["amount", *signals_in(train.columns)]
+    bins = _bin_counts(train, live, features)
+
     def share(side: str) -> Column:
         smoothed = F.col(side) + 0.5
         return smoothed / F.sum(smoothed).over(Window.partitionBy("column_no"))
 
     def missing(side: str) -> Column:
-        return F.sum(F.when(F.col("bin") == _DRIFT_BINS, F.col(side))).alias(f"{side}_missing")
+        return F.sum(F.when(F.col("bin") == _MISSING_BIN, F.col(side))).alias(f"{side}_missing")
 
     return (
         bins.withColumn("term", (share("live") - share("train")) * F.log(share("live") / share("train")))

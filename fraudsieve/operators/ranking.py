@@ -16,7 +16,7 @@ from fraudsieve.functions.numeric import alert_quality, ratio
 from fraudsieve.functions.triage import is_alert, is_fraud
 from fraudsieve.operators.evaluation import QUALITY, best_threshold, measure_alerts, with_every_group
 from fraudsieve.operators.joins import join_lookup
-from fraudsieve.operators.ordering import with_row_number, with_running
+from fraudsieve.operators.ordering import ENDS_PIECE, with_row_number, with_running
 from fraudsieve.operators.split import TEST, VALIDATION
 from fraudsieve.session import small_table
 from fraudsieve.sources.scratch import checkpoint
@@ -34,20 +34,10 @@ def score_levels(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return scored.groupBy(*by, F.col("fraud_probability").alias("threshold")).agg(*_level_counts())
 
 
-def _accumulate(levels: DataFrame, by: Sequence[str], with_total: bool = False) -> DataFrame:
+def _accumulate(levels: DataFrame, by: Sequence[str] = (), **options) -> DataFrame:
     """Add the ``alerts_generated`` and ``frauds_caught`` of alerting from each level up."""
-    return with_running(
-        levels,
-        by,
-        [F.desc("threshold")],
-        sums={"alerts_generated": "level_rows", "frauds_caught": "level_frauds"},
-        totals={"frauds": "frauds_caught"} if with_total else {},
-    )
-
-
-def _per_pair(pairs: str) -> Column:
-    """A number of (fraud, non-fraud) pairs at each level, as a share of all such pairs."""
-    return F.expr(f"try_divide(sum({pairs}), double(sum(level_frauds)) * sum(level_rows - level_frauds))")
+    sums = {"alerts_generated": "level_rows", "frauds_caught": "level_frauds"}
+    return with_running(levels, by, [F.desc("threshold")], sums, **options)
 
 
 def _per_fraud(value: str) -> Column:
@@ -55,20 +45,27 @@ def _per_fraud(value: str) -> Column:
     return F.expr(f"try_divide(sum(if(level_frauds > 0, level_frauds * ({value}), 0)), sum(level_frauds))")
 
 
+def _per_pair(non_frauds: str) -> Column:
+    """The mean over frauds of a number of non-frauds given at each level, as a share of all non-frauds."""
+    return F.try_divide(_per_fraud(non_frauds), F.expr("max(alerts_generated - frauds_caught)"))
+
+
 def _quality_of_levels() -> list[Column]:
-    # A non-fraud loses to every fraud above its level, and half loses to those on it.
-    pairs_won = "(level_rows - level_frauds) * (frauds_caught - level_frauds / 2)"
+    """Aggregates over accumulated levels. They need only the levels that hold a fraud, and the lowest."""
+    # A fraud loses to every non-fraud above its level, and half loses to those on it.
+    lost_to = "alerts_generated - frauds_caught - (level_rows - level_frauds) / 2"
     return [
-        F.coalesce(F.sum("level_rows"), F.lit(0)).alias("transactions"),
-        F.coalesce(F.sum("level_frauds"), F.lit(0)).alias("frauds"),
-        _per_pair(pairs_won).alias("roc_auc"),
+        F.coalesce(F.max("alerts_generated"), F.lit(0)).alias("transactions"),
+        F.coalesce(F.max("frauds_caught"), F.lit(0)).alias("frauds"),
+        (1 - _per_pair(lost_to)).alias("roc_auc"),
         _per_fraud("frauds_caught / alerts_generated").alias("average_precision"),
     ]
 
 
 def ranking_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Exact ROC AUC and average precision per group, each null where a class that it needs is absent."""
-    return _accumulate(score_levels(scored, by), by).groupBy(*by).agg(*_quality_of_levels())
+    levels = _accumulate(score_levels(scored, by), by, keep=f"level_frauds > 0 OR {ENDS_PIECE}")
+    return levels.groupBy(*by).agg(*_quality_of_levels())
 
 
 def estimate_ranking_quality(
@@ -94,7 +91,7 @@ def estimate_ranking_quality(
     # A fraud's precision is highest if its bin's non-frauds all rank lower, and lowest if only they rank higher.
     highest = "frauds_caught / (alerts_generated - level_rows + level_frauds)"
     lowest = "(frauds_caught - level_frauds + 1) / (alerts_generated - level_frauds + 1)"
-    too_loose = (_per_pair("mixed * level_frauds / 2 * (level_rows - level_frauds)") > auc_error) | (
+    too_loose = (_per_pair("mixed * (level_rows - level_frauds) / 2") > auc_error) | (
         _per_fraud(f"mixed * ({highest} - {lowest})") > precision_error
     )
     estimates = checkpoint(bins.groupBy(by).agg(*_quality_of_levels(), too_loose.eqNullSafe(True).alias("too_loose")))
@@ -106,7 +103,8 @@ def estimate_ranking_quality(
 
 
 def _curve_points(scored: DataFrame) -> DataFrame:
-    points = _accumulate(score_levels(scored), (), with_total=True).withColumns(alert_quality(places=None))
+    levels = _accumulate(score_levels(scored), totals={"frauds": "frauds_caught"})
+    points = levels.withColumns(alert_quality(places=None))
     return points.select("threshold", "alerts_generated", "frauds_caught", *QUALITY)
 
 
@@ -135,13 +133,13 @@ def thresholds_within_budgets(held_out: DataFrame, budgets: Sequence[float] = po
     validation = held_out.where(F.col("split") == VALIDATION)
     alert_rate = F.col("alerts_generated") / validation.count()
     lowest = (F.min(F.when(alert_rate <= budget, F.col("threshold"))) for budget in budgets)
-    thresholds = dict(zip(budgets, _accumulate(score_levels(validation), ()).agg(*lowest).first()))
+    thresholds = dict(zip(budgets, _accumulate(score_levels(validation)).agg(*lowest).first()))
     alerts = {budget: is_alert(threshold) for budget, threshold in thresholds.items()}
     rows = with_every_group(held_out, "split", (VALIDATION, TEST))
-    return (
-        measure_alerts(rows, "budget", alerts, ["split"], places=None)
-        .join(small_table(held_out.sparkSession, thresholds.items(), "budget double, threshold double"), "budget")
-        .select("split", "budget", "threshold", "alerts_generated", "alert_rate", "frauds_caught", "precision", "recall")
+    chosen = small_table(held_out.sparkSession, thresholds.items(), "budget double, threshold double")
+    measured = measure_alerts(rows, "budget", alerts, ["split"], places=None).join(chosen, "budget")
+    return measured.select(
+        "split", "budget", "threshold", "alerts_generated", "alert_rate", "frauds_caught", "precision", "recall"
     )
 
 

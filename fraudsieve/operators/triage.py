@@ -9,7 +9,7 @@ from fraudsieve import policy
 from fraudsieve.functions.clock import DAY, period_no
 from fraudsieve.functions.rules import rule_flags
 from fraudsieve.functions.triage import alert_reason, flag, is_alert, recommended_action, review_priority, risk_band
-from fraudsieve.operators.latest import SCORE_ORDER, is_probability
+from fraudsieve.operators.latest import SCORE_ORDER, is_probability, with_scores
 from fraudsieve.operators.ordering import first_rows, first_rows_per_group, with_row_number
 from fraudsieve.schema import AMOUNT_FLAGS, extreme_flag, model_inputs, signals_in
 from fraudsieve.sources.scratch import checkpoint
@@ -76,6 +76,12 @@ def top_of_queue(triaged: DataFrame, count: int = policy.TOP_ALERTS) -> DataFram
     return first_rows(_queue_entries(triaged), _urgency(), count, "queue_rank")
 
 
+def most_urgent(payments: DataFrame, scores: DataFrame, count: int = policy.TOP_ALERTS) -> DataFrame:
+    """The ``count`` most urgent alerts. They are picked on three columns, and only they are then fetched whole."""
+    candidates = payments.select("txn_id", "amount").join(scores.where(is_alert()), "txn_id")
+    return with_scores(payments, F.broadcast(candidates.orderBy(*_urgency()).limit(count).drop("amount")))
+
+
 def with_queue_rank(triaged: DataFrame, queue: DataFrame) -> DataFrame:
     """The scored table with each alert's ``queue_rank``. The queue has all its columns, so no join is needed."""
     return triaged.where("alert_flag = 0").unionByName(queue, allowMissingColumns=True)

@@ -11,6 +11,7 @@ from fraudsieve.functions.rules import rule_flags
 from fraudsieve.functions.triage import is_alert
 from fraudsieve.operators.evaluation import frozen_threshold
 from fraudsieve.operators.features import Cutoffs, add_features, nan_to_null
+from fraudsieve.operators.joins import fits_broadcast
 from fraudsieve.operators.latest import current_scores, with_scores
 from fraudsieve.operators.split import TEST, VALIDATION, StratifiedSplit
 from fraudsieve.operators.triage import triage
@@ -96,6 +97,11 @@ class History:
         """The scored payments that alert at the operating threshold."""
         return self.scored(payments).where(is_alert())
 
+    def alerts_with_signals(self) -> DataFrame:
+        """:meth:`alerts` for jobs that keep every column. If the alerts are few, no payment is shuffled."""
+        high = checkpoint(self.scores.where(is_alert()))
+        return with_scores(self.payments, F.broadcast(high) if fits_broadcast(high) else high)
+
     def triaged_alerts(self) -> DataFrame:
         """The alerts with their features, routing and reasons."""
         return triage(self.alerts(self.features(self.payments)))

@@ -13,7 +13,7 @@ from fraudsieve.plans.history import History
 from fraudsieve.schema import AMOUNT_FLAGS, FILE_COLUMNS
 from fraudsieve.session import small_table
 from fraudsieve.sources.commits import Releases
-from fraudsieve.sources.scratch import new_folder
+from fraudsieve.sources.scratch import new_folder, work_folder
 from fraudsieve.sources.tables import read_table, write_table
 from fraudsieve.sources.text_files import read_lines
 
@@ -38,7 +38,12 @@ def load_files(spark: SparkSession, source: str | DataFrame, output_dir: str) ->
     A rerun replaces the earlier load as a whole, so no line is ever stored twice. Files keep the
     numbers they were first given, and so payments keep their ids when more files arrive.
     """
-    lines = read_lines(spark, source) if isinstance(source, str) else source
+    with work_folder(spark, "lines") as work_dir:
+        lines = read_lines(spark, source, work_dir) if isinstance(source, str) else source
+        return _load_lines(spark, lines, output_dir)
+
+
+def _load_lines(spark: SparkSession, lines: DataFrame, output_dir: str) -> Delivery:
     releases = Releases(spark, output_dir)
     if releases.exists():
         known = spark.read.schema(_FILE_NUMBERS).parquet(f"{releases.current()}/file_numbers")

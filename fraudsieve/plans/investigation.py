@@ -46,19 +46,17 @@ def scored_transactions(spark: SparkSession, data_dir: str, output_dir: str | No
     return pack_signals(scored)
 
 
-def _alerts_in_full(history: History) -> DataFrame:
-    """Triaged alerts for a result that shows every input: features are derived after the join has thinned the rows."""
-    return triage.triage(history.features(history.alerts()))
-
-
 def alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full investigator queue, most probable and then largest payments first."""
-    return pack_signals(triage.build_queue(_alerts_in_full(History(spark, data_dir))))
+    history = History(spark, data_dir)
+    return pack_signals(triage.build_queue(triage.triage(history.features(history.alerts_with_signals()))))
 
 
 def top_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most urgent alerts."""
-    return pack_signals(triage.top_of_queue(_alerts_in_full(History(spark, data_dir))))
+    history = History(spark, data_dir)
+    urgent = triage.most_urgent(history.payments, history.scores)
+    return pack_signals(triage.top_of_queue(triage.triage(history.features(urgent))))
 
 
 def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +84,7 @@ def missed_fraud_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts in five groups of similar signal patterns, so that like cases can be worked together."""
-    return cluster_by_signals(History(spark, data_dir).alerts())
+    return cluster_by_signals(History(spark, data_dir).alerts_with_signals())
 
 
 def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,8 +57,8 @@ def run_monitoring(
 
     with Releases(spark, output_dir).replacing() as folder:
         model.save(spark, f"{folder}/model")
-        unseen = spread(split.assign(payments).where(F.col("split") != TRAIN))
-        held_out = write_table(model.score(unseen).withColumnRenamed("class_label", "actual_fraud"), f"{folder}/held_out")
+        unseen = split.assign(payments).where(F.col("split") != TRAIN).withColumnRenamed("class_label", "actual_fraud")
+        held_out = write_table(model.score(spread(unseen)), f"{folder}/held_out")
         sweep = checkpoint(evaluation.sweep_held_out(held_out))
         threshold = evaluation.choose_on_validation(sweep).first().threshold
 

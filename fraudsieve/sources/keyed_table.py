@@ -64,11 +64,12 @@ class KeyedTable:
         return self._last is not None and position <= self._last.position
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``keys``."""
+        """The current rows, or only those that match ``keys`` in whichever key columns it has."""
         parts = _parts_after(self._merges)
         rows = self._read_parts(parts)
         if keys is not None:
-            rows = rows.join(keys, self._key, "left_semi")
+            given = [name for name in self._key if name in keys.columns]
+            rows = rows.join(keys.select(*given).distinct(), given, "left_semi")
         if len(parts) > 1:
             rows = self._winners(rows)
         return rows.where(~F.col(REMOVED)).select(*self._columns)

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fraudsieve.sources.storage import OwnFolders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -36,5 +40,15 @@ def application_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for work files and for jobs given no output folder."""
+    """An unused path in the shared folder, for jobs that are given no output folder."""
     return f"{application_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def work_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder for files that are needed only until the end of a block."""
+    own = OwnFolders(spark)
+    try:
+        yield own.claim(new_folder(spark, purpose))
+    finally:
+        own.remove_all_but(set())

@@ -36,7 +36,8 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, files_per_batch: in
         # The file source takes a folder or a pattern, so a lone file is named as a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**limit).parquet(path)
+    # By default Spark passes over a file whose date is a week older than the newest one it has seen.
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**limit, maxFileAge="36500d").parquet(path)
 
 
 def spread(scan: DataFrame) -> DataFrame:

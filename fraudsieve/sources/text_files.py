@@ -10,12 +10,12 @@ from fraudsieve.sources import scratch, storage
 from fraudsieve.sources.tables import write_table
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, work_dir: str) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of a file, or of all files in and below a folder.
 
     Long files are read in blocks by many tasks. A line's number is its place in its block plus
-    the lines of the file's earlier blocks. The text is stored once on the way, so that counting
-    and numbering see the same blocks.
+    the lines of the file's earlier blocks. The text is stored in ``work_dir`` on the way, so that
+    counting and numbering see the same blocks.
     """
     storage.require(spark, path)
     parents = storage.depth(spark, path) - storage.is_file(spark, path)
@@ -27,7 +27,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line_text"),
     )
-    text = write_table(text, scratch.new_folder(spark, "lines"))
+    text = write_table(text, f"{work_dir}/text")
 
     blocks = text.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
     lines_through = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))

@@ -74,7 +74,7 @@ class MicroBursts(StreamJob):
         reach = (FEWEST_CHARGES - 1) * LONGEST_GAP_SECONDS
         nearby = self._charges.read_days(_days_between(batch, f"time_sec - {reach}", f"time_sec + {reach}"))
         is_new = F.bool_or(F.col("batch_id") == batch_id).alias("is_new")
-        stored = self._bursts.read().selectExpr("merchant_id", "start_sec", "end_sec", "start_sec AS stored_start")
+        stored = self._bursts.read(keys=batch).withColumn("stored_start", F.col("start_sec"))
         spans = sessions.slot_spans(nearby, "merchant_id", LONGEST_GAP_SECONDS, is_new)
         runs = sessions.merge_spans(
             spans.unionByName(stored, allowMissingColumns=True),

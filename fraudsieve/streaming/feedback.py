@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ class LabelFeedback(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, scored: DataFrame):
         super().__init__(spark, folder)
-        self._payments = checkpoint(scored.select("txn_id", "actual_fraud", risk_band().alias("risk_band")))
+        self._scored = scored
         self._verdicts = KeyedTable(
             spark,
             f"{folder}/verdicts",
@@ -40,6 +42,11 @@ class LabelFeedback(StreamJob):
             key=["risk_band"],
         )
 
+    @cached_property
+    def _payments(self) -> DataFrame:
+        """Each scored payment's own label and band, worked out once per start rather than per micro-batch."""
+        return checkpoint(self._scored.select("txn_id", "actual_fraud", risk_band().alias("risk_band")))
+
     def prepare(self, label_updates: DataFrame) -> DataFrame:
         return label_updates.select("txn_id", *VERDICT_ORDER, "class_label")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from pathlib import Path
 
@@ -28,6 +29,11 @@ def expected(job: str, data_dir: str) -> pa.Table:
     return run_sql(plain_sql(job), data_dir)
 
 
+def csv_rows(folder: Path) -> list[dict]:
+    """The rows of an exported table, read without Spark and in file order."""
+    return [row for part in sorted(folder.glob("*.csv")) for row in csv.DictReader(part.read_text().splitlines())]
+
+
 def _close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-11)

@@ -87,8 +87,9 @@ def test_ranking_quality_by_hand(spark):
         "no fraud": [(0.2, 0)],
         "only fraud": [(0.2, 1)],
     }
-    scored = small_table(spark, [(*row, name) for name, rows in groups.items() for row in rows], f"{SCORED}, name string")
-    got = {row.name: (row.roc_auc, row.average_precision) for row in ranking.ranking_quality(scored, ["name"]).collect()}
+    scored = [(*row, name) for name, rows in groups.items() for row in rows]
+    quality = ranking.ranking_quality(small_table(spark, scored, f"{SCORED}, name string"), ["name"])
+    got = {row.name: (row.roc_auc, row.average_precision) for row in quality.collect()}
     assert got == dict(zip(groups, [(0.75, pytest.approx(5 / 6)), (0.5, 0.25), (None, None), (None, 1.0)]))
 
 

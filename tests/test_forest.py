@@ -180,9 +180,10 @@ def test_the_signals_earn_their_place(spark, sample_dir):
 
 def test_only_what_was_known_at_the_cut_is_trained_on(spark):
     cut, at = 3 * WEEK, made_up.moment
+    made_and_received = {1: (5, 9), 2: (5, cut - 0.000001), 3: (5, cut), 4: (cut, 9), 5: (None, 9)}
     payments = small_table(
         spark,
-        [(1, 5.0, at(9), 0), (2, 5.0, at(cut - 0.000001), 0), (3, 5.0, at(cut), 0), (4, cut, at(9), 0), (5, None, at(9), 0)],
+        [(txn_id, made, at(received), 0) for txn_id, (made, received) in made_and_received.items()],
         "txn_id bigint, time_sec double, received_at timestamp_ntz, class_label int",
     )
     updates = small_table(

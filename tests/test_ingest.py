@@ -37,13 +37,14 @@ def test_a_missing_path_is_named(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("small_blocks")
-def test_lines_are_numbered_across_blocks(spark, tmp_path):
+def test_lines_are_numbered_across_blocks(spark, tmp_path, tmp_path_factory):
+    work_dir = str(tmp_path_factory.mktemp("work"))
     text = "".join(f"line {number}\n" for number in range(1, 1501))
     (tmp_path / "long.csv").write_text(text)
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(text.encode()))
     wanted = [(name, number, f"line {number}") for name in ("long.csv", "packed.csv.gz") for number in range(1, 1501)]
-    assert sorted(read_lines(spark, str(tmp_path)).collect()) == wanted
-    assert sorted(read_lines(spark, str(tmp_path / "long.csv")).collect()) == wanted[:1500]
+    assert sorted(read_lines(spark, str(tmp_path), work_dir).collect()) == wanted
+    assert sorted(read_lines(spark, str(tmp_path / "long.csv"), work_dir).collect()) == wanted[:1500]
 
 
 def test_a_folder_is_loaded_once_and_keeps_its_ids(spark, inbox, tmp_path):
@@ -72,7 +73,8 @@ def test_a_folder_is_loaded_once_and_keeps_its_ids(spark, inbox, tmp_path):
 
     ids = set(first.payments.select("file_name", "line_no", "txn_id").collect())
     (inbox / "a_first_by_name.csv").write_text("Amount,Class\n3,1\n")
-    again = load_files(spark, str(inbox), str(tmp_path / "out")).payments.select("file_name", "line_no", "txn_id").collect()
+    second = load_files(spark, str(inbox), str(tmp_path / "out"))
+    again = second.payments.select("file_name", "line_no", "txn_id").collect()
     assert ids < set(again)
     assert len(again) == len({row.txn_id for row in again}) == len(ids) + 1
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import csv
 import math
 from pathlib import Path
 
@@ -15,15 +14,12 @@ from fraudsieve.plans import monitoring
 from fraudsieve.schema import model_inputs
 from fraudsieve.sources.commits import Releases
 from tests.brute_force import roc_auc
-from tests.comparison import expected
+from tests.comparison import csv_rows, expected
 
 
 def reports_in(spark, output_dir: Path) -> dict[str, list[dict]]:
     folder = Path(Releases(spark, str(output_dir)).current(), "reports")
-    return {
-        table.name: [row for part in sorted(table.glob("*.csv")) for row in csv.DictReader(part.read_text().splitlines())]
-        for table in folder.iterdir()
-    }
+    return {table.name: csv_rows(table) for table in folder.iterdir()}
 
 
 @pytest.fixture

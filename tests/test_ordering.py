@@ -30,7 +30,8 @@ def skewed(spark, skewed_rows):
 
 def test_row_numbers_are_gapless_and_come_in_order(skewed, skewed_rows):
     numbered = with_row_number(skewed, [F.desc("value"), "txn_id"], "rank", out_of="size").collect()
-    assert [row.txn_id for row in numbered] == [row[0] for row in sorted(skewed_rows, key=lambda row: (-row[2], row[0]))]
+    wanted = sorted(skewed_rows, key=lambda row: (-row[2], row[0]))
+    assert [row.txn_id for row in numbered] == [row[0] for row in wanted]
     assert [(row.rank, row.size) for row in numbered] == [(rank, 600) for rank in range(1, 601)]
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import csv
 import json
 import random
 from pathlib import Path
@@ -20,7 +19,7 @@ from fraudsieve.sources.commits import CommitLog, Releases
 from fraudsieve.sources.keyed_table import REMOVED, KeyedTable
 from fraudsieve.sources.tables import export_csv
 from tests import made_up
-from tests.comparison import assert_same, expected
+from tests.comparison import assert_same, csv_rows, expected
 
 
 class Stopped(Exception):
@@ -40,10 +39,6 @@ def stop_before_commit(monkeypatch, number: int) -> None:
     monkeypatch.setattr(CommitLog, "record", record_or_stop)
 
 
-def csv_rows(folder: Path) -> list[dict]:
-    return [row for part in sorted(folder.glob("*.csv")) for row in csv.DictReader(part.read_text().splitlines())]
-
-
 def test_keyed_table_follows_a_dict_and_removes_only_its_own_parts(spark, tmp_path):
     def open_table() -> KeyedTable:
         return KeyedTable(spark, str(tmp_path), "id bigint, value int", key=["id"])
@@ -154,7 +149,8 @@ def test_the_published_table_replaces_an_earlier_one(spark, awkward_dir, tmp_pat
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
     def session(master: str, settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert scratch.shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

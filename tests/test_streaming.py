@@ -70,9 +70,9 @@ def test_a_stopped_stream_loses_and_doubles_nothing(spark, history, three_delive
     stopped = stop_after_each_write_of_batch(monkeypatch, 1)
     result = None
     while result is None:
+        streams = [read_feed(spark, three_deliveries, feed, files_per_batch=1) for feed in feeds]
         try:
-            restarted = job(spark, str(tmp_path), *needs(history))
-            result = restarted.catch_up(*(read_feed(spark, three_deliveries, feed, files_per_batch=1) for feed in feeds))
+            result = job(spark, str(tmp_path), *needs(history)).catch_up(*streams)
         except StreamingQueryException as error:
             if "stopped by the test" not in str(error):
                 raise
@@ -93,6 +93,7 @@ def test_alerts_are_queued_updated_and_withdrawn(spark, tmp_path):
 
     assert queue_after([1, 2], [(10, 1, 0.6), (11, 2, 0.95), (12, 3, 0.8)]) == {1: "Medium", 2: "Critical"}
     assert queue_after([3], [(20, 1, 0.9), (21, 2, 0.1), (5, 3, 0.0), (22, 3, 99.0)]) == {1: "Critical", 3: "High"}
+    assert any((tmp_path / "out" / "progress" / "state").rglob("*.changelog"))
 
 
 def test_a_late_charge_joins_two_bursts(spark, tmp_path):

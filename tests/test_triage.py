@@ -43,7 +43,8 @@ def test_amount_flags_are_strict_and_ignore_gaps(spark):
 
 def test_night_runs_from_hour_23_to_hour_4(spark):
     times = [17999.0, 18000.0, 82799.0, 82800.0, 86400.0, -1.0, None, NAN]
-    features = add_features(small_table(spark, [(time, 5.0) for time in times], "time_sec double, amount double"), CUTOFFS)
+    payments = small_table(spark, [(time, 5.0) for time in times], "time_sec double, amount double")
+    features = add_features(payments, CUTOFFS)
     assert column(features, "hour_proxy") == [4, 5, 22, 23, 0, 23, None, None]
     assert column(features, "is_night_proxy") == [1, 0, 0, 1, 1, 1, 0, 0]
 
@@ -68,13 +69,14 @@ def test_bands_include_their_lower_edge_and_ignore_the_threshold(spark):
 
 
 def test_monitoring_modes(spark):
-    modes = small_table(spark, zip([0.3, 0.31, 0.5, 0.51]), "t double").select(monitoring_mode(F.col("t")).alias("mode"))
+    thresholds = small_table(spark, zip([0.3, 0.31, 0.5, 0.51]), "threshold double")
+    modes = thresholds.select(monitoring_mode(F.col("threshold")).alias("mode"))
     assert column(modes, "mode") == ["Aggressive", "Balanced", "Balanced", "High Precision"]
 
 
 def _flagged(spark, cases):
     names = ("high", "very_high", "micro")
-    rows = [(score, extremes, int("night" in on), *(int(name in on) for name in names)) for score, extremes, *on in cases]
+    rows = [(score, count, int("night" in on), *(int(name in on) for name in names)) for score, count, *on in cases]
     flags = ", ".join(f"is_{name}_amount int" for name in names)
     return small_table(spark, rows, f"fraud_probability double, extreme_v_count int, is_night_proxy int, {flags}")
 
