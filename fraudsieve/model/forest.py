@@ -38,7 +38,9 @@ STANDARD_FOREST = ForestSettings()
 class _Grove(RandomForestClassificationModel):
     """PySpark wraps every tree in a Python object as soon as a forest is fitted. This one waits to be asked."""
 
-    trees = property(RandomForestClassificationModel.trees.func)
+    @property
+    def trees(self) -> list:
+        return super().trees
 
 
 class _GroveClassifier(RandomForestClassifier):

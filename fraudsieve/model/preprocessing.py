@@ -26,8 +26,7 @@ from fraudsieve.sources.scratch import checkpoint
 # The column that holds all standardized inputs of a payment, as an array.
 INPUTS = "inputs"
 
-ROWS_PER_TRAINING_TASK = 250_000
-FEWEST_TRAINING_TASKS = 4
+MOST_ROWS_PER_TRAINING_TASK = 1_000_000
 
 # Declaring both classes spares Spark ML a scan, and keeps a fraud probability when train has no fraud.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -113,6 +112,11 @@ class Preprocessing:
         return cls(Cutoffs.read(spark, folder), **storage.read_json(spark, f"{folder}/preprocessing.json"))
 
 
+def _training_tasks(rows: int) -> int:
+    """Every task ships statistics for every tree node, so tasks grow in size as well as in number."""
+    return max(math.isqrt(rows) // 50, math.ceil(rows / MOST_ROWS_PER_TRAINING_TASK), 2)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Standardized, weighted training rows, stored once for any number of models to be fitted on."""
@@ -129,7 +133,7 @@ class TrainingSet:
         alone: not on file boundaries, the size of the cluster or any row outside ``train``.
         """
         class_sizes = dict(train.groupBy("class_label").count().collect())
-        tasks = max(FEWEST_TRAINING_TASKS, math.ceil(sum(class_sizes.values()) / ROWS_PER_TRAINING_TASK))
+        tasks = _training_tasks(sum(class_sizes.values()))
         needed = train.selectExpr("txn_id", "class_label", *raw_inputs_in(train.columns))
         with cached(needed.repartition(tasks, "txn_id").sortWithinPartitions("txn_id")) as laid_out:
             preprocessing = Preprocessing.fit(laid_out)

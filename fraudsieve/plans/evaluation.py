@@ -9,7 +9,6 @@ from fraudsieve.functions.clock import WEEK, period_no
 from fraudsieve.operators import evaluation, ranking
 from fraudsieve.operators.calibration import isotonic_steps
 from fraudsieve.operators.reporting import headline_numbers
-from fraudsieve.operators.split import VALIDATION
 from fraudsieve.plans.history import History
 from fraudsieve.sources.scratch import checkpoint
 
@@ -37,8 +36,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threshold with the best validation F1 among those with a precision of at least 0.40."""
-    history = History(spark, data_dir)
-    choice = evaluation.choose_on_validation(evaluation.sweep_held_out(history.scored(history.rows_in(VALIDATION))))
+    choice = History(spark, data_dir).threshold_choice()
     return choice.select("threshold", "monitoring_mode", "floor_met", "alerts_generated", *evaluation.QUALITY)
 
 

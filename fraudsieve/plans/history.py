@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.functions.rules import rule_flags
 from fraudsieve.functions.triage import is_alert
-from fraudsieve.operators.evaluation import frozen_threshold
+from fraudsieve.operators.evaluation import choose_on_validation, frozen_threshold, sweep_held_out
 from fraudsieve.operators.features import Cutoffs, add_features, nan_to_null
 from fraudsieve.operators.joins import fits_broadcast
 from fraudsieve.operators.latest import current_scores, with_scores
@@ -110,10 +110,9 @@ class History:
         """Split, label and score of the scored validation and test payments."""
         return self.scored(self.rows_in(VALIDATION, TEST)).select("split", "actual_fraud", "fraud_probability")
 
-    @cached_property
-    def threshold(self) -> float:
-        """The threshold that the logged validation scores choose."""
-        return frozen_threshold(self.scored(self.rows_in(VALIDATION)))
+    def threshold_choice(self) -> DataFrame:
+        """The row of the threshold sweep that the logged validation scores choose."""
+        return choose_on_validation(sweep_held_out(self.scored(self.rows_in(VALIDATION))))
 
     def triaged_test(self, threshold: float) -> DataFrame:
         """The scored table of the test split."""

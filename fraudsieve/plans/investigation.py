@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudsieve.functions.rules import RULES
 from fraudsieve.model.clustering import cluster_by_signals
 from fraudsieve.operators import cases, lookback, triage
-from fraudsieve.operators.evaluation import choose_on_validation, sweep_held_out
 from fraudsieve.operators.features import pack_signals
-from fraudsieve.operators.split import VALIDATION
 from fraudsieve.plans.history import History
 from fraudsieve.sources import storage
 from fraudsieve.sources.commits import Releases
@@ -38,7 +36,7 @@ def rules_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Triage the test split at the threshold chosen on validation, and store it with its queue and that choice."""
     history = History(spark, data_dir)
-    choice = choose_on_validation(sweep_held_out(history.scored(history.rows_in(VALIDATION)))).first()
+    choice = history.threshold_choice().first()
     with Releases(spark, output_dir or new_folder(spark, "scored")).replacing() as folder:
         scored = write_table(history.triaged_test(choice.threshold), f"{folder}/scored_transactions")
         write_table(triage.build_queue(scored), f"{folder}/alert_queue")

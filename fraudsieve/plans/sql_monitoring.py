@@ -56,8 +56,9 @@ def sql_monitoring_report(
 ) -> DataFrame:
     """Publish the triaged test split as a catalog table, and store and return the five-section report on it."""
     history = History(spark, data_dir)
+    threshold = history.threshold_choice().first().threshold
     with Releases(spark, output_dir or new_folder(spark, "sql-report")).replacing() as folder:
-        write_table(history.triaged_test(history.threshold), f"{folder}/{SCORED_TABLE}")
+        write_table(history.triaged_test(threshold), f"{folder}/{SCORED_TABLE}")
         publish_table(spark, table, f"{folder}/{SCORED_TABLE}")
         answers = export_csv(monitoring_sql.ask_all(spark, table), f"{folder}/sql_monitoring")
     return monitoring_sql.combine_sections(answers)
