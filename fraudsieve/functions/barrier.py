@@ -20,7 +20,7 @@ def evaluated_once(costly: Column) -> Column:
 def compiled_in_pieces(wide: Column) -> Column:
     """The same value, in a projection that is compiled apart from its neighbours, into small methods.
 
-    Spark would otherwise fuse the scan and dozens of features into one method of over 8,000 bytes,
+    Spark would otherwise fuse the scan and dozens of columns into one method of over 8,000 bytes,
     which the JVM never optimizes. It fuses no projection that holds a lambda, however trivial.
     """
     return F.when(F.expr("forall(array(0), any -> true)"), wide)

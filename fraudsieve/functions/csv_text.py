@@ -16,7 +16,8 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
-_DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+_DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_ONLY_NUMBERS = rf'\A(?:(?:{_DECIMAL}|"{_DECIMAL}"),)++\z'
 
 
 def bare_line(text: Column) -> Column:
@@ -25,7 +26,7 @@ def bare_line(text: Column) -> Column:
     return F.when(marked, F.regexp_replace(text, rf"\A{_BYTE_ORDER_MARK}|\r\z", "")).otherwise(text)
 
 
-def split_fields(line: Column) -> Column:
+def _split_fields(line: Column) -> Column:
     """The line's raw fields, split at commas outside quotes; null if a quote stays open."""
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
@@ -33,22 +34,36 @@ def split_fields(line: Column) -> Column:
     )
 
 
-def field_text(field: Column) -> Column:
+def _field_text(field: Column) -> Column:
     """A raw field without its enclosing quotes and the spaces on either side of them."""
     trimmed = F.trim(field)
     unquoted = F.trim(F.regexp_replace(trimmed, r'(?s)\A"(.*)"\z', "$1"))
     return F.when(field.contains('"'), unquoted).otherwise(trimmed)
 
 
-def parse_number(text: Column) -> Column:
-    """The text as a double: null for a null token, NaN for anything but a decimal number."""
+def _parse_number(text: Column) -> Column:
     return (
         F.when(text.isNull() | text.isin(*NULL_TOKENS), None)
-        .when(text.rlike(_DECIMAL), text.cast("double"))
+        .when(text.rlike(rf"\A{_DECIMAL}\z"), text.cast("double"))
         .otherwise(float("nan"))
     )
 
 
-def is_invalid(number: Column) -> Column:
-    """Whether a result of :func:`parse_number` was unreadable or too large to be finite."""
-    return F.isnan(number) | F.abs(number).eqNullSafe(float("inf"))
+def texts_of(line: Column) -> Column:
+    """The line's fields as texts; null if a quote stays open."""
+    return F.transform(_split_fields(line), _field_text)
+
+
+def numbers_of(line: Column) -> Column:
+    """The line's fields as doubles: null for a null token, NaN for anything else but a decimal number.
+
+    Most lines hold nothing but numbers. One match shows that, and saves looking at each field.
+    """
+    only_numbers = F.concat(line, F.lit(",")).rlike(_ONLY_NUMBERS)
+    at_once = F.split(F.replace(line, F.lit('"')), ",").cast("array<double>")
+    return F.when(only_numbers, at_once).otherwise(F.transform(texts_of(line), _parse_number))
+
+
+def any_invalid(numbers: Column) -> Column:
+    """Whether any of the numbers was unreadable, or too large to be finite. NaN ranks above infinity."""
+    return (F.array_max(numbers) >= float("inf")) | (F.array_min(numbers) == float("-inf"))

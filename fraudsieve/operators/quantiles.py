@@ -2,9 +2,9 @@
 
 Spark's ``percentile`` gathers every distinct value in one task. Here the rows stay where they
 are: a histogram shows which narrow span of values holds a wanted rank, and further histograms
-of just those spans close in on it. Small tables take two scans and the largest about four, for
-all columns at once. Only histograms are shuffled and collected, and their size is set by the
-constants below, not by the number of rows.
+of just those spans close in on it. That normally takes two scans, for all columns at once. Only
+histograms are shuffled and collected, and their size is capped by the constants below, whatever
+the number of rows.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.operators.ordering import with_running
 from fraudsieve.session import small_table
+from fraudsieve.sources.scratch import checkpoint
 
 # The first histogram is logarithmic, so it needs no knowledge of the range. The logarithm of a
 # double lies within +-746, and bins are 1/64 of a unit wide.
@@ -72,7 +73,7 @@ def order_statistics(
     """The values at chosen ranks, counted from 0, of named SQL expressions. Nulls and NaNs are skipped.
 
     ``ranks(name, size)`` says which ranks are wanted of a column that has ``size`` values. With a
-    ``rank_error``, a value may be off by that share of the size, which usually saves all scans but the first.
+    ``rank_error``, a value may be off by that share of the size, which usually saves the second scan.
     """
     names = list(columns)
     values = long_values(df, columns.values()).where("value IS NOT NULL AND NOT isnan(value)")
@@ -90,7 +91,7 @@ def order_statistics(
         searches = [(rank, span) for rank, span in searches if found[span.column_no].values[rank] is None]
         if not searches:
             return dict(zip(names, found))
-        finer = _refine(values, sorted({span for _, span in searches}))
+        values, finer = _refine(values, sorted({span for _, span in searches}))
         searches = [(rank, _span_holding(rank, finer[span], span.column_no, span.below)) for rank, span in searches]
 
 
@@ -101,8 +102,8 @@ def _histograms(binned: DataFrame) -> dict[int, pd.DataFrame]:
     return dict(iter(bins.toArrow().to_pandas().sort_values("bin").groupby("span_no")))
 
 
-def _refine(values: DataFrame, spans: Sequence[_Span]) -> dict[_Span, pd.DataFrame]:
-    """An even histogram of each span. Its two ends fall in different bins, so every scan makes progress."""
+def _refine(values: DataFrame, spans: Sequence[_Span]) -> tuple[DataFrame, dict[_Span, pd.DataFrame]]:
+    """The values inside the spans, and an even histogram of each. Its ends fall in different bins, so spans shrink."""
     bounds = small_table(
         values.sparkSession,
         [(span_no, span.column_no, span.low, span.high) for span_no, span in enumerate(spans)],
@@ -110,8 +111,11 @@ def _refine(values: DataFrame, spans: Sequence[_Span]) -> dict[_Span, pd.DataFra
     )
     inside = values.join(F.broadcast(bounds), "column_no").where("value BETWEEN low AND high")
     bins = max(2, REFINING_BINS // len(spans))
+    if max(span.rows for span in spans) > bins:
+        # More histograms are likely to follow, and they need only this small share of the values.
+        inside = checkpoint(inside)
     histograms = _histograms(inside.withColumn("bin", F.expr(f"floor((value - low) / (high - low) * {bins})")))
-    return {span: histograms[span_no] for span_no, span in enumerate(spans)}
+    return inside.select("column_no", "value"), {span: histograms[span_no] for span_no, span in enumerate(spans)}
 
 
 def _span_holding(rank: int, histogram: pd.DataFrame, column_no: int, below: int) -> _Span:

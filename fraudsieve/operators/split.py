@@ -2,8 +2,8 @@
 
 Within a class, payments are ordered by a seeded digest of their id and cut at three fifths and
 four fifths. Ranking them would sort the whole history, nearly all of it in one class. Only the
-last key before each cut matters, though, and counting digests by prefix finds it in two or three
-scans of two columns. The split is then a comparison with constants, and no payment is shuffled.
+last key before each cut matters, though, and counting digests by prefix finds it in two scans
+of two columns. The split is then a comparison with constants, and no payment is shuffled.
 """
 
 from __future__ import annotations
@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from fraudsieve import policy
 from fraudsieve.functions.numeric import ratio
 from fraudsieve.session import small_table
+from fraudsieve.sources.scratch import checkpoint
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 
 # Fifths of a class that lie in this split or an earlier one.
 _FIFTHS_THROUGH = {TRAIN: 3, VALIDATION: 4}
 
-# Each scan fixes this many more hexadecimal digits, until a bucket is small enough to fetch.
+# Each count fixes this many more hexadecimal digits, until a bucket is small enough to fetch.
 PREFIX_STEP = 3
 MOST_FETCHED_KEYS = 50_000
 
@@ -66,7 +67,8 @@ class StratifiedSplit:
             if digits >= 32:
                 raise ValueError("txn_id must be unique")
             digits += PREFIX_STEP
-            counts = _prefix_counts(_within(keys, buckets.values()), digits)
+            keys = checkpoint(_within(keys, buckets.values()))
+            counts = _prefix_counts(keys, digits)
             buckets = {cut: _narrow(bucket, counts) for cut, bucket in buckets.items()}
 
         fetched = _within(keys, buckets.values()).toArrow().to_pandas().sort_values(["digest", "txn_id"])

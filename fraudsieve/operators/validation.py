@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.functions import csv_text
-from fraudsieve.functions.barrier import evaluated_once
+from fraudsieve.functions.barrier import compiled_in_pieces, evaluated_once
 from fraudsieve.operators.joins import join_lookup
 from fraudsieve.operators.ordering import with_row_number
 from fraudsieve.schema import FILE_COLUMNS, SIGNALS
@@ -29,7 +29,7 @@ def inspect_files(lines: DataFrame) -> DataFrame:
 
     Positions count from 1 in the order of ``FILE_COLUMNS``, and 0 stands for an absent column.
     """
-    names = F.transform(csv_text.split_fields(csv_text.bare_line(F.col("header"))), csv_text.field_text)
+    names = csv_text.texts_of(csv_text.bare_line(F.col("header")))
     headers = lines.where("line_no = 1").selectExpr("file_name", "line_text AS header").withColumn("names", names)
     complete = F.size(F.array_intersect("names", F.lit(list(REQUIRED_NAMES)))) == len(REQUIRED_NAMES)
     status = (
@@ -64,24 +64,23 @@ def check_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """
     line = csv_text.bare_line(F.col("line_text"))
     data = lines.where((F.col("line_no") != 1) & (F.trim(line) != ""))
-    bound = F.transform("positions", lambda position: F.get("fields", position - 1))
-    values = F.transform(F.transform(bound, csv_text.field_text), csv_text.parse_number)
+    values = F.transform("positions", lambda position: F.get("fields", position - 1))
     *measures, label = range(len(FILE_COLUMNS))
     verdict = (
         F.when(F.col("status") != ACCEPTED, F.col("status"))
         .when(~F.size("fields").eqNullSafe(F.col("field_count")), "bad_shape")
-        .when(F.exists(F.slice("values", 1, len(measures)), csv_text.is_invalid), "bad_number")
+        .when(csv_text.any_invalid(F.slice("values", 1, len(measures))), "bad_number")
         .when(F.col("values")[label].isin(0.0, 1.0), ACCEPTED)
         .otherwise("bad_label")
     )
     typed = dict(zip(FILE_COLUMNS.values(), (*(f"values[{at}]" for at in measures), f"int(values[{label}] = 1)")))
     return (
         join_lookup(data, files.drop("header"), ["file_name"], spread_by="line_no")
-        .withColumn("fields", evaluated_once(F.when(F.col("status") == ACCEPTED, csv_text.split_fields(line))))
+        .withColumn("fields", evaluated_once(F.when(F.col("status") == ACCEPTED, csv_text.numbers_of(line))))
         .withColumn("values", evaluated_once(values))
         .withColumns(
             {
-                "verdict": verdict,
+                "verdict": compiled_in_pieces(verdict),
                 "has_time": has_any("time_sec"),
                 "has_signals": has_any(*SIGNALS),
                 **{name: F.expr(value) for name, value in typed.items()},

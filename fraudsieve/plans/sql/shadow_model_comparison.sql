@@ -7,7 +7,7 @@ SELECT deployed.risk_band, shadow.risk_band AS shadow_band, count(*) AS transact
        count(*) FILTER (change * class_label = -1) AS frauds_lost
 FROM (SELECT *, (shadow_score >= 0.5)::INT - (score >= 0.5)::INT AS change
       FROM score_log
-      WHERE score BETWEEN 0 AND 1 AND shadow_score BETWEEN 0 AND 1 AND NOT isnan(score + shadow_score)
+      WHERE score BETWEEN 0 AND 1 AND shadow_score BETWEEN 0 AND 1 AND NOT isnan(score) AND NOT isnan(shadow_score)
       QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY scored_at DESC, score_id DESC) = 1)
 JOIN transactions USING (txn_id)
 JOIN bands AS deployed ON score >= deployed.lowest AND score < deployed.beyond

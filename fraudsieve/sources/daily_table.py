@@ -43,10 +43,12 @@ class DailyTable:
 
         Repeats can come any time later, so no watermark is safe, and streaming state would have
         to hold every id for ever. But a repeat falls on the same day as its original: the stored
-        ids of the batch's own days are all that needs checking.
+        ids of the batch's own days are all that needs checking. They are first narrowed to the
+        batch's ids, which Spark can do without shuffling them when the batch is small.
         """
         earlier = self.read_days(batch).where(F.col("batch_id") < batch_id)
-        return batch.dropDuplicates(["txn_id"]).join(earlier.select("txn_id"), "txn_id", "left_anti")
+        repeated = earlier.select("txn_id").join(batch.select("txn_id").distinct(), "txn_id", "left_semi")
+        return batch.dropDuplicates(["txn_id"]).join(repeated, "txn_id", "left_anti")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch. Rebalancing splits a busy day and packs quiet ones."""

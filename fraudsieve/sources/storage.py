@@ -32,6 +32,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(target).isFile()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many levels below the root of its file system the path lies."""
     file_system, target = _resolve(spark, path)

@@ -72,4 +72,5 @@ def publish_table(spark: SparkSession, name: str, path: str) -> None:
     """Point the catalog table ``name`` at finished Parquet files, replacing an earlier table or session view."""
     spark.catalog.dropTempView(name)
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-    spark.catalog.createTable(name, path, source="parquet")
+    # The catalog would look for a relative path in its warehouse.
+    spark.catalog.createTable(name, storage.qualified(spark, path), source="parquet")

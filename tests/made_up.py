@@ -132,6 +132,7 @@ CSV_FILES = {
         "1,0x10,3,4,0",
         "1,Infinity,3,4,2",
         "1,1e999,3,4,0",
+        "1,NA,3,-1e999,0",
         '1,2,3,"1,250.00",0',
         "1,2,3,٤,0",
         "1,\t2,3,4,0",
@@ -162,9 +163,9 @@ def _file_lines() -> list[dict]:
     return [*lines, {"file_name": "first_line_lost.csv", "line_no": 2, "line_text": "Amount,Class"}]
 
 
-def awkward_tables() -> dict[str, list[dict]]:
+def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
     """All five tables, full of ties, repeats, gaps, hot keys and values that sit exactly on an edge."""
-    rng = random.Random(11)
+    rng = random.Random(seed)
     payments = _history(rng)
     live = [_payment(rng, 10_000 + number, fraud=rng.random() < 0.2) for number in range(150)]
     tables = {

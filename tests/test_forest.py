@@ -21,6 +21,7 @@ from fraudsieve.plans import training
 from fraudsieve.plans.history import History
 from fraudsieve.schema import MODEL_INPUTS, RAW_INPUTS
 from fraudsieve.session import small_table
+from fraudsieve.sources.tables import read_feed
 from fraudsieve.streaming.payments import stream_model_scoring
 from tests import made_up
 from tests.brute_force import average_precision, roc_auc
@@ -155,6 +156,16 @@ def test_the_stream_scores_like_the_batch_and_keeps_its_model(spark, sample_dir,
     assert_same(streamed, batch.drop("amount", "queue_rank"))
 
 
+def test_a_model_scores_a_streaming_table_directly(spark, sample_dir, model_dir, report):
+    model, history = FraudModel.load(spark, model_dir), History(spark, sample_dir)
+    streamed, batch = (
+        model.score(payments).where("fraud_probability >= 0.5").select("txn_id", "fraud_probability")
+        for payments in (read_feed(spark, sample_dir, "live_transactions"), history.table("live_transactions"))
+    )
+    streamed.writeStream.format("memory").queryName("alerts").trigger(availableNow=True).start().awaitTermination()
+    assert_same(spark.table("alerts"), batch)
+
+
 def test_tuning_grows_each_forest_and_selects_the_best_validation_precision(spark, sample_dir, monkeypatch):
     grown = []
 

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
+import io
+import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fraudsieve import load_files
+from fraudsieve.functions import csv_text
 from fraudsieve.operators import joins
 from fraudsieve.plans.ingest import file_validation_report
+from fraudsieve.session import small_table
 from fraudsieve.sources.text_files import read_lines
 from tests.comparison import assert_same, expected
 from tests.made_up import CSV_FILES
@@ -31,6 +37,20 @@ def small_blocks(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_random_lines_from_a_csv_writer_read_back(spark):
+    meanings = {"1": "1.0", "-.5e1": "-5.0", "+2.": "2.0", " 7 ": "7.0", "": "None", "NA": "None"}
+    meanings |= dict.fromkeys(["1,5", '3"', "1f", "e5", "-", "1 2", "nan"], "nan")
+    rng, lines, wanted = random.Random(4), [], []
+    for _ in range(2000):
+        fields = rng.choices(list(meanings), weights=[9, 9, 9, *[1] * 10], k=rng.randint(1, 6))
+        text = io.StringIO()
+        csv.writer(text, quoting=rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), lineterminator="").writerow(fields)
+        lines.append(text.getvalue())
+        wanted.append([meanings[field] for field in fields])
+    parsed = small_table(spark, zip(lines), "line string").select(csv_text.numbers_of(F.col("line")))
+    assert [list(map(str, numbers)) for (numbers,) in parsed.collect()] == wanted
+
+
 def test_a_missing_path_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere.csv"):
         load_files(spark, str(tmp_path / "nowhere.csv"), str(tmp_path / "out"))
@@ -65,7 +85,7 @@ def test_a_folder_is_loaded_once_and_keeps_its_ids(spark, inbox, tmp_path):
     assert all(row.line_text == CSV_FILES[row.file_name][row.line_no - 1] for row in quarantine)
     assert Counter(row.reason for row in quarantine) == {
         "bad_shape": 3,
-        "bad_number": 8,
+        "bad_number": 9,
         "bad_label": 3,
         "missing_column": 2,
         "repeated_column": 1,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -143,7 +144,7 @@ def test_the_scored_table_is_stored_with_its_queue_and_threshold(spark, awkward_
 def test_the_published_table_replaces_an_earlier_one(spark, awkward_dir, tmp_path):
     spark.range(3).write.option("path", str(tmp_path / "old")).saveAsTable("published")
     spark.range(2).createOrReplaceTempView("published")
-    sql_monitoring.sql_monitoring_report(spark, awkward_dir, str(tmp_path / "new"), table="published")
+    sql_monitoring.sql_monitoring_report(spark, awkward_dir, os.path.relpath(tmp_path / "new one"), table="published")
     assert spark.table("published").count() == expected("scored_transactions", awkward_dir).num_rows
 
 
