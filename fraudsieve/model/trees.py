@@ -2,7 +2,7 @@
 
 Spark ML grows the trees, but its own scoring takes each row through all 400 trees in turn,
 chasing pointers through a model far larger than the processor's cache. Taking a whole Arrow
-batch through one tree at a time gives the same probabilities about ten times faster.
+batch through one tree at a time gives the same probabilities several times faster.
 
 The table has fewer than ``trees * 2^(depth + 1)`` rows however much data it was trained on, so
 it may be collected and broadcast.

@@ -10,12 +10,13 @@ sample, and both steps must see the same ones.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fraudsieve.session import small_table
 from fraudsieve.sources.scratch import checkpoint
 
 SLICE = "_slice"
@@ -48,15 +49,12 @@ def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str, out
     ``out_of`` names an optional further column that holds the number of rows.
     """
     sliced = checkpoint(sorted_slices(df, order))
-    slices = sliced.groupBy(SLICE).agg(F.count("*").alias("rows"), F.min(PLACE).alias("first_place"))
-    rows_before = F.coalesce(F.sum("rows").over(earlier_slices()), F.lit(0))
-    shifts = slices.select(
-        SLICE,
-        (rows_before + 1 - F.col("first_place")).alias("_shift"),
-        F.sum("rows").over(_all_slices()).alias("_rows"),
-    )
-    size = [F.col("_rows").alias(out_of)] if out_of else []
-    numbered = sliced.join(F.broadcast(shifts), SLICE)
+    shifts, rows_so_far = [], 0
+    for slice_no, rows, first_place in sorted(sliced.groupBy(SLICE).agg(F.count("*"), F.min(PLACE)).collect()):
+        shifts.append((slice_no, rows_so_far + 1 - first_place))
+        rows_so_far += rows
+    numbered = sliced.join(F.broadcast(small_table(df.sparkSession, shifts, f"{SLICE} int, _shift bigint")), SLICE)
+    size = [F.lit(rows_so_far).cast("bigint").alias(out_of)] if out_of else []
     return numbered.select(*df.columns, (F.col(PLACE) + F.col("_shift")).alias(name), *size)
 
 
@@ -93,20 +91,10 @@ def with_running(
         )
         .where(f"{ENDS_PIECE} OR ({keep})")
     )
-
-    # Only a slice's first and last group can have more than one piece.
-    carry = F.struct(
-        SLICE,
-        *by,
-        *(F.sum(name).over(earlier_slices(*by)).alias(name) for name in sums),
-        *(F.max(name).over(earlier_slices(*by)).alias(name) for name in maxima),
-        *(F.sum(running).over(_all_slices(*by)).alias(name) for name, running in totals.items()),
-    )
-    pieces = local.where(ENDS_PIECE).select(carry.alias("_carry"), F.count("*").over(_all_slices(*by)).alias("_of"))
     same_piece = [F.col(name).eqNullSafe(F.col(f"_carry.{name}")) for name in (SLICE, *by)]
     return (
         local.where(keep)
-        .join(F.broadcast(pieces.where("_of > 1")), same_piece, "left")
+        .join(F.broadcast(_carried_over(local.where(ENDS_PIECE), by, sums, maxima, totals)), same_piece, "left")
         .select(
             *df.columns,
             *((F.col(name) + F.coalesce(f"_carry.{name}", F.lit(0))).alias(name) for name in sums),
@@ -116,6 +104,21 @@ def with_running(
     )
 
 
+def _carried_over(
+    pieces: DataFrame, by: Sequence[str], sums: Iterable[str], maxima: Iterable[str], totals: Mapping[str, str]
+) -> DataFrame:
+    """What a group's other pieces add to each piece. Only a slice's first and last group can have others."""
+    carry = F.struct(
+        SLICE,
+        *by,
+        *(F.sum(name).over(earlier_slices(*by)).alias(name) for name in sums),
+        *(F.max(name).over(earlier_slices(*by)).alias(name) for name in maxima),
+        *(F.sum(running).over(_all_slices(*by)).alias(name) for name, running in totals.items()),
+    )
+    carried = pieces.select(carry.alias("_carry"), F.count("*").over(_all_slices(*by)).alias("pieces"))
+    return carried.where("pieces > 1").select("_carry")
+
+
 def first_rows(df: DataFrame, order: Sequence[Column | str], count: int, name: str) -> DataFrame:
     """The first ``count`` rows, numbered from 1. Every task keeps only its own best ``count``."""
     rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")

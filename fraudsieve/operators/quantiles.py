@@ -64,7 +64,7 @@ def long_values(df: DataFrame, expressions: Iterable[str], *keep: str) -> DataFr
 
 def column_name(names: Sequence[str]) -> Column:
     """The name that goes with the ``column_no`` of :func:`long_values`."""
-    return F.split(F.lit(",".join(names)), ",")[F.col("column_no")]
+    return F.lit(list(names))[F.col("column_no")]
 
 
 def order_statistics(

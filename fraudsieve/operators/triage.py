@@ -11,7 +11,7 @@ from fraudsieve.functions.rules import rule_flags
 from fraudsieve.functions.triage import alert_reason, flag, is_alert, recommended_action, review_priority, risk_band
 from fraudsieve.operators.latest import SCORE_ORDER, is_probability, with_scores
 from fraudsieve.operators.ordering import first_rows, first_rows_per_group, with_row_number
-from fraudsieve.schema import AMOUNT_FLAGS, extreme_flag, model_inputs, signals_in
+from fraudsieve.schema import extreme_flag, model_inputs, signals_in
 from fraudsieve.sources.scratch import checkpoint
 
 TRIAGE_COLUMNS = ("alert_flag", "risk_band", "alert_reason", "review_priority", "recommended_action")
@@ -26,7 +26,9 @@ QUEUE_LEAD = (
     "actual_fraud",
     "amount",
     "log_amount",
-    *AMOUNT_FLAGS,
+    "is_high_amount",
+    "is_very_high_amount",
+    "is_micro_amount",
     "is_night_proxy",
     "extreme_v_count",
     "pca_anomaly_score",

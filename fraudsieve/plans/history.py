@@ -89,7 +89,8 @@ class History:
     def scored(self, payments: DataFrame | None = None) -> DataFrame:
         """The scored ones among ``payments``, by default among all.
 
-        Derive features before this step: then a few flags cross the join, rather than 28 signals.
+        Jobs that need only some flags derive them before this step, so that no signal crosses the
+        join. Jobs that keep every input derive features after it, so that no flag does.
         """
         return with_scores(self.payments if payments is None else payments, self.scores)
 
@@ -116,7 +117,7 @@ class History:
 
     def triaged_test(self, threshold: float) -> DataFrame:
         """The scored table of the test split."""
-        return triage(self.scored(self.features(self.rows_in(TEST))), threshold)
+        return triage(self.features(self.scored(self.rows_in(TEST))), threshold)
 
     def locked_test(self, with_rules: bool = False) -> tuple[DataFrame, float]:
         """Labels and scores of the test split, and the threshold chosen on validation, from a single join."""

@@ -10,6 +10,7 @@ SEED = 42
 AMOUNT_LEVELS = {"amount_micro": 0.05, "amount_high": 0.95, "amount_very_high": 0.99}
 TAIL_LEVEL = 0.99
 
+# The hours of the day that count as off-hours.
 NIGHT_HOURS = (23, 0, 1, 2, 3, 4)
 
 # The threshold in daily use, the candidates tried when tuning it, and the least share of
@@ -22,6 +23,7 @@ PRECISION_FLOOR = 0.4
 AGGRESSIVE_UP_TO = 0.3
 BALANCED_UP_TO = 0.5
 
+# Length of the short list of alerts, and how many payments the team can review in a day.
 TOP_ALERTS = 100
 DAILY_CAPACITY = 100
 
@@ -38,6 +40,7 @@ class RiskBand(NamedTuple):
     action: str
 
 
+# The four bands, with the priority and the instruction that investigators see.
 CRITICAL = RiskBand("Critical", 0.9, "Immediate", "Escalate for immediate manual review")
 HIGH = RiskBand("High", 0.7, "Same Day", "Review account activity and transaction context")
 MEDIUM = RiskBand("Medium", 0.3, "Queue", "Queue for analyst review if capacity allows")

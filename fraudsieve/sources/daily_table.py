@@ -14,6 +14,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Beyond this many days, reading the whole table is simpler than naming its folders.
 _MOST_NAMED_DAYS = 1000
 
+# Adaptive execution splits these further when they are large, and packs them together when small.
+_SALTS_PER_DAY = 32
+
 
 class DailyTable:
     """Rows stored under ``day_no=<day>/batch_id=<micro-batch>``, readable as ordinary Parquet.
@@ -51,11 +54,12 @@ class DailyTable:
         return batch.dropDuplicates(["txn_id"]).join(repeated, "txn_id", "left_anti")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one micro-batch. Rebalancing splits a busy day and packs quiet ones."""
+        """Store the rows of one micro-batch, in files of a useful size. Most fall on one day, hence the salt."""
         (
             rows.withColumn("batch_id", F.lit(batch_id))
-            .select(*StructType.fromDDL(self._schema).names)
-            .hint("rebalance", "day_no")
+            .selectExpr(*StructType.fromDDL(self._schema).names, f"pmod(xxhash64(txn_id), {_SALTS_PER_DAY}) AS _salt")
+            .hint("rebalance", "day_no", "_salt")
+            .drop("_salt")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day_no", "batch_id")

@@ -12,8 +12,8 @@ from fraudsieve.operators.latest import VERDICT_ORDER, current_verdicts
 from fraudsieve.plans.history import History
 from fraudsieve.session import cached
 from fraudsieve.sources.keyed_table import KeyedTable
-from fraudsieve.sources.scratch import checkpoint, new_folder
-from fraudsieve.sources.tables import read_feed
+from fraudsieve.sources.scratch import new_folder
+from fraudsieve.sources.tables import read_feed, write_table
 from fraudsieve.streaming.job import StreamJob
 
 
@@ -45,7 +45,8 @@ class LabelFeedback(StreamJob):
     @cached_property
     def _payments(self) -> DataFrame:
         """Each scored payment's own label and band, worked out once per start rather than per micro-batch."""
-        return checkpoint(self._scored.select("txn_id", "actual_fraud", risk_band().alias("risk_band")))
+        bands = self._scored.select("txn_id", "actual_fraud", risk_band().alias("risk_band"))
+        return write_table(bands.sortWithinPartitions("txn_id"), f"{self.folder}/payments")
 
     def prepare(self, label_updates: DataFrame) -> DataFrame:
         return label_updates.select("txn_id", *VERDICT_ORDER, "class_label")
@@ -53,14 +54,23 @@ class LabelFeedback(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self._verdicts.has_applied(batch_id):
             return
-        arrived = current_verdicts(batch).join(self._payments, "txn_id").select("txn_id", F.struct("*").alias("new"))
-        standing = self._verdicts.read(keys=batch).select("txn_id", F.struct("*").alias("old"))
-        newer = arrived.join(standing, "txn_id", "left").where(F.isnull("old") | (_recency("new") > _recency("old")))
-        with cached(newer):
+        with cached(self._newer_verdicts(batch)) as newer:
             # The totals go first: until the verdicts are stored as well, a replay derives the same changes.
             self._bands.add(_band_changes(newer), batch_id)
             self._verdicts.merge(newer.select("new.*"), batch_id)
 
+    def _newer_verdicts(self, batch: DataFrame) -> DataFrame:
+        """Each ``new`` verdict that takes effect, with the ``old`` one that it replaces, if any."""
+        # Both stored tables are sorted by id within their files, so Parquet skips what lies outside this range.
+        in_range = F.col("txn_id").between(*batch.agg(F.min("txn_id"), F.max("txn_id")).first())
+        arrived = current_verdicts(batch).join(self._payments.where(in_range), "txn_id")
+        standing = self._verdicts.read(keys=batch).where(in_range)
+        return (
+            arrived.selectExpr("txn_id", "struct(*) AS new")
+            .join(standing.selectExpr("txn_id", "struct(*) AS old"), "txn_id", "left")
+            .where(F.isnull("old") | (_recency("new") > _recency("old")))
+        )
+
     def result(self) -> DataFrame:
         bands = self._bands.read().where("reviewed > 0")
         return bands.withColumn("confirmed_rate", F.expr("confirmed_frauds / reviewed"))

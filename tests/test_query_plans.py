@@ -38,3 +38,8 @@ def test_signals_are_reduced_to_flags_before_the_join(spark, awkward_dir):
 def test_top_alerts_does_not_sort_the_queue(spark, awkward_dir):
     plan = plan_of(investigation.top_alerts(spark, awkward_dir))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_each_task_keeps_only_its_best_rows_of_a_day(spark, awkward_dir):
+    plan = plan_of(investigation.daily_review_queue(spark, awkward_dir))
+    assert re.search(r"WindowGroupLimit\n.*\nArguments: .*_salt.* 100, Partial", plan)
