@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from fraudsieve.sources.commits import Releases
 from fraudsieve.sources.scratch import checkpoint, new_folder
 from fraudsieve.sources.tables import export_csv, publish_table, spread, table_path, write_table
 
+_log = logging.getLogger(__name__)
+
 
 class MonitoringRun(NamedTuple):
     """A finished run: the folder with its outputs, and its main results."""
@@ -99,6 +102,8 @@ def _read_delivery(spark: SparkSession, path: str, delivery_dir: str) -> DataFra
     delivered = accepted.agg(*(F.bool_or(validation.has_any(name)).alias(name) for name in RAW_INPUTS)).first()
     if not delivered.amount:
         raise ValueError(f"No file in {path} has a header with an Amount and a Class column and no repeated name")
+    if set_aside := delivery.quarantine.count():
+        _log.warning("%d lines of %s are left out; they are in quarantine under %s", set_aside, path, delivery_dir)
     return delivery.payments.drop(*(name for name in RAW_INPUTS if not delivered[name]))
 
 

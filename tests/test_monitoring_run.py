@@ -57,11 +57,12 @@ def test_the_run_beats_the_rules_and_its_outputs_agree(spark, sample_dir, tmp_pa
     assert spark.table("scored_transactions").count() == len(rows)
 
 
-def test_a_csv_without_time_runs_and_a_failed_rerun_changes_nothing(spark, command, tmp_path, monkeypatch):
+def test_a_csv_without_time_runs_and_a_failed_rerun_changes_nothing(spark, command, tmp_path, monkeypatch, caplog):
     lines = [f"{math.sin(n):.4f},shop,{n % 90},{int(math.sin(n) > 0.9)}" for n in range(500)]
     source, output_dir = tmp_path / "payments.csv", tmp_path / "out"
-    source.write_text("\n".join(['"V1","Vendor","Amount","Class"', *lines]))
+    source.write_text("\n".join(['"V1","Vendor","Amount","Class"', *lines, "cut,short"]))
     assert "Rules baseline" in command("monitor", source, output_dir, "--trees", 5)
+    assert "1 lines of" in caplog.text
     reports = reports_in(spark, output_dir)
     assert reports["run_summary"][0]["total_rows"] == "500"
     assert [row["hour_proxy"] for row in reports["dashboard_hourly"]] == ["0"]
