@@ -12,9 +12,18 @@ from fraudsieve.plans.ingest import load_files
 from fraudsieve.plans.monitoring import run_monitoring
 from fraudsieve.session import build_session
 
+_JOB_FOLDERS = {
+    "output_dir": "where a job that stores tables keeps them",
+    "model_dir": "where a job that uses the forest finds or saves it",
+    "cutoffs_dir": "a saved model or feature table, whose cutoffs a job on new payments takes instead of fitting",
+}
 _HEADLINE_REPORTS = ("classification_report", "rules_vs_model")
 
 
+def _option(parameter: str) -> str:
+    return "--" + parameter.replace("_", "-")
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in jobs().items():
         print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
@@ -22,9 +31,9 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     job = jobs()[options.name]
-    folders = {name: folder for name in ("output_dir", "model_dir") if (folder := getattr(options, name))}
+    folders = {name: folder for name in _JOB_FOLDERS if (folder := getattr(options, name))}
     for name in folders.keys() - inspect.signature(job).parameters.keys():
-        raise ValueError(f"{options.name} takes no --{name.replace('_', '-')}")
+        raise ValueError(f"{options.name} takes no {_option(name)}")
     result = job(build_session(), options.data_dir, **folders)
     if options.save:
         result.write.parquet(options.save)
@@ -70,8 +79,8 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job on a data folder")
     run.add_argument("name", choices=jobs(), metavar="name", help="a job, as shown by 'list'")
     run.add_argument("data_dir")
-    run.add_argument("--output-dir", help="where a job that stores tables keeps them")
-    run.add_argument("--model-dir", help="where a job that uses the forest finds or saves it")
+    for name, purpose in _JOB_FOLDERS.items():
+        run.add_argument(_option(name), help=purpose)
     run.add_argument("--save", help="write the result as Parquet to this new path, instead of showing its first rows")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show")
     run.set_defaults(action=_run_job)

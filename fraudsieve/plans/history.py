@@ -15,6 +15,7 @@ from fraudsieve.operators.joins import fits_broadcast
 from fraudsieve.operators.latest import current_scores, with_scores
 from fraudsieve.operators.split import TEST, VALIDATION, StratifiedSplit
 from fraudsieve.operators.triage import triage
+from fraudsieve.sources.commits import Releases
 from fraudsieve.sources.scratch import checkpoint
 from fraudsieve.sources.tables import read_table
 
@@ -23,12 +24,14 @@ class History:
     """Labelled payments and their logged scores. The split and the cutoffs are fitted on first use.
 
     A payment is *scored* if the score log has a valid entry for it; its ``fraud_probability`` is
-    the latest one.
+    the latest one. ``cutoffs_dir`` names a saved model or feature table whose cutoffs are to be
+    used instead of fitting new ones.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, cutoffs_dir: str | None = None):
         self._spark = spark
         self._data_dir = data_dir
+        self._cutoffs_dir = cutoffs_dir
 
     def table(self, name: str) -> DataFrame:
         """One of the folder's tables, as delivered."""
@@ -71,12 +74,14 @@ class History:
     @cached_property
     def cutoffs(self) -> Cutoffs:
         """The amount and tail cutoffs of the train split."""
+        if self._cutoffs_dir:
+            return Cutoffs.read(self._spark, Releases(self._spark, self._cutoffs_dir).current())
         return Cutoffs.fit(self.train)
 
     @cached_property
     def amount_cutoffs(self) -> Cutoffs:
-        """The amount cutoffs alone, which spares reading the signals."""
-        return Cutoffs.fit(self.train.select("amount"))
+        """Cutoffs for jobs that look only at amounts, whose fitting spares reading the signals."""
+        return self.cutoffs if self._cutoffs_dir else Cutoffs.fit(self.train.select("amount"))
 
     def features(self, payments: DataFrame) -> DataFrame:
         """Payments with their features under the train cutoffs."""

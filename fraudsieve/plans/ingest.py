@@ -88,9 +88,9 @@ def file_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.report_files(files, validation.check_lines(lines, files))
 
 
-def partial_schema_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def partial_schema_features(spark: SparkSession, data_dir: str, cutoffs_dir: str | None = None) -> DataFrame:
     """Features of delivered lines under the history's cutoffs, also where a file has no time or no signals."""
-    history = History(spark, data_dir)
+    history = History(spark, data_dir, cutoffs_dir)
     lines = history.table("txn_file_lines")
     checked = validation.check_lines(lines, validation.inspect_files(lines))
     return add_file_features(checked.where(F.col("verdict") == validation.ACCEPTED), history.cutoffs).select(

@@ -93,8 +93,10 @@ def _days_between(rows: DataFrame, start: str, end: str) -> DataFrame:
     return rows.selectExpr(f"explode(sequence(floor(({start}) / {DAY}), floor(({end}) / {DAY}))) AS day_no")
 
 
-def stream_micro_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_micro_bursts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs_dir: str | None = None
+) -> DataFrame:
     """Keep a table of bursts current: three or more test charges at a merchant, at most 30 minutes apart."""
     folder = output_dir or new_folder(spark, "micro-bursts")
-    cutoffs = frozen_cutoffs(spark, folder, lambda: History(spark, data_dir).amount_cutoffs)
+    cutoffs = frozen_cutoffs(spark, folder, lambda: History(spark, data_dir, cutoffs_dir).amount_cutoffs)
     return MicroBursts(spark, folder, cutoffs).catch_up(read_feed(spark, data_dir, "transactions"))

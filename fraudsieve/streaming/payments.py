@@ -136,10 +136,12 @@ def stream_ingest_transactions(spark: SparkSession, data_dir: str, output_dir: s
     return job.catch_up(read_feed(spark, data_dir, "live_transactions"))
 
 
-def stream_rule_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_rule_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs_dir: str | None = None
+) -> DataFrame:
     """Screen live payments with the four rules as they arrive, under cutoffs frozen before the first start."""
     folder = output_dir or new_folder(spark, "rule-alerts")
-    cutoffs = frozen_cutoffs(spark, folder, lambda: History(spark, data_dir).cutoffs)
+    cutoffs = frozen_cutoffs(spark, folder, lambda: History(spark, data_dir, cutoffs_dir).cutoffs)
     return RuleAlerts(spark, folder, cutoffs).catch_up(read_feed(spark, data_dir, "live_transactions"))
 
 
@@ -161,8 +163,10 @@ def stream_model_scoring(
     return ModelScoring(spark, folder, model).catch_up(read_feed(spark, data_dir, "live_transactions"))
 
 
-def stream_hourly_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_hourly_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs_dir: str | None = None
+) -> DataFrame:
     """Keep hour-by-hour counts of live volume, amount flags and rule alerts current."""
     folder = output_dir or new_folder(spark, "hourly-monitor")
-    cutoffs = frozen_cutoffs(spark, folder, lambda: History(spark, data_dir).cutoffs)
+    cutoffs = frozen_cutoffs(spark, folder, lambda: History(spark, data_dir, cutoffs_dir).cutoffs)
     return HourlyMonitor(spark, folder, cutoffs).catch_up(read_feed(spark, data_dir, "live_transactions"))

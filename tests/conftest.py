@@ -22,6 +22,7 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.stage.maxConsecutiveAttempts": "50",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.session.timeZone": "America/New_York",

@@ -7,13 +7,14 @@ from pyspark.errors import StreamingQueryException
 
 from fraudsieve.operators.features import Cutoffs
 from fraudsieve.plans.history import History
+from fraudsieve.plans.preparation import build_feature_table
 from fraudsieve.sources.daily_table import DailyTable
 from fraudsieve.sources.keyed_table import KeyedTable
 from fraudsieve.sources.tables import read_feed
 from fraudsieve.streaming.bursts import MicroBursts
 from fraudsieve.streaming.feedback import LabelFeedback
 from fraudsieve.streaming.job import frozen_cutoffs
-from fraudsieve.streaming.payments import HourlyMonitor, PaymentLanding, RuleAlerts
+from fraudsieve.streaming.payments import HourlyMonitor, PaymentLanding, RuleAlerts, stream_rule_alerts
 from fraudsieve.streaming.queue import LiveQueue, stream_alert_queue
 from tests import made_up
 from tests.comparison import assert_same, expected
@@ -126,3 +127,10 @@ def test_a_running_stream_lands_later_files_by_day(spark, tmp_path):
 def test_a_restart_keeps_the_first_cutoffs(spark, tmp_path):
     assert frozen_cutoffs(spark, str(tmp_path), lambda: CUTOFFS) == CUTOFFS
     assert frozen_cutoffs(spark, str(tmp_path), lambda: pytest.fail("fitted again")) == CUTOFFS
+
+
+def test_saved_cutoffs_screen_a_feed_without_the_history(spark, awkward_dir, tmp_path):
+    features_dir, feed = str(tmp_path / "features"), str(tmp_path / "feed")
+    build_feature_table(spark, awkward_dir, features_dir)
+    made_up.deliver(feed, "live_transactions", made_up.awkward_tables()["live_transactions"])
+    assert_same(stream_rule_alerts(spark, feed, cutoffs_dir=features_dir), expected("stream_rule_alerts", awkward_dir))
