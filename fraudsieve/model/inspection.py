@@ -24,6 +24,7 @@ _UNSHUFFLED = -1
 
 
 def _importance_rank(importance: str) -> Column:
+    """The rank in a table that has one row per model input."""
     return F.row_number().over(Window.orderBy(F.desc(importance), "feature"))
 
 

@@ -1,7 +1,8 @@
 """Growing a set of readable screening rules from the feature flags.
 
 A rule fires when two flags are both set. Payments are first reduced to one row per pattern of
-flags, held as a bit mask, so the history is scanned once and every step works on patterns.
+flags, held as a bit mask, so the history is scanned once and every step works on patterns. A step
+collects one row per candidate rule, of which 32 flags make 528.
 """
 
 from __future__ import annotations

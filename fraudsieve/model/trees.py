@@ -26,6 +26,21 @@ from fraudsieve.sources.scratch import work_folder
 _NODES = "grove int, tree int, node int, input_no int, threshold double, left int, right int, fraud_share double"
 
 
+def _saved_nodes(spark: SparkSession, grove: RandomForestClassificationModel, number: int, folder: str) -> DataFrame:
+    grove.save(f"{folder}/{number}")
+    saved = spark.read.parquet(f"{folder}/{number}/data").select("treeID", "nodeData.*")
+    return saved.selectExpr(
+        f"{number} AS grove",
+        "treeID AS tree",
+        "id AS node",
+        "split.featureIndex AS input_no",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+        "leftChild AS left",
+        "rightChild AS right",
+        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0) AS fraud_share",
+    )
+
+
 class Trees:
     """The nodes of a forest. A tree votes with the weighted fraud share of the leaf that a payment reaches."""
 
@@ -53,23 +68,9 @@ class Trees:
     @classmethod
     def from_groves(cls, spark: SparkSession, groves: Sequence[RandomForestClassificationModel]) -> Trees:
         """The trees of some Spark ML forests, which give up their nodes as a table when they are saved."""
-
-        def nodes_of(grove: int) -> DataFrame:
-            groves[grove].save(f"{folder}/{grove}")
-            saved = spark.read.parquet(f"{folder}/{grove}/data").select("treeID", "nodeData.*")
-            return saved.selectExpr(
-                f"{grove} AS grove",
-                "treeID AS tree",
-                "id AS node",
-                "split.featureIndex AS input_no",
-                "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-                "leftChild AS left",
-                "rightChild AS right",
-                "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0) AS fraud_share",
-            )
-
         with work_folder(spark, "groves") as folder:
-            return cls(reduce(DataFrame.union, run_together(spark, nodes_of, range(len(groves)))))
+            nodes = run_together(spark, lambda no: _saved_nodes(spark, groves[no], no, folder), range(len(groves)))
+            return cls(reduce(DataFrame.union, nodes))
 
     def write(self, path: str) -> None:
         """Save the nodes as Parquet."""

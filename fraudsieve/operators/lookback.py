@@ -28,19 +28,26 @@ def count_recent(events: DataFrame, probes: DataFrame, key: str, span: int) -> D
     """Per probe, the number of ``recent`` events and the ``previous`` one's time and id, however long ago.
 
     A probe leaves a mark at either end of its window, ahead of any events at that very time. The
-    difference between the event counts at the two marks is the count within.
+    difference between the event counts at the two marks is the count within. Events at one moment
+    are counted together beforehand, which shrinks a busy key to about a row per second.
     """
+    moments = (
+        _placed(events, key)
+        .groupBy(key, "time_sec")
+        .agg(F.count("*").alias("events"), F.max("txn_id").alias("txn_id"))
+        .withColumn("last", F.struct("time_sec", "txn_id"))
+    )
     marks = _placed(probes, key).selectExpr(
-        key, "txn_id", "0 AS is_event", f"stack(2, time_sec - {span}, -1, time_sec, 1) AS (time_sec, sign)"
+        key, "txn_id", "0 AS events", f"stack(2, time_sec - {span}, -1, time_sec, 1) AS (time_sec, sign)"
     )
-    timeline = (
-        _placed(events, key)
-        .selectExpr(key, "txn_id", "1 AS is_event", "time_sec", "0 AS sign")
-        .unionByName(marks)
-        .withColumn("event", F.expr("if(is_event = 1, struct(time_sec, txn_id), NULL)"))
+    readings = with_running(
+        moments.unionByName(marks, allowMissingColumns=True),
+        [key],
+        ["time_sec", "events", "txn_id"],
+        sums={"seen": "events"},
+        maxima={"previous": "last"},
+        keep="events = 0",
     )
-    order = ["time_sec", "is_event", "txn_id"]
-    readings = with_running(timeline, [key], order, {"seen": "is_event"}, {"previous": "event"}, keep="is_event = 0")
     return readings.groupBy("txn_id").agg(F.expr("sum(sign * seen) AS recent"), F.max("previous").alias("previous"))
 
 

@@ -33,7 +33,7 @@ class Ranked(NamedTuple):
     """How many values a column has, and those found at the wanted ranks or quantile levels."""
 
     size: int
-    values: dict
+    values: dict[float, float | None]
 
 
 class _Span(NamedTuple):

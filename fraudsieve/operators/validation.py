@@ -65,15 +65,15 @@ def check_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     line = csv_text.bare_line(F.col("line_text"))
     data = lines.where((F.col("line_no") != 1) & (F.trim(line) != ""))
     values = F.transform("positions", lambda position: F.get("fields", position - 1))
-    *measures, label = range(len(FILE_COLUMNS))
+    inputs = {name: F.expr(f"values[{place}]") for place, name in enumerate(FILE_COLUMNS.values())}
+    label = inputs.pop("class_label")
     verdict = (
         F.when(F.col("status") != ACCEPTED, F.col("status"))
         .when(~F.size("fields").eqNullSafe(F.col("field_count")), "bad_shape")
-        .when(csv_text.any_invalid(F.slice("values", 1, len(measures))), "bad_number")
-        .when(F.col("values")[label].isin(0.0, 1.0), ACCEPTED)
+        .when(csv_text.any_invalid(F.slice("values", 1, len(inputs))), "bad_number")
+        .when(label.isin(0.0, 1.0), ACCEPTED)
         .otherwise("bad_label")
     )
-    typed = dict(zip(FILE_COLUMNS.values(), (*(f"values[{at}]" for at in measures), f"int(values[{label}] = 1)")))
     return (
         join_lookup(data, files.drop("header"), ["file_name"], spread_by="line_no")
         .withColumn("fields", evaluated_once(F.when(F.col("status") == ACCEPTED, csv_text.numbers_of(line))))
@@ -83,7 +83,8 @@ def check_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
                 "verdict": compiled_in_pieces(verdict),
                 "has_time": has_any("time_sec"),
                 "has_signals": has_any(*SIGNALS),
-                **{name: F.expr(value) for name, value in typed.items()},
+                **inputs,
+                "class_label": (label == 1).cast("int"),
             }
         )
         .drop("status", "field_count", "positions", "fields", "values")
