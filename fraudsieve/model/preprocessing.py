@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from fraudsieve.functions.barrier import compiled_in_pieces
 from fraudsieve.functions.numeric import double_sql
-from fraudsieve.operators.features import Cutoffs, add_features
-from fraudsieve.operators.quantiles import long_values, quantiles
+from fraudsieve.operators.features import Cutoffs, add_features, add_measures, cutoff_levels
+from fraudsieve.operators.quantiles import Ranked, long_values, quantiles
 from fraudsieve.schema import model_inputs, raw_inputs_in
 from fraudsieve.session import cached
 from fraudsieve.sources import storage
@@ -32,11 +32,18 @@ MOST_ROWS_PER_TRAINING_TASK = 1_000_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def fit_medians(train_features: DataFrame) -> dict[str, float]:
-    """The exact median of each input that can be missing; 0 for one that is always missing."""
-    inputs = [*raw_inputs_in(train_features.columns), "log_amount", "hour_proxy", "pca_anomaly_score"]
-    medians = quantiles(train_features, {name: (name, [0.5]) for name in inputs})
-    return {name: median.values[0.5] or 0.0 for name, median in medians.items()}
+def _median_levels(columns: Sequence[str]) -> dict[str, tuple[str, list[float]]]:
+    can_be_missing = [*raw_inputs_in(columns), "log_amount", "hour_proxy", "pca_anomaly_score"]
+    return {f"median of {name}": (name, [0.5]) for name in can_be_missing}
+
+
+def _medians(found: Mapping[str, Ranked], columns: Sequence[str]) -> dict[str, float]:
+    return {name: found[key].values[0.5] or 0.0 for key, (name, _) in _median_levels(columns).items()}
+
+
+def fit_medians(train: DataFrame) -> dict[str, float]:
+    """The exact median of each input that can be missing, from raw payments; 0 for one that always is."""
+    return _medians(quantiles(add_measures(train), _median_levels(train.columns)), train.columns)
 
 
 def _filled_sql(name: str, medians: Mapping[str, float]) -> str:
@@ -70,12 +77,12 @@ class Preprocessing:
     @classmethod
     def fit(cls, train: DataFrame) -> Preprocessing:
         """Learn cutoffs, medians and scaling. A constant input is centred and divided by 1."""
-        cutoffs = Cutoffs.fit(train)
-        features = add_features(train, cutoffs)
-        medians = fit_medians(features)
+        # No input that can be missing depends on a cutoff, so both kinds of quantile share their scans.
+        ranked = quantiles(add_measures(train), cutoff_levels(train.columns) | _median_levels(train.columns))
+        cutoffs, medians = Cutoffs.from_quantiles(ranked), _medians(ranked, train.columns)
         inputs = model_inputs(train.columns)
         moments = (
-            long_values(features, [_filled_sql(name, medians) for name in inputs])
+            long_values(add_features(train, cutoffs), [_filled_sql(name, medians) for name in inputs])
             .groupBy("column_no")
             .agg(F.expr("if(min(value) < max(value), array(avg(value), stddev_pop(value)), array(min(value), 1))"))
         )

@@ -6,7 +6,7 @@ than a tree of Column objects, and the resulting plan is the same.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,11 +34,14 @@ class Cutoffs:
     @classmethod
     def fit(cls, train: DataFrame) -> Cutoffs:
         """Exact cutoffs for the amount and for whichever signals the table has."""
-        tails = cutoff_quantiles(train)
-        amounts = tails.pop("amount")
+        return cls.from_quantiles(cutoff_quantiles(train))
+
+    @classmethod
+    def from_quantiles(cls, found: Mapping[str, Ranked]) -> Cutoffs:
+        """The cutoffs among quantiles that include the :func:`cutoff_levels`."""
         return cls(
-            **{name: amounts.values[level] for name, level in policy.AMOUNT_LEVELS.items()},
-            tails={signal: tail.values[policy.TAIL_LEVEL] for signal, tail in tails.items()},
+            **{name: found["amount"].values[level] for name, level in policy.AMOUNT_LEVELS.items()},
+            tails={signal: found[signal].values[policy.TAIL_LEVEL] for signal in signals_in(found)},
         )
 
     def write(self, spark: SparkSession, folder: str) -> None:
@@ -51,11 +54,15 @@ class Cutoffs:
         return cls(**storage.read_json(spark, f"{folder}/cutoffs.json"))
 
 
+def cutoff_levels(columns: Sequence[str]) -> dict[str, tuple[str, list[float]]]:
+    """The value and the quantile levels behind the cutoffs of each amount and signal column."""
+    amount = {"amount": ("amount", list(policy.AMOUNT_LEVELS.values()))} if "amount" in columns else {}
+    return amount | {signal: (f"abs({signal})", [policy.TAIL_LEVEL]) for signal in signals_in(columns)}
+
+
 def cutoff_quantiles(train: DataFrame, rank_error: float = 0.0) -> dict[str, Ranked]:
-    """The quantiles behind the cutoffs, for the amount and signal columns that are present."""
-    amount = {"amount": ("amount", list(policy.AMOUNT_LEVELS.values()))} if "amount" in train.columns else {}
-    tails = {signal: (f"abs({signal})", [policy.TAIL_LEVEL]) for signal in signals_in(train.columns)}
-    return quantiles(train, amount | tails, rank_error)
+    """The quantiles at the table's :func:`cutoff_levels`, with the number of values behind each."""
+    return quantiles(train, cutoff_levels(train.columns), rank_error)
 
 
 def nan_to_null(payments: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str | No
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs that can be missing, with gaps in every split filled by the train medians."""
     history = History(spark, data_dir)
-    medians = fit_medians(add_measures(history.train))
+    medians = fit_medians(history.train)
     return fill_missing(add_measures(history.assigned), medians).selectExpr("txn_id", "split", *medians, "filled_count")
 
 
