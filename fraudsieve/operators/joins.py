@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from fraudsieve.functions.names import unused_name
+
 BROADCAST_BYTES = 64 * 2**20
 
 _ROW_OVERHEAD_BYTES = 32
@@ -23,27 +25,42 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (size or 0) <= BROADCAST_BYTES
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
-    """Inner-join ``rows`` to a ``lookup`` that has one row per key.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str | Column, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that has one row per key; ``how`` is ``inner`` or ``left``.
 
     The lookup is measured, and broadcast only if it is small. Otherwise hot keys are salted by
     ``spread_by``, a column that varies within a key. The lookup is read more than once, so
     cache or store it first if it is costly.
     """
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on))
-    return _salted_join(rows, lookup, list(on), spread_by)
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, spread_by, how)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], spread_by: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: str | Column,
+    how: str = "inner",
+    counted_in: str | None = None,
+) -> DataFrame:
     """Cut each key into pieces of at most one share of the rows, and copy its lookup row to each.
 
-    Fewer than ``_SHARES`` keys can hold more than one share, which bounds the broadcast.
+    Fewer than ``_SHARES`` keys can hold more than one share, which bounds the broadcast. If a column
+    of the lookup already says how many rows each key has, naming it in ``counted_in`` saves a shuffle.
     """
-    share = max(1, math.ceil(rows.count() / _SHARES))
-    pieces = rows.groupBy(*on).agg(F.ceil(F.count("*") / share).alias("_pieces"))
-    hot_keys = F.broadcast(pieces.where("_pieces > 1"))
-    salts = F.coalesce("_pieces", F.lit(1))
-    salted = rows.join(hot_keys, on, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    copies = lookup.join(hot_keys, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("_pieces").join(copies.drop("_pieces"), [*on, "_salt"]).drop("_salt")
+    on, pieces, salt = list(on), unused_name("_pieces", rows, lookup), unused_name("_salt", rows, lookup)
+    total = lookup.agg(F.sum(counted_in)).first()[0] if counted_in else rows.count()
+    share = max(1, math.ceil((total or 0) / _SHARES))
+    if counted_in:
+        cut = lookup.select(*on, F.ceil(F.col(counted_in) / share).alias(pieces))
+    else:
+        cut = rows.groupBy(*on).agg(F.ceil(F.count("*") / share).alias(pieces))
+    hot_keys = F.broadcast(cut.where(F.col(pieces) > 1))
+    salts = F.coalesce(pieces, F.lit(1))
+    salted = rows.join(hot_keys, on, "left").withColumn(salt, F.pmod(F.xxhash64(spread_by), salts))
+    copies = lookup.join(hot_keys, on, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.drop(pieces).join(copies.drop(pieces), [*on, salt], how).drop(salt)
