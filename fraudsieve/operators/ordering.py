@@ -1,22 +1,24 @@
 """Ranks and running totals that never put a whole table, or a whole group, into one task.
 
-A window over a global order or over a hot key runs in a single task. Here Spark's range
-partitioner cuts the ordered rows into slices of similar size instead, cutting through a hot
-group where it has to. Each slice is worked on alone and then corrected by what the slices
-before it hold. The corrections have at most two rows per slice, whatever the size of the data,
-which is why they may be broadcast. Slices are checkpointed because range bounds come from a
-sample, and both steps must see the same ones.
+A window over a global order or over a hot key runs in a single task. Here range bounds cut the
+ordered rows into slices of similar size instead, cutting through a hot group where they have to.
+Each slice is worked on alone and then corrected by what the slices before it hold. The
+corrections have at most two rows per slice, whatever the size of the data, which is why they may
+be broadcast. Slices are checkpointed because both steps read them, and must see the same ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fraudsieve.session import small_table
+from fraudsieve.functions.names import named, unused_name
+from fraudsieve.session import cached, small_table
 from fraudsieve.sources.scratch import checkpoint
 
 SLICE = "_slice"
@@ -28,6 +30,9 @@ ENDS_PIECE = "_ends_piece"
 _NONE: Mapping[str, str] = MappingProxyType({})
 _TOP_ROW_SALTS = 256
 
+_KEY = "_sort_key"
+_SAMPLED_PER_SLICE, _LEAST_SLICE_ROWS = 100, 32
+
 
 def sorted_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort the rows and add each one's ``SLICE`` and its ``PLACE``, which rises by 1 within a slice."""
@@ -48,14 +53,40 @@ def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str, out
 
     ``out_of`` names an optional further column that holds the number of rows.
     """
-    sliced = checkpoint(sorted_slices(df, order))
+    part, place, shift = (unused_name(helper, df) for helper in (SLICE, PLACE, "_shift"))
+    places = {part: F.spark_partition_id(), place: F.monotonically_increasing_id()}
+    sliced = checkpoint(df.orderBy(*order).withColumns(places))
     shifts, rows_so_far = [], 0
-    for slice_no, rows, first_place in sorted(sliced.groupBy(SLICE).agg(F.count("*"), F.min(PLACE)).collect()):
+    for slice_no, rows, first_place in sorted(sliced.groupBy(part).agg(F.count("*"), F.min(place)).collect()):
         shifts.append((slice_no, rows_so_far + 1 - first_place))
         rows_so_far += rows
-    numbered = sliced.join(F.broadcast(small_table(df.sparkSession, shifts, f"{SLICE} int, _shift bigint")), SLICE)
+    numbered = sliced.join(F.broadcast(small_table(df.sparkSession, shifts, f"{part} int, {shift} bigint")), part)
     size = [F.lit(rows_so_far).cast("bigint").alias(out_of)] if out_of else []
-    return numbered.select(*df.columns, (F.col(PLACE) + F.col("_shift")).alias(name), *size)
+    return numbered.select(*map(named, df.columns), (F.col(place) + F.col(shift)).alias(name), *size)
+
+
+def _slice_bounds(keyed: DataFrame, key_type: str) -> tuple[int, Column]:
+    """How many slices to cut, and the sorted keys at which all but the first begin, as a constant array.
+
+    They come from a sample whose size depends only on the number of slices. Any bounds give the same results.
+    """
+    rows = keyed.count()
+    slices = min(int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // _LEAST_SLICE_ROWS + 1)
+    chosen = "[]"
+    if slices > 1:
+        sampled = keyed.where(F.pmod(F.xxhash64(_KEY), F.lit(rows)) < _SAMPLED_PER_SLICE * slices)
+        sample = sampled.agg(F.sort_array(F.collect_set(_KEY)).alias("keys"))
+        picks = F.expr(f"transform(sequence(1, {slices - 1}), n -> get(keys, int(n / {slices} * size(keys))))")
+        chosen = sample.select(F.to_json(F.array_compact(picks))).first()[0]
+    return slices, F.sort_array(F.from_json(F.lit(chosen), f"array<{key_type}>"))
+
+
+def _slice_of(slices: int, bounds: Column) -> Column:
+    """How many of the bounds a row's key has reached, by binary search."""
+    steps = F.lit([1 << bit for bit in reversed(range(slices.bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda low, step: low + F.when(F.get(bounds, low + step - 1) <= F.col(_KEY), step).otherwise(0)
+    )
 
 
 def with_running(
@@ -67,8 +98,9 @@ def with_running(
     totals: Mapping[str, str] = _NONE,
     keep: str = "true",
 ) -> DataFrame:
-    """Add running aggregates within each group of ``by``, whose rows ``order`` must tell apart.
+    """Add running aggregates within each group of ``by``, in one shuffle.
 
+    ``order`` lists values that tell a group's rows apart. They rise, nulls first; negate one for it to fall.
     ``sums`` and ``maxima`` map a new column to the column that it aggregates, up to and including
     the row. ``totals`` maps a new column to one of the ``sums``, and holds that sum's final value.
     All rows are counted, but only those that meet the SQL condition ``keep`` are stored and returned.
@@ -76,25 +108,33 @@ def with_running(
     piece = Window.partitionBy(*by, SLICE).orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # Left to itself, the window would hash the slices to tasks and give some task three or four.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    local = checkpoint(
-        df.repartitionByRange(*by, *order)
-        .withColumn(SLICE, F.spark_partition_id())
-        .repartitionById(tasks, F.col(SLICE))
-        .select(
-            "*",
-            *(F.sum(column).over(so_far).alias(name) for name, column in sums.items()),
-            *(F.max(column).over(so_far).alias(name) for name, column in maxima.items()),
-            *(F.sum(sums[running]).over(whole).alias(name) for name, running in totals.items()),
-            F.lead(SLICE).over(piece).isNull().alias(ENDS_PIECE),
+    parts = (F.col(part) if isinstance(part, str) else part for part in (*by, *order))
+    with cached(df.withColumn(_KEY, F.struct(*(part.alias(f"k{no}") for no, part in enumerate(parts))))) as keyed:
+        slices, bounds = _slice_bounds(keyed, keyed.schema[_KEY].dataType.simpleString())
+        local = checkpoint(
+            keyed.select(*df.columns, _slice_of(slices, bounds).alias(SLICE))
+            # Left to itself, the window would hash the slices to tasks and give some task three or four.
+            .repartitionById(slices, F.col(SLICE))
+            .select(
+                "*",
+                *(F.sum(column).over(so_far).alias(name) for name, column in sums.items()),
+                *(F.max(column).over(so_far).alias(name) for name, column in maxima.items()),
+                *(F.sum(sums[running]).over(whole).alias(name) for name, running in totals.items()),
+                F.lead(SLICE).over(piece).isNull().alias(ENDS_PIECE),
+            )
+            .where(f"{ENDS_PIECE} OR ({keep})")
         )
-        .where(f"{ENDS_PIECE} OR ({keep})")
-    )
+
+    def is_cut_by(offset: Column) -> Column:
+        bound = F.get(bounds, F.col(SLICE) - offset)
+        return reduce(and_, (bound[f"k{no}"].eqNullSafe(F.col(name)) for no, name in enumerate(by)), F.lit(True))
+
+    # Only a group that a bound runs through has rows in other slices.
+    cut_pieces = local.where(F.col(ENDS_PIECE) & F.exists(F.lit([0, 1]), is_cut_by))
     same_piece = [F.col(name).eqNullSafe(F.col(f"_carry.{name}")) for name in (SLICE, *by)]
     return (
         local.where(keep)
-        .join(F.broadcast(_carried_over(local.where(ENDS_PIECE), by, sums, maxima, totals)), same_piece, "left")
+        .join(F.broadcast(_carried_over(cut_pieces, by, sums, maxima, totals)), same_piece, "left")
         .select(
             *df.columns,
             *((F.col(name) + F.coalesce(f"_carry.{name}", F.lit(0))).alias(name) for name in sums),
@@ -107,7 +147,7 @@ def with_running(
 def _carried_over(
     pieces: DataFrame, by: Sequence[str], sums: Iterable[str], maxima: Iterable[str], totals: Mapping[str, str]
 ) -> DataFrame:
-    """What a group's other pieces add to each piece. Only a slice's first and last group can have others."""
+    """What a group's other pieces add to each piece."""
     carry = F.struct(
         SLICE,
         *by,

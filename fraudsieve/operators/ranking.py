@@ -37,7 +37,7 @@ def score_levels(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def _accumulate(levels: DataFrame, by: Sequence[str] = (), **options) -> DataFrame:
     """Add the ``alerts_generated`` and ``frauds_caught`` of alerting from each level up."""
     sums = {"alerts_generated": "level_rows", "frauds_caught": "level_frauds"}
-    return with_running(levels, by, [F.desc("threshold")], sums, **options)
+    return with_running(levels, by, [-F.col("threshold")], sums, **options)
 
 
 def _per_fraud(value: str) -> Column:
