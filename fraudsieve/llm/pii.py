@@ -48,13 +48,15 @@ class Bootstrapping:
     """How readily patterns are trusted.
 
     A pattern's confidence is the summed confidence of the distinct tokens that it frames, over their number
-    plus one. It is trusted from ``min_confidence``, if at least ``min_support`` of them are known. A token's
-    confidence is the chance that any of its trusted patterns is right, times ``decay``, which stops drift.
+    plus one. It is trusted from ``min_confidence``, if at least ``min_support`` of them are known and make up
+    ``min_precision`` of that number. A token's confidence is the chance that any of its trusted patterns is
+    right, times ``decay``. Confidence thus fades with the distance from the seeds, which stops drift.
     """
 
     iterations: int = 3
-    min_confidence: float = 0.6
     min_support: int = 3
+    min_precision: float = 0.6
+    min_confidence: float = 0.4
     decay: float = 0.9
 
 
@@ -160,14 +162,16 @@ def _known_tokens(mentions: DataFrame, seeds: DataFrame, settings: Bootstrapping
     """The seed tokens and those that trusted patterns lead to, as ``token`` and ``confidence``."""
     edges = stored(mentions.select("token", F.explode("patterns").alias("pattern")).distinct(), folder)
     known = stored(seeds.distinct().withColumn("confidence", F.lit(1.0)), folder)
-    trusted = (F.col("trust") >= settings.min_confidence) & (F.col("support") >= settings.min_support)
+    support, size = F.count("confidence"), F.count("*") + 1
+    trust = F.sum("confidence") / size
+    precise = (support >= settings.min_support) & (support / size >= settings.min_precision)
     earned = settings.decay * (1 - F.product(1 - F.col("trust")))
     # On a binary grid, confidences add up the same in any order.
     confidence = F.greatest(F.max("confidence"), F.round(earned * 2**16) / 2**16).alias("confidence")
     for _ in range(settings.iterations):
         votes = join_lookup(edges, known, ["token"], "pattern", "left").groupBy("pattern")
-        scored = votes.agg(F.expr("sum(confidence) / (count(*) + 1) AS trust"), F.count("confidence").alias("support"))
-        framed = join_lookup(edges, stored(scored.where(trusted), folder), ["pattern"], "token")
+        trusted = votes.agg(F.when(precise, trust).alias("trust")).where(F.col("trust") >= settings.min_confidence)
+        framed = join_lookup(edges, stored(trusted, folder), ["pattern"], "token")
         evidence = framed.select("token", "trust").unionByName(known, allowMissingColumns=True)
         known = stored(evidence.groupBy("token").agg(confidence), folder)
     return known
