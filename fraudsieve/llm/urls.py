@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import json
 import string
-from collections.abc import Iterable, Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,24 +72,53 @@ def _features(host: Column, path: Column, buckets: int) -> Column:
     return F.array_distinct(F.concat(of_part("host", host), of_part("path", path)))
 
 
-def _probability(features: Column, weights: Sequence[float]) -> Column:
+def _log_odds(features: Column, weights: Sequence[float]) -> Column:
     """The model's answer, with the feature vector scaled to length 1. The last weight is the intercept."""
     table = F.from_json(F.lit(json.dumps(list(weights))), "array<double>")
     total = F.aggregate(features, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
-    return 1 / (1 + F.exp(-total / F.sqrt(F.size(features)) - weights[-1]))
+    return total / F.sqrt(F.size(features)) + weights[-1]
 
 
-def _summed_gradient(examples: DataFrame, weights: list[float]) -> np.ndarray:
+def _summed_loss(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The log loss of all examples and its gradient, from one aggregate."""
     intercept = len(weights) - 1
-    miss = evaluated_once(_probability(F.col("features"), weights) - F.col("label"))
-    terms = examples.select("features", miss.alias("miss"), F.size("features").alias("size")).select(
-        "miss", "size", F.explode(F.array_append("features", intercept)).alias("bucket")
+    scored = examples.withColumn("log_odds", evaluated_once(_log_odds(F.col("features"), weights.tolist())))
+    terms = scored.selectExpr(
+        "1 / (1 + exp(-log_odds)) - label AS miss",
+        "greatest(log_odds, 0) + log1p(exp(-abs(log_odds))) - label * log_odds AS loss",
+        "1 / sqrt(size(features)) AS value",
+        f"explode(array_append(features, {intercept})) AS bucket",
     )
-    value = F.when(F.col("bucket") == intercept, 1.0).otherwise(1 / F.sqrt("size"))
-    gradient = np.zeros(len(weights))
-    for bucket, total in terms.groupBy("bucket").agg(F.sum(F.col("miss") * value)).collect():
-        gradient[bucket] = total
-    return gradient
+    sums = terms.groupBy("bucket").agg(F.expr(f"sum(miss * if(bucket = {intercept}, 1, value))"), F.sum("loss"))
+    gradient, losses = np.zeros((2, len(weights)))
+    for bucket, slope, loss in sums.collect():
+        gradient[bucket], losses[bucket] = slope, loss
+    return losses[intercept], gradient
+
+
+def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, steps: int) -> np.ndarray:
+    """L-BFGS from zero. Each step is one evaluation; after one that doesn't lower the value, the stride is halved."""
+    point, stride, history = np.zeros(size), 1.0, deque(maxlen=10)
+    value, slope = objective(point)
+    for _ in range(steps):
+        if slope @ slope < 1e-12:
+            break
+        direction, shares = -slope, []
+        for move, change in reversed(history):
+            shares.append(move @ direction / (move @ change))
+            direction -= shares[-1] * change
+        if history:
+            move, change = history[-1]
+            direction *= move @ change / (change @ change)
+        for move, change in history:
+            direction += (shares.pop() - change @ direction / (move @ change)) * move
+        tried_value, tried_slope = objective(point + stride * direction)
+        if tried_value < value:
+            history.append((stride * direction, tried_slope - slope))
+            point, value, slope, stride = point + stride * direction, tried_value, tried_slope, 1.0
+        else:
+            stride /= 2
+    return point
 
 
 @dataclass(frozen=True)
@@ -99,19 +129,20 @@ class UrlModel:
 
     def block_probability(self, host: Column, path: Column) -> Column:
         """How likely it is that a URL should be blocked."""
-        return let(_features(host, path, len(self.weights) - 1), lambda found: _probability(found, self.weights))
+        features = _features(host, path, len(self.weights) - 1)
+        return 1 / (1 + F.exp(-let(features, lambda found: _log_odds(found, self.weights))))
 
 
 def train_url_model(
     labelled: DataFrame,
     url_col: str = "url",
     label_col: str = "blocked",
-    buckets: int = 2**14,
-    penalty: float = 1e-4,
+    buckets: int = 2**15,
+    penalty: float = 1e-5,
     steps: int = 25,
     max_examples: int = 100_000,
 ) -> UrlModel:
-    """Learn from URLs labelled true or 1 (block) and false or 0 (allow), by descent on the L2-penalised log loss.
+    """Learn from URLs labelled true or 1 (block) and false or 0 (allow), by minimizing the L2-penalised log loss.
 
     Rows without a URL or a label are ignored, and repeated rows count once. At most ``max_examples``
     rows are used, chosen by hash. Without any, every probability is one half.
@@ -122,24 +153,12 @@ def train_url_model(
     with cached(chosen.select("label", features.alias("features"))) as examples:
         count = max(1, examples.count())
 
-        def slope_at(weights: np.ndarray) -> np.ndarray:
+        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
             # The examples are bounded, and in one partition a step needs no shuffle.
-            return _summed_gradient(examples.coalesce(1), weights.tolist()) / count + penalty * weights
-
-        weights, rate = np.zeros(buckets + 1), 2.0
-        slope = slope_at(weights)
-        best, flattest = weights, slope @ slope
-        for _ in range(steps):
-            if flattest < 1e-12:
-                break
-            move = -rate * slope
-            weights = weights + move
-            slope, earlier = slope_at(weights), slope
-            # Barzilai-Borwein steps need no line search. They may overshoot, so the best point is kept.
-            rate = (move @ (slope - earlier)) / ((slope - earlier) @ (slope - earlier))
-            if slope @ slope < flattest:
-                best, flattest = weights, slope @ slope
-    return UrlModel(tuple(best.tolist()))
+            loss, gradient = _summed_loss(examples.coalesce(1), weights)
+            return loss / count + penalty / 2 * (weights @ weights), gradient / count + penalty * weights
+
+        return UrlModel(tuple(_minimize(objective, buckets + 1, steps).tolist()))
 
 
 def _longest_rule(host: Column, path: Column, rules: Iterable[UrlRule]) -> Column:
