@@ -11,8 +11,7 @@ import json
 import re
 import sys
 import unicodedata
-from array import array
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import accumulate, pairwise
@@ -20,6 +19,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,28 +30,28 @@ from fraudsieve.llm.batches import portions, values
 from fraudsieve.llm.expressions import valid_text_of
 from fraudsieve.llm.frames import with_fields
 
-MergeRanks = Mapping[tuple[bytes, bytes], int]
-
 # How byte-level vocabularies cut a text into words.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 SHORT_WORD_BYTES = 128
 
-_NO_MERGE = 2**29
-_REMEMBERED_WORDS = 300_000
-_PORTION = 2**20
+# Stands in place of an id at each byte where no token starts.
+_INSIDE = -1
+
+_NO_MERGE = 2**31 - 1
+_CHARS_AT_ONCE = 2**22
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each token id, the rank of each merge, and the ids of the special tokens.
+    """The bytes of each token id, the ids of the special tokens, and the merges as rows of left, right and new id.
 
-    ``unknown_letters`` are letters and digits at which words are cut, as if they were symbols.
+    A merge's row number is its rank. ``unknown_letters`` are letters and digits that count as symbols.
     """
 
-    tokens: Mapping[int, bytes]
-    merge_ranks: MergeRanks
+    tokens: Sequence[bytes]
     specials: Mapping[str, int]
+    merges: np.ndarray
     unknown_letters: str = ""
 
 
@@ -68,18 +68,13 @@ def load_vocabulary(path: str) -> Vocabulary:
     # The file spells visible Latin-1 bytes as themselves, and the others as code points from 256 up.
     hidden = [byte for byte in range(256) if chr(byte) == " " or not chr(byte).isprintable()]
     to_latin = dict(enumerate(hidden, start=256))
-
-    def raw(token: str) -> bytes:
-        return token.translate(to_latin).encode("latin-1")
-
-    specials = {token["content"]: token["id"] for token in added}
-    merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-    return Vocabulary(
-        {number: raw(token) for token, number in model["vocab"].items() if token not in specials},
-        {(raw(left), raw(right)): rank for rank, (left, right) in enumerate(merges)},
-        specials,
-        _unknown_letters(),
-    )
+    ids, specials = model["vocab"], {token["content"]: token["id"] for token in added}
+    tokens = [b""] * (max([*ids.values(), *specials.values()]) + 1)
+    for token, number in (ids | specials).items():
+        tokens[number] = token.encode() if token in specials else token.translate(to_latin).encode("latin-1")
+    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+    merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int32).reshape(-1, 3)
+    return Vocabulary(tokens, specials, merges, _unknown_letters())
 
 
 @cache
@@ -92,58 +87,77 @@ def _unknown_letters() -> str:
     return "".join(letter for letter in recent if len(cut(f"!{letter}")) == 1)
 
 
-def merge_short_word(word: bytes, merge_ranks: MergeRanks) -> list[int]:
-    """The boundaries of a word's tokens, from 0 to its length.
-
-    ``ranks[i]`` is the rank of merging the parts on either side of ``bounds[i + 1]``. For a few dozen
-    entries, scanning this contiguous array for its minimum is faster than keeping any order in it.
-    """
-    rank_of = merge_ranks.get
-    bounds = list(range(len(word) + 1))
-    ranks = [rank_of((word[at - 1 : at], word[at : at + 1]), _NO_MERGE) for at in range(1, len(word))]
-    while ranks and (lowest := min(ranks)) != _NO_MERGE:
-        at = ranks.index(lowest)
-        del bounds[at + 1], ranks[at]
-        start, end = bounds[at], bounds[at + 1]
-        if at > 0:
-            ranks[at - 1] = rank_of((word[bounds[at - 1] : start], word[start:end]), _NO_MERGE)
-        if at < len(ranks):
-            ranks[at] = rank_of((word[start:end], word[end : bounds[at + 2]]), _NO_MERGE)
-    return bounds
-
-
-def merge_long_word(word: bytes, merge_ranks: MergeRanks) -> list[int]:
-    """The same boundaries through a heap, for words so long that repeated scans would take quadratic time."""
-    size = len(word)
-    after, before = list(range(1, size + 2)), list(range(-1, size))
-    offers: list[tuple[int, int, int, int]] = []
-
-    def offer(bound: int) -> None:
-        if 0 < bound < size:
-            start, end = before[bound], after[bound]
-            if (rank := merge_ranks.get((word[start:bound], word[bound:end]))) is not None:
-                heapq.heappush(offers, (rank, start, bound, end))
-
-    for bound in range(size):
-        offer(bound)
-    while offers:
-        _, start, bound, end = heapq.heappop(offers)
-        if after[start] == bound and after[bound] == end:
-            after[start], before[end], after[bound] = end, start, 0
-            offer(start)
-            offer(end)
-    return [bound for bound in range(size + 1) if after[bound]]
-
-
-class _Codec(dict):
-    """One task's encoder and decoder. As a dict, it remembers the packed ids of a bounded number of words."""
+class Merger:
+    """Merges the parts of words. ``parts`` has, for each byte, the id of the token that starts there."""
+
+    def __init__(self, merges: np.ndarray):
+        pairs = merges[:, 0].astype(np.int64) << 32 | merges[:, 1]
+        order = np.argsort(pairs)
+        self._pairs, self._ranks = np.append(pairs[order], 2**62), np.append(order, _NO_MERGE).astype(np.int32)
+        self._rank_of_pair = dict(zip(pairs.tolist(), range(len(pairs))))
+        self._new_ids = merges[:, 2]
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 32 | right
+        found = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[found] == pairs, self._ranks[found], _NO_MERGE)
+
+    def merge_short_words(self, parts: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
+        """Merge many words in step, each with a contiguous row of part boundaries and one of adjacent ranks.
+
+        Every step scans each row of ranks for its minimum, deletes that boundary and refreshes the ranks on
+        either side. All rows thus shrink by one, and a word joins when the others have come down to its length.
+        """
+        longest = lengths.max(initial=1)
+        bounds, ranks = np.empty((0, longest), np.int32), np.empty((0, longest - 1), np.int32)
+        for width in range(longest, 1, -1):
+            joining = starts[lengths == width, None] + np.arange(width, dtype=np.int32)
+            bounds = np.vstack([bounds, joining])
+            ranks = np.vstack([ranks, self._ranks_of(parts[joining[:, :-1]], parts[joining[:, 1:]])])
+            at = ranks.argmin(axis=1)
+            unfinished = ranks[np.arange(len(at)), at] != _NO_MERGE
+            word, place = np.flatnonzero(unfinished), at[unfinished]
+            parts[bounds[word, place]], parts[bounds[word, place + 1]] = self._new_ids[ranks[word, place]], _INSIDE
+            stays = unfinished[:, None] & (np.arange(-1, width - 1) != at[:, None])
+            bounds = bounds[stays].reshape(len(word), width - 1)
+            ranks = ranks[stays[:, 1:]].reshape(len(word), width - 2)
+            for side in (place - 1, place):
+                word = np.flatnonzero((side >= 0) & (side < width - 2))
+                left = side[word]
+                ranks[word, left] = self._ranks_of(parts[bounds[word, left]], parts[bounds[word, left + 1]])
+
+    def merge_long_word(self, parts: np.ndarray) -> None:
+        """Merge one word through a heap, for words so long that repeated scans would take quadratic time."""
+        ids, size = parts.tolist(), len(parts)
+        after, before = list(range(1, size + 2)), list(range(-1, size))
+        offers: list[tuple[int, int]] = []
+
+        def rank_at(bound: int) -> int | None:
+            return self._rank_of_pair.get(ids[before[bound]] << 32 | ids[bound]) if 0 < bound < size else None
+
+        def offer(bound: int) -> None:
+            if (rank := rank_at(bound)) is not None:
+                heapq.heappush(offers, (rank, bound))
+
+        for bound in range(size):
+            offer(bound)
+        while offers:
+            rank, bound = heapq.heappop(offers)
+            if ids[bound] != _INSIDE and rank_at(bound) == rank:
+                start, end = before[bound], after[bound]
+                ids[start], ids[bound] = int(self._new_ids[rank]), _INSIDE
+                after[start], before[end] = end, start
+                offer(start)
+                offer(end)
+        parts[:] = ids
+
+
+class _Encoder:
+    """One task's encoder. Within a portion of texts, each different word is merged once."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self._ranks = vocabulary.merge_ranks
-        self._ids = {token: number for number, token in vocabulary.tokens.items()}
-        self._tokens = {**vocabulary.tokens, **{number: name.encode() for name, number in vocabulary.specials.items()}}
-        self._specials = {name: array("i", [number]).tobytes() for name, number in vocabulary.specials.items()}
+        self._merger, self._specials = Merger(vocabulary.merges), vocabulary.specials
+        self._byte_ids = np.array([vocabulary.tokens.index(bytes([byte])) for byte in range(256)], np.int32)
         longest_first = sorted(vocabulary.specials, key=len, reverse=True)
         self._split_at_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
         self._find_words = regex.compile(WORD_PATTERN).findall
@@ -151,37 +165,48 @@ class _Codec(dict):
         basic_plane = "".join(letter for letter in vocabulary.unknown_letters if ord(letter) < 2**16)
         self._may_hold_unknown = re.compile(f"[{basic_plane}{chr(2**16)}-{chr(sys.maxunicode)}]").search
 
-    def __missing__(self, word: str) -> bytes:
-        raw = word.encode()
-        short = len(raw) <= SHORT_WORD_BYTES
-        bounds = (merge_short_word if short else merge_long_word)(raw, self._ranks)
-        packed = array("i", [self._ids[raw[start:end]] for start, end in pairwise(bounds)]).tobytes()
-        if short:
-            if len(self) >= _REMEMBERED_WORDS:
-                self.clear()
-            self[word] = packed
-        return packed
-
     def _words(self, text: str) -> list[str]:
-        if text.isascii() or not self._may_hold_unknown(text):
-            return self._find_words(text)
-        lengths = map(len, self._find_words(text.translate(self._as_symbols)))
-        return [text[start:end] for start, end in pairwise(accumulate(lengths, initial=0))]
-
-    def _packed_ids(self, text: str) -> bytes:
-        return b"".join(
-            self._specials[piece] if number % 2 else b"".join(map(self.__getitem__, self._words(piece)))
-            for number, piece in enumerate(self._split_at_specials(text))
-        )
-
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        packed = [self._packed_ids(text) for text in texts]
-        offsets = pa.array(accumulate((len(ids) // 4 for ids in packed), initial=0), pa.int32())
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
-
-    def decode(self, id_lists: Iterable[pa.ListScalar]) -> pa.StringArray:
-        pieces = (filter(None, map(self._tokens.get, ids.values.drop_null().to_numpy().tolist())) for ids in id_lists)
-        return pa.array([b"".join(tokens).decode(errors="replace") for tokens in pieces], pa.string())
+        words = []
+        for number, piece in enumerate(self._split_at_specials(text)):
+            if number % 2:
+                words.append(piece)
+            elif piece.isascii() or not self._may_hold_unknown(piece):
+                words += self._find_words(piece)
+            else:
+                lengths = map(len, self._find_words(piece.translate(self._as_symbols)))
+                words += (piece[start:end] for start, end in pairwise(accumulate(lengths, initial=0)))
+        return words
+
+    def encode(self, texts: Sequence[str]) -> pa.ListArray:
+        words = [pa.array(self._words(text), pa.string()) for text in texts]
+        numbered = pa.concat_arrays(words).dictionary_encode()
+        lengths = pc.binary_length(numbered.dictionary).to_numpy()
+        edges = _offsets(lengths)
+        parts = self._byte_ids[np.frombuffer(numbered.dictionary.buffers()[2], np.uint8, edges[-1])]
+
+        short = lengths <= SHORT_WORD_BYTES
+        self._merger.merge_short_words(parts, edges[:-1][short], lengths[short])
+        for word in np.flatnonzero(~short):
+            self._merger.merge_long_word(parts[edges[word] : edges[word + 1]])
+        for name, number in self._specials.items():
+            if (word := numbered.dictionary.index(name).as_py()) >= 0:
+                parts[edges[word]], parts[edges[word] + 1 : edges[word + 1]] = number, _INSIDE
+
+        is_token = parts != _INSIDE
+        ids = pa.ListArray.from_arrays(_offsets(is_token)[edges], parts[is_token]).take(numbered.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(_offsets([len(own) for own in words])), ids.values)
+
+
+def _offsets(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(sizes)).astype(np.int32)
+
+
+def _texts_of(id_lists: pa.ListArray, vocabulary: Vocabulary) -> pa.StringArray:
+    unknown = len(vocabulary.tokens)
+    ids = id_lists.values.fill_null(unknown).to_numpy()
+    tokens = pa.array([*vocabulary.tokens, b""], pa.binary()).take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+    joined = pc.binary_join(pa.ListArray.from_arrays(id_lists.offsets, tokens), b"")
+    return pa.array([raw.decode(errors="replace") for raw in values(joined)], pa.string())
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", round_trip: bool = False) -> DataFrame:
@@ -193,11 +218,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", roun
 
     @F.arrow_udf(f"token_ids array<int>{', decoded string' if round_trip else ''}")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _Codec(vocabulary)
+        encoder = _Encoder(vocabulary)
         for batch in batches:
-            for texts in portions(values(batch), _PORTION):
-                ids = codec.encode(texts)
-                fields = {"token_ids": ids, "decoded": codec.decode(ids)} if round_trip else {"token_ids": ids}
+            for texts in portions(values(batch), _CHARS_AT_ONCE):
+                ids = encoder.encode(texts)
+                fields = {"token_ids": ids, "decoded": _texts_of(ids, vocabulary)} if round_trip else {"token_ids": ids}
                 yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     encoded = with_fields(docs, encode_texts(valid_text_of(text_col)))
@@ -212,9 +237,7 @@ def decode(df: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") ->
     """
 
     @F.arrow_udf("string")
-    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = _Codec(vocabulary)
-        for batch in batches:
-            yield from map(codec.decode, portions(batch, _PORTION))
+    def decode_ids(id_lists: pa.Array) -> pa.Array:
+        return _texts_of(id_lists, vocabulary)
 
     return df.withColumn("decoded", decode_ids(F.coalesce(named(ids_col).cast("array<bigint>"), F.array())))

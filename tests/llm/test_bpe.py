@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -27,23 +28,40 @@ def vocabulary():
     return queries.standard_vocabulary()
 
 
+@pytest.fixture(scope="module")
+def merger(vocabulary):
+    return bpe.Merger(vocabulary.merges)
+
+
 @pytest.fixture(scope="module")
 def library():
     return Tokenizer.from_file(tokenizer_file(queries.VOCABULARY_FILE))
 
 
+def merged_both_ways(merger: bpe.Merger, words: list[list[int]]) -> list[int]:
+    """The tokens of some words, on which the rank arrays and the heap must agree."""
+    in_step, one_by_one = np.concatenate(words), np.concatenate(words)
+    lengths = np.array([len(word) for word in words])
+    starts = np.cumsum(lengths) - lengths
+    merger.merge_short_words(in_step, starts, lengths)
+    for start, length in zip(starts, lengths):
+        merger.merge_long_word(one_by_one[start : start + length])
+    assert in_step.tolist() == one_by_one.tolist()
+    return in_step[in_step >= 0].tolist()
+
+
 def test_the_lowest_rank_merges_first_and_the_leftmost_of_equals():
-    ranks = {(b"b", b"c"): 0, (b"a", b"b"): 1, (b"a", b"a"): 2, (b"a", b"bc"): 3}
-    assert bpe.merge_short_word(b"abcab", ranks) == [0, 3, 5]
-    assert bpe.merge_short_word(b"aaa", ranks) == [0, 2, 3]
-    assert bpe.merge_short_word(b"z", ranks) == [0, 1]
+    a, b, c, bc, ab, aa, abc = range(7)
+    merger = bpe.Merger(np.array([(b, c, bc), (a, b, ab), (a, a, aa), (a, bc, abc)]))
+    assert merged_both_ways(merger, [[a, b, c, a, b], [a, a, a], [b]]) == [abc, ab, aa, a, b]
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(word=st.text("theinga -=é", min_size=1, max_size=200))
-def test_the_heap_merges_like_the_rank_array(vocabulary, word):
-    ranks = vocabulary.merge_ranks
-    assert bpe.merge_long_word(word.encode(), ranks) == bpe.merge_short_word(word.encode(), ranks)
+@given(words=st.lists(st.text("theinga -=é", min_size=1, max_size=200), min_size=1, max_size=4))
+def test_the_heap_merges_like_the_rank_arrays(vocabulary, merger, words):
+    single_bytes = [[vocabulary.tokens.index(bytes([byte])) for byte in word.encode()] for word in words]
+    tokens = (vocabulary.tokens[number] for number in merged_both_ways(merger, single_bytes))
+    assert b"".join(tokens).decode() == "".join(words)
 
 
 def test_difficult_texts_get_the_ids_of_the_library(spark, vocabulary, library):
@@ -66,6 +84,7 @@ def test_odd_rows_round_trip(odd_docs, no_docs, vocabulary):
     assert Counter((row.doc_id, row.decoded) for row in rows) == Counter((row[0], row[1] or "") for row in odd_rows())
     assert all(row.n_tokens == len(row.token_ids) and bool(row.text) == bool(row.token_ids) for row in rows)
     assert_clashing_columns_survive(rows)
+    assert bpe.encode(odd_docs.where("text IS NULL"), vocabulary, round_trip=True).first().token_ids == []
     assert bpe.decode(bpe.encode(no_docs, vocabulary), vocabulary).collect() == []
 
 
