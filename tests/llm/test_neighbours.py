@@ -50,7 +50,8 @@ def test_no_neighbour_is_lost_across_tiles_blocks_and_ties(spark, monkeypatch):
 
 
 def test_odd_vectors_take_no_part(spark):
-    usable = [(-3, [1.0, 2.0]), (1, [-1.0, 0.5]), (2, [1.0, 2.0]), (3, [1.0, 1.0, 1.0]), (4, [2.0, 0.0, 0.0]), (5, [7.0])]
+    usable = [(-3, [1.0, 2.0]), (1, [-1.0, 0.5]), (2, [1.0, 2.0]), (3, [1.0, 1.0, 1.0])]
+    usable += [(4, [2.0, 0.0, 0.0]), (5, [7.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")]]
     rows = [*usable, *enumerate(unusable, 10), (None, [9.0, 9.0]), usable[0], (2, [5.0, 5.0])]
     table = with_clashing_columns(small_table(spark, rows, VECTORS)).selectExpr("*", "1 AS id", "2 AS score")

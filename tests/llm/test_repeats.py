@@ -15,6 +15,8 @@ from fraudsieve.llm import queries, repeats
 from fraudsieve.llm.run_index import RunIndex
 from tests.llm.corpus import assert_clashing_columns_survive, odd_rows, prose, sample_rows, texts_table
 
+SHORT_TEXTS = st.lists(st.sampled_from(b"\0ab\xff"), max_size=40)
+
 
 def plain_removal(texts: list[str | None], window: int) -> list[tuple[list, bytes]]:
     """Each text's spans and remaining bytes, from a count of every window."""
@@ -39,7 +41,7 @@ def assert_like_brute_force(docs, window: int) -> list:
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.tuples(st.lists(st.sampled_from(b"\0ab\xff"), max_size=40), st.integers(1, 2)), min_size=1, max_size=5))
+@given(st.lists(st.tuples(SHORT_TEXTS, st.integers(1, 2)), min_size=1, max_size=5))
 def test_matching_statistics_are_the_longest_matches_elsewhere(collection):
     texts, copies = [bytes(text) for text, _ in collection], [count for _, count in collection]
     index = RunIndex(texts, copies)
@@ -60,7 +62,8 @@ def test_repetition_adds_hardly_any_runs():
 
 def test_a_repeat_counts_from_exactly_the_least_length(spark):
     passage, other = prose(1, 100)[:200], prose(2, 100)[:199]
-    texts = [f"1{passage}2", f"3{passage}", f"4{other}5", f"6{other}7", "é" * 100, "ab" * 101, passage[:100], passage[100:]]
+    texts = [f"1{passage}2", f"3{passage}", f"4{other}5", f"6{other}7", "é" * 100, "ab" * 101]
+    texts += [passage[:100], passage[100:]]
     rows = sorted(assert_like_brute_force(texts_table(spark, texts), 200))
     assert [row.repeated_spans for row in rows] == [[(1, 201)], [(1, 201)], [], [], [], [(0, 202)], [], []]
 

@@ -65,7 +65,8 @@ def test_shards_are_written_in_slot_order(spark, tmp_path):
 def test_the_report_keeps_its_law_and_equal_texts_together(spark, sample_dir):
     texts = {doc["doc_id"]: doc["text"].encode() for doc in sample_rows(sample_dir)}
     rows = queries.shard_assignment(spark, sample_dir).collect()
-    assert sorted(row[:4] for row in rows) == [(no, len(raw) + 16, crc32(raw), "rows") for no, raw in sorted(texts.items())]
+    wanted = sorted((doc_id, len(raw) + 16, crc32(raw), "rows") for doc_id, raw in texts.items())
+    assert sorted(row[:4] for row in rows) == wanted
     assert_even_and_gapless(rows, 40)
     homes = defaultdict(set)
     for row in rows:

@@ -45,10 +45,9 @@ def plain_groups(docs: list[tuple]) -> list[tuple]:
     prints = [(doc[0], plain_fingerprint(doc[1])) for doc in docs]
     distinct = {value for _, value in prints}
     group = groups_of(distinct, close_pairs(distinct, 2))
-    return [
-        (doc_id, own, min((other for other, value in prints if value in group[own] and other is not None), default=None))
-        for doc_id, own in prints
-    ]
+    with_id = [(doc_id, value) for doc_id, value in prints if doc_id is not None]
+    first = {own: min((doc_id for doc_id, value in with_id if value in group[own]), default=None) for own in distinct}
+    return [(doc_id, own, first[own]) for doc_id, own in prints]
 
 
 @pytest.mark.parametrize("distance", range(simhash.MAX_DISTANCE + 1))
