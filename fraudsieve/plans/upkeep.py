@@ -3,34 +3,41 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudsieve.functions.clock import DAY, ORIGIN, period_no, zoneless
+from fraudsieve.functions.clock import zoneless
 from fraudsieve.operators.latest import SCORE_ORDER, VERDICT_ORDER, current_verdicts, valid_scores
-from fraudsieve.operators.summaries import measures
 from fraudsieve.operators.triage import route
-from fraudsieve.plans.history import History
+from fraudsieve.session import cached
+from fraudsieve.sources.deliveries import new_deliveries
 from fraudsieve.sources.keyed_table import KeyedTable
-from fraudsieve.sources.scratch import checkpoint, new_folder
+from fraudsieve.sources.payment_totals import PaymentTotals
+from fraudsieve.sources.scratch import new_folder
 from fraudsieve.sources.tables import read_table
 
 BATCHES = 4
 
 _TICK = timedelta(microseconds=1)
-_DAILY_TOTALS = ("transactions", "alerts", "actual_frauds", "probability_sum")
 
+# Scores are summed as decimals, so that taking one back leaves no trace.
+_SCORE_SUM = "decimal(38, 24)"
+_DAILY_TOTALS = (
+    "day_no bigint, risk_band string, "
+    f"transactions bigint, alerts bigint, actual_frauds bigint, probability_sum {_SCORE_SUM}"
+)
 
-def batches_in_order(rows: DataFrame, timestamp: str, count: int) -> Iterator[tuple[DataFrame, datetime]]:
-    """Cut the rows into ``count`` equal stretches of time, and yield each with the moment it runs up to."""
+
+def batches_in_order(rows: DataFrame, timestamp: str, count: int) -> Iterator[DataFrame]:
+    """Cut the rows into ``count`` equal stretches of time."""
     first, last = rows.agg(F.min(timestamp), F.max(timestamp)).first()
     if first is None:
         return
     ends = sorted({first + (last - first) * step // count for step in range(1, count + 1)})
     for start, end in zip([first - _TICK, *ends], ends):
-        yield rows.where((F.col(timestamp) > zoneless(start)) & (F.col(timestamp) <= zoneless(end))), end
+        yield rows.where((F.col(timestamp) > zoneless(start)) & (F.col(timestamp) <= zoneless(end)))
 
 
 def score_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -45,11 +52,14 @@ def upsert_current_scores(
     """Merge the score log, batch by batch, into a table with one current score per payment.
 
     Which entry wins depends on the entries alone, so batches may come in any order or again.
+    A later run reads only the log's new files.
     """
-    table = score_table(spark, output_dir or new_folder(spark, "current-scores"))
-    entries = valid_scores(read_table(spark, data_dir, "score_log"))
-    for batch, _ in batches_in_order(entries, "scored_at", batches):
-        table.merge(batch)
+    folder = output_dir or new_folder(spark, "current-scores")
+    table = score_table(spark, folder)
+    for delivery in new_deliveries(spark, data_dir, "score_log", folder):
+        with cached(valid_scores(delivery)) as entries:
+            for batch in batches_in_order(entries, "scored_at", batches):
+                table.merge(batch)
     return table.read().drop("scored_at")
 
 
@@ -88,31 +98,32 @@ def merge_label_updates(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
-def daily_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The stored totals by day and risk band. It keeps sums rather than means, so batches can be added."""
-    schema = (
-        "day_no bigint, risk_band string, "
-        "transactions bigint, alerts bigint, actual_frauds bigint, probability_sum double"
+def _daily_contributions(payments: DataFrame) -> DataFrame:
+    return route(payments.dropna(subset=["day_no", "fraud_probability"])).selectExpr(
+        "day_no",
+        "risk_band",
+        "1 AS transactions",
+        "alert_flag AS alerts",
+        "actual_fraud AS actual_frauds",
+        f"CAST(fraud_probability AS {_SCORE_SUM}) AS probability_sum",
     )
-    return KeyedTable(spark, folder, schema, key=["day_no", "risk_band"])
 
 
 def incremental_daily_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Fold newly received payments into a stored summary by day and risk band; late ones correct earlier days.
+    """Fold newly delivered payments and scores into a stored summary by day and risk band.
 
-    Each batch is committed with the ``received_at`` that it runs up to. A later run, or one after
-    a stop, takes only what was received since. A payment counts with the score it has then.
+    A late payment, a late first score and a rescoring each correct the day on which the payment was
+    made, so the summary always equals one computation over all rows delivered so far.
     """
-    history = History(spark, data_dir)
-    table = daily_table(spark, output_dir or new_folder(spark, "daily-summary"))
-    pending = history.payments.where("time_sec IS NOT NULL")
-    if table.position is not None:
-        pending = pending.where(F.col("received_at") > zoneless(ORIGIN + table.position * _TICK))
-    scored = history.scored(pending).withColumn("day_no", period_no(DAY))
-    arrivals = checkpoint(scored.select("received_at", "day_no", "actual_fraud", "fraud_probability"))
-    for batch, received_through in batches_in_order(arrivals, "received_at", batches):
-        increments = route(batch).groupBy("day_no", "risk_band").agg(*measures(*_DAILY_TOTALS))
-        table.add(increments, position=(received_through - ORIGIN) // _TICK)
-    return table.read().withColumn("avg_probability", F.expr("probability_sum / transactions")).drop("probability_sum")
+    folder = output_dir or new_folder(spark, "daily-summary")
+    summary = PaymentTotals(spark, folder, _DAILY_TOTALS, ["day_no", "risk_band"], _daily_contributions)
+    for delivery in new_deliveries(spark, data_dir, "score_log", folder):
+        summary.add_scores(delivery)
+    for delivery in new_deliveries(spark, data_dir, "transactions", folder):
+        with cached(delivery.select("txn_id", "received_at", "time_sec", "class_label")) as payments:
+            for batch in batches_in_order(payments, "received_at", batches):
+                summary.add_payments(batch)
+    days = summary.read().where("transactions > 0")
+    return days.withColumn("avg_probability", F.expr("double(probability_sum) / transactions")).drop("probability_sum")

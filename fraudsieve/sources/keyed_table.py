@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from fraudsieve.session import cached, small_table
 from fraudsieve.sources.commits import Commit, CommitLog
+from fraudsieve.sources.pruning import covering_ranges
 from fraudsieve.sources.storage import OwnFolders
 
 REMOVED = "_removed"
@@ -67,8 +68,10 @@ class KeyedTable:
         """The current rows, or only those that match ``keys`` in whichever key columns it has."""
         parts = _parts_after(self._merges)
         rows = self._read_parts(parts)
-        if keys is not None:
+        if keys is not None and parts:
             given = [name for name in self._key if name in keys.columns]
+            if "txn_id" in given:
+                rows = rows.where(covering_ranges(keys, "txn_id"))
             rows = rows.join(keys.select(*given).distinct(), given, "left_semi")
         if len(parts) > 1:
             rows = self._winners(rows)
@@ -90,7 +93,8 @@ class KeyedTable:
         merged = self._winners(self._read_parts(absorbed).unionByName(batch))
         if len(parts) == 1:
             merged = merged.where(~F.col(REMOVED))
-        merged.write.mode("overwrite").parquet(self._own_parts.claim(self._path(number)))
+        path = self._own_parts.claim(self._path(number))
+        merged.sortWithinPartitions(*self._key).write.mode("overwrite").parquet(path)
 
         commit = Commit(number, number if position is None else position)
         self._log.record(commit)

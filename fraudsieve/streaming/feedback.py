@@ -2,99 +2,65 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fraudsieve.functions.triage import flag, risk_band
-from fraudsieve.operators.latest import VERDICT_ORDER, current_verdicts
-from fraudsieve.plans.history import History
-from fraudsieve.session import cached
-from fraudsieve.sources.keyed_table import KeyedTable
+from fraudsieve.operators.latest import VERDICT_ORDER
+from fraudsieve.sources.deliveries import new_deliveries
+from fraudsieve.sources.payment_totals import PaymentTotals
 from fraudsieve.sources.scratch import new_folder
-from fraudsieve.sources.tables import read_feed, write_table
+from fraudsieve.sources.tables import read_feed
 from fraudsieve.streaming.job import StreamJob
 
+_BANDS = "risk_band string, reviewed bigint, confirmed_frauds bigint, overturned bigint"
+
+
+def _reviews(payments: DataFrame) -> DataFrame:
+    return payments.dropna(subset=["fraud_probability", "verdict"]).select(
+        risk_band().alias("risk_band"),
+        F.lit(1).alias("reviewed"),
+        F.col("verdict").alias("confirmed_frauds"),
+        flag(F.col("verdict") != F.col("actual_fraud")).alias("overturned"),
+    )
+
 
 class LabelFeedback(StreamJob):
-    """Counts each scored payment's latest verdict under its risk band.
+    """Counts each scored payment's latest verdict under its current risk band.
 
-    A newer verdict replaces one that is already counted, so standing verdicts are stored too. A
-    micro-batch moves the band totals by what its verdicts add and what they replace. A verdict
-    counts in the band that its payment had when the verdict arrived.
+    Every decided verdict is stored, and counts as soon as its payment and a score are there. New files
+    of the folder's payments and scores are taken in at each start and before each micro-batch, and a
+    payment that is scored again moves to its new band.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, scored: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, data_dir: str):
         super().__init__(spark, folder)
-        self._scored = scored
-        self._verdicts = KeyedTable(
-            spark,
-            f"{folder}/verdicts",
-            "txn_id bigint, reported_at timestamp_ntz, update_id bigint, "
-            "verdict int, actual_fraud int, risk_band string",
-            key=["txn_id"],
-        )
-        self._bands = KeyedTable(
-            spark,
-            f"{folder}/bands",
-            "risk_band string, reviewed bigint, confirmed_frauds bigint, overturned bigint",
-            key=["risk_band"],
-        )
-
-    @cached_property
-    def _payments(self) -> DataFrame:
-        """Each scored payment's own label and band, worked out once per start rather than per micro-batch."""
-        bands = self._scored.select("txn_id", "actual_fraud", risk_band().alias("risk_band"))
-        return write_table(bands.sortWithinPartitions("txn_id"), f"{self.folder}/payments")
+        self._data_dir = data_dir
+        self._bands = PaymentTotals(spark, folder, _BANDS, ["risk_band"], _reviews)
 
     def prepare(self, label_updates: DataFrame) -> DataFrame:
         return label_updates.select("txn_id", *VERDICT_ORDER, "class_label")
 
+    def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._restate()
+        return super().start(*feeds, every=every)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        if self._verdicts.has_applied(batch_id):
-            return
-        with cached(self._newer_verdicts(batch)) as newer:
-            # The totals go first: until the verdicts are stored as well, a replay derives the same changes.
-            self._bands.add(_band_changes(newer), batch_id)
-            self._verdicts.merge(newer.select("new.*"), batch_id)
-
-    def _newer_verdicts(self, batch: DataFrame) -> DataFrame:
-        """Each ``new`` verdict that takes effect, with the ``old`` one that it replaces, if any."""
-        # Both stored tables are sorted by id within their files, so Parquet skips what lies outside this range.
-        in_range = F.col("txn_id").between(*batch.agg(F.min("txn_id"), F.max("txn_id")).first())
-        arrived = current_verdicts(batch).join(self._payments.where(in_range), "txn_id")
-        standing = self._verdicts.read(keys=batch).where(in_range)
-        return (
-            arrived.selectExpr("txn_id", "struct(*) AS new")
-            .join(standing.selectExpr("txn_id", "struct(*) AS old"), "txn_id", "left")
-            .where(F.isnull("old") | (_recency("new") > _recency("old")))
-        )
+        self._restate()
+        self._bands.add_verdicts(batch)
+
+    def _restate(self) -> None:
+        for name, add in {"transactions": self._bands.add_payments, "score_log": self._bands.add_scores}.items():
+            for rows in new_deliveries(self.spark, self._data_dir, name, self.folder):
+                add(rows)
 
     def result(self) -> DataFrame:
         bands = self._bands.read().where("reviewed > 0")
         return bands.withColumn("confirmed_rate", F.expr("confirmed_frauds / reviewed"))
 
 
-def _recency(verdict: str) -> Column:
-    return F.struct(*(F.col(f"{verdict}.{name}") for name in VERDICT_ORDER))
-
-
-def _band_changes(newer: DataFrame) -> DataFrame:
-    signed = newer.selectExpr("explode(map(1, new, -1, old)) AS (sign, counted)").where("counted IS NOT NULL")
-    sign = F.col("sign")
-    return (
-        signed.select("sign", "counted.*")
-        .groupBy("risk_band")
-        .agg(
-            F.sum(sign).alias("reviewed"),
-            F.sum(sign * F.col("verdict")).alias("confirmed_frauds"),
-            F.sum(sign * flag(F.col("verdict") != F.col("actual_fraud"))).alias("overturned"),
-        )
-    )
-
-
 def stream_label_feedback(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each risk band's confirmed fraud rate current as analyst verdicts and chargebacks arrive."""
-    job = LabelFeedback(spark, output_dir or new_folder(spark, "label-feedback"), History(spark, data_dir).scored())
+    job = LabelFeedback(spark, output_dir or new_folder(spark, "label-feedback"), data_dir)
     return job.catch_up(read_feed(spark, data_dir, "label_updates"))

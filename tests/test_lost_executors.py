@@ -2,35 +2,15 @@
 
 from __future__ import annotations
 
-import threading
-
 import pytest
 
 from fraudsieve.catalog import jobs
 from tests.comparison import assert_same, expected
-
-
-@pytest.fixture
-def losing_shuffles(spark):
-    """Make Spark forget all shuffle output once during every stage, so that earlier stages must run again."""
-    status = spark.sparkContext.statusTracker()
-    outputs = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    struck, finished = set(), threading.Event()
-
-    def strike_new_stages() -> None:
-        while not finished.wait(0.01):
-            if new := set(status.getActiveStageIds()) - struck:
-                struck.update(new)
-                outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
-
-    thread = threading.Thread(target=strike_new_stages)
-    thread.start()
-    yield struck
-    finished.set()
-    thread.join()
+from tests.faults import losing_shuffles
 
 
 @pytest.mark.parametrize("job", ["pr_curve", "score_decile_gains", "card_testing_sequences", "signal_separation"])
-def test_jobs_built_on_range_slices_survive(spark, awkward_dir, losing_shuffles, job):
-    assert_same(jobs()[job](spark, awkward_dir), expected(job, awkward_dir))
-    assert losing_shuffles
+def test_jobs_built_on_range_slices_survive(spark, awkward_dir, job):
+    with losing_shuffles(spark) as struck:
+        assert_same(jobs()[job](spark, awkward_dir), expected(job, awkward_dir))
+    assert struck
