@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 
 from fraudsieve.sources import storage
 
+KEPT_MARKERS = 8
+
 
 class Commit(NamedTuple):
     """The ``number``-th finished write, which consumed its source up to ``position``."""
@@ -20,11 +23,16 @@ class Commit(NamedTuple):
 
 
 class CommitLog:
-    """One empty marker file per finished write. Data without a marker is ignored by readers."""
+    """One empty marker file per finished write. Data without a marker is ignored by readers.
+
+    Of its own markers a writer keeps only the last few, so a long-running stream doesn't fill the folder.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = f"{folder}/_commits"
+        self._own = storage.OwnFolders(spark)
+        self._recent: deque[str] = deque(maxlen=KEPT_MARKERS)
 
     def latest(self) -> Commit | None:
         """The last finished write, if there is one."""
@@ -34,7 +42,10 @@ class CommitLog:
 
     def record(self, commit: Commit) -> None:
         """Mark a write as finished."""
-        storage.create_marker(self._spark, f"{self._folder}/{commit.number:08d}_{commit.position}")
+        marker = self._own.claim(f"{self._folder}/{commit.number:08d}_{commit.position}")
+        storage.create_marker(self._spark, marker)
+        self._recent.append(marker)
+        self._own.remove_all_but(set(self._recent))
 
 
 class Releases:

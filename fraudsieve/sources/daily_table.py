@@ -2,72 +2,137 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fraudsieve.session import small_table
+from fraudsieve.session import cached, small_table
 from fraudsieve.sources import storage
+from fraudsieve.sources.pruning import covering_ranges
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# So many parts that each hold equally many micro-batches are merged into one.
+PARTS_PER_MERGE = 4
 
-# Beyond this many days, reading the whole table is simpler than naming its folders.
-_MOST_NAMED_DAYS = 1000
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MERGED = "_MERGED"
 
 # Adaptive execution splits these further when they are large, and packs them together when small.
 _SALTS_PER_DAY = 32
 
 
+class _Part(NamedTuple):
+    """The rows of so many ``batches``, from ``first`` to ``last``, with a folder below each of its ``days``."""
+
+    first: int
+    last: int
+    batches: int
+    days: frozenset[str]
+
+    @property
+    def folders(self) -> list[str]:
+        return [f"{day}/part={self.first}-{self.last}" for day in sorted(self.days)]
+
+
 class DailyTable:
-    """Rows stored under ``day_no=<day>/batch_id=<micro-batch>``, readable as ordinary Parquet.
+    """Rows stored under ``day_no=<day>/part=<first micro-batch>-<last>``, in files sorted by id.
 
     A micro-batch writes only folders that carry its own id, so one that is replayed after a stop
-    overwrites its earlier attempt instead of doubling it.
+    overwrites its earlier attempt instead of doubling it. Finished batches are merged in tiers, so a
+    day's folders grow only with the logarithm of its batches.
+
+    A run merges and removes only parts that it wrote itself. If it is stopped between those two steps,
+    the superseded parts stay. This class passes over them; other readers must skip a part whose
+    batches lie within another's.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark = spark
         self._folder = folder
-        self._schema = f"{schema}, day_no bigint, batch_id bigint"
+        self._schema = f"{schema}, batch_id bigint, day_no bigint"
+        self._parts: list[_Part] = []
+        self._own = storage.OwnFolders(spark)
 
     def read(self) -> DataFrame:
-        """All rows, with their ``day_no`` and ``batch_id``."""
-        return self._read([self._folder])
+        """All rows, with their ``batch_id`` and ``day_no``."""
+        names = storage.list_names(self._spark, self._folder)
+        return self._read(self._current(f"{self._folder}/{name}" for name in names if name.startswith("day_no=")))
 
     def read_days(self, days: DataFrame) -> DataFrame:
-        """At least the rows of every ``day_no`` in ``days``, without listing or opening other days."""
-        named = [row.day_no for row in days.select("day_no").distinct().take(_MOST_NAMED_DAYS + 1)]
-        if len(named) > _MOST_NAMED_DAYS:
-            return self.read()
-        return self._read([f"{self._folder}/day_no={_NULL_PARTITION if day is None else day}" for day in named])
+        """The rows of every ``day_no`` in ``days``, without listing or opening other days."""
+        return self._read(self._current(self._day_folders(days)))
 
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One row for each ``txn_id`` in the batch that no earlier batch has stored.
 
         Repeats can come any time later, so no watermark is safe, and streaming state would have
-        to hold every id for ever. But a repeat falls on the same day as its original: the stored
-        ids of the batch's own days are all that needs checking. They are first narrowed to the
-        batch's ids, which Spark can do without shuffling them when the batch is small.
+        to hold every id for ever. But a repeat falls on the same day as its original: only the
+        batch's own days need checking, and in them only the pages near its ids. What is read is first
+        narrowed to the batch's ids, which Spark can do without a shuffle when the batch is small.
         """
-        earlier = self.read_days(batch).where(F.col("batch_id") < batch_id)
+        once = batch.dropDuplicates(["txn_id"])
+        with cached(batch.select("txn_id", "day_no")) as ids:
+            if not (folders := list(self._current(self._day_folders(ids)))):
+                return once
+            earlier = self._read(folders).where(covering_ranges(ids, "txn_id") & (F.col("batch_id") < batch_id))
         repeated = earlier.select("txn_id").join(batch.select("txn_id").distinct(), "txn_id", "left_semi")
-        return batch.dropDuplicates(["txn_id"]).join(repeated, "txn_id", "left_anti")
+        return once.join(repeated, "txn_id", "left_anti")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch, in files of a useful size. Most fall on one day, hence the salt."""
+        with cached(rows.withColumn("batch_id", F.lit(batch_id)).to(StructType.fromDDL(self._schema))) as typed:
+            salted = typed.withColumn("_salt", F.pmod(F.xxhash64("txn_id"), F.lit(_SALTS_PER_DAY)))
+            part = _Part(batch_id, batch_id, 1, self._day_folders(typed))
+            self._write(salted.hint("rebalance", "day_no", "_salt").drop("_salt"), part)
+        self._parts = [earlier for earlier in self._parts if earlier.last < batch_id]
+        self._merge_full_tiers()
+        # Only now does this batch join the others: it may still be replayed, so it must not be merged yet.
+        self._parts.append(part)
+        self._own.remove_all_but({folder for kept in self._parts for folder in kept.folders})
+
+    def _merge_full_tiers(self) -> None:
+        while len(tier := self._parts[-PARTS_PER_MERGE:]) == PARTS_PER_MERGE and tier[0].batches == tier[-1].batches:
+            days = frozenset().union(*(part.days for part in tier))
+            merged = _Part(tier[0].first, tier[-1].last, sum(part.batches for part in tier), days)
+            rows = self._read(folder for part in tier for folder in part.folders)
+            self._write(rows.repartitionByRange("day_no", "txn_id"), merged)
+            for folder in merged.folders:
+                storage.create_marker(self._spark, f"{folder}/{_MERGED}")
+            self._parts[-PARTS_PER_MERGE:] = [merged]
+
+    def _write(self, rows: DataFrame, part: _Part) -> None:
+        for folder in part.folders:
+            self._own.claim(folder)
         (
-            rows.withColumn("batch_id", F.lit(batch_id))
-            .selectExpr(*StructType.fromDDL(self._schema).names, f"pmod(xxhash64(txn_id), {_SALTS_PER_DAY}) AS _salt")
-            .hint("rebalance", "day_no", "_salt")
-            .drop("_salt")
+            rows.withColumn("part", F.lit(f"{part.first}-{part.last}"))
+            .sortWithinPartitions("day_no", "part", "txn_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day_no", "batch_id")
+            .partitionBy("day_no", "part")
             .parquet(self._folder)
         )
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        present = [folder for folder in folders if storage.exists(self._spark, folder)]
-        if not present:
+    def _day_folders(self, rows: DataFrame) -> frozenset[str]:
+        days = (row.day_no for row in rows.select("day_no").distinct().collect())
+        return frozenset(f"{self._folder}/day_no={_NULL_PARTITION if day is None else day}" for day in days)
+
+    def _current(self, days: Iterable[str]) -> Iterator[str]:
+        """The folders of some days that are finished and not superseded."""
+        for day in days:
+            names = (re.fullmatch(r"part=(\d+)-(\d+)", name) for name in storage.list_names(self._spark, day))
+            spans = [(int(name[1]), int(name[2])) for name in names if name]
+            covered = -1
+            for first, last in sorted(spans, key=lambda span: (span[0], -span[1])):
+                folder = f"{day}/part={first}-{last}"
+                if last > covered and (first == last or storage.exists(self._spark, f"{folder}/{_MERGED}")):
+                    covered = last
+                    yield folder
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        if not (folders := list(folders)):
             return small_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).option("basePath", self._folder).parquet(*present)
+        reader = self._spark.read.schema(f"{self._schema}, part string").option("basePath", self._folder)
+        return reader.parquet(*folders).drop("part")
