@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudsieve.functions.clock import DAY, WEEK
+from fraudsieve.functions.binomial import log_upper_tail
+from fraudsieve.functions.clock import DAY, WEEK, period_no
 from fraudsieve.functions.numeric import ratio
-from fraudsieve.functions.triage import review_priority
+from fraudsieve.functions.triage import flag, review_priority
 from fraudsieve.operators import sessions
 from fraudsieve.operators.joins import join_lookup
 from fraudsieve.operators.ordering import with_row_number
@@ -46,11 +47,14 @@ def group_into_cases(alerts: DataFrame, gap: int = DAY) -> DataFrame:
     return with_row_number(cases, [F.desc("max_probability"), F.desc("exposure"), "case_id"], "case_rank")
 
 
-def common_points_of_purchase(payments: DataFrame, span: int = WEEK) -> DataFrame:
-    """For each merchant, how many of its accounts had their first fraud within ``span`` after paying there.
+def common_points_of_purchase(payments: DataFrame, span: int = WEEK, false_alarm_rate: float = 0.05) -> DataFrame:
+    """Rank merchants by how unusually many of their accounts had their first fraud within ``span`` after paying there.
 
-    Card details are often stolen at a merchant that sees no fraud itself. Such a merchant has a
-    high ``lift``: its ``exposed_rate`` as a multiple of the rate over all merchants.
+    Card details are often stolen at a merchant that sees no fraud itself. ``expected_accounts`` is what the
+    rate over all merchants would give. It follows the ``visits``, an account's spans of time with a payment
+    there, since a regular customer has more often just been there. ``p_value`` is the binomial probability of
+    at least the ``exposed_accounts`` by chance. A merchant is ``suspected`` if that stays below the
+    ``false_alarm_rate`` after it is multiplied by the number of merchants.
     """
     timed = payments.select("txn_id", "account_id", "merchant_id", "time_sec", "class_label").dropna(
         subset=["account_id", "time_sec"]
@@ -63,8 +67,21 @@ def common_points_of_purchase(payments: DataFrame, span: int = WEEK) -> DataFram
         .groupBy("merchant_id")
         .agg(F.count_distinct("account_id").alias("exposed_accounts"))
     )
-    customers = visits.groupBy("merchant_id").agg(F.count_distinct("account_id").alias("accounts"))
-    merchants = checkpoint(customers.join(exposed, "merchant_id", "left").fillna(0, "exposed_accounts"))
-    overall_rate = merchants.agg(ratio(F.sum("exposed_accounts"), F.sum("accounts"))).first()[0]
-    rate = ratio("exposed_accounts", "accounts")
-    return merchants.withColumns({"exposed_rate": rate, "lift": ratio(rate, F.lit(overall_rate))})
+    customers = visits.groupBy("merchant_id", "account_id").agg(F.count_distinct(period_no(span)).alias("visits"))
+    sizes = customers.groupBy("merchant_id").agg(F.count("*").alias("accounts"), F.sum("visits").alias("visits"))
+    merchants = checkpoint(sizes.join(exposed, "merchant_id", "left").fillna(0, "exposed_accounts"))
+    tested, rate = merchants.agg(F.count("*"), ratio(F.sum("exposed_accounts"), F.sum("visits"))).first()
+    log_p = log_upper_tail(F.col("exposed_accounts"), F.col("visits"), rate) if 0 < rate < 1 else F.lit(0.0)
+    expected, adjusted = F.col("visits") * rate, F.least(F.exp("log_p") * tested, F.lit(1.0))
+    judged = merchants.withColumn("log_p", log_p).withColumns(
+        {
+            "exposed_rate": ratio("exposed_accounts", "accounts"),
+            "expected_accounts": expected,
+            "lift": ratio("exposed_accounts", expected),
+            "p_value": F.exp("log_p"),
+            "adjusted_p_value": adjusted,
+            "suspected": flag(adjusted < false_alarm_rate),
+        }
+    )
+    # The logarithm still tells apart probabilities that underflow, and rounding keeps noise from breaking ties.
+    return with_row_number(judged, [F.round("log_p", 6), "merchant_id"], "suspicion_rank").drop("log_p")

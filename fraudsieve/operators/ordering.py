@@ -34,18 +34,18 @@ _KEY = "_sort_key"
 _SAMPLED_PER_SLICE, _LEAST_SLICE_ROWS = 100, 32
 
 
-def sorted_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort the rows and add each one's ``SLICE`` and its ``PLACE``, which rises by 1 within a slice."""
-    return df.orderBy(*order).withColumns({SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()})
+def sorted_slices(df: DataFrame, order: Sequence[Column | str], part: str = SLICE, place: str = PLACE) -> DataFrame:
+    """Sort the rows and add each one's slice, as ``part``, and its ``place``, which rises by 1 within a slice."""
+    return df.orderBy(*order).withColumns({part: F.spark_partition_id(), place: F.monotonically_increasing_id()})
 
 
-def earlier_slices(*by: str) -> WindowSpec:
+def _earlier_slices(*by: str) -> WindowSpec:
     """The window over a table of slice totals that covers a group's earlier slices."""
     return Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _all_slices(*by: str) -> WindowSpec:
-    return earlier_slices(*by).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return _earlier_slices(*by).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str, out_of: str | None = None) -> DataFrame:
@@ -54,8 +54,7 @@ def with_row_number(df: DataFrame, order: Sequence[Column | str], name: str, out
     ``out_of`` names an optional further column that holds the number of rows.
     """
     part, place, shift = (unused_name(helper, df) for helper in (SLICE, PLACE, "_shift"))
-    places = {part: F.spark_partition_id(), place: F.monotonically_increasing_id()}
-    sliced = checkpoint(df.orderBy(*order).withColumns(places))
+    sliced = checkpoint(sorted_slices(df, order, part, place))
     shifts, rows_so_far = [], 0
     for slice_no, rows, first_place in sorted(sliced.groupBy(part).agg(F.count("*"), F.min(place)).collect()):
         shifts.append((slice_no, rows_so_far + 1 - first_place))
@@ -151,8 +150,8 @@ def _carried_over(
     carry = F.struct(
         SLICE,
         *by,
-        *(F.sum(name).over(earlier_slices(*by)).alias(name) for name in sums),
-        *(F.max(name).over(earlier_slices(*by)).alias(name) for name in maxima),
+        *(F.sum(name).over(_earlier_slices(*by)).alias(name) for name in sums),
+        *(F.max(name).over(_earlier_slices(*by)).alias(name) for name in maxima),
         *(F.sum(running).over(_all_slices(*by)).alias(name) for name, running in totals.items()),
     )
     carried = pieces.select(carry.alias("_carry"), F.count("*").over(_all_slices(*by)).alias("pieces"))

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.clock import DAY, clock_seconds
-from fraudsieve.functions.numeric import ratio
+from fraudsieve.functions.triage import is_fraud
 from fraudsieve.operators.features import Cutoffs
 from fraudsieve.operators.joins import join_lookup
 from fraudsieve.operators.latest import VERDICT_ORDER, decided_reports
-from fraudsieve.operators.ordering import PLACE, SLICE, earlier_slices, sorted_slices
 from fraudsieve.operators.quantiles import column_name, long_values, order_statistics
+from fraudsieve.operators.ranking import level_counts, quality_from_levels, score_levels
 from fraudsieve.schema import raw_inputs_in, signals_in
 from fraudsieve.session import small_table
+from fraudsieve.sources.scratch import checkpoint
 
 LABEL_AGES_IN_DAYS = (1, 3, 7, 14, 30, 60, 90)
 
+# These bins rise with the value and are finest around zero. A signal has at most 8,193 of them.
+_VALUE_BIN = "floor(4096 * signum(value) * (1 - 1 / (1 + abs(value))))"
+
 _DRIFT_BINS = 10
 _MISSING_BIN = _DRIFT_BINS
 _EDGES = tuple(f"edge_{step}" for step in range(1, _DRIFT_BINS))
@@ -53,57 +57,44 @@ def separate_signals(train: DataFrame, cutoffs: Cutoffs) -> DataFrame:
         [(column_no, signal, cutoffs.tails[signal]) for column_no, signal in enumerate(signals)],
         "column_no int, feature string, cutoff double",
     )
-    values = long_values(train, signals, "txn_id", "class_label").where("value IS NOT NULL")
-    fraud, extreme = F.col("class_label") == 1, F.abs("value") > F.col("cutoff")
-    counts = (
+    labelled = train.withColumnRenamed("class_label", "actual_fraud")
+    values = long_values(labelled, signals, "actual_fraud").dropna().withColumn("bin", F.expr(_VALUE_BIN))
+    fraud, extreme = is_fraud(), F.abs("value") > F.col("cutoff")
+    bins = checkpoint(
         values.join(F.broadcast(tails), "column_no")
-        .groupBy("column_no")
+        .groupBy("column_no", "bin")
         .agg(
-            F.avg(F.when(fraud, F.col("value"))).alias("fraud_mean"),
-            F.avg(F.when(~fraud, F.col("value"))).alias("other_mean"),
+            *level_counts(),
+            F.min("value").alias("threshold"),
+            F.max("value").alias("highest"),
+            F.sum(F.when(fraud, F.col("value"))).alias("fraud_sum"),
+            F.sum(F.when(~fraud, F.col("value"))).alias("other_sum"),
             F.count_if(extreme).alias("extreme_rows"),
             F.count_if(extreme & fraud).alias("extreme_frauds"),
         )
     )
+    counts = bins.groupBy("column_no").agg(
+        F.expr("try_divide(sum(fraud_sum), sum(level_frauds)) AS fraud_mean"),
+        F.expr("try_divide(sum(other_sum), sum(level_rows - level_frauds)) AS other_mean"),
+        *(F.sum(name).alias(name) for name in ("extreme_rows", "extreme_frauds")),
+    )
     return (
         tails.join(counts, "column_no", "left")
-        .join(_auc_by_rank_sum(values), "column_no", "left")
+        .join(quality_from_levels(_value_levels(values, bins), ["column_no"]), "column_no", "left")
         .fillna(0, ["extreme_rows", "extreme_frauds"])
         .select("feature", "fraud_mean", "other_mean", "roc_auc", "extreme_rows", "extreme_frauds")
     )
 
 
-def _auc_by_rank_sum(values: DataFrame) -> DataFrame:
-    """Exact ROC AUC per column from a single sort, which matters with one row per payment and signal.
+def _value_levels(values: DataFrame, bins: DataFrame) -> DataFrame:
+    """Levels that order every fraud against every other payment exactly as the values themselves do.
 
-    Each fraud is sorted in as two marks, one before and one after the non-frauds that tie with it.
-    The non-frauds ahead of all marks then count every pair won twice and every tie once. A hash of
-    the id comes last in the order, so that a crowd of equal values is spread over several slices.
+    A bin with one class or one value is a single level. Only the others are opened up, with ties counted together.
     """
-    marked = values.selectExpr(
-        "column_no", "value", "hash(txn_id) AS salt", "explode(if(class_label = 1, array(-1, 1), array(0))) AS side"
-    )
-    # Spark sorts by its first key alone as far as it can. This one rises with column and value together.
-    coarse_order = F.expr("3 * column_no + signum(value) * (1 - 1 / (1 + abs(value)))")
-    is_mark = F.col("side") != 0
-    slices = (
-        sorted_slices(marked, [coarse_order, "value", "side", "salt"])
-        .groupBy("column_no", SLICE)
-        .agg(
-            F.count("*").alias("rows"),
-            F.min(PLACE).alias("first_place"),
-            F.count_if(is_mark).cast("decimal(17, 0)").alias("marks"),
-            F.sum(F.when(is_mark, F.col(PLACE).cast("decimal(28, 0)"))).alias("mark_places"),
-        )
-    )
-    shift = F.coalesce(F.sum("rows").over(earlier_slices("column_no")), F.lit(0)) - F.col("first_place")
-    columns = (
-        slices.withColumn("rows_ahead", F.col("mark_places") + F.col("marks") * shift)
-        .groupBy("column_no")
-        .agg(*(F.sum(name).alias(name) for name in ("rows", "marks", "rows_ahead")))
-    )
-    others_ahead = "double(2 * rows_ahead - marks * (marks - 1)) / 2"
-    return columns.selectExpr("column_no", f"try_divide({others_ahead}, double(marks * (rows - marks))) AS roc_auc")
+    mixed = F.expr("level_frauds BETWEEN 1 AND level_rows - 1 AND threshold < highest")
+    inside = values.join(F.broadcast(bins.where(mixed)), ["column_no", "bin"], "left_semi")
+    opened = score_levels(inside.withColumnRenamed("value", "fraud_probability"), ["column_no"])
+    return opened.unionByName(bins.where(~mixed).select(opened.columns))
 
 
 def _decile_edges(train: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -160,34 +151,51 @@ def measure_drift(train: DataFrame, live: DataFrame) -> DataFrame:
     )
 
 
-def labels_by_age(payments: DataFrame, label_updates: DataFrame, ages: Sequence[int] = LABEL_AGES_IN_DAYS) -> DataFrame:
-    """How the labels known when payments were so many days old differ from their final labels."""
-    timed = payments.where("time_sec IS NOT NULL").select("txn_id", "time_sec", "class_label")
-    transactions, first_frauds = timed.agg(F.count("*"), F.count_if(F.col("class_label") == 1)).first()
+def labels_by_age(
+    payments: DataFrame,
+    label_updates: DataFrame,
+    end_sec: float | None = None,
+    ages: Sequence[int] = LABEL_AGES_IN_DAYS,
+) -> DataFrame:
+    """How the labels known when payments were so many days old differ from those known at ``end_sec``.
 
-    def label_after(reported: Column) -> Column:
-        return F.coalesce(F.max(F.when(reported, F.struct(*VERDICT_ORDER, "verdict")))["verdict"], "class_label")
-
-    # Only payments with a report can change, so the others count through the totals above.
-    delay = clock_seconds("reported_at") - F.col("time_sec")
-    reports = decided_reports(label_updates).select("txn_id", *VERDICT_ORDER, "verdict").distinct()
-    reported = (
-        join_lookup(reports, timed, ["txn_id"], spread_by="update_id")
-        .groupBy("txn_id", "class_label")
+    Observation ends by default with the last arrival or report. Each age counts only the ``transactions`` that
+    have reached it by then, and has nulls if there are none. Younger ones would make labels look mature too early.
+    """
+    received, reported = clock_seconds("received_at"), clock_seconds("reported_at")
+    if end_sec is None:
+        moments = payments.select(received.alias("moment")).union(label_updates.select(reported))
+        end_sec = moments.agg(F.max("moment")).first()[0] or 0.0
+    timed = payments.where(received <= end_sec).select("txn_id", "time_sec", "class_label").dropna()
+
+    def label_after(known: Column) -> Column:
+        return F.coalesce(F.max(F.when(known, F.struct(*VERDICT_ORDER, "verdict")))["verdict"], "class_label")
+
+    def at_each_age(rows: DataFrame, counts: Callable[[int], dict[str, str]]) -> DataFrame:
+        def sums(age: int) -> Column:
+            old_enough = F.col("time_sec") + age * DAY <= end_sec
+            totals = (F.sum(F.when(old_enough, F.expr(value))).alias(name) for name, value in counts(age).items())
+            return F.struct(F.lit(age).alias("age_days"), *totals)
+
+        return rows.agg(F.array(*map(sums, ages)).alias("ages")).select(F.inline("ages"))
+
+    # Only payments with a report can change, so only they are joined.
+    reports = decided_reports(label_updates.where(reported <= end_sec)).select("txn_id", *VERDICT_ORDER, "verdict")
+    affected = checkpoint(join_lookup(timed, reports.select("txn_id").distinct(), ["txn_id"], spread_by="time_sec"))
+    judged = (
+        join_lookup(reports, affected, ["txn_id"], spread_by="update_id")
+        .groupBy(*timed.columns)
         .agg(
             label_after(F.lit(True)).alias("final"),
-            *(label_after(delay <= age * DAY).alias(f"at_{age}") for age in ages),
+            *(label_after(reported - F.col("time_sec") <= age * DAY).alias(f"at_{age}") for age in ages),
         )
     )
-    each_age = (
-        F.struct(
-            F.lit(age).alias("age_days"),
-            F.lit(transactions).cast("bigint").alias("transactions"),
-            F.expr(f"{first_frauds} + coalesce(sum(final - class_label), 0)").alias("final_frauds"),
-            F.expr(f"count_if(final > at_{age})").alias("frauds_still_hidden"),
-            F.expr(f"count_if(final < at_{age})").alias("frauds_later_cleared"),
-        )
-        for age in ages
-    )
-    counts = reported.agg(F.array(*each_age).alias("ages")).select(F.inline("ages"))
-    return counts.withColumn("known_fraud_share", ratio(F.expr("final_frauds - frauds_still_hidden"), "final_frauds"))
+    unchanged = dict(transactions="1", final_frauds="class_label", frauds_still_hidden="0", frauds_later_cleared="0")
+
+    def changes(age: int) -> dict[str, str]:
+        return dict(zip(unchanged, ("0", "final - class_label", f"int(final > at_{age})", f"int(final < at_{age})")))
+
+    parts = at_each_age(timed, lambda _: unchanged).union(at_each_age(judged, changes))
+    counts = parts.groupBy("age_days").agg(*(F.sum(name).alias(name) for name in unchanged))
+    known_share = F.expr("try_divide(final_frauds - frauds_still_hidden, final_frauds)")
+    return counts.fillna(0, "transactions").withColumn("known_fraud_share", known_share).orderBy("age_days")

@@ -25,13 +25,14 @@ from fraudsieve.sources.scratch import checkpoint
 _SCORE_BIN = "floor(256 * ln((fraud_probability + 1e-9) / (1 - fraud_probability + 1e-9)))"
 
 
-def _level_counts() -> list[Column]:
+def level_counts() -> list[Column]:
+    """The aggregates ``level_rows`` and ``level_frauds``."""
     return [F.count("actual_fraud").alias("level_rows"), F.count_if(is_fraud()).alias("level_frauds")]
 
 
 def score_levels(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct score (``threshold``), with its ``level_rows`` and ``level_frauds``."""
-    return scored.groupBy(*by, F.col("fraud_probability").alias("threshold")).agg(*_level_counts())
+    return scored.groupBy(*by, F.col("fraud_probability").alias("threshold")).agg(*level_counts())
 
 
 def _accumulate(levels: DataFrame, by: Sequence[str] = (), **options) -> DataFrame:
@@ -64,8 +65,12 @@ def _quality_of_levels() -> list[Column]:
 
 def ranking_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Exact ROC AUC and average precision per group, each null where a class that it needs is absent."""
-    levels = _accumulate(score_levels(scored, by), by, keep=f"level_frauds > 0 OR {ENDS_PIECE}")
-    return levels.groupBy(*by).agg(*_quality_of_levels())
+    return quality_from_levels(score_levels(scored, by), by)
+
+
+def quality_from_levels(levels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`ranking_quality` of rows that are already counted as :func:`score_levels`."""
+    return _accumulate(levels, by, keep=f"level_frauds > 0 OR {ENDS_PIECE}").groupBy(*by).agg(*_quality_of_levels())
 
 
 def estimate_ranking_quality(
@@ -80,7 +85,7 @@ def estimate_ranking_quality(
     from_top = Window.partitionBy(by).orderBy(F.desc("bin"))
     bins = (
         scored.groupBy(by, F.expr(_SCORE_BIN).alias("bin"))
-        .agg(*_level_counts(), mixed.cast("int").alias("mixed"))
+        .agg(*level_counts(), mixed.cast("int").alias("mixed"))
         .withColumns(
             {
                 "alerts_generated": F.sum("level_rows").over(from_top),
