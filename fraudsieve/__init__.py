@@ -2,7 +2,7 @@
 
 from fraudsieve.model.forest import ForestSettings, FraudModel
 from fraudsieve.plans.ingest import load_files
-from fraudsieve.plans.monitoring import run_monitoring
+from fraudsieve.plans.monitoring import InputOptions, run_monitoring
 from fraudsieve.session import build_session
 
-__all__ = ["ForestSettings", "FraudModel", "build_session", "load_files", "run_monitoring"]
+__all__ = ["ForestSettings", "FraudModel", "InputOptions", "build_session", "load_files", "run_monitoring"]

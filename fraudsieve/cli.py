@@ -9,14 +9,15 @@ from collections.abc import Sequence
 from fraudsieve.catalog import jobs
 from fraudsieve.model.forest import STANDARD_FOREST, ForestSettings
 from fraudsieve.plans.ingest import load_files
-from fraudsieve.plans.monitoring import run_monitoring
+from fraudsieve.plans.monitoring import InputOptions, run_monitoring
 from fraudsieve.session import build_session
 
 _JOB_FOLDERS = {
     "output_dir": "where a job that stores tables keeps them",
     "model_dir": "where a job that uses the forest finds or saves it",
-    "cutoffs_dir": "a saved model or feature table, whose cutoffs a job on new payments takes instead of fitting",
+    "cutoffs_dir": "a saved model or feature table, whose cutoffs and split a job takes instead of fitting",
 }
+_FOREST_OPTIONS = ("trees", "max_depth", "min_leaf_rows", "max_training_rows")
 _HEADLINE_REPORTS = ("classification_report", "rules_vs_model")
 
 
@@ -50,8 +51,9 @@ def _load(options: argparse.Namespace) -> None:
 def _monitor(options: argparse.Namespace) -> None:
     spark = build_session()
     source = spark.table(options.source) if options.table else options.source
-    settings = ForestSettings(trees=options.trees, max_depth=options.max_depth, min_leaf_rows=options.min_leaf_rows)
-    run = run_monitoring(spark, source, options.output_dir, settings)
+    settings = ForestSettings(**{name: getattr(options, name) for name in _FOREST_OPTIONS})
+    reading = InputOptions(options.format, options.null_tokens, options.ignore)
+    run = run_monitoring(spark, source, options.output_dir, settings, options=reading)
     run.reports["run_summary"].show(vertical=True, truncate=False)
     for name in _HEADLINE_REPORTS:
         run.reports[name].show(truncate=False)
@@ -66,9 +68,11 @@ def _parser() -> argparse.ArgumentParser:
     monitor.add_argument("source", help="labelled payments: a CSV or Parquet path")
     monitor.add_argument("output_dir")
     monitor.add_argument("--table", action="store_true", help="the source is the name of a catalog table")
-    monitor.add_argument("--trees", type=int, default=STANDARD_FOREST.trees)
-    monitor.add_argument("--max-depth", type=int, default=STANDARD_FOREST.max_depth)
-    monitor.add_argument("--min-leaf-rows", type=int, default=STANDARD_FOREST.min_leaf_rows)
+    monitor.add_argument("--format", choices=("csv", "parquet"), help="by default the first bytes of a file tell")
+    monitor.add_argument("--null-tokens", nargs="*", default=InputOptions.null_tokens, help="spellings of no value")
+    monitor.add_argument("--ignore", nargs="*", default=InputOptions.ignore, help="numeric columns that are no inputs")
+    for name in _FOREST_OPTIONS:
+        monitor.add_argument(_option(name), type=int, default=getattr(STANDARD_FOREST, name))
     monitor.set_defaults(action=_monitor)
 
     load = commands.add_parser("load", help="validate CSV files and store them as a typed table")

@@ -7,10 +7,13 @@ rejected line needs a reason, so lines are read as text and checked with these i
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NULL_TOKENS = ("", "NA", "NaN")
+NULL_TOKENS = ("NA", "NaN")
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -41,9 +44,10 @@ def _field_text(field: Column) -> Column:
     return F.when(field.contains('"'), unquoted).otherwise(trimmed)
 
 
-def _parse_number(text: Column) -> Column:
+def parse_number(text: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """A field as a double: null if it is empty or a null token, NaN for anything else but a decimal number."""
     return (
-        F.when(text.isNull() | text.isin(*NULL_TOKENS), None)
+        F.when(text.isNull() | text.isin("", *null_tokens), None)
         .when(text.rlike(rf"\A{_DECIMAL}\z"), text.cast("double"))
         .otherwise(float("nan"))
     )
@@ -54,14 +58,17 @@ def texts_of(line: Column) -> Column:
     return F.transform(_split_fields(line), _field_text)
 
 
-def numbers_of(line: Column) -> Column:
-    """The line's fields as doubles: null for a null token, NaN for anything else but a decimal number.
+def numbers_of(line: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """All the line's fields, as by :func:`parse_number`.
 
     Most lines hold nothing but numbers. One match shows that, and saves looking at each field.
     """
+    one_by_one = F.transform(texts_of(line), lambda text: parse_number(text, null_tokens))
+    if any(re.search("[0-9]", token) for token in null_tokens):
+        return one_by_one
     only_numbers = F.concat(line, F.lit(",")).rlike(_ONLY_NUMBERS)
     at_once = F.split(F.replace(line, F.lit('"')), ",").cast("array<double>")
-    return F.when(only_numbers, at_once).otherwise(F.transform(texts_of(line), _parse_number))
+    return F.when(only_numbers, at_once).otherwise(one_by_one)
 
 
 def any_invalid(numbers: Column) -> Column:

@@ -32,8 +32,8 @@ INPUT_SETS = {
 class _Trials:
     """Train and validation rows, prepared once and shared by every forest that is tried."""
 
-    def __init__(self, train: DataFrame, validation: DataFrame):
-        self._training = TrainingSet.prepare(train)
+    def __init__(self, train: DataFrame, validation: DataFrame, base: ForestSettings):
+        self._training = TrainingSet.prepare(train, base.max_training_rows, base.seed)
         prepared = self._training.preprocessing.apply(spread(validation))
         self._validation = checkpoint(prepared.selectExpr("class_label AS actual_fraud", INPUTS))
 
@@ -48,8 +48,9 @@ class _Trials:
         )
 
     def measure_all(self, trials: Sequence[tuple]) -> DataFrame:
-        """The rows of several trials. One forest is measured while the next one grows."""
-        rows = run_together(self._validation.sparkSession, lambda trial: self.measure(*trial), trials, at_once=2)
+        """The rows of several trials. On few rows, one forest is measured while the next one grows."""
+        at_once = 1 if self._training.is_large else 2
+        rows = run_together(self._validation.sparkSession, lambda trial: self.measure(*trial), trials, at_once)
         return reduce(DataFrame.union, rows)
 
 
@@ -62,7 +63,8 @@ def compare_settings(
 ) -> DataFrame:
     """Validation quality of every depth and leaf size. The best is ``selected``; ties go to the simpler forest."""
     changes = [{"max_depth": depth, "min_leaf_rows": rows} for depth in depths for rows in leaf_sizes]
-    results = _Trials(train, validation).measure_all([(replace(base, **change), None, change) for change in changes])
+    trials = [(replace(base, **change), None, change) for change in changes]
+    results = _Trials(train, validation, base).measure_all(trials)
     merit = Window.orderBy(F.desc_nulls_last("average_precision"), "max_depth", F.desc("min_leaf_rows"))
     return results.withColumn("selected", flag(F.row_number().over(merit) == 1))
 
@@ -75,7 +77,7 @@ def compare_input_sets(
 ) -> DataFrame:
     """Validation quality of the same forest when it may use only a named set of inputs."""
     trials = [(settings, inputs, {"input_set": name, "inputs": len(inputs)}) for name, inputs in input_sets.items()]
-    return _Trials(train, validation).measure_all(trials)
+    return _Trials(train, validation, settings).measure_all(trials)
 
 
 def known_before(payments: DataFrame, label_updates: DataFrame, cut_sec: float) -> DataFrame:

@@ -19,17 +19,24 @@ from fraudsieve.sources import storage
 from fraudsieve.sources.commits import Releases
 
 TREES_PER_GROVE = 100
+LEVELS_PER_CHECKPOINT = 3
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How the forest is grown. ``bins`` is the number of candidate split points per input."""
+    """How the forest is grown. ``bins`` is the number of candidate split points per input.
+
+    The trees see at most ``max_training_rows`` labelled rows, or all if it is None: every fraud up to half of
+    the bound, and a seeded sample of the rest. A tree of depth 10 has at most 1,024 leaves, so more rows would
+    cost time and change little. Preprocessing, scoring and all metrics always use every row.
+    """
 
     trees: int = 400
     max_depth: int = 10
     min_leaf_rows: int = 2
     bins: int = 32
     seed: int = policy.SEED
+    max_training_rows: int | None = 4_000_000
 
 
 STANDARD_FOREST = ForestSettings()
@@ -48,11 +55,14 @@ class _GroveClassifier(RandomForestClassifier):
         return _Grove(java_model)
 
 
-def grow_groves(examples: DataFrame, settings: ForestSettings) -> list[RandomForestClassificationModel]:
+def grow_groves(
+    examples: DataFrame, settings: ForestSettings, is_large: bool = False
+) -> list[RandomForestClassificationModel]:
     """The forest's trees in groves, each grown on all the examples.
 
-    Trees are independent, so this is the same kind of forest as one grown in a piece. But while one
-    grove's best splits are being gathered, the others keep the cluster busy.
+    Trees are independent, so this is the same kind of forest as one grown in a piece. On few rows the
+    groves grow side by side, to keep the cores busy. On many they take turns, so that only one binned copy
+    of the rows is cached, and each row's place in the trees is checkpointed against lost executors.
     """
     count = math.ceil(settings.trees / TREES_PER_GROVE)
     # Spark ML adds the partition number to a seed, so neighbouring seeds would share random streams.
@@ -68,11 +78,11 @@ def grow_groves(examples: DataFrame, settings: ForestSettings) -> list[RandomFor
             weightCol="weight",
             seed=seeds[grove],
             cacheNodeIds=True,
-            checkpointInterval=-1,
+            checkpointInterval=LEVELS_PER_CHECKPOINT if is_large else -1,
         )
         return classifier.fit(examples)
 
-    return run_together(examples.sparkSession, grow, range(count))
+    return run_together(examples.sparkSession, grow, range(count), at_once=1 if is_large else 4)
 
 
 @dataclass(frozen=True)
@@ -89,9 +99,11 @@ class FraudModel:
     trees: Trees
 
     @classmethod
-    def fit(cls, train: DataFrame, settings: ForestSettings = STANDARD_FOREST) -> FraudModel:
-        """Learn the preprocessing and the forest from labelled raw payments."""
-        return cls.grow(TrainingSet.prepare(train), settings)
+    def fit(
+        cls, train: DataFrame, settings: ForestSettings = STANDARD_FOREST, further_inputs: Sequence[str] = ()
+    ) -> FraudModel:
+        """Learn the preprocessing and the forest from labelled raw payments, and any further numeric columns."""
+        return cls.grow(TrainingSet.prepare(train, settings.max_training_rows, settings.seed, further_inputs), settings)
 
     @classmethod
     def grow(cls, training: TrainingSet, settings: ForestSettings, inputs: Sequence[str] | None = None) -> FraudModel:
@@ -99,7 +111,7 @@ class FraudModel:
         if not training.class_sizes:
             raise ValueError("There are no training rows to fit a forest on")
         inputs = inputs or training.preprocessing.inputs
-        groves = grow_groves(training.examples(inputs), settings)
+        groves = grow_groves(training.examples(inputs), settings, training.is_large)
         decrease = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in groves)
         importances = dict(zip(inputs, (decrease / (decrease.sum() or 1.0)).tolist()))
         return cls(training.preprocessing, settings, importances, Trees.from_groves(training.rows.sparkSession, groves))

@@ -8,46 +8,52 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from contextlib import nullcontext
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudsieve import policy
 from fraudsieve.functions.barrier import compiled_in_pieces
 from fraudsieve.functions.numeric import double_sql
 from fraudsieve.operators.features import Cutoffs, add_features, add_measures, cutoff_levels
-from fraudsieve.operators.quantiles import Ranked, long_values, quantiles
-from fraudsieve.schema import model_inputs, raw_inputs_in
+from fraudsieve.operators.quantiles import Ranked, long_values, order_statistics, quantiles
+from fraudsieve.schema import model_inputs, numeric_columns, raw_inputs_in
 from fraudsieve.session import cached
 from fraudsieve.sources import storage
 from fraudsieve.sources.scratch import checkpoint
+from fraudsieve.sources.tables import spread
 
 # The column that holds all standardized inputs of a payment, as an array.
 INPUTS = "inputs"
 
 MOST_ROWS_PER_TRAINING_TASK = 1_000_000
+LARGE_TRAINING_ROWS = 250_000
+
+_MEDIAN_OF = "median of "
 
 # Declaring both classes spares Spark ML a scan, and keeps a fraud probability when train has no fraud.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def _median_levels(columns: Sequence[str]) -> dict[str, tuple[str, list[float]]]:
-    can_be_missing = [*raw_inputs_in(columns), "log_amount", "hour_proxy", "pca_anomaly_score"]
-    return {f"median of {name}": (name, [0.5]) for name in can_be_missing}
+def _median_levels(columns: Sequence[str], further: Sequence[str] = ()) -> dict[str, tuple[str, list[float]]]:
+    can_be_missing = [*raw_inputs_in(columns), "log_amount", "hour_proxy", "pca_anomaly_score", *further]
+    return {f"{_MEDIAN_OF}{name}": (f"`{name}`", [0.5]) for name in can_be_missing}
 
 
-def _medians(found: Mapping[str, Ranked], columns: Sequence[str]) -> dict[str, float]:
-    return {name: found[key].values[0.5] or 0.0 for key, (name, _) in _median_levels(columns).items()}
+def _medians(found: Mapping[str, Ranked]) -> dict[str, float]:
+    return {key[len(_MEDIAN_OF) :]: found[key].values[0.5] or 0.0 for key in found if key.startswith(_MEDIAN_OF)}
 
 
 def fit_medians(train: DataFrame) -> dict[str, float]:
     """The exact median of each input that can be missing, from raw payments; 0 for one that always is."""
-    return _medians(quantiles(add_measures(train), _median_levels(train.columns)), train.columns)
+    return _medians(quantiles(add_measures(train), _median_levels(numeric_columns(train))))
 
 
 def _filled_sql(name: str, medians: Mapping[str, float]) -> str:
-    return f"coalesce({name}, {double_sql(medians[name])})" if name in medians else name
+    return f"coalesce(nanvl(`{name}`, double(NULL)), {double_sql(medians[name])})" if name in medians else name
 
 
 def fill_missing(features: DataFrame, medians: Mapping[str, float]) -> DataFrame:
@@ -75,12 +81,13 @@ class Preprocessing:
     scaling: dict[str, list[float]]
 
     @classmethod
-    def fit(cls, train: DataFrame) -> Preprocessing:
+    def fit(cls, train: DataFrame, further_inputs: Sequence[str] = ()) -> Preprocessing:
         """Learn cutoffs, medians and scaling. A constant input is centred and divided by 1."""
+        columns = numeric_columns(train)
         # No input that can be missing depends on a cutoff, so both kinds of quantile share their scans.
-        ranked = quantiles(add_measures(train), cutoff_levels(train.columns) | _median_levels(train.columns))
-        cutoffs, medians = Cutoffs.from_quantiles(ranked), _medians(ranked, train.columns)
-        inputs = model_inputs(train.columns)
+        ranked = quantiles(add_measures(train), cutoff_levels(columns) | _median_levels(columns, further_inputs))
+        cutoffs, medians = Cutoffs.from_quantiles(ranked), _medians(ranked)
+        inputs = [*model_inputs(columns), *further_inputs]
         moments = (
             long_values(add_features(train, cutoffs), [_filled_sql(name, medians) for name in inputs])
             .groupBy("column_no")
@@ -124,6 +131,29 @@ def _training_tasks(rows: int) -> int:
     return max(math.isqrt(rows) // 50, math.ceil(rows / MOST_ROWS_PER_TRAINING_TASK), 2)
 
 
+def _steady(mean: float, deviation: float) -> list[float]:
+    """Scaling without its last bits, which depend on the order in which rows were summed."""
+    step = 2.0 ** (math.frexp(deviation)[1] - 32)
+    return [value - math.remainder(value, step) for value in (mean, deviation)]
+
+
+def _quotas(class_sizes: Mapping[int, int], max_rows: int) -> dict[int, int]:
+    """Equal shares of the bound for all classes, where what a rare class can't fill goes to the others."""
+    quotas: dict[int, int] = {}
+    for label, size in sorted(class_sizes.items(), key=lambda entry: entry[::-1]):
+        quotas[label] = min(size, max(1, (max_rows - sum(quotas.values())) // (len(class_sizes) - len(quotas))))
+    return quotas
+
+
+def _sample(train: DataFrame, quotas: Mapping[int, int], seed: int) -> DataFrame:
+    """Each class's quota of rows, those with the lowest seeded hash of their id. Nothing is sorted."""
+    draw = f"double(shiftrightunsigned(xxhash64({seed:d}L, txn_id), 11))"
+    draws = {str(label): f"if(class_label = {label}, {draw}, NULL)" for label in quotas}
+    found = order_statistics(train, draws, lambda label, _: [quotas[int(label)] - 1])
+    highest = {label: found[label].values[quotas[int(label)] - 1] for label in draws}
+    return train.where(" OR ".join(f"{draws[label]} <= {double_sql(highest[label])}" for label in draws))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Standardized, weighted training rows, stored once for any number of models to be fitted on."""
@@ -133,19 +163,34 @@ class TrainingSet:
     rows: DataFrame
 
     @classmethod
-    def prepare(cls, train: DataFrame) -> TrainingSet:
-        """Fit the preprocessing on labelled raw payments and apply it to them.
+    def prepare(
+        cls, train: DataFrame, max_rows: int | None = None, seed: int = policy.SEED, further_inputs: Sequence[str] = ()
+    ) -> TrainingSet:
+        """Fit the preprocessing on all labelled raw payments, and apply it to at most ``max_rows`` of them.
+
+        Beyond that bound each class is sampled, the common one first. The weights follow the
+        sampled ``class_sizes``, so both classes still count the same.
 
         Bootstrap samples follow the layout of the rows, so that is made to depend on their ids
         alone: not on file boundaries, the size of the cluster or any row outside ``train``.
         """
         class_sizes = dict(train.groupBy("class_label").count().collect())
-        tasks = _training_tasks(sum(class_sizes.values()))
-        needed = train.selectExpr("txn_id", "class_label", *raw_inputs_in(train.columns))
-        with cached(needed.repartition(tasks, "txn_id").sortWithinPartitions("txn_id")) as laid_out:
-            preprocessing = Preprocessing.fit(laid_out)
-            rows = checkpoint(preprocessing.apply(laid_out).select("class_label", INPUTS))
-        return cls(preprocessing, class_sizes, rows)
+        quotas = _quotas(class_sizes, max_rows) if max_rows else class_sizes
+        needed = train.select("txn_id", "class_label", *raw_inputs_in(numeric_columns(train)), *further_inputs)
+        is_whole = quotas == class_sizes
+        # A history beyond the bound is scanned again rather than held in memory.
+        with (cached if is_whole else nullcontext)(spread(needed)) as everything:
+            fitted = Preprocessing.fit(everything, further_inputs)
+            preprocessing = replace(fitted, scaling={name: _steady(*pair) for name, pair in fitted.scaling.items()})
+            chosen = everything if is_whole else _sample(everything, quotas, seed)
+            dealt = chosen.repartition(_training_tasks(sum(quotas.values())), "txn_id")
+            rows = checkpoint(preprocessing.apply(dealt.sortWithinPartitions("txn_id")).select("class_label", INPUTS))
+        return cls(preprocessing, quotas, rows)
+
+    @property
+    def is_large(self) -> bool:
+        """Whether one fit keeps a cluster busy and is costly to repeat."""
+        return sum(self.class_sizes.values()) > LARGE_TRAINING_ROWS
 
     def examples(self, inputs: Sequence[str]) -> DataFrame:
         """``label``, ``weight`` and ``features`` for a Spark ML estimator."""

@@ -18,7 +18,7 @@ from fraudsieve.functions.clock import hour_of_day
 from fraudsieve.functions.numeric import double_sql
 from fraudsieve.functions.triage import flag
 from fraudsieve.operators.quantiles import Ranked, quantiles
-from fraudsieve.schema import extreme_flag, model_inputs, raw_inputs_in, signals_in
+from fraudsieve.schema import extreme_flag, model_inputs, numeric_columns, raw_inputs_in, signals_in
 from fraudsieve.sources import storage
 
 
@@ -62,12 +62,12 @@ def cutoff_levels(columns: Sequence[str]) -> dict[str, tuple[str, list[float]]]:
 
 def cutoff_quantiles(train: DataFrame, rank_error: float = 0.0) -> dict[str, Ranked]:
     """The quantiles at the table's :func:`cutoff_levels`, with the number of values behind each."""
-    return quantiles(train, cutoff_levels(train.columns), rank_error)
+    return quantiles(train, cutoff_levels(numeric_columns(train)), rank_error)
 
 
 def nan_to_null(payments: DataFrame) -> DataFrame:
     """Turn NaN into null in the raw inputs. Spark ranks NaN above every number, which would set flags."""
-    raw = set(raw_inputs_in(payments.columns))
+    raw = set(raw_inputs_in(numeric_columns(payments)))
     return payments.selectExpr(
         *(f"nanvl({name}, double(NULL)) AS {name}" if name in raw else f"`{name}`" for name in payments.columns)
     )
@@ -89,7 +89,7 @@ def _measures(columns: Sequence[str]) -> dict[str, Column]:
 
 def add_measures(payments: DataFrame) -> DataFrame:
     """Add only the features that need no cutoffs."""
-    return nan_to_null(payments).withColumns(_measures(payments.columns))
+    return nan_to_null(payments).withColumns(_measures(numeric_columns(payments)))
 
 
 def add_features(payments: DataFrame, cutoffs: Cutoffs) -> DataFrame:
@@ -99,9 +99,10 @@ def add_features(payments: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     without a time column is treated as daytime at hour 0, and one without signals as having no
     anomaly, but a missing value in a column that exists stays missing.
     """
+    columns = numeric_columns(payments)
     extremes = {
         extreme_flag(signal): f"abs({signal}) > {double_sql(cutoffs.tails.get(signal))}"
-        for signal in signals_in(payments.columns)
+        for signal in signals_in(columns)
     }
     conditions = {
         "is_high_amount": f"amount > {double_sql(cutoffs.amount_high)}",
@@ -111,11 +112,11 @@ def add_features(payments: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     }
     flags = {name: f"if({condition}, 1, 0)" for name, condition in conditions.items()}
     derived = {
-        **_measures(payments.columns),
+        **_measures(columns),
         **{name: F.expr(sql) for name, sql in flags.items()},
         "extreme_v_count": compiled_in_pieces(F.expr(" + ".join(map(flags.get, extremes)) or "0")),
     }
-    inputs = model_inputs(payments.columns)
+    inputs = model_inputs(columns)
     return (
         nan_to_null(payments)
         .withColumns(derived)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from fraudsieve.functions.rules import rule_flags
 from fraudsieve.functions.triage import alert_reason, flag, is_alert, recommended_action, review_priority, risk_band
 from fraudsieve.operators.latest import SCORE_ORDER, is_probability, with_scores
 from fraudsieve.operators.ordering import first_rows, first_rows_per_group, with_row_number
-from fraudsieve.schema import extreme_flag, model_inputs, signals_in
+from fraudsieve.schema import extreme_flag, model_inputs, numeric_columns, signals_in
 from fraudsieve.sources.scratch import checkpoint
 
 TRIAGE_COLUMNS = ("alert_flag", "risk_band", "alert_reason", "review_priority", "recommended_action")
@@ -49,12 +51,15 @@ def route(scored: DataFrame, threshold: float = policy.OPERATING_THRESHOLD) -> D
     )
 
 
-def triage(scored_features: DataFrame, threshold: float = policy.OPERATING_THRESHOLD) -> DataFrame:
+def triage(
+    scored_features: DataFrame, threshold: float = policy.OPERATING_THRESHOLD, further_inputs: Sequence[str] = ()
+) -> DataFrame:
     """The scored table: id, model inputs, the label if there is one, score, routing and reasons."""
-    columns = scored_features.columns
+    columns = numeric_columns(scored_features)
+    inputs = [*model_inputs(columns), *(f"`{name}`" for name in further_inputs)]
     label = ["actual_fraud"] if "actual_fraud" in columns else []
     explained = route(scored_features, threshold).withColumn("alert_reason", alert_reason())
-    return explained.selectExpr("txn_id", *model_inputs(columns), *label, "fraud_probability", *TRIAGE_COLUMNS)
+    return explained.selectExpr("txn_id", *inputs, *label, "fraud_probability", *TRIAGE_COLUMNS)
 
 
 def _urgency() -> list[Column]:

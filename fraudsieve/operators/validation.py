@@ -6,67 +6,133 @@ then parsed where they lie, so a file is never gathered in one task, however lon
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.functions import csv_text
 from fraudsieve.functions.barrier import compiled_in_pieces, evaluated_once
+from fraudsieve.functions.numeric import ratio
+from fraudsieve.operators.columns import standard_name
 from fraudsieve.operators.joins import join_lookup
 from fraudsieve.operators.ordering import with_row_number
-from fraudsieve.schema import FILE_COLUMNS, SIGNALS
+from fraudsieve.schema import FILE_COLUMNS, signals_in
 from fraudsieve.sources.scratch import checkpoint
 
 ACCEPTED = "accepted"
 LINE_FAULTS = ("bad_shape", "bad_number", "bad_label")
 REQUIRED_NAMES = ("Amount", "Class")
 
+MOST_COLUMNS = 2000
+MOST_UNREADABLE_SHARE = 0.01
+
 # A payment's id is its file's number times this, plus its line number.
 _IDS_PER_FILE = 2**36
 
 
-def inspect_files(lines: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Layout:
+    """The table column that each known header name fills, and how a missing value may be spelled besides empty."""
+
+    columns: Mapping[str, str]
+    null_tokens: Sequence[str] = csv_text.NULL_TOKENS
+
+    @property
+    def targets(self) -> list[str]:
+        """The table columns, with the label last."""
+        return [*dict.fromkeys(name for name in self.columns.values() if name != "class_label"), "class_label"]
+
+    def has_any(self, *targets: str) -> Column:
+        """Whether a file's ``positions`` show any of these table columns."""
+        places = (place for place, name in enumerate(self.targets) if name in targets)
+        return F.expr(" OR ".join(f"positions[{place}] > 0" for place in places) or "false")
+
+
+STANDARD_LAYOUT = Layout(FILE_COLUMNS)
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    names = csv_text.texts_of(csv_text.bare_line(F.col("header")))
+    return lines.where("line_no = 1").selectExpr("file_name", "line_text AS header").withColumn("names", names)
+
+
+def _data_lines(lines: DataFrame) -> tuple[DataFrame, Column]:
+    line = csv_text.bare_line(F.col("line_text"))
+    return lines.where((F.col("line_no") != 1) & (F.trim(line) != "")), line
+
+
+def inspect_files(lines: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """One row per file: its ``header``, ``status``, ``field_count`` and the ``positions`` of the known columns.
 
-    Positions count from 1 in the order of ``FILE_COLUMNS``, and 0 stands for an absent column.
+    Positions count from 1 in the order of the layout's ``targets``, and 0 stands for an absent column.
     """
-    names = csv_text.texts_of(csv_text.bare_line(F.col("header")))
-    headers = lines.where("line_no = 1").selectExpr("file_name", "line_text AS header").withColumn("names", names)
-    complete = F.size(F.array_intersect("names", F.lit(list(REQUIRED_NAMES)))) == len(REQUIRED_NAMES)
+    places = {name: layout.targets.index(target) for name, target in layout.columns.items()}
+    place_of = F.from_json(F.lit(json.dumps(places)), "map<string, int>")
+    headers = _headers(lines).withColumn("filled", F.transform("names", lambda name: place_of[name]))
+    positions = F.expr(f"transform(sequence(0, {len(layout.targets) - 1}), at -> int(array_position(filled, at)))")
+    complete = layout.has_any("amount") & layout.has_any("class_label")
+    repeats = (F.size(F.array_distinct(names)) < F.size(names) for names in (F.col("names"), F.array_compact("filled")))
     status = (
         F.when(~complete.eqNullSafe(True), "missing_column")
-        .when(F.size(F.array_distinct("names")) < F.size("names"), "repeated_column")
+        .when(F.greatest(*repeats), "repeated_column")
         .otherwise(ACCEPTED)
     )
-    positions = ", ".join(f"int(array_position(names, '{name}'))" for name in FILE_COLUMNS)
-    files = lines.select("file_name").distinct().join(headers, "file_name", "left")
+    files = lines.select("file_name").distinct().join(headers.withColumn("positions", positions), "file_name", "left")
     return checkpoint(
-        files.select(
-            "file_name",
-            "header",
-            status.alias("status"),
-            F.size("names").alias("field_count"),
-            F.expr(f"array({positions})").alias("positions"),
-        )
+        files.select("file_name", "header", status.alias("status"), F.size("names").alias("field_count"), "positions")
     )
 
 
-def has_any(*columns: str) -> Column:
-    """Whether a file's ``positions`` show any of these table columns."""
-    known = list(FILE_COLUMNS.values())
-    return F.expr(" OR ".join(f"positions[{known.index(column)}] > 0" for column in columns))
+def numeric_names(lines: DataFrame, null_tokens: Sequence[str]) -> dict[str, bool]:
+    """Every header name of the files that have an amount and a label, and whether its column holds numbers.
 
+    The standard columns do, and ``txn_id`` if it is a whole number throughout every file. Any other column does
+    unless over ``MOST_UNREADABLE_SHARE`` of its values are no numbers; the lines with those few are then faulty.
+    """
+    required = {name: FILE_COLUMNS[name] for name in REQUIRED_NAMES}
+    files = inspect_files(lines, Layout(required | {name: name for name in required.values()}))
+    names = csv_text.texts_of(csv_text.bare_line(F.col("header"))).alias("names")
+    headers = files.where(F.col("status") == ACCEPTED).select("file_name", names)
+    delivered = dict(headers.select(F.explode("names")).groupBy("col").count().take(MOST_COLUMNS + 1))
+    if len(delivered) > MOST_COLUMNS:
+        raise ValueError(f"The files have more than {MOST_COLUMNS} different columns")
+    if not (doubtful := [name for name in delivered if standard_name(name) in (None, "txn_id")]):
+        return dict.fromkeys(sorted(delivered), True)
+
+    data, line = _data_lines(lines)
+    cells = (
+        join_lookup(data, headers, ["file_name"], spread_by="line_no")
+        .withColumn("texts", evaluated_once(csv_text.texts_of(line)))
+        .where("size(texts) = size(names) AND texts != names")
+        .select(F.inline(F.arrays_zip("names", "texts")))
+        .where(F.col("names").isin(doubtful))
+    )
+    whole = F.coalesce(F.col("texts").try_cast("bigint").cast("double"), F.lit(float("nan")))
+    value = F.when(F.col("names") == "txn_id", whole).otherwise(csv_text.parse_number(F.col("texts"), null_tokens))
+    unreadable = dict(cells.groupBy("names").agg(ratio(F.count_if(F.isnan(value)), F.count(value))).collect())
+    numeric = {name: unreadable.get(name, 0) <= MOST_UNREADABLE_SHARE for name in sorted(delivered)}
+    if "txn_id" in numeric:
+        numeric["txn_id"] = not unreadable.get("txn_id") and delivered["txn_id"] == headers.count()
+    return numeric
 
-def check_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+
+def check_lines(lines: DataFrame, files: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
     """Every data line with its ``verdict`` and, for use if that is ``accepted``, its typed values.
 
     The verdict is the status of a refused file, or the first of ``LINE_FAULTS`` that applies.
     Headers and blank lines are not data. Further columns of ``files`` are passed along.
     """
-    line = csv_text.bare_line(F.col("line_text"))
-    data = lines.where((F.col("line_no") != 1) & (F.trim(line) != ""))
+    data, line = _data_lines(lines)
     values = F.transform("positions", lambda position: F.get("fields", position - 1))
-    inputs = {name: F.expr(f"values[{place}]") for place, name in enumerate(FILE_COLUMNS.values())}
+    inputs = {name: F.expr(f"values[{place}]") for place, name in enumerate(layout.targets)}
     label = inputs.pop("class_label")
+    if "txn_id" in inputs:
+        # As a double, a long id would lose its last digits.
+        id_field = F.col("positions")[layout.targets.index("txn_id")] - 1
+        inputs["txn_id"] = F.get(csv_text.texts_of(line), id_field).try_cast("bigint")
     verdict = (
         F.when(F.col("status") != ACCEPTED, F.col("status"))
         .when(~F.size("fields").eqNullSafe(F.col("field_count")), "bad_shape")
@@ -74,15 +140,16 @@ def check_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
         .when(label.isin(0.0, 1.0), ACCEPTED)
         .otherwise("bad_label")
     )
+    fields = F.when(F.col("status") == ACCEPTED, csv_text.numbers_of(line, layout.null_tokens))
     return (
         join_lookup(data, files.drop("header"), ["file_name"], spread_by="line_no")
-        .withColumn("fields", evaluated_once(F.when(F.col("status") == ACCEPTED, csv_text.numbers_of(line))))
+        .withColumn("fields", evaluated_once(fields))
         .withColumn("values", evaluated_once(values))
         .withColumns(
             {
                 "verdict": compiled_in_pieces(verdict),
-                "has_time": has_any("time_sec"),
-                "has_signals": has_any(*SIGNALS),
+                "has_time": layout.has_any("time_sec"),
+                "has_signals": layout.has_any(*signals_in(layout.targets)),
                 **inputs,
                 "class_label": (label == 1).cast("int"),
             }

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.operators import validation
+from fraudsieve.operators.columns import InputColumn, assign_roles
 from fraudsieve.operators.features import add_file_features
+from fraudsieve.operators.validation import STANDARD_LAYOUT, Layout
 from fraudsieve.plans.history import History
-from fraudsieve.schema import AMOUNT_FLAGS, FILE_COLUMNS
+from fraudsieve.schema import AMOUNT_FLAGS
 from fraudsieve.session import small_table
 from fraudsieve.sources.commits import Releases
 from fraudsieve.sources.scratch import new_folder, work_folder
 from fraudsieve.sources.tables import read_table, write_table
-from fraudsieve.sources.text_files import read_lines
+from fraudsieve.sources.text_files import list_delivered, read_lines
 
 _FILE_NUMBERS = "file_name string, file_no bigint"
 
@@ -24,7 +27,8 @@ class Delivery(NamedTuple):
     """The stored outcome of a load.
 
     ``payments`` are the accepted lines, typed. ``quarantine`` has every other data line with its
-    text and ``reason``, and ``files`` every file with its header and ``status``.
+    text and ``reason``, and a row without a line for each file that is empty or has a hidden name.
+    ``files`` has every file with its header and ``status``.
     """
 
     payments: DataFrame
@@ -32,18 +36,33 @@ class Delivery(NamedTuple):
     files: DataFrame
 
 
-def load_files(spark: SparkSession, source: str | DataFrame, output_dir: str) -> Delivery:
-    """Validate and store a CSV file, a folder of them, or a table of their lines.
+def load_files(
+    spark: SparkSession, source: str | DataFrame, output_dir: str, layout: Layout = STANDARD_LAYOUT
+) -> Delivery:
+    """Validate and store a CSV file, a folder of them, or a table of their lines. Every file is loaded or refused.
 
     A rerun replaces the earlier load as a whole, so no line is ever stored twice. Files keep the
     numbers they were first given, and so payments keep their ids when more files arrive.
     """
+    if not isinstance(source, str):
+        return _load_lines(spark, source, None, output_dir, layout)
     with work_folder(spark, "lines") as work_dir:
-        lines = read_lines(spark, source, work_dir) if isinstance(source, str) else source
-        return _load_lines(spark, lines, output_dir)
+        return _load_lines(spark, read_lines(spark, source, work_dir), source, output_dir, layout)
 
 
-def _load_lines(spark: SparkSession, lines: DataFrame, output_dir: str) -> Delivery:
+def load_own_files(
+    spark: SparkSession, path: str, output_dir: str, null_tokens: Sequence[str], ignore: Collection[str]
+) -> tuple[Delivery, list[InputColumn]]:
+    """:func:`load_files` with all the numeric columns that the files turn out to have, and the role of each column."""
+    with work_folder(spark, "lines") as work_dir:
+        lines = read_lines(spark, path, work_dir)
+        if not (columns := assign_roles(validation.numeric_names(lines, null_tokens), ignore)):
+            raise ValueError(f"No file in {path} has a header with an Amount and a Class column and no repeated name")
+        layout = Layout({column.delivered: column.name for column in columns if column.name}, null_tokens)
+        return _load_lines(spark, lines, path, output_dir, layout), columns
+
+
+def _load_lines(spark: SparkSession, lines: DataFrame, path: str | None, output_dir: str, layout: Layout) -> Delivery:
     releases = Releases(spark, output_dir)
     if releases.exists():
         known = spark.read.schema(_FILE_NUMBERS).parquet(f"{releases.current()}/file_numbers")
@@ -51,11 +70,19 @@ def _load_lines(spark: SparkSession, lines: DataFrame, output_dir: str) -> Deliv
         known = small_table(spark, [], _FILE_NUMBERS)
 
     with releases.replacing() as folder:
-        inspected = validation.inspect_files(lines)
+        inspected = validation.inspect_files(lines, layout)
+        if path:
+            unread = list_delivered(spark, path).join(inspected, "file_name", "left_anti")
+            inspected = inspected.unionByName(unread, allowMissingColumns=True)
         numbers = write_table(validation.number_files(inspected, known), f"{folder}/file_numbers")
         files = write_table(inspected.join(numbers, "file_name"), f"{folder}/files")
+        checked = validation.check_lines(lines, files, layout)
+        if "txn_id" not in layout.targets:
+            checked = checked.withColumn("txn_id", validation.payment_id())
+        if path:
+            checked = checked.unionByName(unread.withColumnRenamed("status", "verdict"), allowMissingColumns=True)
         # Both outcomes are partitions of one write, so that each line is parsed once.
-        stored = write_table(_by_outcome(validation.check_lines(lines, files)), f"{folder}/lines", "outcome")
+        stored = write_table(_by_outcome(checked, layout), f"{folder}/lines", "outcome")
     return Delivery(
         stored.where("outcome = 'accepted'").drop("reason", "line_text", "outcome"),
         stored.where("outcome = 'quarantined'").select("file_name", "line_no", "reason", "line_text"),
@@ -63,12 +90,12 @@ def _load_lines(spark: SparkSession, lines: DataFrame, output_dir: str) -> Deliv
     )
 
 
-def _by_outcome(checked: DataFrame) -> DataFrame:
+def _by_outcome(checked: DataFrame, layout: Layout) -> DataFrame:
     accepted = f"verdict = '{validation.ACCEPTED}'"
-    return checked.withColumn("txn_id", validation.payment_id()).selectExpr(
+    return checked.selectExpr(
         "file_name",
         "line_no",
-        *(f"if({accepted}, {name}, NULL) AS {name}" for name in ("txn_id", *FILE_COLUMNS.values())),
+        *(f"if({accepted}, `{name}`, NULL) AS `{name}`" for name in dict.fromkeys(["txn_id", *layout.targets])),
         f"if({accepted}, NULL, verdict) AS reason",
         f"if({accepted}, NULL, line_text) AS line_text",
         f"if({accepted}, 'accepted', 'quarantined') AS outcome",

@@ -3,35 +3,53 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudsieve.functions.csv_text import NULL_TOKENS
+from fraudsieve.functions.names import named
 from fraudsieve.functions.rules import rule_flags
 from fraudsieve.functions.triage import monitoring_mode
 from fraudsieve.model.forest import STANDARD_FOREST, ForestSettings, FraudModel
 from fraudsieve.model.inspection import impurity_importance
 from fraudsieve.operators import evaluation, monitoring_sql, validation
-from fraudsieve.operators.features import nan_to_null
+from fraudsieve.operators.columns import FURTHER_INPUT, USUALLY_IGNORED, InputColumn, assign_roles, standard_name
 from fraudsieve.operators.ordering import with_row_number
 from fraudsieve.operators.ranking import precision_recall_points
 from fraudsieve.operators.reporting import headline_numbers, report_tables
 from fraudsieve.operators.split import TEST, TRAIN, StratifiedSplit
 from fraudsieve.operators.triage import TRIAGE_COLUMNS, build_queue, triage, with_queue_rank
-from fraudsieve.plans.ingest import load_files
+from fraudsieve.plans.ingest import load_own_files
 from fraudsieve.plans.sql_monitoring import SCORED_TABLE
-from fraudsieve.schema import FILE_COLUMNS, RAW_INPUTS, raw_inputs_in
+from fraudsieve.schema import FILE_COLUMNS, numeric_columns, raw_inputs_in
+from fraudsieve.session import small_table
 from fraudsieve.sources import storage
-from fraudsieve.sources.commits import Releases
 from fraudsieve.sources.scratch import checkpoint, new_folder
-from fraudsieve.sources.tables import export_csv, publish_table, spread, table_path, write_table
+from fraudsieve.sources.tables import export_csv, publishing, read_table, spread, write_table
 
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class InputOptions:
+    """How to read labelled payments.
+
+    ``file_format`` is ``csv`` or ``parquet``; by default a file's first bytes tell, whatever its name.
+    ``null_tokens`` are the spellings of a missing value in CSV, besides an empty field. ``ignore`` names
+    numeric columns that must not become model inputs.
+    """
+
+    file_format: str | None = None
+    null_tokens: Sequence[str] = NULL_TOKENS
+    ignore: Collection[str] = USUALLY_IGNORED
+
+
 class MonitoringRun(NamedTuple):
-    """A finished run: the folder with its outputs, and its main results."""
+    """A finished run: the folder with its outputs, its main results, and what became of each input column."""
 
     folder: str
     model: FraudModel
@@ -39,6 +57,7 @@ class MonitoringRun(NamedTuple):
     scored: DataFrame
     queue: DataFrame
     reports: dict[str, DataFrame]
+    columns: list[InputColumn]
 
 
 def run_monitoring(
@@ -47,6 +66,7 @@ def run_monitoring(
     output_dir: str,
     settings: ForestSettings = STANDARD_FOREST,
     table: str = SCORED_TABLE,
+    options: InputOptions = InputOptions(),
 ) -> MonitoringRun:
     """Fit on train, choose the threshold on validation, and triage and report on test.
 
@@ -54,11 +74,14 @@ def run_monitoring(
     The outputs replace those of an earlier run as one set, and only once all are written; the
     catalog ``table`` is switched over last.
     """
-    payments = read_labelled(spark, source, f"{output_dir}/delivery")
+    payments, columns = read_labelled(spark, source, f"{output_dir}/delivery", options)
+    if left_out := [column.delivered for column in columns if not column.name]:
+        _log.warning("These columns are left out of the model: %s", ", ".join(left_out))
+    further_inputs = sorted(column.name for column in columns if column.role == FURTHER_INPUT)
     split = StratifiedSplit.fit(payments)
-    model = FraudModel.fit(split.train_rows(payments), settings)
+    model = FraudModel.fit(split.train_rows(payments), settings, further_inputs)
 
-    with Releases(spark, output_dir).replacing() as folder:
+    with publishing(spark, output_dir, table, SCORED_TABLE) as folder:
         model.save(spark, f"{folder}/model")
         unseen = split.assign(payments).where(F.col("split") != TRAIN).withColumnRenamed("class_label", "actual_fraud")
         held_out = write_table(model.score(spread(unseen)), f"{folder}/held_out")
@@ -66,7 +89,7 @@ def run_monitoring(
         threshold = evaluation.choose_on_validation(sweep).first().threshold
 
         scored_path = f"{folder}/{SCORED_TABLE}"
-        scored = write_table(triage(held_out.where(F.col("split") == TEST), threshold), scored_path)
+        scored = write_table(triage(held_out.where(F.col("split") == TEST), threshold, further_inputs), scored_path)
         queue = build_queue(scored)
         tables = {
             **report_tables(scored, queue, sweep, threshold),
@@ -75,56 +98,60 @@ def run_monitoring(
             "classification_report": evaluation.report_classes(scored, threshold),
             "confusion_matrix": evaluation.confusion_cells(scored, threshold),
             "precision_recall_points": precision_recall_points(scored),
+            "input_columns": small_table(spark, columns, "delivered string, role string, name string").coalesce(1),
         }
         answers = monitoring_sql.ask_all(spark, f"parquet.`{scored_path}`")
         reports = export_csv(tables | {f"sql_{name}": answer for name, answer in answers.items()}, f"{folder}/reports")
-    publish_table(spark, table, scored_path)
-    return MonitoringRun(folder, model, threshold, scored, queue, reports)
+    return MonitoringRun(folder, model, threshold, scored, queue, reports, columns)
 
 
-def read_labelled(spark: SparkSession, source: str | DataFrame, delivery_dir: str) -> DataFrame:
-    """Labelled payments with a ``txn_id``, a ``class_label`` and whichever raw inputs the source has.
+def read_labelled(
+    spark: SparkSession, source: str | DataFrame, delivery_dir: str, options: InputOptions = InputOptions()
+) -> tuple[DataFrame, list[InputColumn]]:
+    """Labelled payments with a ``txn_id``, a ``class_label`` and all their inputs, and the role of each column.
 
-    Columns may carry their table names or their file names (``Time``, ``V1``, ``Amount``,
-    ``Class``). Amount and label are required. A path is CSV if its files are named ``*.csv``;
-    they are validated, and stored with their quarantine in ``delivery_dir``.
+    Columns may carry their table names or their file names (``Time``, ``V1``, ``Amount``, ``Class``).
+    Amount and label are required. Every other numeric column is an input too, and a signal if it starts
+    with a capital V. CSV files are validated, and stored with their quarantine in ``delivery_dir``.
     """
+    if options.file_format not in (None, "csv", "parquet"):
+        raise ValueError(f"The file format must be csv or parquet, not {options.file_format}")
     if not isinstance(source, str):
-        return _conform(source)
-    if ".csv" in storage.first_file_name(spark, storage.require(spark, source)).lower():
-        return _conform(_read_delivery(spark, source, delivery_dir))
-    return _conform(spark.read.parquet(source))
-
-
-def _read_delivery(spark: SparkSession, path: str, delivery_dir: str) -> DataFrame:
-    delivery = load_files(spark, path, delivery_dir)
-    accepted = delivery.files.where(F.col("status") == validation.ACCEPTED)
-    delivered = accepted.agg(*(F.bool_or(validation.has_any(name)).alias(name) for name in RAW_INPUTS)).first()
-    if not delivered.amount:
-        raise ValueError(f"No file in {path} has a header with an Amount and a Class column and no repeated name")
+        return _conform(source, options)
+    storage.require(spark, source)
+    if options.file_format == "parquet" or not options.file_format and storage.first_bytes(spark, source, 4) == b"PAR1":
+        return _conform(spark.read.parquet(source), options)
+    delivery, columns = load_own_files(spark, source, delivery_dir, options.null_tokens, options.ignore)
     if set_aside := delivery.quarantine.count():
-        _log.warning("%d lines of %s are left out; they are in quarantine under %s", set_aside, path, delivery_dir)
-    return delivery.payments.drop(*(name for name in RAW_INPUTS if not delivered[name]))
+        _log.warning("%d lines or files of %s are left out; see the quarantine in %s", set_aside, source, delivery_dir)
+    return delivery.payments.drop("file_name", "line_no"), columns
 
 
-def _conform(table: DataFrame) -> DataFrame:
-    table = table.withColumnsRenamed({name: FILE_COLUMNS[name] for name in table.columns if name in FILE_COLUMNS})
+def _conform(table: DataFrame, options: InputOptions) -> tuple[DataFrame, list[InputColumn]]:
+    numeric = {*numeric_columns(table), *(name for name, kind in table.dtypes if kind == "boolean")}
+    usable = {name: name in numeric or standard_name(name) not in (None, "txn_id") for name in table.columns}
+    columns = assign_roles(usable, options.ignore)
+    sources = {column.name: named(column.delivered) for column in columns if column.name}
+    if len(sources) < sum(bool(column.name) for column in columns):
+        raise ValueError(f"The input has a column under both its table name and its file name: {table.columns}")
     for name in validation.REQUIRED_NAMES:
-        if FILE_COLUMNS[name] not in table.columns:
+        if FILE_COLUMNS[name] not in sources:
             raise ValueError(f"The input has no {FILE_COLUMNS[name]} (or {name}) column; it has {table.columns}")
-    typed = [f"double({name}) AS {name}" for name in raw_inputs_in(table.columns)] + ["int(class_label) AS class_label"]
-    if "txn_id" in table.columns:
-        return nan_to_null(table.selectExpr("bigint(txn_id) AS txn_id", *typed))
+    inputs = [*raw_inputs_in(sources), *sorted(column.name for column in columns if column.role == FURTHER_INPUT)]
+    typed = [F.nanvl(sources[name].cast("double"), F.lit(None)).alias(name) for name in inputs]
+    typed.append(sources["class_label"].cast("int").alias("class_label"))
+    if "txn_id" in sources:
+        return table.select(sources["txn_id"].cast("bigint").alias("txn_id"), *typed), columns
     # Numbering by content gives the same ids, and so the same split, however the rows are stored.
-    values = nan_to_null(table.selectExpr(*typed))
-    return with_row_number(values, [F.xxhash64(*values.columns), *values.columns], "txn_id")
+    values = table.select(typed)
+    return with_row_number(values, [F.xxhash64(*values.columns), *values.columns], "txn_id"), columns
 
 
 def monitoring_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: ForestSettings = STANDARD_FOREST
 ) -> DataFrame:
     """Run everything on the labelled history, and return each test payment's outcome under model and rules."""
-    source = table_path(spark, data_dir, "transactions")
+    source = read_table(spark, data_dir, "transactions")
     run = run_monitoring(spark, source, output_dir or new_folder(spark, "monitoring"), settings)
     return with_queue_rank(run.scored, run.queue).select(
         "txn_id",

@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import NullType, NumericType
+
 SIGNALS = tuple(f"v{number}" for number in range(1, 29))
 RAW_INPUTS = ("time_sec", *SIGNALS, "amount")
 AMOUNT_FLAGS = ("is_high_amount", "is_very_high_amount", "is_micro_amount")
@@ -39,8 +42,15 @@ def extreme_flag(signal: str) -> str:
 
 
 def signals_in(columns: Iterable[str]) -> list[str]:
-    """The anonymous signals (``v1``, ``v2``, ...) among the columns, in numeric order."""
-    return sorted((name for name in columns if re.fullmatch(r"v\d+", name)), key=lambda name: int(name[1:]))
+    """The signals among the columns: ``v1``, ``v2``, ... in numeric order, then other names with a capital V."""
+    names = list(columns)
+    numbered = sorted((name for name in names if re.fullmatch(r"v[0-9]+", name)), key=lambda name: int(name[1:]))
+    return numbered + sorted(name for name in names if re.fullmatch(r"V\w*(?<!_extreme)", name, re.ASCII))
+
+
+def numeric_columns(table: DataFrame) -> list[str]:
+    """The columns that can be model inputs. A text column is no signal, even if it is called Vendor."""
+    return [field.name for field in table.schema if isinstance(field.dataType, (NumericType, NullType))]
 
 
 def raw_inputs_in(columns: Iterable[str]) -> list[str]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -52,15 +53,35 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(target)]
 
 
-def first_file_name(spark: SparkSession, path: str) -> str:
-    """The name of some data file at or below a path, which tells its format; empty if there is none."""
+def file_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """Every file below a folder, hidden and empty ones too, by its path from there; a lone file by its name."""
     file_system, target = _resolve(spark, path)
+    top = file_system.makeQualified(target).toUri().getPath().rstrip("/")
     files = file_system.listFiles(target, True)
     while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return name
-    return ""
+        yield files.next().getPath().toUri().getPath()[len(top) + 1 :] or target.getName()
+
+
+def is_hidden(file_name: str) -> bool:
+    """Whether Spark's readers pass over a file: one marked as hidden, in a folder so marked, or still being copied."""
+    return any(
+        part.startswith(".") or (part.startswith("_") and "=" not in part) or part.endswith("._COPYING_")
+        for part in file_name.split("/")
+    )
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """How a lone file, or some data file below a folder, begins; empty if there is none."""
+    if not is_file(spark, path):
+        if (name := next((name for name in file_names(spark, path) if not is_hidden(name)), None)) is None:
+            return b""
+        path = f"{path}/{name}"
+    file_system, target = _resolve(spark, path)
+    stream = file_system.open(target)
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
 
 
 def version_stamp(spark: SparkSession, path: str) -> str:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudsieve.schema import TABLE_SCHEMAS
 from fraudsieve.session import run_together
 from fraudsieve.sources import storage
+from fraudsieve.sources.commits import Releases
 
 # A backlog is worked off in micro-batches of at most this size.
 BYTES_PER_BATCH = 64 * 2**30
@@ -74,3 +76,15 @@ def publish_table(spark: SparkSession, name: str, path: str) -> None:
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
     # The catalog would look for a relative path in its warehouse.
     spark.catalog.createTable(name, storage.qualified(spark, path), source="parquet")
+
+
+@contextmanager
+def publishing(spark: SparkSession, output_dir: str, name: str, part: str) -> Iterator[str]:
+    """Yield the folder of a new release, and point the catalog table ``name`` at its ``part`` once it is committed."""
+    releases = Releases(spark, output_dir)
+    if releases.exists():
+        # A run that stopped just after its commit left the catalog on the slot that is overwritten next.
+        publish_table(spark, name, f"{releases.current()}/{part}")
+    with releases.replacing() as folder:
+        yield folder
+    publish_table(spark, name, f"{folder}/{part}")

@@ -6,10 +6,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudsieve.operators.joins import join_lookup
+from fraudsieve.schema import TABLE_SCHEMAS
+from fraudsieve.session import small_table
 from fraudsieve.sources import scratch, storage
 from fraudsieve.sources.tables import write_table
 
 
+def list_delivered(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of every file at or below a path, with the ``status`` that it gets if it yields no line.
+
+    Spark reads no file whose name marks it as hidden. Only the success marker of Spark's own writers is no delivery.
+    """
+    names = (name for name in storage.file_names(spark, path) if name.rpartition("/")[2] != "_SUCCESS")
+    rows = [(name, "hidden_name" if storage.is_hidden(name) else "empty_file") for name in names]
+    return small_table(spark, rows, "file_name string, status string")
+
+
 def read_lines(spark: SparkSession, path: str, work_dir: str) -> DataFrame:
     """``file_name``, ``line_no`` and ``line_text`` of a file, or of all files in and below a folder.
 
@@ -17,7 +29,8 @@ def read_lines(spark: SparkSession, path: str, work_dir: str) -> DataFrame:
     the lines of the file's earlier blocks. The text is stored in ``work_dir`` on the way, so that
     counting and numbering see the same blocks.
     """
-    storage.require(spark, path)
+    if all(map(storage.is_hidden, storage.file_names(spark, storage.require(spark, path)))):
+        return small_table(spark, [], TABLE_SCHEMAS["txn_file_lines"])
     parents = storage.depth(spark, path) - storage.is_file(spark, path)
     # The path is a URI, in which a plus sign stands for itself rather than for a space.
     relative = F.regexp_replace("_metadata.file_path", rf"^[^:]+:(//[^/]*)?(/[^/]+){{{parents}}}/", "")

@@ -99,6 +99,18 @@ def test_a_folder_is_loaded_once_and_keeps_its_ids(spark, inbox, tmp_path):
     assert len(again) == len({row.txn_id for row in again}) == len(ids) + 1
 
 
+def test_every_file_of_a_folder_is_loaded_or_refused_by_name(spark, tmp_path):
+    statuses = {"a.csv": "accepted", "_b.csv": "hidden_name", ".old/c.csv": "hidden_name", "empty.csv": "empty_file"}
+    (tmp_path / "in" / ".old").mkdir(parents=True)
+    for name in [*statuses, "_SUCCESS"]:
+        (tmp_path / "in" / name).write_text("" if name in ("empty.csv", "_SUCCESS") else "Amount,Class\n3,1\n")
+    delivery = load_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert dict(delivery.files.select("file_name", "status").collect()) == statuses
+    assert {"a.csv": "accepted", **dict(delivery.quarantine.select("file_name", "reason").collect())} == statuses
+    alone = load_files(spark, str(tmp_path / "in" / "_b.csv"), str(tmp_path / "alone"))
+    assert alone.quarantine.collect() == [("_b.csv", None, "hidden_name", None)]
+
+
 def test_headers_too_many_to_broadcast_give_the_same_report(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     assert_same(file_validation_report(spark, awkward_dir), expected("file_validation_report", awkward_dir))

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from fraudsieve import ForestSettings, cli, run_monitoring
+from fraudsieve import ForestSettings, InputOptions, cli, run_monitoring
 from fraudsieve.catalog import jobs
 from fraudsieve.operators.monitoring_sql import SECTIONS
 from fraudsieve.plans import monitoring
@@ -43,7 +43,7 @@ def test_the_run_beats_the_rules_and_its_outputs_agree(spark, sample_dir, tmp_pa
     assert (rows.alert_flag == (rows.fraud_probability >= threshold)).all()
 
     reports = reports_in(spark, tmp_path)
-    assert len(reports) == 13 + 4 + len(SECTIONS) and all(reports.values())
+    assert len(reports) == 13 + 5 + len(SECTIONS) and all(reports.values())
     (summary,) = reports["run_summary"]
     assert float(summary["threshold"]) == threshold
     assert float(summary["test_roc_auc"]) == pytest.approx(roc_auc(rows.actual_fraud, rows.fraud_probability))
@@ -62,7 +62,7 @@ def test_a_csv_without_time_runs_and_a_failed_rerun_changes_nothing(spark, comma
     source, output_dir = tmp_path / "payments.csv", tmp_path / "out"
     source.write_text("\n".join(['"V1","Vendor","Amount","Class"', *lines, "cut,short"]))
     assert "Rules baseline" in command("monitor", source, output_dir, "--trees", 5)
-    assert "1 lines of" in caplog.text
+    assert "1 lines or files of" in caplog.text
     reports = reports_in(spark, output_dir)
     assert reports["run_summary"][0]["total_rows"] == "500"
     assert [row["hour_proxy"] for row in reports["dashboard_hourly"]] == ["0"]
@@ -80,6 +80,40 @@ def test_a_csv_without_time_runs_and_a_failed_rerun_changes_nothing(spark, comma
     assert spark.table("scored_transactions").count() == len(reports["scored_test_transactions"])
 
 
+def test_own_files_bring_their_own_signals_inputs_ids_and_nulls(spark, command, tmp_path, caplog):
+    def line(n: int) -> str:
+        gap = ("nan", "N/A", "-999", "", n % 7)[min(n % 9, 4)]
+        return f"{2**62 + n},{gap},{n % 50},{int(n % 10 == 0)},{n % 10},{math.cos(n)!r},shop {n},{n},{n % 3}"
+
+    source = tmp_path / "p.txt"
+    header = "txn_id,V29,amount,class_label,device age,Velocity,Vendor,account_id,status"
+    source.write_text("\n".join([header, *map(line, range(400))]))
+    command("monitor", source, tmp_path / "out", "--trees", 20, "--null-tokens", "nan", "N/A", "-999")
+    assert "left out of the model: Vendor, account_id" in caplog.text and "quarantine" not in caplog.text
+
+    reports = reports_in(spark, tmp_path / "out")
+    inputs = [*model_inputs(["v29", "Velocity", "amount"]), "device_age", "status_"]
+    assert {"v29_extreme", "Velocity_extreme"} < set(inputs)
+    assert set(inputs) == {row["feature"] for row in reports["feature_importance"]}
+    assert reports["feature_importance"][0]["feature"] == "device_age"
+    assert reports["run_summary"][0]["total_rows"] == "400"
+    assert {row["delivered"]: row["role"] for row in reports["input_columns"]}["Vendor"] == "left out: not numeric"
+    for row in spark.table("scored_transactions").select("txn_id", *inputs).collect():
+        n = row.txn_id - 2**62
+        assert (row.Velocity, row.device_age, row.v29) == (math.cos(n), n % 10, n % 7 if n % 9 >= 4 else None)
+
+
+def test_every_numeric_column_of_a_table_has_a_role(spark, tmp_path):
+    columns = ["id AS V1", "id AS V29", "double('nan') AS `a.b`", "id AS split", "'x' AS Vendor", "id AS batch"]
+    spark.range(3).selectExpr(*columns, "id AS Amount", "0 AS Class").write.parquet(str(tmp_path / "table.csv"))
+    payments, found = monitoring.read_labelled(spark, str(tmp_path / "table.csv"), "", InputOptions(ignore=["batch"]))
+    assert payments.columns == ["v1", "v29", "amount", "a_b", "split_", "class_label", "txn_id"]
+    assert [column.delivered for column in found if not column.name] == ["Vendor", "batch"]
+    assert payments.first().a_b is None
+    with pytest.raises(ValueError, match="csv or parquet"):
+        monitoring.read_labelled(spark, str(tmp_path), "", InputOptions(file_format="orc"))
+
+
 @pytest.mark.parametrize(("present", "missing"), [("Amount", "class_label"), ("class_label", "amount")])
 def test_a_missing_column_is_named(spark, tmp_path, present, missing):
     with pytest.raises(ValueError, match=f"no {missing}"):
