@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudsieve.operators.joins import fits_broadcast
+from fraudsieve.sources.scratch import checkpoint
+
 SCORE_ORDER = ("scored_at", "score_id")
 VERDICT_ORDER = ("reported_at", "update_id")
 
@@ -54,6 +57,14 @@ def with_current_label(payments: DataFrame, label_updates: DataFrame, own_label:
     return judged.select(*payments.columns, F.coalesce("verdict", own_label).alias("current_label"))
 
 
+def with_corrected_labels(payments: DataFrame, label_updates: DataFrame) -> DataFrame:
+    """Replace ``class_label`` by the latest verdict. While corrections are few, no payment's signals are shuffled."""
+    labels = with_current_label(payments.select("txn_id", "class_label"), label_updates)
+    corrections = checkpoint(labels.where("current_label != class_label").drop("class_label"))
+    joined = payments.join(F.broadcast(corrections) if fits_broadcast(corrections) else corrections, "txn_id", "left")
+    return joined.withColumn("class_label", F.coalesce("current_label", "class_label")).drop("current_label")
+
+
 def with_scores(payments: DataFrame, scores: DataFrame, how: str = "inner") -> DataFrame:
     """Labelled payments with their ``fraud_probability``; next to a score the label is ``actual_fraud``."""
     return payments.withColumnRenamed("class_label", "actual_fraud").join(scores, "txn_id", how)

@@ -13,15 +13,17 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve import policy
 from fraudsieve.functions.numeric import ratio
 from fraudsieve.session import small_table
+from fraudsieve.sources import storage
 from fraudsieve.sources.scratch import checkpoint
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
+SPLIT_FILE = "split.json"
 
 # Fifths of a class that lie in this split or an earlier one.
 _FIFTHS_THROUGH = {TRAIN: 3, VALIDATION: 4}
@@ -75,6 +77,19 @@ class StratifiedSplit:
         last = {cut: _rows_of(bucket, fetched).iloc[bucket.place] for cut, bucket in buckets.items()}
         return cls(seed, sizes, {cut: (row.digest, int(row.txn_id)) for cut, row in last.items()})
 
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Save the cuts in a folder."""
+        cuts = [[*cut, *key] for cut, key in self.last_keys.items()]
+        saved = {"seed": self.seed, "class_sizes": list(self.class_sizes.items()), "cuts": cuts}
+        storage.write_json(spark, f"{folder}/{SPLIT_FILE}", saved)
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> StratifiedSplit:
+        """The cuts saved in a folder. Payments keep their split, and later ones are shared out in about its sizes."""
+        saved = storage.read_json(spark, f"{folder}/{SPLIT_FILE}")
+        last_keys = {(split, label): (digest, txn_id) for split, label, digest, txn_id in saved["cuts"]}
+        return cls(saved["seed"], dict(saved["class_sizes"]), last_keys)
+
     def assign(self, payments: DataFrame) -> DataFrame:
         """Add the ``split`` column."""
         cases = " ".join(f"WHEN {self._through(split)} THEN '{split}'" for split in _FIFTHS_THROUGH)

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from fraudsieve.functions.clock import hour_of_day
 from fraudsieve.operators import summaries
-from fraudsieve.operators.evaluation import choose_on_validation, sweep_held_out
 from fraudsieve.operators.latest import with_scores
 from fraudsieve.operators.reporting import report_tables
 from fraudsieve.operators.triage import build_queue, route
 from fraudsieve.plans.history import History
 from fraudsieve.session import cached
-from fraudsieve.sources.scratch import checkpoint, new_folder
+from fraudsieve.sources.scratch import new_folder
 from fraudsieve.sources.tables import export_csv
 
 _FRAUD_COLUMNS = ("frauds_caught", "actual_frauds", "actual_fraud")
@@ -79,13 +78,13 @@ def shadow_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.band_migration(history.payments, history.table("score_log"))
 
 
-def export_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs_dir: str | None = None
+) -> DataFrame:
     """Export the twelve report tables as CSV, and return each one's row and fraud count as read back."""
-    history = History(spark, data_dir)
-    sweep = checkpoint(sweep_held_out(history.held_out_scores()))
-    threshold = choose_on_validation(sweep).first().threshold
-    with cached(history.triaged_test(threshold)) as scored:
-        tables = report_tables(scored, build_queue(scored), sweep, threshold)
+    test = History(spark, data_dir, cutoffs_dir).triaged_test()
+    with cached(test.scored) as scored:
+        tables = report_tables(scored, build_queue(scored), test.sweep, test.choice.threshold)
         exported = export_csv(tables, output_dir or new_folder(spark, "exports"))
     return reduce(DataFrame.union, (_control_totals(name, table) for name, table in exported.items()))
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.rules import rule_flags
@@ -13,29 +14,39 @@ from fraudsieve.operators.evaluation import choose_on_validation, frozen_thresho
 from fraudsieve.operators.features import Cutoffs, add_features, nan_to_null
 from fraudsieve.operators.joins import fits_broadcast
 from fraudsieve.operators.latest import current_scores, with_scores
-from fraudsieve.operators.split import TEST, VALIDATION, StratifiedSplit
+from fraudsieve.operators.split import SPLIT_FILE, TEST, VALIDATION, StratifiedSplit
 from fraudsieve.operators.triage import triage
+from fraudsieve.schema import RAW_INPUTS
+from fraudsieve.sources import storage
 from fraudsieve.sources.commits import Releases
 from fraudsieve.sources.scratch import checkpoint
 from fraudsieve.sources.tables import read_table
 
 
+class TriagedTest(NamedTuple):
+    """The scored table of the test split, the held-out threshold sweep, and the row of it that validation chose."""
+
+    scored: DataFrame
+    sweep: DataFrame
+    choice: Row
+
+
 class History:
     """Labelled payments and their logged scores. The split and the cutoffs are fitted on first use.
 
     A payment is *scored* if the score log has a valid entry for it; its ``fraud_probability`` is
-    the latest one. ``cutoffs_dir`` names a saved model or feature table whose cutoffs are to be
-    used instead of fitting new ones.
+    the latest one. ``cutoffs_dir`` names a saved model or feature table whose cutoffs, and split
+    if it has one, are to be used instead of fitting new ones.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, cutoffs_dir: str | None = None):
         self._spark = spark
-        self._data_dir = data_dir
-        self._cutoffs_dir = cutoffs_dir
+        self.data_dir = data_dir
+        self._saved = cutoffs_dir and Releases(spark, cutoffs_dir).current()
 
     def table(self, name: str) -> DataFrame:
         """One of the folder's tables, as delivered."""
-        return read_table(self._spark, self._data_dir, name)
+        return read_table(self._spark, self.data_dir, name)
 
     @cached_property
     def payments(self) -> DataFrame:
@@ -55,6 +66,8 @@ class History:
     @cached_property
     def split(self) -> StratifiedSplit:
         """The split of all labelled payments, scored or not."""
+        if self._saved and storage.exists(self._spark, f"{self._saved}/{SPLIT_FILE}"):
+            return StratifiedSplit.read(self._spark, self._saved)
         return StratifiedSplit.fit(self.table("transactions"))
 
     @cached_property
@@ -74,14 +87,17 @@ class History:
     @cached_property
     def cutoffs(self) -> Cutoffs:
         """The amount and tail cutoffs of the train split."""
-        if self._cutoffs_dir:
-            return Cutoffs.read(self._spark, Releases(self._spark, self._cutoffs_dir).current())
-        return Cutoffs.fit(self.train)
+        return Cutoffs.read(self._spark, self._saved) if self._saved else Cutoffs.fit(self.train)
 
     @cached_property
     def amount_cutoffs(self) -> Cutoffs:
         """Cutoffs for jobs that look only at amounts, whose fitting spares reading the signals."""
-        return self.cutoffs if self._cutoffs_dir else Cutoffs.fit(self.train.select("amount"))
+        return self.cutoffs if self._saved else Cutoffs.fit(self.train.select("amount"))
+
+    def save_fit(self, folder: str) -> None:
+        """Save the split and the cutoffs in a release, which later jobs can then name as their ``cutoffs_dir``."""
+        self.split.write(self._spark, folder)
+        self.cutoffs.write(self._spark, folder)
 
     def features(self, payments: DataFrame) -> DataFrame:
         """Payments with their features under the train cutoffs."""
@@ -120,9 +136,16 @@ class History:
         """The row of the threshold sweep that the logged validation scores choose."""
         return choose_on_validation(sweep_held_out(self.scored(self.rows_in(VALIDATION))))
 
-    def triaged_test(self, threshold: float) -> DataFrame:
-        """The scored table of the test split."""
-        return triage(self.features(self.scored(self.rows_in(TEST))), threshold)
+    def triaged_test(self) -> TriagedTest:
+        """The test split triaged at the threshold chosen on validation, from one pass over payments and scores."""
+        # Only test rows take their inputs through the join.
+        inputs = F.when(F.col("split") == TEST, F.struct(*RAW_INPUTS)).alias("inputs")
+        rows = self.rows_in(VALIDATION, TEST).select("txn_id", "split", "class_label", inputs)
+        held_out = checkpoint(self.scored(rows))
+        sweep = checkpoint(sweep_held_out(held_out))
+        choice = choose_on_validation(sweep).first()
+        test = held_out.where(F.col("split") == TEST).select("txn_id", "inputs.*", "actual_fraud", "fraud_probability")
+        return TriagedTest(triage(self.features(test), choice.threshold), sweep, choice)
 
     def locked_test(self, with_rules: bool = False) -> tuple[DataFrame, float]:
         """Labels and scores of the test split, and the threshold chosen on validation, from a single join."""

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudsieve.functions.rules import RULES
+from fraudsieve.functions.triage import is_alert
 from fraudsieve.model.clustering import cluster_by_signals
+from fraudsieve.model.precedents import nearest_precedents
 from fraudsieve.operators import cases, lookback, triage
 from fraudsieve.operators.features import pack_signals
+from fraudsieve.operators.latest import current_verdicts
 from fraudsieve.plans.history import History
 from fraudsieve.sources import storage
 from fraudsieve.sources.commits import Releases
@@ -33,26 +36,29 @@ def rules_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.screened(history.payments).select("txn_id", *RULES, "rules_alert")
 
 
-def scored_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scored_transactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoffs_dir: str | None = None
+) -> DataFrame:
     """Triage the test split at the threshold chosen on validation, and store it with its queue and that choice."""
-    history = History(spark, data_dir)
-    choice = history.threshold_choice().first()
+    history = History(spark, data_dir, cutoffs_dir)
+    test = history.triaged_test()
     with Releases(spark, output_dir or new_folder(spark, "scored")).replacing() as folder:
-        scored = write_table(history.triaged_test(choice.threshold), f"{folder}/scored_transactions")
+        scored = write_table(test.scored, f"{folder}/scored_transactions")
         write_table(triage.build_queue(scored), f"{folder}/alert_queue")
-        storage.write_json(spark, f"{folder}/threshold.json", choice.asDict())
+        storage.write_json(spark, f"{folder}/threshold.json", test.choice.asDict())
+        history.save_fit(folder)
     return pack_signals(scored)
 
 
-def alert_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_queue(spark: SparkSession, data_dir: str, cutoffs_dir: str | None = None) -> DataFrame:
     """The full investigator queue, most probable and then largest payments first."""
-    history = History(spark, data_dir)
+    history = History(spark, data_dir, cutoffs_dir)
     return pack_signals(triage.build_queue(triage.triage(history.features(history.alerts_with_signals()))))
 
 
-def top_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_alerts(spark: SparkSession, data_dir: str, cutoffs_dir: str | None = None) -> DataFrame:
     """The 100 most urgent alerts."""
-    history = History(spark, data_dir)
+    history = History(spark, data_dir, cutoffs_dir)
     urgent = triage.most_urgent(history.payments, history.scores)
     return pack_signals(triage.top_of_queue(triage.triage(history.features(urgent))))
 
@@ -85,11 +91,18 @@ def alert_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_by_signals(History(spark, data_dir).alerts_with_signals())
 
 
+def alert_precedents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beside each alert, the five reviewed payments with the most similar signals, and their verdicts."""
+    history = History(spark, data_dir)
+    verdicts = current_verdicts(history.table("label_updates"))
+    return nearest_precedents(history.payments, history.scores.where(is_alert()), verdicts)
+
+
 def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue as cases: alerts that follow each other on one account within a day go to one investigator."""
     return cases.group_into_cases(History(spark, data_dir).alerts())
 
 
 def compromised_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which merchants' customers are defrauded unusually often in the week after paying there."""
+    """Which merchants' customers are defrauded in the week after paying there more often than chance explains."""
     return cases.common_points_of_purchase(History(spark, data_dir).payments)

@@ -8,6 +8,7 @@ from fraudsieve import policy
 from fraudsieve.model.preprocessing import INPUTS, Preprocessing, balanced_weight, fill_missing, fit_medians
 from fraudsieve.operators import profiling
 from fraudsieve.operators.features import add_measures, cutoff_quantiles, pack_signals
+from fraudsieve.operators.point_in_time import history_at_arrival
 from fraudsieve.operators.split import TRAIN, profile_splits
 from fraudsieve.plans.history import History
 from fraudsieve.schema import MODEL_INPUTS, SIGNALS
@@ -57,14 +58,14 @@ def approx_feature_cutoffs(spark: SparkSession, data_dir: str, rank_error: float
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the 66 model inputs of every payment, together with the train cutoffs behind them.
+    """Store the 66 model inputs of every payment, together with the split and the train cutoffs behind them.
 
     The stored table has one column per input; the result folds signals and their flags into arrays.
     """
     history = History(spark, data_dir)
     features = history.features(history.assigned).selectExpr("txn_id", "split", "class_label", *MODEL_INPUTS)
     with Releases(spark, output_dir or new_folder(spark, "features")).replacing() as folder:
-        history.cutoffs.write(spark, folder)
+        history.save_fit(folder)
         stored = write_table(features, f"{folder}/features")
     return pack_signals(stored)
 
@@ -103,7 +104,19 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.measure_drift(history.train, history.live_payments)
 
 
-def label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_maturity(spark: SparkSession, data_dir: str, end_sec: float | None = None) -> DataFrame:
     """How much fraud is still unreported at each age of a payment, which tells how old training data must be."""
     history = History(spark, data_dir)
-    return profiling.labels_by_age(history.payments, history.table("label_updates"))
+    return profiling.labels_by_age(history.payments, history.table("label_updates"), end_sec)
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store for every payment, past or live, the account and merchant history that was known when it arrived."""
+    history = History(spark, data_dir)
+    past, live = (
+        payments.selectExpr(f"'{source}' AS source", "txn_id", "account_id", "merchant_id", "received_at", "amount")
+        for source, payments in {"history": history.payments, "live": history.live_payments}.items()
+    )
+    features = history_at_arrival(past.union(live), history.table("label_updates"))
+    with Releases(spark, output_dir or new_folder(spark, "history-features")).replacing() as folder:
+        return write_table(features, f"{folder}/features")

@@ -10,7 +10,7 @@ from fraudsieve.operators.triage import route
 from fraudsieve.plans.history import History
 from fraudsieve.sources.commits import Releases
 from fraudsieve.sources.scratch import new_folder
-from fraudsieve.sources.tables import export_csv, publish_table, write_table
+from fraudsieve.sources.tables import export_csv, publishing, write_table
 
 # The catalog table of triaged test payments, and two session views over the whole scored history.
 SCORED_TABLE = "scored_transactions"
@@ -52,13 +52,19 @@ def sql_amount_by_alert_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_monitoring_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = SCORED_TABLE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = SCORED_TABLE,
+    cutoffs_dir: str | None = None,
 ) -> DataFrame:
-    """Publish the triaged test split as a catalog table, and store and return the five-section report on it."""
-    history = History(spark, data_dir)
-    threshold = history.threshold_choice().first().threshold
-    with Releases(spark, output_dir or new_folder(spark, "sql-report")).replacing() as folder:
-        write_table(history.triaged_test(threshold), f"{folder}/{SCORED_TABLE}")
-        publish_table(spark, table, f"{folder}/{SCORED_TABLE}")
-        answers = export_csv(monitoring_sql.ask_all(spark, table), f"{folder}/sql_monitoring")
+    """Publish the triaged test split as a catalog table, and store and return the five-section report on it.
+
+    The catalog only ever shows committed data. The answers are a release of their own, under ``sql_monitoring``.
+    """
+    output_dir = output_dir or new_folder(spark, "sql-report")
+    with publishing(spark, output_dir, table, SCORED_TABLE) as folder:
+        write_table(History(spark, data_dir, cutoffs_dir).triaged_test().scored, f"{folder}/{SCORED_TABLE}")
+    with Releases(spark, f"{output_dir}/sql_monitoring").replacing() as folder:
+        answers = export_csv(monitoring_sql.ask_all(spark, table), folder)
     return monitoring_sql.combine_sections(answers)

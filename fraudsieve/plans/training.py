@@ -12,9 +12,11 @@ from fraudsieve.model import experiments, inspection
 from fraudsieve.model.forest import STANDARD_FOREST, ForestSettings, FraudModel
 from fraudsieve.model.logistic import fit_coefficients
 from fraudsieve.model.preprocessing import TrainingSet
+from fraudsieve.model.promotion import Candidate, ModelRegistry
 from fraudsieve.model.rule_mining import select_rules
+from fraudsieve.operators.latest import with_corrected_labels
 from fraudsieve.operators.ranking import ranking_quality
-from fraudsieve.operators.split import VALIDATION
+from fraudsieve.operators.split import TRAIN, VALIDATION
 from fraudsieve.operators.triage import TRIAGE_COLUMNS, build_queue, triage, with_queue_rank
 from fraudsieve.plans.history import History
 from fraudsieve.sources import storage
@@ -23,17 +25,19 @@ from fraudsieve.sources.scratch import application_folder, new_folder
 from fraudsieve.sources.tables import spread, table_path, write_table
 
 
-def default_model_dir(spark: SparkSession, data_dir: str) -> str:
-    """Where jobs that are given no ``model_dir`` share a model: one per application and state of the history."""
-    stamp = storage.version_stamp(spark, table_path(spark, data_dir, "transactions"))
+def default_model_dir(spark: SparkSession, data_dir: str, settings: ForestSettings = STANDARD_FOREST) -> str:
+    """Where jobs without a ``model_dir`` share a model: one per application, state of the history and settings."""
+    stamp = f"{storage.version_stamp(spark, table_path(spark, data_dir, 'transactions'))} {settings}"
     return f"{application_folder(spark)}/model-{hashlib.sha256(stamp.encode()).hexdigest()[:16]}"
 
 
-def load_or_train(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> FraudModel:
+def load_or_train(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, settings: ForestSettings = STANDARD_FOREST
+) -> FraudModel:
     """The model saved in ``model_dir``, which is first trained on the history if there is none."""
-    model_dir = model_dir or default_model_dir(spark, data_dir)
+    model_dir = model_dir or default_model_dir(spark, data_dir, settings)
     if not Releases(spark, model_dir).exists():
-        FraudModel.fit(History(spark, data_dir).train).save(spark, model_dir)
+        FraudModel.fit(History(spark, data_dir).train, settings).save(spark, model_dir)
     return FraudModel.load(spark, model_dir)
 
 
@@ -47,7 +51,7 @@ def train_forest(
 ) -> DataFrame:
     """Train the forest on the train split, save it over any earlier one, and measure the saved copy on each split."""
     history = History(spark, data_dir)
-    model_dir = model_dir or default_model_dir(spark, data_dir)
+    model_dir = model_dir or default_model_dir(spark, data_dir, settings)
     FraudModel.fit(history.train, settings).save(spark, model_dir)
     model = FraudModel.load(spark, model_dir)
     return ranking_quality(_forest_scores(history, model), ["split"]).select(
@@ -62,6 +66,28 @@ def train_forest(
     )
 
 
+def retrain_and_promote(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    settings: ForestSettings = STANDARD_FOREST,
+) -> DataFrame:
+    """Retrain on labels corrected by later verdicts, and put that forest in service only if it wins on validation.
+
+    The incumbent is the saved forest, which is left as it is. Both are judged under the corrected labels.
+    """
+    history = History(spark, data_dir)
+    incumbent = load_or_train(spark, data_dir, model_dir, settings)
+    corrected = with_corrected_labels(history.assigned, history.table("label_updates"))
+    train = corrected.where(F.col("split") == TRAIN)
+    return ModelRegistry(spark, output_dir or new_folder(spark, "models")).decide(
+        Candidate(incumbent, history.split.class_sizes_in(TRAIN)),
+        Candidate(FraudModel.fit(train, incumbent.settings), dict(train.groupBy("class_label").count().collect())),
+        corrected,
+    )
+
+
 def score_transactions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The saved forest's fraud probability for every labelled payment."""
     return _forest_scores(History(spark, data_dir), load_or_train(spark, data_dir, model_dir))

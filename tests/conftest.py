@@ -36,7 +36,9 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with 7,000 payments."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")

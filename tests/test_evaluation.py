@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.numeric import ratio
-from fraudsieve.operators import calibration, evaluation, ranking
+from fraudsieve.operators import calibration, evaluation, ranking, summaries
+from fraudsieve.operators.triage import route
 from fraudsieve.plans import dashboards, preparation
 from fraudsieve.plans import evaluation as jobs
 from fraudsieve.session import small_table
@@ -63,6 +64,22 @@ def test_reports_on_rare_fraud(rare_fraud):
     ]
 
 
+def test_dashboard_tables_on_rare_fraud(rare_fraud):
+    night = F.col("fraud_probability") >= 0.8
+    details = {"amount": F.lit(10.0), "hour_proxy": F.when(night, 2), "alert_reason": F.when(night, "a").otherwise("b")}
+    routed = route(rare_fraud.where("split = 'test'")).withColumns(details)
+    assert summaries.by_band(routed).select("risk_band", "transactions", "actual_frauds", "fraud_rate").collect() == [
+        ("Critical", 64, 60, 0.9375),
+        ("High", 23, 18, 18 / 23),
+        ("Low", 56_837, 12, 12 / 56_837),
+        ("Medium", 38, 9, 9 / 38),
+    ]
+    queue = summaries.by_priority(routed).select("review_priority", "risk_band", "alerts", "actual_frauds").collect()
+    assert queue == [("Immediate", "Critical", 64, 60), ("Queue", "Medium", 7, 4), ("Same Day", "High", 23, 18)]
+    assert [row[:3] for row in summaries.by_reason(routed).collect()] == [("a", 77, 72), ("b", 17, 10)]
+    assert summaries.by_hour(routed).collect() == [(2, 77, 77, 72, 72 / 77)]
+
+
 def test_threshold_choice(spark):
     candidates = {
         "floor beats f1": [(0.3, 0.39, 0.9), (0.4, 0.40, 0.1)],

@@ -6,14 +6,16 @@ One standard forest is shared by most tests. The others have fewer trees, to kee
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from fraudsieve import ForestSettings, FraudModel
 from fraudsieve.functions.clock import WEEK
-from fraudsieve.model import experiments, forest, inspection
+from fraudsieve.model import experiments, forest, inspection, preprocessing
 from fraudsieve.model.forest import grow_groves
 from fraudsieve.model.preprocessing import TrainingSet
 from fraudsieve.model.trees import Trees
@@ -21,6 +23,7 @@ from fraudsieve.plans import training
 from fraudsieve.plans.history import History
 from fraudsieve.schema import MODEL_INPUTS, RAW_INPUTS
 from fraudsieve.session import small_table
+from fraudsieve.sources.commits import Releases
 from fraudsieve.sources.tables import read_feed
 from fraudsieve.streaming.payments import stream_model_scoring
 from tests import made_up
@@ -107,6 +110,37 @@ def test_shuffling_finds_the_telling_signal(one_telling_signal):
     assert rows["v1"].baseline_average_precision == pytest.approx(average_precision(labels, probabilities))
 
 
+def test_the_permutation_job_covers_every_input(spark, sample_dir, tmp_path):
+    training.load_or_train(spark, sample_dir, str(tmp_path), FEW_TREES)
+    rows = training.permutation_importance(spark, sample_dir, str(tmp_path)).orderBy("importance_rank").collect()
+    assert sorted(row.feature for row in rows) == sorted(MODEL_INPUTS)
+    assert rows[0].importance > 0 and rows[0].feature not in experiments.INPUT_SETS["amount_time"]
+
+
+def test_a_bounded_fit_keeps_every_fraud_and_the_preprocessing_of_all_rows(spark, awkward_dir):
+    train = History(spark, awkward_dir).train
+    whole, bounded = TrainingSet.prepare(train), TrainingSet.prepare(train, max_rows=200)
+    frauds = whole.class_sizes[1]
+    assert bounded.preprocessing == whole.preprocessing
+    classes = bounded.examples(MODEL_INPUTS).groupBy("label").agg(F.count("*"), F.sum("weight"))
+    assert sorted(classes.collect()) == [(0, 200 - frauds, pytest.approx(100)), (1, frauds, pytest.approx(100))]
+    assert TrainingSet.prepare(train.repartition(3), max_rows=200).rows.collect() == bounded.rows.collect()
+
+
+def test_a_tenth_of_the_rows_keeps_the_quality_on_hundreds_of_frauds(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(preprocessing, "LARGE_TRAINING_ROWS", 0)
+    larger_sample = str(Path(sample_dir).with_name("sf0.1"))
+    rows = training.train_forest(spark, larger_sample, str(tmp_path), ForestSettings(max_training_rows=4200)).collect()
+    assert sum(row.transactions for row in rows) == 70_000
+    for row in rows:
+        assert row.trees == 400 and row.frauds >= 200 and row.roc_auc >= 0.95 and row.average_precision >= 0.75
+
+
+def test_a_forest_with_other_settings_is_not_shared_as_the_standard_one(spark, awkward_dir):
+    training.train_forest(spark, awkward_dir, settings=ForestSettings(trees=2))
+    assert not Releases(spark, training.default_model_dir(spark, awkward_dir)).exists()
+
+
 def test_donors_are_a_permutation_without_fixed_points(spark):
     rows = spark.range(5000).selectExpr("id AS txn_id", "array(id) AS inputs")
     pairs = dict(inspection.pair_with_donors(rows, 5000, repeats=1, seed=1).selectExpr("txn_id", "donor[0]").collect())

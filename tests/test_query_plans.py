@@ -5,8 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from fraudsieve.plans import dashboards, evaluation, investigation, preparation
+from fraudsieve.functions.barrier import compiled_in_pieces, evaluated_once
+from fraudsieve.operators import ordering
+from fraudsieve.plans import dashboards, evaluation, history, investigation, preparation
+from fraudsieve.sources.scratch import checkpoint
 
 
 def plan_of(df) -> str:
@@ -43,3 +47,42 @@ def test_top_alerts_does_not_sort_the_queue(spark, awkward_dir):
 def test_each_task_keeps_only_its_best_rows_of_a_day(spark, awkward_dir):
     plan = plan_of(investigation.daily_review_queue(spark, awkward_dir))
     assert re.search(r"WindowGroupLimit\n.*\nArguments: .*_salt.* 100, Partial", plan)
+
+
+def checkpointed_by(module, monkeypatch) -> list:
+    """Collects the plan and the result of everything that a module checkpoints."""
+    seen = []
+
+    def note(df):
+        seen.append((plan_of(df), checkpoint(df)))
+        return seen[-1][1]
+
+    monkeypatch.setattr(module, "checkpoint", note)
+    return seen
+
+
+def test_running_totals_shuffle_once_and_cut_a_hot_key_evenly(spark, monkeypatch):
+    seen = checkpointed_by(ordering, monkeypatch)
+    rows = spark.range(20_000).selectExpr("id", "if(id % 3 = 0, id, 777) AS key")
+    running = ordering.with_running(rows, ["key"], ["id"], sums={"sum": "id"})
+    ((plan, slices),) = seen
+    assert len(re.findall(r"\) Exchange", plan)) == 1
+    assert max(size for _, size in slices.groupBy(ordering.SLICE).count().collect()) < 7000
+    assert running.agg(F.max("sum")).first()[0] == 777 + sum(number for number in range(20_000) if number % 3)
+
+
+def test_triaging_the_test_split_reads_the_score_log_once(spark, awkward_dir, monkeypatch):
+    seen = checkpointed_by(history, monkeypatch)
+    scored = history.History(spark, awkward_dir).triaged_test().scored
+    assert len(re.findall(r"ReadSchema: .*score_id", "".join(plan for plan, _ in seen) + plan_of(scored))) == 1
+
+
+def test_barriers_still_steer_the_optimizer(spark):
+    def is_fused(value) -> bool:
+        return bool(re.search(r"\) Project \[codegen id", plan_of(spark.range(9).select(value))))
+
+    def evaluations(value) -> int:
+        return plan_of(spark.range(9).select(value.alias("x")).where("x > 0 AND x < 5")).count("SIN(")
+
+    assert is_fused(F.sin("id")) and not is_fused(compiled_in_pieces(F.sin("id")))
+    assert evaluations(F.sin("id")) > evaluations(evaluated_once(F.sin("id"))) == 1

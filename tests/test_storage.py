@@ -11,33 +11,17 @@ from types import SimpleNamespace
 import pytest
 
 from fraudsieve.operators.features import Cutoffs
+from fraudsieve.operators.split import StratifiedSplit
 from fraudsieve.plans import dashboards, investigation, preparation, sql_monitoring, upkeep
 from fraudsieve.plans.history import History
 from fraudsieve.schema import MODEL_INPUTS
 from fraudsieve.session import small_table
-from fraudsieve.sources import scratch
-from fraudsieve.sources.commits import CommitLog, Releases
+from fraudsieve.sources import scratch, tables
+from fraudsieve.sources.commits import Releases
 from fraudsieve.sources.keyed_table import REMOVED, KeyedTable
-from fraudsieve.sources.tables import export_csv
 from tests import made_up
 from tests.comparison import assert_same, csv_rows, expected
-
-
-class Stopped(Exception):
-    """Stands in for the process being killed."""
-
-
-def stop_before_commit(monkeypatch, number: int) -> None:
-    """Let the data of one write be stored, but stop before it is committed."""
-    record = CommitLog.record
-
-    def record_or_stop(log, commit):
-        if commit.number == number:
-            monkeypatch.setattr(CommitLog, "record", record)
-            raise Stopped
-        record(log, commit)
-
-    monkeypatch.setattr(CommitLog, "record", record_or_stop)
+from tests.faults import Stopped, stop_before_commit
 
 
 def test_keyed_table_follows_a_dict_and_removes_only_its_own_parts(spark, tmp_path):
@@ -82,10 +66,10 @@ def test_batched_jobs_resume_with_other_batch_cuts(spark, awkward_dir, tmp_path,
 
 
 def test_verdicts_may_come_newest_first_and_again(spark, awkward_dir, tmp_path):
-    tables = made_up.awkward_tables()
-    newest_first = sorted(tables["label_updates"], key=lambda row: row["reported_at"], reverse=True)
+    rows = made_up.awkward_tables()
+    newest_first = sorted(rows["label_updates"], key=lambda row: row["reported_at"], reverse=True)
     for name, updates in [("new", newest_first[:150]), ("old", newest_first[150:]), ("again", newest_first[100:200])]:
-        delivery = made_up.data_folder(tmp_path / name, transactions=tables["transactions"], label_updates=updates)
+        delivery = made_up.data_folder(tmp_path / name, transactions=rows["transactions"], label_updates=updates)
         merged = upkeep.merge_label_updates(spark, delivery, str(tmp_path / "labels"))
     assert_same(merged, expected("merge_label_updates", awkward_dir))
 
@@ -107,7 +91,7 @@ def test_a_failed_release_leaves_the_earlier_one_current(spark, tmp_path):
 def test_csv_values_read_back_unchanged(spark, tmp_path):
     rows = [(1, 0.1 + 0.2, 'a, "b" | c'), (2**62, -1e-300, ""), (None, None, None)]
     table = small_table(spark, rows, "id bigint, value double, text string")
-    exported = export_csv({"full": table, "empty": table.where("id < 0")}, str(tmp_path))
+    exported = tables.export_csv({"full": table, "empty": table.where("id < 0")}, str(tmp_path))
     assert set(exported["full"].collect()) == set(rows)
     assert exported["empty"].collect() == []
     assert [part.read_text() for part in (tmp_path / "empty").glob("*.csv")] == ["id,value,text\n"]
@@ -148,6 +132,34 @@ def test_the_published_table_replaces_an_earlier_one(spark, awkward_dir, tmp_pat
     assert spark.table("published").count() == expected("scored_transactions", awkward_dir).num_rows
 
 
+def test_a_stopped_report_leaves_the_catalog_on_committed_data(spark, awkward_dir, empty_dir, tmp_path, monkeypatch):
+    def report(data_dir: str) -> None:
+        sql_monitoring.sql_monitoring_report(spark, data_dir, str(tmp_path), table="guarded")
+
+    def publish_only_the_first_slot(spark, name: str, path: str, publish=tables.publish_table) -> None:
+        if "slot-b" in path:
+            raise Stopped
+        publish(spark, name, path)
+
+    report(empty_dir)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(tables, "publish_table", publish_only_the_first_slot)
+        report(empty_dir)
+    stop_before_commit(monkeypatch, 3)
+    with pytest.raises(Stopped):
+        report(awkward_dir)
+    assert spark.table("guarded").count() == 0
+    assert all(Releases(spark, str(tmp_path)).current() in file for file in spark.table("guarded").inputFiles())
+
+
+def test_report_jobs_take_a_saved_split_and_cutoffs(spark, awkward_dir, tmp_path, monkeypatch):
+    preparation.build_feature_table(spark, awkward_dir, str(tmp_path))
+    for fitted in (Cutoffs, StratifiedSplit):
+        monkeypatch.setattr(fitted, "fit", lambda _: pytest.fail("fitted again"))
+    for job in (investigation.scored_transactions, sql_monitoring.sql_monitoring_report, dashboards.export_tables):
+        assert_same(job(spark, awkward_dir, cutoffs_dir=str(tmp_path)), expected(job.__name__, awkward_dir))
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     def session(master: str, settings: dict):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -27,7 +29,7 @@ STREAMS = {
     "stream_rule_alerts": (RuleAlerts, ["live_transactions"], lambda history: [history.cutoffs]),
     "stream_hourly_monitor": (HourlyMonitor, ["live_transactions"], lambda history: [history.cutoffs]),
     "stream_alert_queue": (LiveQueue, ["transactions", "score_log"], lambda history: []),
-    "stream_label_feedback": (LabelFeedback, ["label_updates"], lambda history: [history.scored()]),
+    "stream_label_feedback": (LabelFeedback, ["label_updates"], lambda history: [history.data_dir]),
     "stream_micro_bursts": (MicroBursts, ["transactions"], lambda history: [history.cutoffs]),
 }
 
@@ -52,9 +54,11 @@ def stop_after_each_write_of_batch(monkeypatch, batch_id: int) -> set[str]:
     stopped = set()
 
     def stopping(write):
-        def write_then_stop(table, rows, position):
+        def write_then_stop(table, rows, position=None):
             write(table, rows, position)
-            if position == batch_id and table._folder not in stopped:
+            # Tables that don't go by batch ids are stopped at their first write from within the stream.
+            in_stream = threading.current_thread() is not threading.main_thread()
+            if in_stream and (position is None or position >= batch_id) and table._folder not in stopped:
                 stopped.add(table._folder)
                 raise RuntimeError("stopped by the test")
 
