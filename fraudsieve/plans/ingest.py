@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fraudsieve.operators import validation
 from fraudsieve.operators.columns import InputColumn, assign_roles
 from fraudsieve.operators.features import add_file_features
+from fraudsieve.operators.joins import join_lookup
 from fraudsieve.operators.validation import STANDARD_LAYOUT, Layout
 from fraudsieve.plans.history import History
 from fraudsieve.schema import AMOUNT_FLAGS
@@ -41,28 +42,47 @@ def load_files(
 ) -> Delivery:
     """Validate and store a CSV file, a folder of them, or a table of their lines. Every file is loaded or refused.
 
-    A rerun replaces the earlier load as a whole, so no line is ever stored twice. Files keep the
-    numbers they were first given, and so payments keep their ids when more files arrive.
+    A rerun replaces the earlier load as a whole, so no line is ever stored twice, but it parses only new
+    and changed files. Files keep the numbers they were first given, and so payments keep their ids.
     """
     if not isinstance(source, str):
-        return _load_lines(spark, source, None, output_dir, layout)
+        return _load_lines(spark, source, output_dir, layout)
+    listing, unchanged = _as_read_with(list_delivered(spark, source), layout), None
+    releases = Releases(spark, output_dir)
+    if releases.exists() and "version" in (earlier := spark.read.parquet(f"{releases.current()}/files")).columns:
+        unchanged = earlier.join(listing, ["file_name", "version"], "left_semi")
+        listing = listing.join(unchanged, "file_name", "left_anti")
     with work_folder(spark, "lines") as work_dir:
-        return _load_lines(spark, read_lines(spark, source, work_dir), source, output_dir, layout)
+        return _load_lines(spark, read_lines(spark, source, work_dir, listing), output_dir, layout, listing, unchanged)
 
 
 def load_own_files(
     spark: SparkSession, path: str, output_dir: str, null_tokens: Sequence[str], ignore: Collection[str]
 ) -> tuple[Delivery, list[InputColumn]]:
     """:func:`load_files` with all the numeric columns that the files turn out to have, and the role of each column."""
+    delivered = list_delivered(spark, path)
     with work_folder(spark, "lines") as work_dir:
-        lines = read_lines(spark, path, work_dir)
+        lines = read_lines(spark, path, work_dir, delivered)
         if not (columns := assign_roles(validation.numeric_names(lines, null_tokens), ignore)):
             raise ValueError(f"No file in {path} has a header with an Amount and a Class column and no repeated name")
         layout = Layout({column.delivered: column.name for column in columns if column.name}, null_tokens)
-        return _load_lines(spark, lines, path, output_dir, layout), columns
+        return _load_lines(spark, lines, output_dir, layout, _as_read_with(delivered, layout)), columns
+
 
+def _as_read_with(listing: DataFrame, layout: Layout) -> DataFrame:
+    """Under another layout the same file gives other rows, so it counts as another version."""
+    return listing.withColumn("version", F.concat_ws(" ", "version", F.md5(F.lit(repr(layout)))))
 
-def _load_lines(spark: SparkSession, lines: DataFrame, path: str | None, output_dir: str, layout: Layout) -> Delivery:
+
+def _load_lines(
+    spark: SparkSession,
+    lines: DataFrame,
+    output_dir: str,
+    layout: Layout,
+    listing: DataFrame | None = None,
+    unchanged: DataFrame | None = None,
+) -> Delivery:
+    """Store the ``lines`` that were read from the files of the ``listing``, and carry over the ``unchanged`` files."""
     releases = Releases(spark, output_dir)
     if releases.exists():
         known = spark.read.schema(_FILE_NUMBERS).parquet(f"{releases.current()}/file_numbers")
@@ -71,18 +91,24 @@ def _load_lines(spark: SparkSession, lines: DataFrame, path: str | None, output_
 
     with releases.replacing() as folder:
         inspected = validation.inspect_files(lines, layout)
-        if path:
-            unread = list_delivered(spark, path).join(inspected, "file_name", "left_anti")
-            inspected = inspected.unionByName(unread, allowMissingColumns=True)
+        if listing is not None:
+            read = listing.withColumnRenamed("status", "if_unread").join(inspected, "file_name", "left")
+            unread = read.where("status IS NULL").selectExpr("file_name", "if_unread AS verdict")
+            inspected = read.withColumn("status", F.coalesce("status", "if_unread")).drop("if_unread")
         numbers = write_table(validation.number_files(inspected, known), f"{folder}/file_numbers")
-        files = write_table(inspected.join(numbers, "file_name"), f"{folder}/files")
+        files = inspected.join(numbers, "file_name")
+        files = write_table(files if unchanged is None else files.unionByName(unchanged), f"{folder}/files")
         checked = validation.check_lines(lines, files, layout)
         if "txn_id" not in layout.targets:
             checked = checked.withColumn("txn_id", validation.payment_id())
-        if path:
-            checked = checked.unionByName(unread.withColumnRenamed("status", "verdict"), allowMissingColumns=True)
+        if listing is not None:
+            checked = checked.unionByName(unread, allowMissingColumns=True)
+        outcomes = _by_outcome(checked, layout)
+        if unchanged is not None:
+            earlier = spark.read.schema(outcomes.schema).parquet(f"{releases.current()}/lines")
+            outcomes = outcomes.unionByName(join_lookup(earlier, unchanged[["file_name"]], ["file_name"], "line_no"))
         # Both outcomes are partitions of one write, so that each line is parsed once.
-        stored = write_table(_by_outcome(checked, layout), f"{folder}/lines", "outcome")
+        stored = write_table(outcomes, f"{folder}/lines", "outcome")
     return Delivery(
         stored.where("outcome = 'accepted'").drop("reason", "line_text", "outcome"),
         stored.where("outcome = 'quarantined'").select("file_name", "line_no", "reason", "line_text"),

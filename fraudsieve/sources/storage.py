@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -53,13 +53,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(target)]
 
 
-def file_names(spark: SparkSession, path: str) -> Iterator[str]:
-    """Every file below a folder, hidden and empty ones too, by its path from there; a lone file by its name."""
+class File(NamedTuple):
+    """A file's path below the listed folder, its size in bytes, and when it was last written."""
+
+    name: str
+    size: int
+    modified: int
+
+
+def list_files(spark: SparkSession, path: str) -> Iterator[File]:
+    """Every file below a folder, hidden and empty ones too. A lone file goes by its own name."""
     file_system, target = _resolve(spark, path)
     top = file_system.makeQualified(target).toUri().getPath().rstrip("/")
     files = file_system.listFiles(target, True)
     while files.hasNext():
-        yield files.next().getPath().toUri().getPath()[len(top) + 1 :] or target.getName()
+        status = files.next()
+        name = status.getPath().toUri().getPath()[len(top) + 1 :] or target.getName()
+        yield File(name, status.getLen(), status.getModificationTime())
 
 
 def is_hidden(file_name: str) -> bool:
@@ -73,7 +83,7 @@ def is_hidden(file_name: str) -> bool:
 def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
     """How a lone file, or some data file below a folder, begins; empty if there is none."""
     if not is_file(spark, path):
-        if (name := next((name for name in file_names(spark, path) if not is_hidden(name)), None)) is None:
+        if (name := next((file.name for file in list_files(spark, path) if not is_hidden(file.name)), None)) is None:
             return b""
         path = f"{path}/{name}"
     file_system, target = _resolve(spark, path)

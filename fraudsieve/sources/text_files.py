@@ -13,23 +13,27 @@ from fraudsieve.sources.tables import write_table
 
 
 def list_delivered(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` of every file at or below a path, with the ``status`` that it gets if it yields no line.
+    """Every ``file_name`` at or below a path, its ``version``, and the ``status`` that it gets if it yields no line.
 
     Spark reads no file whose name marks it as hidden. Only the success marker of Spark's own writers is no delivery.
     """
-    names = (name for name in storage.file_names(spark, path) if name.rpartition("/")[2] != "_SUCCESS")
-    rows = [(name, "hidden_name" if storage.is_hidden(name) else "empty_file") for name in names]
-    return small_table(spark, rows, "file_name string, status string")
+    rows = [
+        (name, f"{size} {modified}", "hidden_name" if storage.is_hidden(name) else "empty_file")
+        for name, size, modified in storage.list_files(spark, storage.require(spark, path))
+        if name.rpartition("/")[2] != "_SUCCESS"
+    ]
+    return small_table(spark, rows, "file_name string, version string, status string")
 
 
-def read_lines(spark: SparkSession, path: str, work_dir: str) -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of a file, or of all files in and below a folder.
+def read_lines(spark: SparkSession, path: str, work_dir: str, files: DataFrame | None = None) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line_text`` of a file, or of the ``files`` of a folder, by default all.
 
     Long files are read in blocks by many tasks. A line's number is its place in its block plus
     the lines of the file's earlier blocks. The text is stored in ``work_dir`` on the way, so that
     counting and numbering see the same blocks.
     """
-    if all(map(storage.is_hidden, storage.file_names(spark, storage.require(spark, path)))):
+    listed = (list_delivered(spark, path) if files is None else files).select("file_name").toArrow()[0].to_pylist()
+    if not (names := [name for name in listed if not storage.is_hidden(name)]):
         return small_table(spark, [], TABLE_SCHEMAS["txn_file_lines"])
     parents = storage.depth(spark, path) - storage.is_file(spark, path)
     # The path is a URI, in which a plus sign stands for itself rather than for a space.
@@ -40,7 +44,8 @@ def read_lines(spark: SparkSession, path: str, work_dir: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line_text"),
     )
-    text = write_table(text, f"{work_dir}/text")
+    # A filter on names alone is applied to the listing, so the other files are never opened.
+    text = write_table(text.where(F.col("file_name").isin(names)), f"{work_dir}/text")
 
     blocks = text.groupBy("file_name", "block").agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
     lines_through = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))

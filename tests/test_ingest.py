@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import gzip
 import io
+import os
 import random
 from collections import Counter
 
@@ -99,6 +100,21 @@ def test_a_folder_is_loaded_once_and_keeps_its_ids(spark, inbox, tmp_path):
     assert len(again) == len({row.txn_id for row in again}) == len(ids) + 1
 
 
+def test_a_rerun_parses_only_new_and_changed_files(spark, tmp_path):
+    def amounts_after(**files: str) -> list[float]:
+        for name, text in files.items():
+            (tmp_path / "in" / name).write_text(f"Amount,Class\n{text}\n")
+            os.utime(tmp_path / "in" / name, (1000, 1000))
+        delivery = load_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        assert delivery.quarantine.count() == 1
+        return sorted(row.amount for row in delivery.payments.collect())
+
+    (tmp_path / "in").mkdir()
+    assert amounts_after(a="1,0\nbad", b="2,0") == [1, 2]
+    # With its size and date kept, the first file passes for unchanged, which shows that it isn't read.
+    assert amounts_after(a="9,0\nbad", b="20,0", c="3,1") == [1, 3, 20]
+
+
 def test_every_file_of_a_folder_is_loaded_or_refused_by_name(spark, tmp_path):
     statuses = {"a.csv": "accepted", "_b.csv": "hidden_name", ".old/c.csv": "hidden_name", "empty.csv": "empty_file"}
     (tmp_path / "in" / ".old").mkdir(parents=True)
