@@ -23,6 +23,7 @@ from fraudsieve.sources.tables import table_path
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 _RECORD_HEADER_BYTES = 16
+_SMALL_FILE_BYTES = 2**27
 
 # What nearest_embeddings returns, as plain DuckDB SQL.
 NEAREST_EMBEDDINGS_SQL = """
@@ -43,10 +44,11 @@ QUALIFY rank <= 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A table of the data folder. A lone file, which one task would read, is dealt out to all cores."""
+    """A table of the data folder. A lone small file, which one task would read, is dealt out to all cores."""
     path = table_path(spark, data_dir, name)
-    table = spark.read.parquet(path)
-    return table.repartition(spark.sparkContext.defaultParallelism) if storage.is_file(spark, path) else table
+    if storage.is_file(spark, path) and next(storage.list_files(spark, path)).size < _SMALL_FILE_BYTES:
+        return spark.read.parquet(path).repartition(spark.sparkContext.defaultParallelism)
+    return spark.read.parquet(path)
 
 
 def standard_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
