@@ -2,11 +2,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last
 return the columns of ``docs``, which must include ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``.
-Further columns pass through unchanged, whatever their names, and an empty table stays empty.
+Further columns pass through unchanged, whatever their names; only the last stage replaces those named like its
+results. An empty table stays empty.
 """
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 from functools import wraps
 
@@ -21,6 +23,7 @@ from fraudsieve.llm.mixing import apply_mix
 from fraudsieve.llm.pii import mask_personal_data
 from fraudsieve.llm.queries import read_corpus_table, standard_mix, standard_vocabulary
 from fraudsieve.llm.simhash import drop_near_duplicates
+from fraudsieve.session import build_session
 from fraudsieve.sources.scratch import new_folder
 from fraudsieve.sources.storage import OwnFolders
 
@@ -90,3 +93,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = stored(stage(spark, docs, sf_dir), folder)
         own.remove_all_but({folder})
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="a new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
