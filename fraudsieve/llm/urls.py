@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.barrier import evaluated_once
@@ -72,28 +72,26 @@ def _features(host: Column, path: Column, buckets: int) -> Column:
     return F.array_distinct(F.concat(of_part("host", host), of_part("path", path)))
 
 
-def _log_odds(features: Column, weights: Sequence[float]) -> Column:
-    """The model's answer, with the feature vector scaled to length 1. The last weight is the intercept."""
-    table = F.from_json(F.lit(json.dumps(list(weights))), "array<double>")
-    total = F.aggregate(features, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
-    return total / F.sqrt(F.size(features)) + weights[-1]
+def _as_array(weights: Sequence[float]) -> Column:
+    return F.from_json(F.lit(json.dumps(list(weights))), "array<double>")
 
 
-def _summed_loss(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    """The log loss of all examples and its gradient, from one aggregate."""
-    intercept = len(weights) - 1
-    scored = examples.withColumn("log_odds", evaluated_once(_log_odds(F.col("features"), weights.tolist())))
-    terms = scored.selectExpr(
-        "1 / (1 + exp(-log_odds)) - label AS miss",
-        "greatest(log_odds, 0) + log1p(exp(-abs(log_odds))) - label * log_odds AS loss",
-        "1 / sqrt(size(features)) AS value",
-        f"explode(array_append(features, {intercept})) AS bucket",
+def _summed_loss(terms: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    """The log loss and its gradient over ``terms``: each ``example`` with its ``label`` and a ``value`` per bucket."""
+    # As data the weights stay out of the plan's text, which Spark keeps for every step.
+    one_row = terms.sparkSession.sql("VALUES (0)").select(_as_array(weights.tolist()).alias("weights"))
+    table = one_row.select(F.posexplode_outer("weights").alias("bucket", "weight"))
+    log_odds = F.sum(F.col("weight") * F.col("value")).over(Window.partitionBy("example"))
+    scored = terms.join(F.broadcast(table), "bucket").withColumn("log_odds", log_odds)
+    sums = scored.groupBy("bucket").agg(
+        F.expr("sum(value * (1 / (1 + exp(-log_odds)) - label))"),
+        F.expr("sum(greatest(log_odds, 0) + log1p(exp(-abs(log_odds))) - label * log_odds)"),
     )
-    sums = terms.groupBy("bucket").agg(F.expr(f"sum(miss * if(bucket = {intercept}, 1, value))"), F.sum("loss"))
     gradient, losses = np.zeros((2, len(weights)))
     for bucket, slope, loss in sums.collect():
         gradient[bucket], losses[bucket] = slope, loss
-    return losses[intercept], gradient
+    # The last bucket is the intercept, which every example has once.
+    return losses[-1], gradient
 
 
 def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, steps: int) -> np.ndarray:
@@ -128,9 +126,14 @@ class UrlModel:
     weights: tuple[float, ...]
 
     def block_probability(self, host: Column, path: Column) -> Column:
-        """How likely it is that a URL should be blocked."""
-        features = _features(host, path, len(self.weights) - 1)
-        return 1 / (1 + F.exp(-let(features, lambda found: _log_odds(found, self.weights))))
+        """How likely it is that a URL should be blocked. Its feature vector is scaled to length 1."""
+        table, intercept = _as_array(self.weights), self.weights[-1]
+
+        def log_odds(features: Column) -> Column:
+            total = F.aggregate(features, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
+            return total / F.sqrt(F.size(features)) + intercept
+
+        return 1 / (1 + F.exp(-let(_features(host, path, len(self.weights) - 1), log_odds)))
 
 
 def train_url_model(
@@ -140,7 +143,7 @@ def train_url_model(
     buckets: int = 2**15,
     penalty: float = 1e-5,
     steps: int = 25,
-    max_examples: int = 100_000,
+    max_examples: int = 50_000,
 ) -> UrlModel:
     """Learn from URLs labelled true or 1 (block) and false or 0 (allow), by minimizing the L2-penalised log loss.
 
@@ -150,15 +153,19 @@ def train_url_model(
     pairs = labelled.select(named(url_col).alias("url"), named(label_col).cast("double").alias("label"))
     chosen = pairs.dropna().distinct().orderBy(F.xxhash64("url"), "url", "label").limit(max_examples)
     features = _features(host_of(F.col("url")), path_of(F.col("url")), buckets)
-    with cached(chosen.select("label", features.alias("features"))) as examples:
-        count = max(1, examples.count())
+    examples = chosen.select(F.monotonically_increasing_id().alias("example"), "label", features.alias("features"))
+    terms = examples.withColumn("value", 1 / F.sqrt(F.size("features"))).select(
+        "example", "label", "value", F.explode(F.array_append("features", buckets)).alias("bucket")
+    )
+    with cached(terms.withColumn("value", F.expr(f"if(bucket = {buckets}, 1, value)"))) as terms:
+        count = max(1, terms.where(F.col("bucket") == buckets).count())
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
             # The examples are bounded, and in one partition a step needs no shuffle.
-            loss, gradient = _summed_loss(examples.coalesce(1), weights)
+            loss, gradient = _summed_loss(terms.coalesce(1), weights)
             return loss / count + penalty / 2 * (weights @ weights), gradient / count + penalty * weights
 
-        return UrlModel(tuple(_minimize(objective, buckets + 1, steps).tolist()))
+        return UrlModel(tuple(_minimize(objective, buckets + 1, steps).round(4).tolist()))
 
 
 def _longest_rule(host: Column, path: Column, rules: Iterable[UrlRule]) -> Column:
