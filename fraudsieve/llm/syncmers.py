@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from fraudsieve.llm.expressions import let, record, text_of
 from fraudsieve.llm.frames import with_fields
 
+# A long text is searched so many positions at a time, which bounds the working arrays and changes no anchor.
+SLAB_BYTES = 2**14
+
 # An edge s-mer is compared with this many of the others at a time.
 _STRIDE = 4
 
@@ -49,13 +52,20 @@ def anchors(text: Column, k: int = 24, s: int = 8) -> Column:
     if s < 1 or k - s < _STRIDE:
         raise ValueError(f"s must be at least 1, and k at least s + {_STRIDE}")
 
+    def in_slab(slab: Column, offset: Column) -> Column:
+        places, size = F.sequence(F.lit(1), F.length(slab) - (s - 1)), F.lit(k)
+        order = F.transform(places, lambda at: F.crc32(F.substring(slab, at, s)))
+        starts = let(order, lambda hashes: _syncmer_starts(hashes, k - s))
+        return F.transform(starts, lambda at: record(position=offset + at, hash=F.xxhash64(slab.substr(at + 1, size))))
+
     def of_bytes(raw: Column) -> Column:
-        def hashed(starts: Column) -> Column:
-            found = F.transform(starts, lambda at: record(position=at, hash=F.xxhash64(F.substring(raw, at + 1, k))))
-            return F.when(F.size(starts) > 0, found).otherwise(F.array(record(position=F.lit(0), hash=F.xxhash64(raw))))
+        def from_offset(offset: Column) -> Column:
+            return let(F.substring(raw, offset + 1, SLAB_BYTES + k - 1), lambda slab: in_slab(slab, offset))
 
-        order = F.transform(F.sequence(F.lit(1), F.length(raw) - (s - 1)), lambda at: F.crc32(F.substring(raw, at, s)))
-        return let(F.when(F.length(raw) >= k, let(order, lambda hashes: _syncmer_starts(hashes, k - s))), hashed)
+        offsets = F.when(F.length(raw) >= k, F.sequence(F.lit(0), F.length(raw) - k, F.lit(SLAB_BYTES)))
+        whole = F.array(record(position=F.lit(0), hash=F.xxhash64(raw)))
+        found = F.flatten(F.transform(offsets, from_offset))
+        return let(found, lambda some: F.when(F.size(some) > 0, some).otherwise(whole))
 
     return let(text.cast("binary"), of_bytes)
 

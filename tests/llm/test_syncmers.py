@@ -33,7 +33,8 @@ def compared(spark, pairs: list[tuple]) -> list:
 
 
 @pytest.mark.parametrize(("k", "s"), [(24, 8), (5, 1), (13, 4)])
-def test_anchors_follow_the_definition_at_every_length(spark, k, s):
+def test_anchors_follow_the_definition_at_every_length(spark, monkeypatch, k, s):
+    monkeypatch.setattr(syncmers, "SLAB_BYTES", 17)
     texts = [prose(1, 40, "bb")[:length] for length in range(80)]
     rows = syncmers.with_fingerprints(texts_table(spark, texts), k, s).collect()
     assert [row.anchors for row in rows] == [plain_anchors(text, k, s) for text in texts]
