@@ -69,7 +69,7 @@ def _urgency() -> list[Column]:
 def _queue_entries(triaged: DataFrame) -> DataFrame:
     columns = triaged.columns
     lead = [name for name in QUEUE_LEAD if name in columns]
-    rest = [name for name in columns if name not in (*lead, "txn_id")]
+    rest = [f"`{name}`" for name in columns if name not in (*lead, "txn_id")]
     return triaged.where("alert_flag = 1").selectExpr(*lead, *rest, "txn_id")
 
 

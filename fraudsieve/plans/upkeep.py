@@ -12,7 +12,7 @@ from fraudsieve.functions.clock import zoneless
 from fraudsieve.operators.latest import SCORE_ORDER, VERDICT_ORDER, current_verdicts, valid_scores
 from fraudsieve.operators.triage import route
 from fraudsieve.session import cached
-from fraudsieve.sources.deliveries import new_deliveries
+from fraudsieve.sources.deliveries import Deliveries
 from fraudsieve.sources.keyed_table import KeyedTable
 from fraudsieve.sources.payment_totals import PaymentTotals
 from fraudsieve.sources.scratch import new_folder
@@ -56,7 +56,7 @@ def upsert_current_scores(
     """
     folder = output_dir or new_folder(spark, "current-scores")
     table = score_table(spark, folder)
-    for delivery in new_deliveries(spark, data_dir, "score_log", folder):
+    for delivery in Deliveries(spark, data_dir, "score_log", folder).new_rows():
         with cached(valid_scores(delivery)) as entries:
             for batch in batches_in_order(entries, "scored_at", batches):
                 table.merge(batch)
@@ -119,9 +119,9 @@ def incremental_daily_summary(
     """
     folder = output_dir or new_folder(spark, "daily-summary")
     summary = PaymentTotals(spark, folder, _DAILY_TOTALS, ["day_no", "risk_band"], _daily_contributions)
-    for delivery in new_deliveries(spark, data_dir, "score_log", folder):
+    for delivery in Deliveries(spark, data_dir, "score_log", folder).new_rows():
         summary.add_scores(delivery)
-    for delivery in new_deliveries(spark, data_dir, "transactions", folder):
+    for delivery in Deliveries(spark, data_dir, "transactions", folder).new_rows():
         with cached(delivery.select("txn_id", "received_at", "time_sec", "class_label")) as payments:
             for batch in batches_in_order(payments, "received_at", batches):
                 summary.add_payments(batch)

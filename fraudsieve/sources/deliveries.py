@@ -16,20 +16,27 @@ FILES_AT_ONCE = 5000
 _FILES = "modified bigint, path string, size bigint"
 
 
-def new_deliveries(spark: SparkSession, data_dir: str, name: str, folder: str) -> Iterator[DataFrame]:
-    """The rows of a table's new and rewritten files, oldest files first and a bounded number at a time.
-
-    Files are noted in ``folder`` only when the caller comes back for more. After a stop they come
-    again, so taking the same rows twice must do no harm. Nothing depends on timestamps in the rows.
-    """
-    taken = KeyedTable(spark, f"{folder}/taken/{name}", _FILES, key=["path"])
-    listing = spark.read.load(table_path(spark, data_dir, name), "binaryFile", recursiveFileLookup=True).selectExpr(
-        "unix_millis(modificationTime) AS modified", "_metadata.file_path AS path", "length AS size"
-    )
-    # Opened after the listing, so that it knows every listed file.
-    table = read_table(spark, data_dir, name)
-    while files := listing.subtract(taken.read()).orderBy("modified", "path").take(FILES_AT_ONCE):
-        yield table.where(F.col("_metadata.file_path").isin([file.path for file in files]))
-        taken.merge(small_table(spark, files, _FILES))
-        if len(files) < FILES_AT_ONCE:
-            return
+class Deliveries:
+    """One input table, and a record in a job's ``folder`` of which of its files the job has taken."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str, folder: str):
+        self._spark, self._data_dir, self._name = spark, data_dir, name
+        self._taken = KeyedTable(spark, f"{folder}/taken/{name}", _FILES, key=["path"])
+
+    def new_rows(self) -> Iterator[DataFrame]:
+        """The rows of new and rewritten files, oldest files first and a bounded number at a time.
+
+        Files are noted as taken only when the caller comes back for more. After a stop they come
+        again, so taking the same rows twice must do no harm. Nothing depends on timestamps in the rows.
+        """
+        path = table_path(self._spark, self._data_dir, self._name)
+        listing = self._spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(
+            "unix_millis(modificationTime) AS modified", "_metadata.file_path AS path", "length AS size"
+        )
+        # Opened after the listing, so that it knows every listed file.
+        table = read_table(self._spark, self._data_dir, self._name)
+        while files := listing.subtract(self._taken.read()).orderBy("modified", "path").take(FILES_AT_ONCE):
+            yield table.where(F.col("_metadata.file_path").isin([file.path for file in files]))
+            self._taken.merge(small_table(self._spark, files, _FILES))
+            if len(files) < FILES_AT_ONCE:
+                return

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraudsieve.functions.triage import flag, risk_band
 from fraudsieve.operators.latest import VERDICT_ORDER
-from fraudsieve.sources.deliveries import new_deliveries
+from fraudsieve.sources.deliveries import Deliveries
 from fraudsieve.sources.payment_totals import PaymentTotals
 from fraudsieve.sources.scratch import new_folder
 from fraudsieve.sources.tables import read_feed
@@ -36,7 +36,8 @@ class LabelFeedback(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, data_dir: str):
         super().__init__(spark, folder)
-        self._data_dir = data_dir
+        self._payments = Deliveries(spark, data_dir, "transactions", folder)
+        self._scores = Deliveries(spark, data_dir, "score_log", folder)
         self._bands = PaymentTotals(spark, folder, _BANDS, ["risk_band"], _reviews)
 
     def prepare(self, label_updates: DataFrame) -> DataFrame:
@@ -51,9 +52,10 @@ class LabelFeedback(StreamJob):
         self._bands.add_verdicts(batch)
 
     def _restate(self) -> None:
-        for name, add in {"transactions": self._bands.add_payments, "score_log": self._bands.add_scores}.items():
-            for rows in new_deliveries(self.spark, self._data_dir, name, self.folder):
-                add(rows)
+        for payments in self._payments.new_rows():
+            self._bands.add_payments(payments)
+        for scores in self._scores.new_rows():
+            self._bands.add_scores(scores)
 
     def result(self) -> DataFrame:
         bands = self._bands.read().where("reviewed > 0")

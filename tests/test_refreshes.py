@@ -73,7 +73,7 @@ def test_a_stop_between_facts_and_totals_is_made_good(spark, awkward_dir, tmp_pa
 
 def test_only_new_and_rewritten_files_are_delivered(spark, tmp_path, monkeypatch):
     def delivered() -> list[set[int]]:
-        portions = deliveries.new_deliveries(spark, str(tmp_path), "score_log", str(tmp_path / "out"))
+        portions = deliveries.Deliveries(spark, str(tmp_path), "score_log", str(tmp_path / "out")).new_rows()
         return [{row.txn_id for row in rows.collect()} for rows in portions]
 
     monkeypatch.setattr(deliveries, "FILES_AT_ONCE", 2)
