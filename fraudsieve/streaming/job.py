@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fraudsieve.operators.features import Cutoffs
+from fraudsieve.session import by_default
 from fraudsieve.sources.commits import Releases
 
 # State that grows with the number of payments belongs on disk, not on the executors' heap.
@@ -57,7 +57,8 @@ class StreamJob(ABC):
             .foreachBatch(self.store)
             .option("checkpointLocation", f"{self.folder}/progress")
         )
-        with _state_on_disk(self.spark):
+        # A query copies its settings when it starts.
+        with by_default(self.spark, _STATE_DEFAULTS):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, *feeds: DataFrame) -> DataFrame:
@@ -66,19 +67,6 @@ class StreamJob(ABC):
         return self.result()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state defaults that the session doesn't set. A query copies its settings when it starts."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def frozen_cutoffs(spark: SparkSession, folder: str, fit: Callable[[], Cutoffs]) -> Cutoffs:
     """The cutoffs of the stream in ``folder``: fitted and saved before its first start, and never again."""
     saved = Releases(spark, f"{folder}/cutoffs")
