@@ -44,7 +44,9 @@ def row_digest(df: DataFrame) -> Column:
 def one_per_key(df: DataFrame, key: str) -> DataFrame:
     """One row of each key, the same in every run. Tasks thin out their own repeats before the shuffle."""
     place = unused_name("_place", df)
-    ranked = df.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(row_digest(df))))
+    # Stored keys have nullable fields. Given the same type here, a join with them reuses this shuffle.
+    typed = df.withColumn(key, F.col(key).cast(df.schema[key].dataType.simpleString()))
+    ranked = typed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(row_digest(df))))
     return ranked.where(F.col(place) == 1).drop(place)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import string
 from collections import Counter
 from itertools import combinations
@@ -16,6 +17,7 @@ from fraudsieve.llm.components import connected_components
 from fraudsieve.operators import joins
 from fraudsieve.session import small_table
 from tests.llm.corpus import assert_clashing_columns_survive, odd_rows, sample_rows, words_of
+from tests.test_query_plans import plan_of
 
 UNSIGNED = 2**64 - 1
 
@@ -83,6 +85,7 @@ def test_one_row_of_each_group_stays(odd_docs, no_docs):
     wanted = {(doc_id, value) for doc_id, value, component in plain_groups(odd_rows()) if doc_id == component}
     assert Counter((row.doc_id, plain_fingerprint(row.text)) for row in rows) == Counter(wanted)
     assert kept.columns == odd_docs.columns
+    assert len(re.findall(r"\) Exchange\nInput .*text#", plan_of(kept.select("*")))) == 1
     assert_clashing_columns_survive(rows)
     assert simhash.drop_near_duplicates(no_docs).collect() == []
 
