@@ -6,10 +6,21 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 
 _ROWS_AT_ONCE = 4096
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 8 MB at a time, unless it sets a size itself.
+
+    Whole texts fill Spark's default of 64 MB, which each task then holds several times over outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
 
 
 def portions(items: Iterable[Item], limit: int, size: Callable[[Item], int] = len) -> Iterator[list[Item]]:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from fraudsieve.functions.names import named
-from fraudsieve.llm.batches import portions, values
+from fraudsieve.llm.batches import portions, use_small_batches, values
 from fraudsieve.llm.expressions import valid_text_of
 from fraudsieve.llm.frames import with_fields
 
@@ -225,6 +225,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", roun
                 fields = {"token_ids": ids, "decoded": _texts_of(ids, vocabulary)} if round_trip else {"token_ids": ids}
                 yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
+    use_small_batches(docs.sparkSession)
     encoded = with_fields(docs, encode_texts(valid_text_of(text_col)))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
@@ -240,4 +241,5 @@ def decode(df: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") ->
     def decode_ids(id_lists: pa.Array) -> pa.Array:
         return _texts_of(id_lists, vocabulary)
 
+    use_small_batches(df.sparkSession)
     return df.withColumn("decoded", decode_ids(F.coalesce(named(ids_col).cast("array<bigint>"), F.array())))

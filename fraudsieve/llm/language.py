@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve.functions.barrier import evaluated_once
 from fraudsieve.functions.names import named
-from fraudsieve.llm.batches import values
+from fraudsieve.llm.batches import use_small_batches, values
 from fraudsieve.llm.expressions import valid_text_of
 from fraudsieve.llm.frames import with_fields
 from fraudsieve.operators.ordering import first_rows_per_group
@@ -221,6 +221,7 @@ def identify_languages(
     or has no letter is ``und`` with score 0, and rejected. A model that knows no language calls every
     text ``und``, and rejects only those without a letter.
     """
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((asdict(model), _character_kinds()))
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")

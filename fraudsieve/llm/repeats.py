@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudsieve.llm.batches import portions, rows, values
+from fraudsieve.llm.batches import portions, rows, use_small_batches, values
 from fraudsieve.llm.expressions import let, record, text_of
 from fraudsieve.llm.frames import row_key, stored, with_spans
 from fraudsieve.llm.run_index import RunIndex, words_at
@@ -205,6 +205,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, id_col: str = "doc_id"
     """
     if not MIN_WINDOW <= min_bytes <= MAX_WINDOW:
         raise ValueError(f"min_bytes must be from {MIN_WINDOW} to {MAX_WINDOW}")
+    use_small_batches(docs.sparkSession)
     raw = text_of(text_col).cast("binary")
     key = row_key(id_col, raw)
     texts = docs.select(key.alias("key"), raw.alias("data"), F.lit(1).cast("bigint").alias("copies"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.names import unused_name
-from fraudsieve.llm.batches import values
+from fraudsieve.llm.batches import use_small_batches, values
 from fraudsieve.llm.components import connected_components
 from fraudsieve.llm.expressions import text_of
 from fraudsieve.llm.frames import one_per_key, row_key, stored
@@ -110,6 +110,7 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str
     """Every row's ``key`` and ``fingerprint``, and the key of the ``first`` row of its group."""
     if shingle_words < 1 or not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"shingle_words must be at least 1, and max_distance from 0 to {MAX_DISTANCE}")
+    use_small_batches(docs.sparkSession)
     text = text_of(text_col)
     rows = stored(docs.select(row_key(id_col, text), fingerprint(text, shingle_words)).toDF("key", "fingerprint"))
     precedence = F.struct(F.col("key.id").isNull().alias("no_id"), "key")
