@@ -11,11 +11,10 @@ from fraudsieve.functions.barrier import evaluated_once
 from fraudsieve.functions.names import named, unused_name
 from fraudsieve.llm.expressions import record
 from fraudsieve.operators.joins import join_lookup
+from fraudsieve.session import by_default
 from fraudsieve.sources.scratch import new_folder
 from fraudsieve.sources.tables import write_table
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def stored(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``df`` once into a new Parquet table below ``folder``, by default in the shared folder.
@@ -23,12 +22,8 @@ def stored(df: DataFrame, folder: str | None = None) -> DataFrame:
     The table outlives any executor, so Spark is told to free the shuffle files that led to it at once.
     """
     spark = df.sparkSession
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with by_default(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         return write_table(df, f"{folder}/{uuid.uuid4().hex[:12]}" if folder else new_folder(spark, "corpus"))
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
 
 
 def row_key(id_col: str, *content: Column) -> Column:
