@@ -72,7 +72,10 @@ def _variants(prints: DataFrame, max_distance: int) -> DataFrame:
         for start, end in pairwise(_BITS * number // segments for number in range(segments + 1))
         for wildcard in range(start, end)
     )
-    masked = prints.selectExpr("fingerprint", f"posexplode({_bit_patterns(kept)}) AS (wildcard, kept)")
+    # The table is about to grow 64-fold, so its few partitions would be far too large.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = prints.select("fingerprint").repartition(tasks, "fingerprint")
+    masked = dealt.selectExpr("fingerprint", f"posexplode({_bit_patterns(kept)}) AS (wildcard, kept)")
     return masked.selectExpr("wildcard", "fingerprint & kept AS signature", "fingerprint")
 
 
