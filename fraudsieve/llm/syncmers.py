@@ -8,13 +8,14 @@ in a row share an anchor.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudsieve.functions.barrier import evaluated_once
 from fraudsieve.llm.expressions import let, record, text_of
-from fraudsieve.llm.frames import with_fields
 
 # A long text is searched so many positions at a time, which bounds the working arrays and changes no anchor.
 SLAB_BYTES = 2**14
@@ -43,36 +44,44 @@ def _syncmer_starts(order: Column, last: int) -> Column:
     return let(let(_lowest_of_two(order, 1), lambda pairs: _lowest_of_two(pairs, 2)), chosen)
 
 
-def anchors(text: Column, k: int = 24, s: int = 8) -> Column:
-    """The closed syncmers of a text's UTF-8 bytes in text order, as structs of byte ``position`` and ``hash``.
-
-    S-mers are ordered by CRC-32, and a tie with an edge counts as lying at the edge. A text too short to hold
-    a syncmer, the empty one included, has one anchor at position 0 that hashes all of it.
-    """
+def _described(text: Column, k: int, s: int, describe: Callable[[Column, Column], Column], distinct: bool) -> Column:
+    """What ``describe`` makes of each syncmer's position and bytes, or of the whole text if it has none."""
     if s < 1 or k - s < _STRIDE:
         raise ValueError(f"s must be at least 1, and k at least s + {_STRIDE}")
 
     def in_slab(slab: Column, offset: Column) -> Column:
-        places, size = F.sequence(F.lit(1), F.length(slab) - (s - 1)), F.lit(k)
+        places = F.sequence(F.lit(1), F.length(slab) - (s - 1))
         order = F.transform(places, lambda at: F.crc32(F.substring(slab, at, s)))
         starts = let(order, lambda hashes: _syncmer_starts(hashes, k - s))
-        return F.transform(starts, lambda at: record(position=offset + at, hash=F.xxhash64(slab.substr(at + 1, size))))
+        found = F.transform(starts, lambda at: describe(offset + at, F.substring(slab, at + 1, k)))
+        return F.array_distinct(found) if distinct else found
 
     def of_bytes(raw: Column) -> Column:
         def from_offset(offset: Column) -> Column:
             return let(F.substring(raw, offset + 1, SLAB_BYTES + k - 1), lambda slab: in_slab(slab, offset))
 
         offsets = F.when(F.length(raw) >= k, F.sequence(F.lit(0), F.length(raw) - k, F.lit(SLAB_BYTES)))
-        whole = F.array(record(position=F.lit(0), hash=F.xxhash64(raw)))
         found = F.flatten(F.transform(offsets, from_offset))
-        return let(found, lambda some: F.when(F.size(some) > 0, some).otherwise(whole))
+        return let(found, lambda some: F.when(F.size(some) > 0, some).otherwise(F.array(describe(F.lit(0), raw))))
 
     return let(text.cast("binary"), of_bytes)
 
 
-def fingerprint(found: Column) -> Column:
-    """The sorted, distinct hashes of some :func:`anchors`."""
-    return F.sort_array(F.array_distinct(found["hash"]))
+def anchors(text: Column, k: int = 24, s: int = 8) -> Column:
+    """The closed syncmers of a text's UTF-8 bytes in text order, as structs of byte ``position`` and ``hash``.
+
+    S-mers are ordered by CRC-32, and a tie with an edge counts as lying at the edge. A text too short to hold
+    a syncmer, the empty one included, has one anchor at position 0 that hashes all of it.
+    """
+    return _described(text, k, s, lambda at, raw: record(position=at, hash=F.xxhash64(raw)), distinct=False)
+
+
+def fingerprint(text: Column, k: int = 24, s: int = 8) -> Column:
+    """The sorted, distinct hashes of a text's :func:`anchors`.
+
+    Repeats are dropped slab by slab, because in a run of one character every position is an anchor.
+    """
+    return F.sort_array(F.array_distinct(_described(text, k, s, lambda _, raw: F.xxhash64(raw), distinct=True)))
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -104,7 +113,9 @@ def matching_positions(left: Column, right: Column) -> Column:
 def with_fingerprints(docs: DataFrame, k: int = 24, s: int = 8, text_col: str = "text", prefix: str = "") -> DataFrame:
     """Add the whole text's ``anchors`` and ``fingerprint``, with ``prefix`` before both names. Null counts as empty.
 
-    Rows are independent, so repeated rows get equal results and nothing is shuffled.
+    Rows are independent, so repeated rows get equal results and nothing is shuffled. The anchors cost
+    nothing unless they are used.
     """
-    anchored = with_fields(docs, record(**{f"{prefix}anchors": anchors(text_of(text_col), k, s)}))
-    return anchored.withColumn(f"{prefix}fingerprint", fingerprint(F.col(f"{prefix}anchors")))
+    text = text_of(text_col)
+    printed = docs.withColumn(f"{prefix}fingerprint", evaluated_once(fingerprint(text, k, s)))
+    return printed.withColumn(f"{prefix}anchors", anchors(text, k, s))

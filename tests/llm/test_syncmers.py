@@ -50,6 +50,11 @@ def test_odd_rows_have_fingerprints(odd_docs, no_docs):
     assert syncmers.with_fingerprints(no_docs).collect() == []
 
 
+def test_a_long_run_of_one_character_has_one_hash(spark):
+    printed = syncmers.with_fingerprints(texts_table(spark, ["=" * 1_000_000]))
+    assert printed.select("fingerprint").first()[0] == [plain_anchors("=" * 24)[0][1]]
+
+
 def test_likeness_follows_the_shared_part(spark):
     text, other = prose(1, 900), prose(2, 900, "bb")
     edited = text[: 2 * len(text) // 3] + other[: len(text) // 3]
