@@ -23,13 +23,19 @@ from pyspark.sql import functions as F
 from fraudsieve.functions.names import named
 from fraudsieve.llm.batches import portions, rows
 
-_QUERY_TILE, _CANDIDATE_TILE = 256, 2048
+_QUERY_TILE, _FIRST_CANDIDATE_TILE, _CANDIDATE_TILE = 128, 512, 2048
+
+# A query's neighbours stay in memory with its block, and each takes the room of so many components.
+_VALUES_PER_RESULT = 7
+
+# Survivors are rescored in portions of about this many components.
+_VALUES_AT_ONCE = 2**15
 
 # Up to this many dimensions, sums of int8 products are exact in float32, for which numpy has a fast product.
 _EXACT_IN_FLOAT32 = 2**24 // 127**2
 
-# Added to each vector's quantisation error, relative to its length, to cover floating-point rounding.
-_ROUNDING = 1e-9
+# Added to each vector's quantisation error, relative to its length, to cover rounding in float32.
+_ROUNDING = 1e-6
 
 _FOUND = pa.schema({"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()})
 _FOUND_COLUMNS = "query_id bigint, rank int, vec_id bigint, score double"
@@ -59,40 +65,80 @@ def quantise(ids: np.ndarray, vectors: np.ndarray) -> Tile:
     return Tile(ids, vectors, codes.astype(np.int8), peak / 127, length, error)
 
 
+def _products(queries: Tile, candidates: Tile) -> np.ndarray:
+    wide = np.float32 if queries.codes.shape[1] <= _EXACT_IN_FLOAT32 else np.float64
+    return queries.codes.astype(wide) @ candidates.codes.astype(wide).T
+
+
 def score_bounds(queries: Tile, candidates: Tile) -> tuple[np.ndarray, np.ndarray]:
     """The least and the most that each pair's inner product can be, by the Cauchy-Schwarz inequality."""
-    wide = np.float32 if queries.codes.shape[1] <= _EXACT_IN_FLOAT32 else np.float64
-    products = queries.codes.astype(wide) @ candidates.codes.astype(wide).T
+    products = _products(queries, candidates)
     margin = np.outer(queries.error, candidates.length) + np.outer(queries.length + queries.error, candidates.error)
     scale = np.outer(queries.scale, candidates.scale)
     return (products - margin) * scale, (products + margin) * scale
 
 
-def _tiles(block: pa.Table, size: int) -> list[Tile]:
+def may_reach(queries: Tile, candidates: Tile, bar: np.ndarray) -> np.ndarray:
+    """Whether each pair's inner product may be as large as its query's ``bar``.
+
+    All pairs of a query get the widest of their :func:`score_bounds` margins, so that each costs only one
+    multiplication and one comparison. Little is lost by that where a tile's candidates are of similar size.
+    """
+    unit = candidates.scale.max()
+    scale, products = candidates.scale / unit, _products(queries, candidates)
+    length, error = (candidates.length * scale).max(), (candidates.error * scale).max()
+    margin = queries.error * length + (queries.length + queries.error) * error
+    products *= scale.astype(products.dtype)
+    with np.errstate(over="ignore"):
+        needed = (bar / queries.scale / unit - margin).astype(products.dtype)
+    return ~(products < needed[:, None])
+
+
+def _contenders(ids: np.ndarray, vectors: np.ndarray, copies: int) -> np.ndarray:
+    """The rows with the ``copies`` smallest ids of each vector, largest vectors first."""
+    whole = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
+    kind = np.unique(whole, return_inverse=True)[1]
+    order = np.lexsort((ids, kind))
+    kept = order[np.arange(len(order)) - kind[order].searchsorted(kind[order]) < copies]
+    return kept[np.argsort(-np.abs(vectors[kept]).max(axis=1), kind="stable")]
+
+
+def _tiles(block: pa.Table, first_size: int, size: int, copies: float = math.inf) -> list[Tile]:
+    """A block's contenders in tiles that double from ``first_size`` up to ``size``."""
     ids = block["id"].to_numpy()
     vectors = block["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    order = np.lexsort((*vectors.T[::-1], ids)) if len(np.unique(ids)) < len(ids) else np.argsort(ids)
-    order = order[np.unique(ids[order], return_index=True)[1]]
-    parts = (order[start : start + size] for start in range(0, len(order), size))
-    return [quantise(ids[part], vectors[part].astype(np.float64)) for part in parts]
+    order, tiles = _contenders(ids, vectors, copies), []
+    while len(order):
+        part, order = np.split(order, [min(first_size << len(tiles), size)])
+        tiles.append(quantise(ids[part], vectors[part].astype(np.float64)))
+    return tiles
+
+
+def _survivors(queries: Tile, tile: Tile, bar: np.ndarray, k: int) -> np.ndarray:
+    """The pairs that are worth an exact score, as positions in the product tile."""
+    if np.isfinite(bar).all() or len(tile.ids) <= k:
+        return np.flatnonzero(may_reach(queries, tile, bar))
+    # Without a full heap, the tile's own lower bounds set the bar. One of them may be the query's with itself.
+    least, most = score_bounds(queries, tile)
+    return np.flatnonzero(~(most < np.partition(least, -k - 1, axis=1)[:, -k - 1, None]))
 
 
 def _search(queries: Tile, tiles: list[Tile], k: int) -> list[Best]:
-    best: list[Best] = [[] for _ in queries.ids]
+    # Each heap has its worst entry on top, as a score and a negated id.
+    heaps: list[list[tuple[float, int]]] = [[] for _ in queries.ids]
     for tile in tiles:
-        least, most = score_bounds(queries, tile)
-        own = queries.ids[:, None] == tile.ids
-        least[own] = -np.inf
-        bar = np.array([-found[-1][0] if len(found) == k else -np.inf for found in best])
-        if len(tile.ids) >= k:
-            bar = np.maximum(bar, np.partition(least, -k, axis=1)[:, -k])
-        survives = ~(own | (most < bar[:, None]))
-        for query in np.flatnonzero(survives.any(axis=1)):
+        bar = np.array([heap[0][0] if len(heap) == k else -np.inf for heap in heaps])
+        pairs = _survivors(queries, tile, bar, k)
+        for some in np.array_split(pairs, 1 + len(pairs) * tile.codes.shape[1] // _VALUES_AT_ONCE):
+            query, candidate = np.divmod(some, len(tile.ids))
             # Summing strictly from left to right gives equal vectors equal scores, wherever they lie.
-            scores = np.cumsum(tile.vectors[survives[query]] * queries.vectors[query], axis=1)[:, -1]
-            offered = zip((-scores).tolist(), tile.ids[survives[query]].tolist())
-            best[query] = heapq.nsmallest(k, [*best[query], *offered])
-    return best
+            scores = np.cumsum(tile.vectors[candidate] * queries.vectors[query], axis=1)[:, -1]
+            ids = tile.ids[candidate]
+            good = ~(scores < bar[query]) & (ids != queries.ids[query])
+            for number, score, vec_id in zip(query[good].tolist(), scores[good].tolist(), ids[good].tolist()):
+                heap = heaps[number]
+                (heapq.heappush if len(heap) < k else heapq.heappushpop)(heap, (score, -vec_id))
+    return [sorted((-score, -negated_id) for score, negated_id in heap) for heap in heaps]
 
 
 def _ranked(lists: list[tuple[int, Best]]) -> pa.RecordBatch:
@@ -106,13 +152,15 @@ def _usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return vectors.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
 
-def _block_count(vectors: DataFrame, block_values: int) -> int:
-    return max(1, math.ceil((vectors.agg(F.sum(F.size("vector"))).first()[0] or 0) / block_values))
+def _block_count(vectors: DataFrame, block_values: int, further_values: int = 0) -> int:
+    return max(1, math.ceil((vectors.agg(F.sum(F.size("vector") + further_values)).first()[0] or 0) / block_values))
 
 
 def _dealt(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
-    """Put each vector into one block of its own side, and copy it to every block of the other."""
-    placed = vectors.withColumns({"dimension": F.size("vector"), own: F.pmod(F.hash("id"), F.lit(own_blocks))})
+    """Put each id's vector into one block of its own side, and copy it to every block of the other."""
+    # Rows with one id would all meet in one block, so each task first reduces its own.
+    single = vectors.groupBy("id").agg(F.min("vector").alias("vector"))
+    placed = single.withColumns({"dimension": F.size("vector"), own: F.pmod(F.hash("id"), F.lit(own_blocks))})
     copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
     return copied.groupBy("dimension", "query_block", "candidate_block")
 
@@ -123,7 +171,7 @@ def nearest_neighbours(
     k: int = 20,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    block_values: int = 2**21,
+    block_values: int = 2**23,
 ) -> DataFrame:
     """Each query's ``k`` candidates of largest inner product: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
@@ -132,20 +180,21 @@ def nearest_neighbours(
     zero, or hold a null or non-finite component take no part. Only vectors of equal dimension are compared.
     Of rows with the same id, the one whose vector sorts first counts. Other columns are ignored.
 
-    A block holds about ``block_values`` components. Larger blocks need more memory and shuffle less.
+    A block holds about ``block_values`` components, however many rows share an id or a vector. Larger blocks
+    need more memory and shuffle less.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, candidates = _usable(queries, id_col, vector_col), _usable(candidates, id_col, vector_col)
-    # A query also keeps its best so far in memory, so its blocks are smaller.
-    query_blocks = _block_count(queries, max(1, block_values // 4))
+    query_blocks = _block_count(queries, block_values, further_values=_VALUES_PER_RESULT * k)
     candidate_blocks = max(_block_count(candidates, block_values), queries.sparkSession.sparkContext.defaultParallelism)
 
     def join_blocks(asking: pa.Table, offered: pa.Table) -> pa.Table:
         if not len(asking) or not len(offered):
             return _FOUND.empty_table()
-        tiles = _tiles(offered, _CANDIDATE_TILE)
-        found = (zip(tile.ids.tolist(), _search(tile, tiles, k)) for tile in _tiles(asking, _QUERY_TILE))
+        # Ties go to the smaller id, so of equal vectors only k can be neighbours, besides the query itself.
+        tiles = _tiles(offered, _FIRST_CANDIDATE_TILE, _CANDIDATE_TILE, copies=k + 1)
+        found = (zip(tile.ids.tolist(), _search(tile, tiles, k)) for tile in _tiles(asking, _QUERY_TILE, _QUERY_TILE))
         return pa.Table.from_batches([_ranked(list(lists)) for lists in found])
 
     def merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -35,6 +35,18 @@ def test_the_error_bounds_hold_and_are_tight(dimension):
     assert np.median((most - least) / np.outer(lengths, lengths)) < 0.1
 
 
+@pytest.mark.parametrize("dimension", [1, 64, 1500])
+@pytest.mark.parametrize("magnitudes", [0, 30])
+def test_the_screen_passes_every_pair_that_reaches_the_bar(dimension, magnitudes):
+    rng = np.random.default_rng(dimension)
+    vectors = rng.normal(size=(200, dimension)) * 10.0 ** rng.integers(-magnitudes, magnitudes + 1, (200, 1))
+    tile, exact = neighbours.quantise(np.arange(200), vectors), vectors @ vectors.T
+    bars = np.sort(exact, axis=1).T
+    for bar in bars[::9]:
+        assert neighbours.may_reach(tile, tile, bar)[exact >= bar[:, None]].all()
+    assert magnitudes or neighbours.may_reach(tile, tile, bars[-5]).mean() < 0.15
+
+
 def test_no_neighbour_is_lost_across_tiles_blocks_and_ties(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_CANDIDATE_TILE", 25)
     monkeypatch.setattr(neighbours, "_QUERY_TILE", 7)
@@ -49,6 +61,18 @@ def test_no_neighbour_is_lost_across_tiles_blocks_and_ties(spark, monkeypatch):
     assert sorted(found.collect()) == brute_force(rows[::10], rows, 5)
 
 
+@pytest.mark.parametrize("k", [1, 30])
+def test_copies_and_vectors_of_any_size_are_ranked_exactly(spark, monkeypatch, k):
+    monkeypatch.setattr(neighbours, "_FIRST_CANDIDATE_TILE", 4)
+    rng = np.random.default_rng(k)
+    vectors = rng.normal(size=(1500, 5)) * 10.0 ** rng.integers(-30, 30, (1500, 1))
+    vectors[::2] = 1e31 * rng.normal(size=5)
+    rows = list(enumerate(vectors.tolist()))
+    table = small_table(spark, rows + 700 * rows[:1], VECTORS)
+    found = neighbours.nearest_neighbours(table.where("vec_id % 25 = 0"), table, k)
+    assert sorted(found.collect()) == brute_force(rows[::25], rows, k)
+
+
 def test_odd_vectors_take_no_part(spark):
     usable = [(-3, [1.0, 2.0]), (1, [-1.0, 0.5]), (2, [1.0, 2.0]), (3, [1.0, 1.0, 1.0])]
     usable += [(4, [2.0, 0.0, 0.0]), (5, [7.0])]
