@@ -9,29 +9,22 @@ from __future__ import annotations
 import heapq
 import json
 import re
-import sys
-import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
-from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from fraudsieve.functions.names import named
 from fraudsieve.llm.batches import portions, use_small_batches, values
 from fraudsieve.llm.expressions import valid_text_of
 from fraudsieve.llm.frames import with_fields
-
-# How byte-level vocabularies cut a text into words.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from fraudsieve.llm.words import character_kinds, split_words
 
 SHORT_WORD_BYTES = 128
 
@@ -46,13 +39,13 @@ _CHARS_AT_ONCE = 2**22
 class Vocabulary:
     """The bytes of each token id, the ids of the special tokens, and the merges as rows of left, right and new id.
 
-    A merge's row number is its rank. ``unknown_letters`` are letters and digits that count as symbols.
+    A merge's row number is its rank. ``kinds`` tells letters, digits, white space and symbols apart.
     """
 
     tokens: Sequence[bytes]
     specials: Mapping[str, int]
     merges: np.ndarray
-    unknown_letters: str = ""
+    kinds: np.ndarray
 
 
 def load_vocabulary(path: str) -> Vocabulary:
@@ -74,17 +67,7 @@ def load_vocabulary(path: str) -> Vocabulary:
         tokens[number] = token.encode() if token in specials else token.translate(to_latin).encode("latin-1")
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     merges = np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs], np.int32).reshape(-1, 3)
-    return Vocabulary(tokens, specials, merges, _unknown_letters())
-
-
-@cache
-def _unknown_letters() -> str:
-    """Letters and digits so new to Unicode that ``tokenizers`` still takes them for symbols, unlike ``regex``."""
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
-    runs = regex.findall(r"[\p{L}\p{N}]+", everything)
-    recent = (letter for run in runs for letter in run if unicodedata.category(letter) == "Cn")
-    cut = ByteLevel(add_prefix_space=False).pre_tokenize_str
-    return "".join(letter for letter in recent if len(cut(f"!{letter}")) == 1)
+    return Vocabulary(tokens, specials, merges, character_kinds())
 
 
 class Merger:
@@ -92,15 +75,15 @@ class Merger:
 
     def __init__(self, merges: np.ndarray):
         pairs = merges[:, 0].astype(np.int64) << 32 | merges[:, 1]
-        order = np.argsort(pairs)
-        self._pairs, self._ranks = np.append(pairs[order], 2**62), np.append(order, _NO_MERGE).astype(np.int32)
         self._rank_of_pair = dict(zip(pairs.tolist(), range(len(pairs))))
+        # The index answers -1 for a pair that it doesn't hold, which picks the last rank.
+        self._pairs = pd.Index(list(self._rank_of_pair), np.int64)
+        self._ranks = np.array([*self._rank_of_pair.values(), _NO_MERGE], np.int32)
         self._new_ids = merges[:, 2]
 
     def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.int64) << 32 | right
-        found = self._pairs.searchsorted(pairs)
-        return np.where(self._pairs[found] == pairs, self._ranks[found], _NO_MERGE)
+        return self._ranks[self._pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
 
     def merge_short_words(self, parts: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
         """Merge many words in step, each with a contiguous row of part boundaries and one of adjacent ranks.
@@ -160,26 +143,11 @@ class _Encoder:
         self._byte_ids = np.array([vocabulary.tokens.index(bytes([byte])) for byte in range(256)], np.int32)
         longest_first = sorted(vocabulary.specials, key=len, reverse=True)
         self._split_at_specials = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
-        self._find_words = regex.compile(WORD_PATTERN).findall
-        self._as_symbols = dict.fromkeys(map(ord, vocabulary.unknown_letters), "!")
-        basic_plane = "".join(letter for letter in vocabulary.unknown_letters if ord(letter) < 2**16)
-        self._may_hold_unknown = re.compile(f"[{basic_plane}{chr(2**16)}-{chr(sys.maxunicode)}]").search
-
-    def _words(self, text: str) -> list[str]:
-        words = []
-        for number, piece in enumerate(self._split_at_specials(text)):
-            if number % 2:
-                words.append(piece)
-            elif piece.isascii() or not self._may_hold_unknown(piece):
-                words += self._find_words(piece)
-            else:
-                lengths = map(len, self._find_words(piece.translate(self._as_symbols)))
-                words += (piece[start:end] for start, end in pairwise(accumulate(lengths, initial=0)))
-        return words
+        self._kinds = vocabulary.kinds
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
-        words = [pa.array(self._words(text), pa.string()) for text in texts]
-        numbered = pa.concat_arrays(words).dictionary_encode()
+        pieces = [piece for text in texts for piece in self._split_at_specials(text)]
+        numbered = split_words(pieces, [piece in self._specials for piece in pieces], self._kinds).dictionary_encode()
         lengths = pc.binary_length(numbered.dictionary).to_numpy()
         edges = _offsets(lengths)
         parts = self._byte_ids[np.frombuffer(numbered.dictionary.buffers()[2], np.uint8, edges[-1])]
@@ -189,12 +157,14 @@ class _Encoder:
         for word in np.flatnonzero(~short):
             self._merger.merge_long_word(parts[edges[word] : edges[word + 1]])
         for name, number in self._specials.items():
-            if (word := numbered.dictionary.index(name).as_py()) >= 0:
+            if (word := numbered.dictionary.index(name.encode()).as_py()) >= 0:
                 parts[edges[word]], parts[edges[word] + 1 : edges[word + 1]] = number, _INSIDE
 
         is_token = parts != _INSIDE
         ids = pa.ListArray.from_arrays(_offsets(is_token)[edges], parts[is_token]).take(numbered.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(_offsets([len(own) for own in words])), ids.values)
+        word_edges = _offsets(lengths[numbered.indices.to_numpy()])
+        first_words = word_edges.searchsorted(_offsets([len(text.encode()) for text in texts]))
+        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
 
 def _offsets(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
