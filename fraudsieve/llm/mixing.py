@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fraudsieve.functions.names import named, unused_name
 from fraudsieve.llm.expressions import record, text_of
 from fraudsieve.llm.frames import one_per_key, row_key, stored
-from fraudsieve.operators.joins import join_lookup
+from fraudsieve.operators.joins import join_lookup, salted_join
 from fraudsieve.operators.ordering import with_running
 
 # By name, where a source that is not named weighs 0; or in turn and repeating, over the sources in
@@ -32,6 +32,9 @@ _GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 # Points find their source through an equality join on one of this many equal cells.
 _CELLS = 2**16
 
+# A row with more uses than this, as when it is repeated very often, is copied by several tasks.
+CROWD = 1000
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -170,17 +173,29 @@ def plan_mix(
     )
 
 
+def _for_each_use(rows: DataFrame, uses: DataFrame, key: str, use: str) -> DataFrame:
+    """Join the one row of each key to its uses. Only the rows with a crowd of them are shuffled a second time."""
+    total = unused_name("_uses", rows)
+    crowded = stored(uses.groupBy(key).agg(F.count("*").alias(total)).where(F.col(total) > CROWD))
+    if crowded.isEmpty():
+        return rows.join(uses, key)
+    few = join_lookup(uses, crowded, [key], use, "left").where(F.col(total).isNull())
+    many = salted_join(uses, stored(rows.join(crowded, key)), [key], use, counted_in=total)
+    return rows.join(few, key).unionByName(many).drop(total)
+
+
 def apply_mix(
     docs: DataFrame, mix: Mix, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
 ) -> DataFrame:
     """The documents of a mix in its order, once for each use, with the ``slot`` where they start and their ``epoch``.
 
     Texts stay whole: the one document that a source's target cuts through is kept if at least half of it is taken.
+    Rows that agree in id, text and source are used once for each of them, all with the other columns of one.
     """
     key, use = unused_name("_key", docs), unused_name("_use", docs)
     start = F.min(F.struct("slot", "place", "epoch"))
     uses = mix.pieces.groupBy("row_no", "epoch", "key", "size").agg(start.alias("use"), F.sum("words").alias("words"))
-    uses = uses.where("2 * words >= size").select(F.col("key").alias(key), F.col("use").alias(use))
-    mixed = one_per_key(docs.withColumn(key, _key(id_col, text_col, source_col)), key).join(uses, key)
-    ordered = mixed.orderBy(F.col(use).slot, F.col(use).place)
+    uses = stored(uses.where("2 * words >= size").select(F.col("key").alias(key), F.col("use").alias(use)))
+    rows = one_per_key(docs.withColumn(key, _key(id_col, text_col, source_col)), key)
+    ordered = _for_each_use(rows, uses, key, use).orderBy(F.col(use).slot, F.col(use).place)
     return ordered.withColumns({"slot": F.col(use).slot, "epoch": F.col(use).epoch}).drop(key, use)

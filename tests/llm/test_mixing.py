@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import accumulate, cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from fraudsieve.llm import mixing, queries
 from fraudsieve.session import small_table
@@ -80,6 +81,15 @@ def test_applying_a_mix_repeats_whole_documents_in_slot_order(odd_docs):
     assert_clashing_columns_survive(rows)
 
 
+def test_a_row_repeated_for_a_third_of_the_table_is_used_once_for_each_copy(odd_docs, monkeypatch):
+    docs = odd_docs.union(odd_docs.where("doc_id = 7").select("*", F.expr("explode(sequence(1, 20))")).drop("col"))
+    plan = mixing.plan_mix(docs, [1], total_share=2, block_words=500)
+    plain = mixing.apply_mix(docs, plan).collect()
+    monkeypatch.setattr(mixing, "CROWD", 10)
+    assert mixing.apply_mix(docs, plan).collect() == plain
+    assert sum(row.doc_id == 7 for row in plain) == 2 * 21
+
+
 def test_an_empty_table_and_bad_weights(no_docs):
     plan = mixing.plan_mix(no_docs, [1])
     assert plan.documents.collect() == mixing.apply_mix(no_docs, plan).collect() == []
