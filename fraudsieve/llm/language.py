@@ -16,7 +16,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.barrier import evaluated_once
@@ -26,6 +26,7 @@ from fraudsieve.llm.expressions import valid_text_of
 from fraudsieve.llm.frames import with_fields
 from fraudsieve.operators.ordering import first_rows_per_group
 from fraudsieve.session import small_table
+from fraudsieve.sources import storage
 
 UNDETERMINED = "und"
 
@@ -193,6 +194,26 @@ def _sample(
     return tuple(numbers), examples
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
+    """Write a model into a new folder, so that later deliveries of a corpus are judged exactly alike."""
+    seen = np.flatnonzero(model.embeddings.any(axis=1))
+    rows = zip(seen.tolist(), model.embeddings[seen].tolist())
+    small_table(spark, rows, "bucket int, embedding array<float>").write.parquet(f"{folder}/embeddings")
+    rest = {name: value for name, value in vars(model).items() if name != "embeddings"}
+    storage.write_json(spark, f"{folder}/model.json", rest | {"output": model.output.tolist()})
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """Read what :func:`save_language_model` wrote. A folder that it didn't finish is an error."""
+    fields = storage.read_json(spark, storage.require(spark, f"{folder}/model.json"))
+    seen = spark.read.parquet(f"{folder}/embeddings").toArrow()
+    vectors = seen["embedding"].combine_chunks().flatten().to_numpy()
+    embeddings = np.zeros((2**_BUCKET_BITS, _DIMENSIONS), np.float32)
+    embeddings[seen["bucket"].to_numpy()] = vectors.reshape(-1, _DIMENSIONS)
+    languages, output = tuple(fields.pop("languages")), np.array(fields.pop("output"), np.float32)
+    return LanguageModel(languages, embeddings, output, **fields)
+
+
 def _verdicts(model: LanguageModel, kinds: np.ndarray, min_score: float, texts: pa.Array) -> Iterator[tuple]:
     seen = model.embeddings.any(axis=1)
     for text in values(texts):

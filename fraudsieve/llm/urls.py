@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.barrier import evaluated_once
@@ -21,6 +21,7 @@ from fraudsieve.functions.names import named
 from fraudsieve.llm.expressions import let, record, text_of
 from fraudsieve.llm.frames import with_fields
 from fraudsieve.session import cached
+from fraudsieve.sources import storage
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -168,6 +169,16 @@ def train_url_model(
         return UrlModel(tuple(_minimize(objective, buckets + 1, steps).round(4).tolist()))
 
 
+def save_url_model(spark: SparkSession, model: UrlModel, path: str) -> None:
+    """Write a model as a JSON file, so that later crawls are judged exactly alike."""
+    storage.write_json(spark, path, model.weights)
+
+
+def load_url_model(spark: SparkSession, path: str) -> UrlModel:
+    """Read what :func:`save_url_model` wrote."""
+    return UrlModel(tuple(storage.read_json(spark, storage.require(spark, path))))
+
+
 def _longest_rule(host: Column, path: Column, rules: Iterable[UrlRule]) -> Column:
     def outcome(rule: UrlRule) -> Column:
         fits = F.concat(F.lit("."), host).endswith(_lower_ascii(F.lit(f".{rule.host}"))) & path.startswith(rule.path)

@@ -32,6 +32,16 @@ def test_odd_rows_get_defined_answers(odd_docs, no_docs, model):
     assert identify_languages(no_docs, model).collect() == []
 
 
+@pytest.mark.parametrize("taught", [True, False])
+def test_a_saved_model_gives_the_same_answers(spark, odd_docs, no_docs, model, tmp_path, taught):
+    saved, folder = model if taught else train_language_model(no_docs), str(tmp_path / "model")
+    with pytest.raises(FileNotFoundError, match="model.json"):
+        language.load_language_model(spark, folder)
+    language.save_language_model(spark, saved, folder)
+    loaded = language.load_language_model(spark, folder)
+    assert identify_languages(odd_docs, loaded).collect() == identify_languages(odd_docs, saved).collect()
+
+
 def test_the_whole_text_decides_and_unknown_scripts_are_rejected(spark, model):
     texts = [f"{prose(1, 3000)} {prose(2, 20_000, 'bb')}", "καλημέρα σας φίλοι μου " * 9, "今天天气很好，我们去公园散步。"]
     mostly_later, *unknown = identify_languages(texts_table(spark, texts), model).collect()

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fraudsieve.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls, train_url_model
+from fraudsieve.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls, load_url_model, save_url_model, train_url_model
 from fraudsieve.session import small_table
 from tests.llm.corpus import assert_clashing_columns_survive, assert_native, prose, with_clashing_columns
 
@@ -70,6 +70,11 @@ def test_hosts_paths_and_the_longest_rule(spark, model):
     assert judge_urls(pages.limit(0), model, RULES).collect() == []
 
 
+def test_a_saved_model_reads_back_bit_for_bit(spark, model, tmp_path):
+    save_url_model(spark, model, str(tmp_path / "urls.json"))
+    assert load_url_model(spark, str(tmp_path / "urls.json")) == model
+
+
 def test_without_labels_nothing_is_blocked(spark):
     untaught = train_url_model(small_table(spark, [], LABELLED))
     judged = judge_urls(small_table(spark, labelled_rows(range(3)), LABELLED), untaught)
