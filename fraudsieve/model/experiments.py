@@ -33,7 +33,7 @@ class _Trials:
     """Train and validation rows, prepared once and shared by every forest that is tried."""
 
     def __init__(self, train: DataFrame, validation: DataFrame, base: ForestSettings):
-        self._training = TrainingSet.prepare(train, base.max_training_rows, base.seed)
+        self._training = TrainingSet.prepare(train, base.max_training_rows, base.seed, bins=base.bins)
         prepared = self._training.preprocessing.apply(spread(validation))
         self._validation = checkpoint(prepared.selectExpr("class_label AS actual_fraud", INPUTS))
 

@@ -1,10 +1,14 @@
-"""The fraud model: a class-weighted random forest grown by Spark ML, together with its preprocessing."""
+"""The fraud model: a class-weighted random forest, together with its preprocessing.
+
+Spark ML grows it on few rows. On many, it is grown by the same rules from binned rows, level by level.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
+from itertools import product
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -12,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudsieve import policy
 from fraudsieve.functions.barrier import evaluated_once
+from fraudsieve.model.levels import finish_forest, grow_saplings
 from fraudsieve.model.preprocessing import INPUTS, Preprocessing, TrainingSet
 from fraudsieve.model.trees import Trees
 from fraudsieve.session import run_together
@@ -19,16 +24,14 @@ from fraudsieve.sources import storage
 from fraudsieve.sources.commits import Releases
 
 TREES_PER_GROVE = 100
-LEVELS_PER_CHECKPOINT = 3
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """How the forest is grown. ``bins`` is the number of candidate split points per input.
 
-    The trees see at most ``max_training_rows`` labelled rows, or all if it is None: every fraud up to half of
-    the bound, and a seeded sample of the rest. A tree of depth 10 has at most 1,024 leaves, so more rows would
-    cost time and change little. Preprocessing, scoring and all metrics always use every row.
+    The trees see every labelled row, unless ``max_training_rows`` is set. Then they see every fraud up to half of
+    that bound, and a seeded sample of the rest. Preprocessing, scoring and all metrics always use every row.
     """
 
     trees: int = 400
@@ -36,7 +39,7 @@ class ForestSettings:
     min_leaf_rows: int = 2
     bins: int = 32
     seed: int = policy.SEED
-    max_training_rows: int | None = 4_000_000
+    max_training_rows: int | None = None
 
 
 STANDARD_FOREST = ForestSettings()
@@ -55,14 +58,11 @@ class _GroveClassifier(RandomForestClassifier):
         return _Grove(java_model)
 
 
-def grow_groves(
-    examples: DataFrame, settings: ForestSettings, is_large: bool = False
-) -> list[RandomForestClassificationModel]:
+def grow_groves(examples: DataFrame, settings: ForestSettings) -> list[RandomForestClassificationModel]:
     """The forest's trees in groves, each grown on all the examples.
 
-    Trees are independent, so this is the same kind of forest as one grown in a piece. On few rows the
-    groves grow side by side, to keep the cores busy. On many they take turns, so that only one binned copy
-    of the rows is cached, and each row's place in the trees is checkpointed against lost executors.
+    Trees are independent, so this is the same kind of forest as one grown in a piece. The groves grow
+    side by side, to keep the cores busy.
     """
     count = math.ceil(settings.trees / TREES_PER_GROVE)
     # Spark ML adds the partition number to a seed, so neighbouring seeds would share random streams.
@@ -78,11 +78,15 @@ def grow_groves(
             weightCol="weight",
             seed=seeds[grove],
             cacheNodeIds=True,
-            checkpointInterval=LEVELS_PER_CHECKPOINT if is_large else -1,
+            checkpointInterval=-1,
         )
         return classifier.fit(examples)
 
-    return run_together(examples.sparkSession, grow, range(count), at_once=1 if is_large else 4)
+    return run_together(examples.sparkSession, grow, range(count))
+
+
+def _shares(inputs: Sequence[str], decrease: np.ndarray) -> dict[str, float]:
+    return dict(zip(inputs, (decrease / (decrease.sum() or 1.0)).tolist()))
 
 
 @dataclass(frozen=True)
@@ -103,7 +107,8 @@ class FraudModel:
         cls, train: DataFrame, settings: ForestSettings = STANDARD_FOREST, further_inputs: Sequence[str] = ()
     ) -> FraudModel:
         """Learn the preprocessing and the forest from labelled raw payments, and any further numeric columns."""
-        return cls.grow(TrainingSet.prepare(train, settings.max_training_rows, settings.seed, further_inputs), settings)
+        training = TrainingSet.prepare(train, settings.max_training_rows, settings.seed, further_inputs, settings.bins)
+        return cls.grow(training, settings)
 
     @classmethod
     def grow(cls, training: TrainingSet, settings: ForestSettings, inputs: Sequence[str] | None = None) -> FraudModel:
@@ -111,10 +116,33 @@ class FraudModel:
         if not training.class_sizes:
             raise ValueError("There are no training rows to fit a forest on")
         inputs = inputs or training.preprocessing.inputs
-        groves = grow_groves(training.examples(inputs), settings, training.is_large)
+        if training.binned:
+            return next(cls.grow_family(training, settings, [settings.max_depth], [settings.min_leaf_rows], inputs))
+        groves = grow_groves(training.examples(inputs), settings)
         decrease = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in groves)
-        importances = dict(zip(inputs, (decrease / (decrease.sum() or 1.0)).tolist()))
-        return cls(training.preprocessing, settings, importances, Trees.from_groves(training.rows.sparkSession, groves))
+        trees = Trees.from_groves(training.rows.sparkSession, groves)
+        return cls(training.preprocessing, settings, _shares(inputs, decrease), trees)
+
+    @classmethod
+    def grow_family(
+        cls,
+        training: TrainingSet,
+        base: ForestSettings,
+        depths: Sequence[int],
+        leaf_sizes: Sequence[int],
+        inputs: Sequence[str] | None = None,
+    ) -> Iterator[FraudModel]:
+        """The forest of each depth and leaf size from binned rows, for little more than the deepest one costs."""
+        preprocessing, sizes = training.preprocessing, training.class_sizes
+        inputs = inputs or preprocessing.inputs
+        input_nos = [preprocessing.inputs.index(name) for name in inputs]
+        edges = [training.binned.edges[input_no] for input_no in input_nos]
+        weights = sum(sizes.values()) / (len(sizes) * np.array([sizes.get(0, 1), sizes.get(1, 1)]))
+        saplings = grow_saplings(training.binned, input_nos, weights, base.trees, max(depths), leaf_sizes, base.seed)
+        for depth, (size_no, size) in product(depths, enumerate(leaf_sizes)):
+            nodes, decrease = finish_forest(saplings, edges, weights, depth, size_no)
+            settings = replace(base, max_depth=depth, min_leaf_rows=size)
+            yield cls(preprocessing, settings, _shares(inputs, decrease), Trees(training.rows.sparkSession, nodes))
 
     @property
     def inputs(self) -> list[str]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fraudsieve import policy
 from fraudsieve.functions.barrier import compiled_in_pieces
 from fraudsieve.functions.numeric import double_sql
+from fraudsieve.model.binning import BinnedRows
 from fraudsieve.operators.features import Cutoffs, add_features, add_measures, cutoff_levels
 from fraudsieve.operators.quantiles import Ranked, long_values, order_statistics, quantiles
 from fraudsieve.schema import model_inputs, numeric_columns, raw_inputs_in
@@ -156,20 +157,30 @@ def _sample(train: DataFrame, quotas: Mapping[int, int], seed: int) -> DataFrame
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Standardized, weighted training rows, stored once for any number of models to be fitted on."""
+    """Standardized, weighted training rows, stored once for any number of models to be fitted on.
+
+    If they are ``binned``, only that far smaller form is stored.
+    """
 
     preprocessing: Preprocessing
     class_sizes: dict[int, int]
     rows: DataFrame
+    binned: BinnedRows | None = None
 
     @classmethod
     def prepare(
-        cls, train: DataFrame, max_rows: int | None = None, seed: int = policy.SEED, further_inputs: Sequence[str] = ()
+        cls,
+        train: DataFrame,
+        max_rows: int | None = None,
+        seed: int = policy.SEED,
+        further_inputs: Sequence[str] = (),
+        bins: int | None = None,
     ) -> TrainingSet:
         """Fit the preprocessing on all labelled raw payments, and apply it to at most ``max_rows`` of them.
 
         Beyond that bound each class is sampled, the common one first. The weights follow the
-        sampled ``class_sizes``, so both classes still count the same.
+        sampled ``class_sizes``, so both classes still count the same. Give the ``bins`` of a
+        forest to have more than ``LARGE_TRAINING_ROWS`` rows binned for it.
 
         Bootstrap samples follow the layout of the rows, so that is made to depend on their ids
         alone: not on file boundaries, the size of the cluster or any row outside ``train``.
@@ -183,6 +194,9 @@ class TrainingSet:
             fitted = Preprocessing.fit(everything, further_inputs)
             preprocessing = replace(fitted, scaling={name: _steady(*pair) for name, pair in fitted.scaling.items()})
             chosen = everything if is_whole else _sample(everything, quotas, seed)
+            if bins and sum(quotas.values()) > LARGE_TRAINING_ROWS:
+                rows = preprocessing.apply(chosen).select("txn_id", "class_label", INPUTS)
+                return cls(preprocessing, quotas, rows.drop("txn_id"), BinnedRows.of(rows, INPUTS, quotas, bins, seed))
             dealt = chosen.repartition(_training_tasks(sum(quotas.values())), "txn_id")
             rows = checkpoint(preprocessing.apply(dealt.sortWithinPartitions("txn_id")).select("class_label", INPUTS))
         return cls(preprocessing, quotas, rows)

@@ -1,6 +1,6 @@
 """Trained trees as a flat table of nodes, and the columns that apply them to payments.
 
-Spark ML grows the trees, but its own scoring takes each row through all 400 trees in turn,
+Spark ML's own scoring takes each row through all 400 trees in turn,
 chasing pointers through a model far larger than the processor's cache. Taking a whole Arrow
 batch through one tree at a time gives the same probabilities several times faster.
 
@@ -44,9 +44,9 @@ def _saved_nodes(spark: SparkSession, grove: RandomForestClassificationModel, nu
 class Trees:
     """The nodes of a forest. A tree votes with the weighted fraud share of the leaf that a payment reaches."""
 
-    def __init__(self, nodes: DataFrame):
-        self._spark = nodes.sparkSession
-        self._table = nodes.toArrow().sort_by([(name, "ascending") for name in ("grove", "tree", "node")])
+    def __init__(self, spark: SparkSession, nodes: pa.Table):
+        self._spark = spark
+        self._table = nodes.sort_by([(name, "ascending") for name in ("grove", "tree", "node")])
         column = {name: self._table[name].to_numpy() for name in self._table.column_names}
         row = np.arange(len(self._table))
         is_leaf = column["left"] < 0
@@ -70,7 +70,7 @@ class Trees:
         """The trees of some Spark ML forests, which give up their nodes as a table when they are saved."""
         with work_folder(spark, "groves") as folder:
             nodes = run_together(spark, lambda no: _saved_nodes(spark, groves[no], no, folder), range(len(groves)))
-            return cls(reduce(DataFrame.union, nodes))
+            return cls(spark, reduce(DataFrame.union, nodes).toArrow())
 
     def write(self, path: str) -> None:
         """Save the nodes as Parquet."""
@@ -79,7 +79,7 @@ class Trees:
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Trees:
         """Nodes saved by :meth:`write`."""
-        return cls(spark.read.schema(_NODES).parquet(path))
+        return cls(spark, spark.read.schema(_NODES).parquet(path).toArrow())
 
     def probability(self, inputs: Column) -> Column:
         """The mean vote of the trees on an array of standardized inputs."""
