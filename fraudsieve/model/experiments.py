@@ -39,7 +39,9 @@ class _Trials:
 
     def measure(self, settings: ForestSettings, inputs: Sequence[str] | None, labels: Mapping) -> DataFrame:
         """One row with the ``labels`` of a trial and its forest's quality on validation."""
-        model = FraudModel.grow(self._training, settings, inputs)
+        return self._quality(FraudModel.grow(self._training, settings, inputs), labels)
+
+    def _quality(self, model: FraudModel, labels: Mapping) -> DataFrame:
         return ranking_quality(model.score_prepared(self._validation)).select(
             *(F.lit(value).alias(name) for name, value in labels.items()),
             F.col("transactions").alias("validation_rows"),
@@ -53,6 +55,14 @@ class _Trials:
         rows = run_together(self._validation.sparkSession, lambda trial: self.measure(*trial), trials, at_once)
         return reduce(DataFrame.union, rows)
 
+    def measure_grid(self, base: ForestSettings, depths: Sequence[int], leaf_sizes: Sequence[int]) -> DataFrame:
+        """The row of every depth and leaf size. On many rows the forests grow together, sharing their common nodes."""
+        changes = [{"max_depth": depth, "min_leaf_rows": rows} for depth in depths for rows in leaf_sizes]
+        if not self._training.binned:
+            return self.measure_all([(replace(base, **change), None, change) for change in changes])
+        models = FraudModel.grow_family(self._training, base, depths, leaf_sizes)
+        return reduce(DataFrame.union, map(self._quality, models, changes))
+
 
 def compare_settings(
     train: DataFrame,
@@ -62,9 +72,7 @@ def compare_settings(
     leaf_sizes: Sequence[int] = LEAF_SIZES,
 ) -> DataFrame:
     """Validation quality of every depth and leaf size. The best is ``selected``; ties go to the simpler forest."""
-    changes = [{"max_depth": depth, "min_leaf_rows": rows} for depth in depths for rows in leaf_sizes]
-    trials = [(replace(base, **change), None, change) for change in changes]
-    results = _Trials(train, validation, base).measure_all(trials)
+    results = _Trials(train, validation, base).measure_grid(base, depths, leaf_sizes)
     merit = Window.orderBy(F.desc_nulls_last("average_precision"), "max_depth", F.desc("min_leaf_rows"))
     return results.withColumn("selected", flag(F.row_number().over(merit) == 1))
 

@@ -97,3 +97,21 @@ def test_input_sets_are_tried_on_the_same_binned_rows(payments):
     results = experiments.compare_input_sets(train, validation, replace(SMALL, max_depth=4), input_sets)
     quality = dict(results.select("input_set", "roc_auc").collect())
     assert quality["signals"] > 0.9 and quality["constant"] == 0.5
+
+
+def test_forests_grown_together_are_those_grown_alone(prepared):
+    family = list(FraudModel.grow_family(prepared, SMALL, (2, 4), (2, 900)))
+    scores = [scores_of(model, prepared) for model in family]
+    assert scores[1] != scores[3] != scores[2]
+    for model, together in list(zip(family, scores))[1:]:
+        alone = FraudModel.grow(prepared, model.settings)
+        assert alone.importances == model.importances and scores_of(alone, prepared) == together
+
+
+def test_tuning_passes_over_the_rows_once_per_level_of_its_deepest_forest(payments, monkeypatch):
+    passes, counter = [], levels._counter
+    monkeypatch.setattr(levels, "_counter", lambda *arguments: passes.append(1) or counter(*arguments))
+    train, validation = payments.where("txn_id % 4 > 0"), payments.where("txn_id % 4 = 0")
+    rows = {row[:2]: row for row in experiments.compare_settings(train, validation, SMALL, (1, 3), (2, 9000)).collect()}
+    assert len(passes) == 3 and [key for key, row in rows.items() if row.selected] == [(3, 2)]
+    assert rows[3, 2].roc_auc > rows[1, 2].roc_auc > rows[1, 9000].roc_auc == rows[3, 9000].roc_auc == 0.5
