@@ -13,12 +13,13 @@ from fraudsieve.functions.triage import is_alert
 from fraudsieve.model.forest import FraudModel
 from fraudsieve.model.preprocessing import INPUTS
 from fraudsieve.operators.quantiles import column_name
-from fraudsieve.operators.ranking import ranking_quality
+from fraudsieve.operators.ranking import average_precisions
 from fraudsieve.session import small_table
 from fraudsieve.sources.scratch import checkpoint
 from fraudsieve.sources.tables import spread
 
 ROWS_PER_RING = 1000
+SCORES_PER_SLICE = 250_000
 
 _UNSHUFFLED = -1
 
@@ -47,24 +48,31 @@ def pair_with_donors(rows: DataFrame, count: int, repeats: int, seed: int) -> Da
     return repeated.withColumn("donor", F.coalesce(F.lead(INPUTS).over(ring), F.first(INPUTS).over(ring)))
 
 
+def _score_bounds(model: FraudModel, rows: DataFrame, count: int) -> list[float]:
+    """Scores that cut ``count`` rows into slices of about ``SCORES_PER_SLICE``. They only share out the work."""
+    slices = math.ceil(count / SCORES_PER_SLICE)
+    if slices < 2:
+        return []
+    sample = model.score_prepared(rows.where(F.pmod(F.xxhash64("txn_id"), F.lit(count)) < 100 * slices))
+    return sample.approxQuantile("fraud_probability", [no / slices for no in range(1, slices)], 0.1 / slices)
+
+
 def shuffled_importance(
     model: FraudModel, validation: DataFrame, repeats: int = 1, seed: int = policy.SEED
 ) -> DataFrame:
     """How much average precision is lost when one input at a time is shuffled among the rows.
 
-    All inputs are tried in one pass that scores each row once per input. ``repeats`` averages
+    All inputs are tried on all rows, in one pass through the trees. ``repeats`` averages
     over several shuffles, which is worth its cost only on small tables.
     """
     names, impurity = model.preprocessing.inputs, model.importances
     rows = model.preprocessing.apply(validation).selectExpr("txn_id", "class_label AS actual_fraud", INPUTS)
-    one_swapped = F.expr(f"transform({INPUTS}, (own, at) -> if(at = column_no, donor[at], own))")
-    variants = (
-        spread(checkpoint(pair_with_donors(rows, validation.count(), repeats, seed)))
-        .withColumn("column_no", F.explode(F.sequence(F.lit(_UNSHUFFLED), F.lit(len(names) - 1))))
-        .select("column_no", "repeat", "actual_fraud", one_swapped.alias(INPUTS))
-    )
-    quality = ranking_quality(model.score_prepared(variants), ["column_no", "repeat"])
-    per_input = quality.groupBy("column_no").agg(F.avg("average_precision").alias("shuffled"))
+    count = validation.count()
+    scores = model.trees.swapped_probabilities(F.col(INPUTS), F.col("donor"), list(map(names.index, model.inputs)))
+    paired = spread(checkpoint(pair_with_donors(rows, count, repeats, seed)))
+    quality = average_precisions(paired.withColumn("scores", scores), "repeat", _score_bounds(model, rows, count))
+    column_no = (F.col("score_no") + _UNSHUFFLED).cast("int").alias("column_no")
+    per_input = quality.groupBy(column_no).agg(F.avg("average_precision").alias("shuffled"))
     baseline = F.max(F.when(F.col("column_no") == _UNSHUFFLED, F.col("shuffled"))).over(Window.partitionBy())
     return (
         per_input.withColumn("baseline", baseline)

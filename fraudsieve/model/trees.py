@@ -92,6 +92,47 @@ class Trees:
         """
         return self._walk(inputs, explain=True)
 
+    def swapped_probabilities(self, inputs: Column, donor: Column, places: Sequence[int]) -> Column:
+        """The :meth:`probability` of ``inputs``, followed by that with each one in turn taken from ``donor``.
+
+        ``places`` says where the arrays hold the inputs that the trees read. A swap changes a tree's vote only
+        if it turns the row off its own path, so only those detours are walked.
+        """
+        shared, places = self._shared, np.array(places)
+
+        @F.arrow_udf("array<double>")
+        def walk_detours(batch: pa.Array, donors: pa.Array) -> pa.Array:
+            roots, depth, input_nos, thresholds, children, shares = shared.value
+            size = len(batch)
+            values, donated = (side.flatten().to_numpy().reshape(size, -1).T.ravel() for side in (batch, donors))
+            rows, starts = np.arange(size), places[input_nos] * size
+            votes, has_turned = np.zeros((1 + len(values) // size, size)), np.zeros(len(values), bool)
+            swapped_votes = votes[1:].ravel()
+            for root in roots:
+                node = np.full(size, root)
+                swaps = detour_rows = detours = rows[:0]
+                for _ in range(depth):
+                    cell = starts[detours] + detour_rows
+                    seen, again = values[cell], np.flatnonzero(cell == swaps)
+                    seen[again] = donated[cell[again]]
+                    detours = children[2 * detours + (seen > thresholds[detours])]
+
+                    cell, threshold = starts[node] + rows, thresholds[node]
+                    goes_right = values[cell] > threshold
+                    turning = np.flatnonzero(goes_right != (donated[cell] > threshold))
+                    turning = turning[~has_turned[cell[turning]]]
+                    has_turned[cell[turning]] = True
+                    step = 2 * node + goes_right
+                    swaps, detour_rows = np.concatenate([swaps, cell[turning]]), np.concatenate([detour_rows, turning])
+                    detours, node = np.concatenate([detours, children[step[turning] ^ 1]]), children[step]
+                has_turned[swaps] = False
+                after_detours = swapped_votes[swaps] + shares[detours]
+                votes += shares[node]
+                swapped_votes[swaps] = after_detours
+            return pa.ListArray.from_arrays(np.arange(size + 1) * len(votes), votes.T.ravel() / len(roots))
+
+        return walk_detours(inputs, donor)
+
     def _walk(self, inputs: Column, explain: bool) -> Column:
         shared = self._shared
 

@@ -6,8 +6,10 @@ then accumulated from the highest score down across range slices. No curve is th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +75,45 @@ def quality_from_levels(levels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _accumulate(levels, by, keep=f"level_frauds > 0 OR {ENDS_PIECE}").groupBy(*by).agg(*_quality_of_levels())
 
 
+def average_precisions(scored: DataFrame, by: str, bounds: Sequence[float] = ()) -> DataFrame:
+    """Exact average precision of every place (``score_no``) in an array of ``scores``, for each integer in ``by``.
+
+    Scores are shuffled in arrays, not as a row each, and cut into slices at the rising ``bounds``; any bounds give the
+    same result. Precision is read only at a fraud's score, so a slice counts each row at the next such score down.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores, packs = batch["scores"].flatten().to_numpy().reshape(len(batch), -1), []
+            for (group, fraud), rows in batch.select([by, "fraud"]).to_pandas().groupby([by, "fraud"]).indices.items():
+                for score_no, column in enumerate(scores[rows].T):
+                    values, counts = np.unique(column, return_counts=True)
+                    slice_nos, starts = np.unique(np.searchsorted(bounds, values), return_index=True)
+                    pieces = zip(slice_nos, np.split(values, starts[1:]), np.split(counts, starts[1:]))
+                    packs.extend((group, score_no, fraud, *piece) for piece in pieces)
+            yield pa.record_batch(list(zip(*packs)), names=[by, "score_no", "fraud", "slice", "values", "counts"])
+
+    def count_levels(key: tuple[pa.Scalar, ...], packs: pa.Table) -> pa.Table:
+        lists = [packs[name].combine_chunks() for name in ("values", "counts")]
+        values, counts = (column.flatten().to_numpy() for column in lists)
+        fraud = packs["fraud"].to_numpy().repeat(lists[0].value_lengths().to_numpy())
+        thresholds = np.union1d(values[fraud == 1], values.min())
+        level = thresholds.searchsorted(values, side="right") - 1
+        rows, frauds = (np.bincount(level, weights).astype(np.int64) for weights in (counts, counts * fraud))
+        group = {by: pa.repeat(key[0], len(rows)), "score_no": pa.repeat(key[1], len(rows))}
+        return pa.table({**group, "threshold": thresholds, "level_rows": rows, "level_frauds": frauds})
+
+    keys = f"{by} bigint, score_no bigint"
+    levels = (
+        scored.where("actual_fraud IS NOT NULL")
+        .select(F.col(by).cast("bigint"), is_fraud().cast("bigint").alias("fraud"), "scores")
+        .mapInArrow(pack, f"{keys}, fraud bigint, slice bigint, values array<double>, counts array<bigint>")
+        .groupBy(by, "score_no", "slice")
+        .applyInArrow(count_levels, f"{keys}, threshold double, level_rows bigint, level_frauds bigint")
+    )
+    return quality_from_levels(levels, [by, "score_no"]).select(by, "score_no", "average_precision")
+
+
 def estimate_ranking_quality(
     scored: DataFrame, by: str, auc_error: float = 0.005, precision_error: float = 0.01
 ) -> DataFrame:

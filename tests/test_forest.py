@@ -110,6 +110,26 @@ def test_shuffling_finds_the_telling_signal(one_telling_signal):
     assert rows["v1"].baseline_average_precision == pytest.approx(average_precision(labels, probabilities))
 
 
+def test_detours_measure_like_scoring_every_shuffled_row(one_telling_signal, monkeypatch):
+    monkeypatch.setattr(inspection, "SCORES_PER_SLICE", 100)
+    noisy = one_telling_signal[1].withColumn("class_label", F.expr("int(v1 + v2 + sin(3 * txn_id) > 1)"))
+    model = FraudModel.grow(TrainingSet.prepare(noisy.where("txn_id < 1000")), FEW_TREES, ["v2", "amount", "v1"])
+    names = model.preprocessing.inputs
+    paired = inspection.pair_with_donors(model.preprocessing.apply(noisy), 400, repeats=2, seed=1)
+    swapped = model.trees.swapped_probabilities(F.col("inputs"), F.col("donor"), list(map(names.index, model.inputs)))
+    variants = paired.select("*", F.posexplode(swapped).alias("score_no", "by_detours")).withColumn(
+        "inputs", F.expr("transform(inputs, (own, at) -> if(at + 1 = score_no, donor[at], own))")
+    )
+    scored = model.score_prepared(variants).drop("inputs", "donor").toArrow().to_pandas()
+    assert list(scored.by_detours) == list(scored.fraud_probability)
+
+    wanted = Counter()
+    for (score_no, _), rows in scored.query("score_no > 0").groupby(["score_no", "repeat"]):
+        wanted[names[score_no - 1]] += average_precision(rows.class_label, rows.fraud_probability) / 2
+    found = inspection.shuffled_importance(model, noisy, repeats=2, seed=1)
+    assert dict(found.select("feature", "shuffled_average_precision").collect()) == pytest.approx(dict(wanted))
+
+
 def test_the_permutation_job_covers_every_input(spark, sample_dir, tmp_path):
     training.load_or_train(spark, sample_dir, str(tmp_path), FEW_TREES)
     rows = training.permutation_importance(spark, sample_dir, str(tmp_path)).orderBy("importance_rank").collect()
