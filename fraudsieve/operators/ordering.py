@@ -10,6 +10,7 @@ be broadcast. Slices are checkpointed because both steps read them, and must see
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from functools import reduce
 from operator import and_
 from types import MappingProxyType
@@ -108,7 +109,10 @@ def with_running(
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     parts = (F.col(part) if isinstance(part, str) else part for part in (*by, *order))
-    with cached(df.withColumn(_KEY, F.struct(*(part.alias(f"k{no}") for no, part in enumerate(parts))))) as keyed:
+    is_cached = df.storageLevel.useMemory or df.storageLevel.useDisk
+    with (nullcontext if is_cached else cached)(df.select("*")) as rows:
+        # The cache can't compress a struct, so the key would take more room there than all the columns.
+        keyed = rows.withColumn(_KEY, F.struct(*(part.alias(f"k{no}") for no, part in enumerate(parts))))
         slices, bounds = _slice_bounds(keyed, keyed.schema[_KEY].dataType.simpleString())
         local = checkpoint(
             keyed.select(*df.columns, _slice_of(slices, bounds).alias(SLICE))

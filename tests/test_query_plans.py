@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fraudsieve.functions.barrier import compiled_in_pieces, evaluated_once
 from fraudsieve.operators import ordering
 from fraudsieve.plans import dashboards, evaluation, history, investigation, preparation
+from fraudsieve.session import cached
 from fraudsieve.sources.scratch import checkpoint
 
 
@@ -71,6 +72,21 @@ def test_running_totals_shuffle_once_and_cut_a_hot_key_evenly(spark, monkeypatch
     assert running.agg(F.max("sum")).first()[0] == 777 + sum(number for number in range(20_000) if number % 3)
 
 
+def test_running_totals_cache_no_second_copy_of_their_keys(spark, monkeypatch):
+    def cached_bytes() -> dict[int, int]:
+        return {rdd.id(): rdd.memSize() + rdd.diskSize() for rdd in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    earlier, during = cached_bytes(), {}
+    monkeypatch.setattr(ordering, "checkpoint", lambda df: during.update(cached_bytes()) or checkpoint(df))
+    rows = spark.range(20_000).selectExpr("xxhash64(id) AS moment", "xxhash64(id % 900) AS key", "1 AS one")
+    ordering.with_running(rows, ["key"], ["moment"], sums={"seen": "one"})
+    assert 0 < sum(size for rdd, size in during.items() if rdd not in earlier) < 20 * 20_000
+
+    with cached(rows):
+        ordering.with_running(rows, ["key"], ["moment"], sums={"seen": "one"})
+        assert rows.storageLevel.useMemory
+
+
 def test_triaging_the_test_split_reads_the_score_log_once(spark, awkward_dir, monkeypatch):
     seen = checkpointed_by(history, monkeypatch)
     scored = history.History(spark, awkward_dir).triaged_test().scored
