@@ -13,7 +13,7 @@ from fraudsieve.functions.triage import is_alert
 from fraudsieve.model.forest import FraudModel
 from fraudsieve.model.preprocessing import INPUTS
 from fraudsieve.operators.quantiles import column_name
-from fraudsieve.operators.ranking import average_precisions
+from fraudsieve.operators.ranking import average_precisions, ranking_quality
 from fraudsieve.session import small_table
 from fraudsieve.sources.scratch import checkpoint
 from fraudsieve.sources.tables import spread
@@ -51,8 +51,6 @@ def pair_with_donors(rows: DataFrame, count: int, repeats: int, seed: int) -> Da
 def _score_bounds(model: FraudModel, rows: DataFrame, count: int) -> list[float]:
     """Scores that cut ``count`` rows into slices of about ``SCORES_PER_SLICE``. They only share out the work."""
     slices = math.ceil(count / SCORES_PER_SLICE)
-    if slices < 2:
-        return []
     sample = model.score_prepared(rows.where(F.pmod(F.xxhash64("txn_id"), F.lit(count)) < 100 * slices))
     return sample.approxQuantile("fraud_probability", [no / slices for no in range(1, slices)], 0.1 / slices)
 
@@ -70,9 +68,14 @@ def shuffled_importance(
     count = validation.count()
     scores = model.trees.swapped_probabilities(F.col(INPUTS), F.col("donor"), list(map(names.index, model.inputs)))
     paired = spread(checkpoint(pair_with_donors(rows, count, repeats, seed)))
-    quality = average_precisions(paired.withColumn("scores", scores), "repeat", _score_bounds(model, rows, count))
-    column_no = (F.col("score_no") + _UNSHUFFLED).cast("int").alias("column_no")
-    per_input = quality.groupBy(column_no).agg(F.avg("average_precision").alias("shuffled"))
+    column_no = (F.col("score_no") + _UNSHUFFLED).cast("int")
+    if count > SCORES_PER_SLICE:
+        packed = average_precisions(paired.withColumn("scores", scores), "repeat", _score_bounds(model, rows, count))
+        quality = packed.withColumn("column_no", column_no)
+    else:
+        variants = paired.select("repeat", "actual_fraud", F.posexplode(scores).alias("score_no", "fraud_probability"))
+        quality = ranking_quality(variants.withColumn("column_no", column_no), ["column_no", "repeat"])
+    per_input = quality.groupBy("column_no").agg(F.avg("average_precision").alias("shuffled"))
     baseline = F.max(F.when(F.col("column_no") == _UNSHUFFLED, F.col("shuffled"))).over(Window.partitionBy())
     return (
         per_input.withColumn("baseline", baseline)
