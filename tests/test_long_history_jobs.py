@@ -32,3 +32,10 @@ def test_a_challenger_is_grown_on_every_train_row(spark, history, model_dir, tmp
     rows = JOBS["retrain_and_promote"](spark, history.data_dir, str(tmp_path), model_dir).collect()
     assert [row.train_rows for row in rows] == [history.train.count()] * 2
     assert sorted(row.in_service for row in rows) == [0, 1]
+
+
+def test_importances_are_shares_and_nothing_for_a_constant(spark, history, model_dir):
+    ranked = JOBS["feature_importance"](spark, history.data_dir, model_dir)
+    shares = dict(ranked.select("feature", "importance").collect())
+    assert len(shares) == 66 and sum(shares.values()) == pytest.approx(1)
+    assert shares["v28"] == min(shares.values()) == 0
