@@ -39,3 +39,12 @@ def test_importances_are_shares_and_nothing_for_a_constant(spark, history, model
     shares = dict(ranked.select("feature", "importance").collect())
     assert len(shares) == 66 and sum(shares.values()) == pytest.approx(1)
     assert shares["v28"] == min(shares.values()) == 0
+
+
+def scores_in(scored) -> dict[int, float]:
+    return dict(scored.select("txn_id", "fraud_probability").collect())
+
+
+def test_the_stream_scores_like_the_saved_forest(spark, history, model_dir, tmp_path):
+    streamed = JOBS["stream_model_scoring"](spark, history.data_dir, str(tmp_path), model_dir)
+    assert scores_in(streamed) == scores_in(FraudModel.load(spark, model_dir).score(history.live_payments))
