@@ -48,3 +48,9 @@ def scores_in(scored) -> dict[int, float]:
 def test_the_stream_scores_like_the_saved_forest(spark, history, model_dir, tmp_path):
     streamed = JOBS["stream_model_scoring"](spark, history.data_dir, str(tmp_path), model_dir)
     assert scores_in(streamed) == scores_in(FraudModel.load(spark, model_dir).score(history.live_payments))
+
+
+def test_every_labelled_payment_gets_a_probability(spark, history, model_dir):
+    scores = scores_in(JOBS["score_transactions"](spark, history.data_dir, model_dir))
+    assert len(scores) == history.payments.count()
+    assert all(0 <= score <= 1 for score in scores.values()) and len(set(scores.values())) > 1
