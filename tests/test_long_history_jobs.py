@@ -54,3 +54,9 @@ def test_every_labelled_payment_gets_a_probability(spark, history, model_dir):
     scores = scores_in(JOBS["score_transactions"](spark, history.data_dir, model_dir))
     assert len(scores) == history.payments.count()
     assert all(0 <= score <= 1 for score in scores.values()) and len(set(scores.values())) > 1
+
+
+def test_a_further_column_is_binned_and_learned_from(spark, history):
+    rows = spark.range(400).selectExpr("id AS txn_id", "5D AS amount", "id % 8 AS age", "int(age > 5) AS class_label")
+    model = FraudModel.fit(rows, ForestSettings(trees=20, max_depth=1), ["age"])
+    assert model.importances["age"] == 1
