@@ -60,3 +60,8 @@ def test_a_further_column_is_binned_and_learned_from(spark, history):
     rows = spark.range(400).selectExpr("id AS txn_id", "5D AS amount", "id % 8 AS age", "int(age > 5) AS class_label")
     model = FraudModel.fit(rows, ForestSettings(trees=20, max_depth=1), ["age"])
     assert model.importances["age"] == 1
+
+
+def test_live_payments_are_scored_like_the_saved_forest(spark, history, model_dir, tmp_path):
+    scored = JOBS["score_live_transactions"](spark, history.data_dir, str(tmp_path), model_dir)
+    assert scores_in(scored) == scores_in(FraudModel.load(spark, model_dir).score(history.live_payments))
