@@ -65,3 +65,9 @@ def test_a_further_column_is_binned_and_learned_from(spark, history):
 def test_live_payments_are_scored_like_the_saved_forest(spark, history, model_dir, tmp_path):
     scored = JOBS["score_live_transactions"](spark, history.data_dir, str(tmp_path), model_dir)
     assert scores_in(scored) == scores_in(FraudModel.load(spark, model_dir).score(history.live_payments))
+
+
+def test_training_again_gives_the_same_forest(spark, history, model_dir, tmp_path):
+    report = JOBS["train_forest"](spark, history.data_dir, str(tmp_path), SMALL).collect()
+    assert {(row.trees, row.inputs, row.deepest_tree) for row in report} == {(6, 66, 2)}
+    assert FraudModel.load(spark, str(tmp_path)).importances == FraudModel.load(spark, model_dir).importances
