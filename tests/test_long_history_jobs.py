@@ -71,3 +71,8 @@ def test_training_again_gives_the_same_forest(spark, history, model_dir, tmp_pat
     report = JOBS["train_forest"](spark, history.data_dir, str(tmp_path), SMALL).collect()
     assert {(row.trees, row.inputs, row.deepest_tree) for row in report} == {(6, 66, 2)}
     assert FraudModel.load(spark, str(tmp_path)).importances == FraudModel.load(spark, model_dir).importances
+
+
+def test_every_alert_is_explained(spark, history, model_dir):
+    alerts = scores_in(FraudModel.load(spark, model_dir).score(history.payments).where("fraud_probability >= 0.5"))
+    assert alerts and scores_in(JOBS["alert_score_explanations"](spark, history.data_dir, model_dir)) == alerts
