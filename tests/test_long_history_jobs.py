@@ -76,3 +76,8 @@ def test_training_again_gives_the_same_forest(spark, history, model_dir, tmp_pat
 def test_every_alert_is_explained(spark, history, model_dir):
     alerts = scores_in(FraudModel.load(spark, model_dir).score(history.payments).where("fraud_probability >= 0.5"))
     assert alerts and scores_in(JOBS["alert_score_explanations"](spark, history.data_dir, model_dir)) == alerts
+
+
+def test_the_whole_run_grows_the_same_forest(spark, history, model_dir, tmp_path):
+    outcome = JOBS["monitoring_run"](spark, history.data_dir, str(tmp_path), SMALL)
+    assert scores_in(outcome) == scores_in(FraudModel.load(spark, model_dir).score(history.rows_in("test")))
