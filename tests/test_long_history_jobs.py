@@ -81,3 +81,10 @@ def test_every_alert_is_explained(spark, history, model_dir):
 def test_the_whole_run_grows_the_same_forest(spark, history, model_dir, tmp_path):
     outcome = JOBS["monitoring_run"](spark, history.data_dir, str(tmp_path), SMALL)
     assert scores_in(outcome) == scores_in(FraudModel.load(spark, model_dir).score(history.rows_in("test")))
+
+
+def test_every_payment_after_the_cut_is_scored(spark, history):
+    (cut,) = history.payments.approxQuantile("time_sec", [0.8], 0)
+    scores = scores_in(JOBS["out_of_time_evaluation"](spark, history.data_dir, cut, SMALL))
+    assert set(scores) == {row.txn_id for row in history.payments.where(f"time_sec >= {cut}").collect()}
+    assert all(0 <= score <= 1 for score in scores.values())
