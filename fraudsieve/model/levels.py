@@ -7,7 +7,11 @@ The rules are those of Spark ML's forest: Poisson bootstrap, the square root of
 each node, weighted Gini impurity, and no split below which all leaves favour one class. But nothing is stored
 per row and tree: each job draws the bootstrap again from its seed.
 
-What runs on executors is written as closures, which get there without this package being installed.
+Most splits part a few rows from many, so one node of a level tends to hold most of them. Those rows are not
+counted again: the first job counts every input at the root, and that node has the root's counts less the others'.
+
+What runs on executors is written as closures, which get there without this package being installed. Rows are
+taken with ``mode="wrap"`` only because numpy does that twice as fast; no index is out of range.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -31,7 +36,24 @@ _SPLIT = np.dtype(
 )
 
 # Reading a slab takes a task about as long as counting it for this many trees.
-_TREES_PER_READ = 10
+_TREES_PER_READ = 20
+
+# A node with this many rows in a slab is counted alone, in joint tables. Smaller ones are counted together.
+_ROWS_COUNTED_ALONE = 4096
+
+
+class _Frontier(NamedTuple):
+    """The way down to a tree's newest level, and the number, path and users of each node there that may be split.
+
+    ``largest`` is the place in ``nodes`` of the one with the most rows. It ``has_most`` if that is over half of all.
+    """
+
+    routes: list[np.ndarray]
+    nodes: np.ndarray
+    paths: np.ndarray
+    users: np.ndarray
+    largest: int = 0
+    has_most: bool = False
 
 
 @dataclass
@@ -44,15 +66,17 @@ class Sapling:
     root_counts: np.ndarray | None = None
     levels: list[np.ndarray] = field(default_factory=list)
 
-    def frontier(self, leaf_sizes: Sequence[int]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-        """The way down to the newest level, and the number, path and users of each node there that may be split."""
+    def frontier(self, leaf_sizes: Sequence[int]) -> _Frontier:
+        """Where the tree can grow next."""
         if not self.levels:
-            return [], np.array([0]), np.array([1]), np.array([2 ** len(leaf_sizes) - 1])
+            return _Frontier([], np.array([0]), np.array([1]), np.array([2 ** len(leaf_sizes) - 1]))
         routes = [np.column_stack([level["node"], level["input_no"], level["bin"]]) for level in self.levels]
         last = self.levels[-1]
         counts = last["counts"].reshape(-1, 2)
         nodes = np.flatnonzero(counts.all(axis=1) & (counts.sum(axis=1) >= 2 * min(leaf_sizes)))
-        return routes, nodes, 2 * last["path"][nodes // 2] + nodes % 2, last["users"][nodes // 2]
+        paths, users, sizes = 2 * last["path"][nodes // 2] + nodes % 2, last["users"][nodes // 2], counts[nodes].sum(1)
+        has_most = 2 * sizes.max(initial=0) > self.root_counts.sum()
+        return _Frontier(routes, nodes, paths, users, int(sizes.argmax()) if len(nodes) else 0, bool(has_most))
 
     def splits(self, max_depth: int, leaf_size_no: int, class_weights: np.ndarray) -> np.ndarray:
         """The splits of one finished tree. Its root is node 0, and the k-th split makes nodes 2k + 1 and 2k + 2."""
@@ -84,66 +108,153 @@ def _candidate_draw(inputs: int, seed: int) -> Callable:
 
 
 def _bootstrap_draw(seed: int) -> Callable:
-    """How often a tree sees each row of a slab. A table of the Poisson law is far quicker than its sampler."""
+    """How often a tree sees each row of a slab. Comparing with the steps of the Poisson law beats its sampler."""
     at_most = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
     table = at_most.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+    *common_steps, first_rare = table.searchsorted(np.arange(5), side="right").tolist()
 
     def copies(tree: int, slab: int, rows: int) -> np.ndarray:
-        return table.take(np.random.PCG64([seed, 1, tree, slab]).random_raw(rows // 4 + 1).view(np.uint16)[:rows])
+        source, times = np.random.PCG64([seed, 1, tree, slab]), np.zeros(rows, np.uint8)
+        for start in range(0, rows, 2**16):
+            part = times[start : start + 2**16]
+            draws = source.random_raw(math.ceil(len(part) / 4)).view(np.uint16)[: len(part)]
+            for step in common_steps:
+                part += (draws >= step).view(np.uint8)
+            rare = (draws >= first_rare).nonzero()[0]
+            part[rare] = table.take(draws[rare])
+        return times
 
     return copies
 
 
-def _halver() -> Callable:
-    """From a node's rows to its children's. Many rows are quicker as a mask over the slab, few as a list."""
-
-    def halves(of_input: np.ndarray, rows: np.ndarray, last_left_bin: int) -> list[np.ndarray]:
-        if rows.dtype != bool:
-            goes_right = of_input.take(rows) > 2 * last_left_bin + 1
-            return [rows.compress(~goes_right), rows.compress(goes_right)]
-        right = rows & (of_input > 2 * last_left_bin + 1)
-        masks = rows ^ right, right
-        return [mask if np.count_nonzero(mask) > len(mask) // 32 else mask.nonzero()[0] for mask in masks]
-
-    return halves
-
+def _router() -> Callable:
+    """From a tree's splits to the drawn rows of each node of its newest level.
 
-def _tallier(widths: Sequence[int]) -> Callable:
-    """From a node's rows to a histogram of codes for each of its inputs, which have ``widths`` bins.
-
-    Counting is the slow step. So a large node counts several inputs in one joint table, and reads off its margins.
+    The trunk is the way to the ``largest`` node. It is followed by comparing whole inputs, which is far quicker
+    than picking rows out of them. If that node ``has_most``, it gets the rows outside it instead of its own.
     """
 
-    def tally(codes: np.ndarray, rows: np.ndarray, copies: np.ndarray, inputs: list[int], out: np.ndarray) -> None:
-        rows = rows.nonzero()[0] if rows.dtype == bool else rows
-        weights, most_cells = copies.take(rows).astype(float), min(len(rows) // 4, 2**14)
-        slots = list(range(len(inputs))) if len(rows) else []
-        while slots:
-            first, joined = slots.pop(), []
-            keys, cells = codes[inputs[first]].take(rows), 2 * widths[inputs[first]]
-            for slot in slots[:] if 8 * cells <= most_cells else ():
-                if cells * widths[inputs[slot]] <= most_cells:
-                    keys = keys + (codes[inputs[slot]].take(rows) >> 1).astype(np.uint16) * cells
-                    cells *= widths[inputs[slot]]
-                    slots.remove(slot)
-                    joined.append(slot)
-            table = np.bincount(keys, weights, cells)
-            for slot in reversed(joined):
-                table = table.reshape(widths[inputs[slot]], -1)
-                for label in (0, 1):
-                    out[slot, label : 2 * len(table) : 2] = table[:, label::2].sum(axis=1)
-                table = table.sum(axis=0)
-            out[first, : len(table)] = table
+    def where(rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        return rows.take(wanted.nonzero()[0], mode="wrap")
+
+    def route(codes: np.ndarray, drawn: np.ndarray, routes: list, largest: int, has_most: bool) -> list[np.ndarray]:
+        levels, trunk = [level.tolist() for level in routes], [largest]
+        for level in levels[:0:-1]:
+            trunk.insert(0, level[trunk[0] // 2][0])
+        on_trunk, steps = drawn.copy(), np.zeros(len(drawn), np.uint8)
+        for level, child in zip(levels, trunk):
+            _, no, cut = level[child // 2]
+            on_trunk &= codes[no] > 2 * cut + 1 if child % 2 else codes[no] <= 2 * cut + 1
+            steps += on_trunk.view(np.uint8)
+        outside = (drawn ^ on_trunk).nonzero()[0]
+        turned_off_at, members = steps.take(outside, mode="wrap"), [None]
+        for depth, (level, child) in enumerate(zip(levels, trunk)):
+            parents, members = members, []
+            for split, (node, no, cut) in enumerate(level):
+                if split == child // 2:
+                    turning = where(outside, turned_off_at == depth)
+                    members += (turning, None) if child % 2 else (None, turning)
+                    continue
+                # Another leaf size may split a node of the trunk in its own way.
+                rows = (drawn & (steps >= depth)).nonzero()[0] if parents[node] is None else parents[node]
+                goes_right = codes[no].take(rows, mode="wrap") > 2 * cut + 1
+                members += where(rows, ~goes_right), where(rows, goes_right)
+        members[largest] = outside if has_most else on_trunk.nonzero()[0]
+        return members
+
+    return route
+
+
+def _level_tallier(widths: Sequence[int]) -> Callable:
+    """From the rows of each node of a level to a histogram of codes for each of its ``inputs``."""
+    size, rows_alone, (tally_node, _) = 2 * max(widths), _ROWS_COUNTED_ALONE, _talliers(widths)
+
+    def tally(codes: np.ndarray, members: list[np.ndarray], copies: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        counts, small = np.zeros((*inputs.shape, size), np.int32), {}
+        starts = inputs[..., None] * codes.shape[1]
+        for place, rows in enumerate(members):
+            if len(rows) < rows_alone:
+                small[place] = codes.take(starts[place] + rows, mode="wrap")
+            else:
+                tally_node(codes, rows, copies, inputs[place].tolist(), counts[place])
+        if small:
+            lists, cells = [members[place] for place in small], len(small) * size
+            firsts = np.arange(0, cells, size, np.min_scalar_type(cells)).repeat(list(map(len, lists)))
+            weights = copies.take(np.concatenate(lists), mode="wrap").astype(float)
+            for slot, seen in enumerate(np.concatenate(list(small.values()), axis=1)):
+                counts[list(small), slot] = np.bincount(firsts + seen, weights, cells).reshape(-1, size)
+        return counts
 
     return tally
 
 
-def _counter(binned: BinnedRows, input_nos: list[int], frontiers: Broadcast, groups: int, seed: int) -> Callable:
-    """From the blocks of one slab to its compressed histograms for one group of trees."""
+def _talliers(widths: Sequence[int]) -> tuple[Callable, Callable]:
+    """Histograms of codes for some inputs of one node, and for all inputs of many roots. Inputs have ``widths`` bins.
+
+    Counting is the slow step. So several inputs are counted in one joint table, whose margins are then read off.
+    """
+    size = 2 * max(widths)
+
+    def joint_keys(codes: Sequence[np.ndarray], inputs: Sequence[int]) -> Iterator[tuple[np.ndarray, int, list]]:
+        most_cells = min(len(codes[0]) // 2, 2**14)
+        waiting = sorted((widths[no], slot) for slot, no in enumerate(inputs))
+        while waiting:
+            width, slot = waiting.pop()
+            keys, cells, joined = codes[slot], 2 * width, [(width, slot)]
+            for width, slot in waiting[::-1]:
+                if cells * width <= most_cells:
+                    keys = keys + (codes[slot].astype(np.uint16) >> 1) * cells
+                    cells *= width
+                    waiting.remove((width, slot))
+                    joined.append((width, slot))
+            yield keys, cells, joined
+
+    def read_margins(table: np.ndarray, joined: list, out: np.ndarray) -> None:
+        # As one complex number, the counts of both classes are summed in one step.
+        pairs = table.view(complex)
+        for width, slot in joined[:0:-1]:
+            pairs = pairs.reshape(width, -1)
+            out[slot, : 2 * width] = np.add.reduce(pairs, 1).view(float)
+            pairs = np.add.reduce(pairs)
+        out[joined[0][1], : 2 * len(pairs)] = pairs.view(float)
+
+    def tally_node(codes: np.ndarray, rows: np.ndarray, copies: np.ndarray, inputs: list[int], out: np.ndarray) -> None:
+        weights = copies.take(rows, mode="wrap").astype(float)
+        for keys, cells, joined in joint_keys([codes[no].take(rows, mode="wrap") for no in inputs], inputs):
+            read_margins(np.bincount(keys, weights, cells), joined, out)
+
+    def tally_roots(codes: np.ndarray, bootstraps: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+        joints = list(joint_keys(codes, range(len(codes))))
+        for first in bootstraps:
+            # A double holds whole numbers of 53 bits, which is room for the counts of two trees.
+            second = next(bootstraps, None) if len(first) < 2**22 else None
+            tables, counts = [np.zeros(cells) for _, cells, _ in joints], np.zeros((len(codes), size), np.int64)
+            for start in range(0, len(first), 2**15):
+                part = slice(start, start + 2**15)
+                weights = first[part].astype(float) + (0 if second is None else second[part].astype(float) * 2**26)
+                for (keys, cells, _), table in zip(joints, tables):
+                    table += np.bincount(keys[part], weights, cells)
+            for (_, _, joined), table in zip(joints, tables):
+                read_margins(table, joined, counts)
+            yield from [counts] if second is None else [counts % 2**26, counts // 2**26]
+
+    return tally_node, tally_roots
+
+
+def _counter(
+    binned: BinnedRows, input_nos: list[int], frontiers: Broadcast, groups: int, seed: int, at_roots: bool
+) -> Callable:
+    """From the blocks of one slab to its compressed histograms for one group of trees; ``at_roots``, of all inputs."""
     candidates, copies = _candidate_draw(len(input_nos), seed), _bootstrap_draw(seed)
     stored_inputs, code_type = len(binned.edges), binned.code_type
     widths = [len(binned.edges[input_no]) + 1 for input_no in input_nos]
-    bins, halves, tally = max(widths), _halver(), _tallier(widths)
+    route, tally, (_, tally_roots) = _router(), _level_tallier(widths), _talliers(widths)
+
+    def tally_level(codes: np.ndarray, tree: int, slab: int) -> np.ndarray:
+        routes, nodes, paths, _, largest, has_most = frontiers.value[tree]
+        weights = copies(tree, slab, codes.shape[1])
+        members = route(codes, weights > 0, routes, int(nodes[largest]), has_most)
+        return tally(codes, [members[node] for node in nodes.tolist()], weights, candidates(tree, paths))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = []
@@ -155,25 +266,31 @@ def _counter(binned: BinnedRows, input_nos: list[int], frontiers: Broadcast, gro
             return
         codes = np.concatenate(blocks, axis=1)
         blocks.clear()
-        for tree, (routes, nodes, paths, _) in list(frontiers.value.items())[group::groups]:
-            weights = copies(tree, slab, codes.shape[1])
-            members = [weights > 0]
-            for level in routes:
-                members = [half for node, no, cut in level.tolist() for half in halves(codes[no], members[node], cut)]
-            inputs = candidates(tree, paths)
-            counts = np.zeros((*inputs.shape, 2 * bins), np.int32)
-            for node, own_inputs, out in zip(nodes.tolist(), inputs.tolist(), counts):
-                tally(codes, members[node], weights, own_inputs, out)
-            packed = pa.compress(counts, "zstd", asbytes=True)
+        trees = list(frontiers.value)[group::groups]
+        if at_roots:
+            tallies = tally_roots(codes, (copies(tree, slab, codes.shape[1]) for tree in trees))
+        else:
+            tallies = (tally_level(codes, tree, slab) for tree in trees)
+        for tree, counts in zip(trees, tallies):
+            packed = pa.compress(counts.astype(np.int32, copy=False), "zstd", asbytes=True)
             yield pa.record_batch({"tree": pa.array([tree], pa.int32()), "counts": [packed]})
 
     return count
 
 
 def _chooser(
-    inputs: int, bins: int, frontiers: Broadcast, class_weights: np.ndarray, leaf_sizes: Sequence[int], seed: int
+    inputs: int,
+    bins: int,
+    frontiers: Broadcast,
+    roots: Broadcast | None,
+    class_weights: np.ndarray,
+    leaf_sizes: Sequence[int],
+    seed: int,
 ) -> Callable:
-    """From every slab's histograms for one tree to the best split of each node, for each leaf size."""
+    """From every slab's histograms for one tree to the best split of each node, for each leaf size.
+
+    The first level also gives the compressed histograms of its ``root``, which later ones get back in ``roots``.
+    """
     candidates, split_type = _candidate_draw(inputs, seed), _SPLIT
 
     def impurity(counts: np.ndarray) -> np.ndarray:
@@ -182,12 +299,18 @@ def _chooser(
 
     def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = key[0].as_py()
-        _, nodes, paths, users = frontiers.value[tree]
-        input_nos = candidates(tree, paths)
-        counts = np.zeros(input_nos.size * bins * 2, np.int64)
+        _, nodes, paths, users, largest, has_most = frontiers.value[tree]
+        input_nos, root = candidates(tree, paths), b""
+        counts = np.zeros((input_nos.size if roots else inputs) * bins * 2, np.int64)
         for batch in batches:
             for packed in batch["counts"]:
                 counts += np.frombuffer(pa.decompress(packed.as_buffer(), 4 * counts.size, "zstd"), np.int32)
+        counts = counts.reshape(len(nodes), -1, 2 * bins)
+        if not roots:
+            root, counts = pa.compress(counts, "zstd", asbytes=True), counts[0, input_nos]
+        elif has_most:
+            at_root = np.frombuffer(pa.decompress(roots.value[tree], 8 * inputs * 2 * bins, "zstd"), np.int64)
+            counts[largest] = at_root.reshape(inputs, -1)[input_nos[largest]] - counts[largest]
         left = counts.reshape(-1, bins, 2).cumsum(axis=1).reshape(len(nodes), -1, 2)
         whole = left[:, -1:]
         right = whole - left
@@ -204,7 +327,7 @@ def _chooser(
         splits["node"], splits["path"], splits["users"] = nodes[at], paths[at], chosen_by[at, cut]
         splits["input_no"], splits["bin"] = input_nos[at, cut // bins], cut % bins
         splits["counts"] = np.stack([left[at, cut], right[at, cut]], axis=1)
-        found = {"first_counts": [whole[0, 0]], "splits": [splits.tobytes()]}
+        found = {"first_counts": [whole[0, 0]], "root": [root], "splits": [splits.tobytes()]}
         yield pa.record_batch({"tree": pa.array([tree], pa.int32()), **found})
 
     return choose
@@ -226,25 +349,30 @@ def grow_saplings(
     groups = min(range(1, cores + 1), key=lambda n: math.ceil(n * binned.slabs / cores) * (trees / n + _TREES_PER_READ))
     work = binned.blocks.crossJoin(spark.range(groups, numPartitions=groups).toDF("group").hint("shuffle_replicate_nl"))
     mergers = min(trees, max(cores, binned.slabs))
-    saplings = [Sapling() for _ in range(trees)]
-    for _ in range(max(1, max_depth)):
+    saplings, roots = [Sapling() for _ in range(trees)], None
+    for depth in range(max(1, max_depth)):
         frontiers = {tree: sapling.frontier(leaf_sizes) for tree, sapling in enumerate(saplings)}
-        if not (growing := {tree: frontier for tree, frontier in frontiers.items() if len(frontier[1])}):
+        if not (growing := {tree: tuple(frontier) for tree, frontier in frontiers.items() if len(frontier.nodes)}):
             break
         shared = spark.sparkContext.broadcast(growing)
-        choose = _chooser(len(input_nos), bins, shared, class_weights, leaf_sizes, seed)
+        choose = _chooser(len(input_nos), bins, shared, roots, class_weights, leaf_sizes, seed)
         chosen = (
-            work.mapInArrow(_counter(binned, input_nos, shared, groups, seed), "tree int, counts binary")
+            work.mapInArrow(_counter(binned, input_nos, shared, groups, seed, depth == 0), "tree int, counts binary")
             .repartitionById(mergers, F.col("tree"))
             .groupBy("tree")
-            .applyInArrow(choose, "tree int, first_counts array<bigint>, splits binary")
+            .applyInArrow(choose, "tree int, first_counts array<bigint>, root binary, splits binary")
+            .toArrow()
+            .to_pylist()
         )
-        for row in chosen.toArrow().to_pylist():
+        for row in chosen:
             sapling = saplings[row["tree"]]
             if not sapling.levels:
                 sapling.root_counts = np.array(row["first_counts"])
             sapling.levels.append(np.frombuffer(row["splits"], _SPLIT))
+        roots = roots or spark.sparkContext.broadcast({row["tree"]: row["root"] for row in chosen})
         shared.unpersist()
+    if roots:
+        roots.unpersist()
     return saplings
 
 
