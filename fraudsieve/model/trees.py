@@ -2,7 +2,8 @@
 
 Spark ML's own scoring takes each row through all 400 trees in turn,
 chasing pointers through a model far larger than the processor's cache. Taking a whole Arrow
-batch through one tree at a time gives the same probabilities several times faster.
+batch through one tree at a time gives the same probabilities several times faster. The trees
+share few different thresholds, so each is compared once, and a split then parts 64 rows in one step.
 
 The table has fewer than ``trees * 2^(depth + 1)`` rows however much data it was trained on, so
 it may be collected and broadcast.
@@ -11,10 +12,11 @@ it may be collected and broadcast.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ from fraudsieve.sources.scratch import work_folder
 # A row goes to the right child if its input ``input_no`` exceeds the threshold. Leaves have no children (-1).
 _NODES = "grove int, tree int, node int, input_no int, threshold double, left int, right int, fraud_share double"
 
+# Sifting costs a little for every node, walking more for every level. Deeper trees have too many nodes to sift.
+MOST_SIFTED_LEVELS = 12
+
 
 def _saved_nodes(spark: SparkSession, grove: RandomForestClassificationModel, number: int, folder: str) -> DataFrame:
     grove.save(f"{folder}/{number}")
@@ -62,8 +67,7 @@ class Trees:
         while len(level := children[level[~is_leaf[level]]].ravel()):
             self.depth += 1
         input_nos = column["input_no"].clip(min=0).astype(np.intp)
-        arrays = roots, self.depth, input_nos, column["threshold"], children.ravel(), column["fraud_share"]
-        self._shared = self._spark.sparkContext.broadcast(arrays)
+        self._arrays = roots, self.depth, input_nos, column["threshold"], children.ravel(), column["fraud_share"]
 
     @classmethod
     def from_groves(cls, spark: SparkSession, groves: Sequence[RandomForestClassificationModel]) -> Trees:
@@ -83,7 +87,7 @@ class Trees:
 
     def probability(self, inputs: Column) -> Column:
         """The mean vote of the trees on an array of standardized inputs."""
-        return self._walk(inputs, explain=False)
+        return self._sift(inputs) if self.depth <= MOST_SIFTED_LEVELS else self._walk(inputs, explain=False)
 
     def contributions(self, inputs: Column) -> Column:
         """How far each input moves the vote away from ``base_probability``, as an array like ``inputs``.
@@ -133,6 +137,65 @@ class Trees:
 
         return walk_detours(inputs, donor)
 
+    @cached_property
+    def _shared(self) -> Broadcast:
+        return self._spark.sparkContext.broadcast(self._arrays)
+
+    @cached_property
+    def _sieves(self) -> Broadcast:
+        """The different comparisons that the splits make, and each tree's levels and votes.
+
+        A level has the place of each split among the left and then the right children of the level above, and the
+        number of its comparison. Votes are listed by path, whose n-th bit is set for a right turn at depth n.
+        """
+        roots, _, input_nos, thresholds, children, shares = self._arrays
+        children = children.reshape(-1, 2)
+        is_split = children[:, 0] != np.arange(len(children))
+        cuts, cut_nos = np.unique(thresholds, return_inverse=True)
+        pairs, comparison_nos = np.unique(input_nos * len(cuts) + cut_nos, return_inverse=True)
+        sieves = []
+        for root in roots:
+            nodes, paths, levels, votes = np.array([root]), np.array([0]), [], np.full(2**self.depth, shares[root])
+            while len(places := is_split[nodes].nonzero()[0]):
+                nodes, paths = nodes[places], np.concatenate([paths[places], paths[places] + 2 ** len(levels)])
+                levels.append((places, comparison_nos[nodes]))
+                nodes = children[nodes].T.ravel()
+                votes[paths] = shares[nodes]
+            sieves.append((levels, votes))
+        comparisons = list(zip((pairs // len(cuts)).tolist(), cuts[pairs % len(cuts)].tolist()))
+        return self._spark.sparkContext.broadcast((comparisons, sieves))
+
+    def _sift(self, inputs: Column) -> Column:
+        """The vote of :meth:`_walk`, from sets of rows that are held as one bit a row."""
+        shared = self._sieves
+
+        @F.arrow_udf("double")
+        def sift_rows(batch: pa.Array) -> pa.Array:
+            (comparisons, sieves), size = shared.value, len(batch)
+            values = batch.flatten().to_numpy().reshape(size, -1).T.astype(float, order="C")
+            exceeds = np.zeros((len(comparisons), (size + 63) // 64), np.uint64)
+            for bits, (input_no, threshold) in zip(exceeds.view(np.uint8), comparisons):
+                bits[: (size + 7) // 8] = np.packbits(values[input_no] > threshold)
+            everyone, total = ~np.zeros_like(exceeds[:1]), np.zeros(size)
+            for levels, votes in sieves:
+                reached, turns = everyone, np.empty((len(levels), everyone.size), np.uint64)
+                for (places, comparison_nos), turned in zip(levels, turns):
+                    halves = np.empty((2 * len(places), everyone.size), np.uint64)
+                    left = reached.take(places, 0, halves[: len(places)], "clip")
+                    right = exceeds.take(comparison_nos, 0, halves[len(places) :], "clip")
+                    right &= left
+                    left ^= right
+                    np.bitwise_or.reduce(right, out=turned)
+                    reached = halves
+                paths = np.zeros(size, np.uint16)
+                for turned in np.unpackbits(turns.view(np.uint8), axis=1, count=size)[::-1]:
+                    paths += paths
+                    paths += turned
+                total += votes.take(paths, mode="wrap")
+            return pa.array(total / len(sieves))
+
+        return sift_rows(inputs)
+
     def _walk(self, inputs: Column, explain: bool) -> Column:
         shared = self._shared
 
