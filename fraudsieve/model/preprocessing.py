@@ -82,11 +82,12 @@ class Preprocessing:
     scaling: dict[str, list[float]]
 
     @classmethod
-    def fit(cls, train: DataFrame, further_inputs: Sequence[str] = ()) -> Preprocessing:
+    def fit(cls, train: DataFrame, further_inputs: Sequence[str] = (), many_rows: bool = False) -> Preprocessing:
         """Learn cutoffs, medians and scaling. A constant input is centred and divided by 1."""
         columns = numeric_columns(train)
         # No input that can be missing depends on a cutoff, so both kinds of quantile share their scans.
-        ranked = quantiles(add_measures(train), cutoff_levels(columns) | _median_levels(columns, further_inputs))
+        levels = cutoff_levels(columns) | _median_levels(columns, further_inputs)
+        ranked = quantiles(add_measures(train), levels, many_rows=many_rows)
         cutoffs, medians = Cutoffs.from_quantiles(ranked), _medians(ranked)
         inputs = [*model_inputs(columns), *further_inputs]
         moments = (
@@ -191,7 +192,7 @@ class TrainingSet:
         is_whole = quotas == class_sizes
         # A history beyond the bound is scanned again rather than held in memory.
         with (cached if is_whole else nullcontext)(spread(needed)) as everything:
-            fitted = Preprocessing.fit(everything, further_inputs)
+            fitted = Preprocessing.fit(everything, further_inputs, sum(class_sizes.values()) > LARGE_TRAINING_ROWS)
             preprocessing = replace(fitted, scaling={name: _steady(*pair) for name, pair in fitted.scaling.items()})
             chosen = everything if is_whole else _sample(everything, quotas, seed)
             if bins and sum(quotas.values()) > LARGE_TRAINING_ROWS:

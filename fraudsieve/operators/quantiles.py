@@ -10,10 +10,13 @@ the number of rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import islice
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,16 +71,24 @@ def column_name(names: Sequence[str]) -> Column:
 
 
 def order_statistics(
-    df: DataFrame, columns: Mapping[str, str], ranks: Callable[[str, int], Iterable[int]], rank_error: float = 0.0
+    df: DataFrame,
+    columns: Mapping[str, str],
+    ranks: Callable[[str, int], Iterable[int]],
+    rank_error: float = 0.0,
+    many_rows: bool = False,
 ) -> dict[str, Ranked]:
     """The values at chosen ranks, counted from 0, of named SQL expressions. Nulls and NaNs are skipped.
 
     ``ranks(name, size)`` says which ranks are wanted of a column that has ``size`` values. With a
     ``rank_error``, a value may be off by that share of the size, which usually saves the second scan.
+    For ``many_rows`` it pays to start Python workers, which count the first histogram in batches.
     """
     names = list(columns)
     values = long_values(df, columns.values()).where("value IS NOT NULL AND NOT isnan(value)")
-    histograms = _histograms(values.selectExpr("column_no AS span_no", f"{_FIRST_BIN} AS bin", "value"))
+    if many_rows:
+        histograms = _merged(_batch_histograms(df, columns.values()))
+    else:
+        histograms = _histograms(values.selectExpr("column_no AS span_no", f"{_FIRST_BIN} AS bin", "value"))
     found = [Ranked(int(histograms[no]["rows"].sum()) if no in histograms else 0, {}) for no in range(len(names))]
     searches = [
         (rank, _span_holding(rank, histogram, column_no, below=0))
@@ -95,9 +106,32 @@ def order_statistics(
         searches = [(rank, _span_holding(rank, finer[span], span.column_no, span.below)) for rank, span in searches]
 
 
+def _batch_histograms(df: DataFrame, expressions: Iterable[str]) -> DataFrame:
+    """Parts of the first histogram of each SQL expression. A double's leading bits serve as its logarithm."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, 8)):
+            for span_no, column in enumerate(pa.Table.from_batches(some).columns):
+                values = column.to_numpy()
+                if not len(values := np.sort(values[~np.isnan(values)])):
+                    continue
+                bins = (np.abs(values).view(np.int64) >> 46) * np.where(values < 0, -1, 1)
+                starts = np.append(0, np.flatnonzero(bins[1:] != bins[:-1]) + 1)
+                ends = np.append(starts[1:], len(values))
+                found = {"bin": bins[starts], "rows": ends - starts, "low": values[starts], "high": values[ends - 1]}
+                yield pa.record_batch({"span_no": np.full(len(starts), span_no, np.int32), **found})
+
+    wide = df.selectExpr(*(f"double({expression}) AS value_{no}" for no, expression in enumerate(expressions)))
+    return wide.mapInArrow(count, "span_no int, bin bigint, rows bigint, low double, high double")
+
+
 def _histograms(binned: DataFrame) -> dict[int, pd.DataFrame]:
-    bins = binned.groupBy("span_no", "bin").agg(
-        F.count("*").alias("rows"), F.min("value").alias("low"), F.max("value").alias("high")
+    return _merged(binned.selectExpr("span_no", "bin", "1L AS rows", "value AS low", "value AS high"))
+
+
+def _merged(parts: DataFrame) -> dict[int, pd.DataFrame]:
+    bins = parts.groupBy("span_no", "bin").agg(
+        F.sum("rows").alias("rows"), F.min("low").alias("low"), F.max("high").alias("high")
     )
     return dict(iter(bins.toArrow().to_pandas().sort_values("bin").groupby("span_no")))
 
@@ -127,7 +161,7 @@ def _span_holding(rank: int, histogram: pd.DataFrame, column_no: int, below: int
 
 
 def quantiles(
-    df: DataFrame, wanted: Mapping[str, tuple[str, Sequence[float]]], rank_error: float = 0.0
+    df: DataFrame, wanted: Mapping[str, tuple[str, Sequence[float]]], rank_error: float = 0.0, many_rows: bool = False
 ) -> dict[str, Ranked]:
     """Quantiles by level, for each name's SQL expression and levels; None for a column without values.
 
@@ -144,7 +178,8 @@ def quantiles(
         lower, upper = column.values[math.floor(position)], column.values[math.ceil(position)]
         return lower + (upper - lower) * (position % 1)
 
-    found = order_statistics(df, {name: value for name, (value, _) in wanted.items()}, neighbours, rank_error)
+    columns = {name: value for name, (value, _) in wanted.items()}
+    found = order_statistics(df, columns, neighbours, rank_error, many_rows)
     return {
         name: Ranked(found[name].size, {level: interpolate(found[name], level) for level in levels})
         for name, (_, levels) in wanted.items()

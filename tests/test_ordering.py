@@ -139,3 +139,16 @@ def test_split_sizes_with_rare_fraud(spark):
 def test_split_refuses_other_labels(spark, label):
     with pytest.raises(ValueError, match="0 or 1"):
         split.StratifiedSplit.fit(small_table(spark, [(1, 0), (2, label)], "txn_id bigint, class_label int"))
+
+
+def test_quantiles_of_many_rows_are_counted_in_batches_and_stay_exact(spark):
+    rng = np.random.default_rng(6)
+    columns = {
+        "heavy": rng.standard_cauchy(3000),
+        "crowded": 1 + rng.integers(0, 2000, 3000) * np.finfo(float).eps,
+        "tied": rng.choice([-0.0, 0.0, 1.0, np.nan, None], 3000),
+        "vast": rng.choice([-1, 1], 3000) * 10.0 ** rng.uniform(-320, 300, 3000),
+    }
+    table = small_table(spark, zip(*columns.values()), ", ".join(f"{name} double" for name in columns))
+    wanted = {name: (name, [0.0, 0.05, 0.5, 0.99, 1.0]) for name in columns} | {"absent": ("NULL", [0.5])}
+    assert quantiles.quantiles(table, wanted, many_rows=True) == quantiles.quantiles(table, wanted)
