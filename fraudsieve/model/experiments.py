@@ -13,7 +13,7 @@ from fraudsieve.functions.clock import clock_seconds
 from fraudsieve.functions.triage import flag
 from fraudsieve.model.forest import STANDARD_FOREST, ForestSettings, FraudModel
 from fraudsieve.model.preprocessing import INPUTS, TrainingSet
-from fraudsieve.operators.latest import with_current_label
+from fraudsieve.operators.latest import with_current_label, with_verdict_labels
 from fraudsieve.operators.ranking import ranking_quality
 from fraudsieve.schema import AMOUNT_FLAGS, MODEL_INPUTS, RAW_INPUTS
 from fraudsieve.session import run_together
@@ -91,8 +91,7 @@ def compare_input_sets(
 def known_before(payments: DataFrame, label_updates: DataFrame, cut_sec: float) -> DataFrame:
     """The payments made and received before a moment, labelled as they were at that moment."""
     known = payments.where((F.col("time_sec") < cut_sec) & (clock_seconds("received_at") < cut_sec))
-    labelled = with_current_label(known, label_updates.where(clock_seconds("reported_at") < cut_sec))
-    return labelled.drop("class_label").withColumnRenamed("current_label", "class_label")
+    return with_verdict_labels(known, label_updates.where(clock_seconds("reported_at") < cut_sec))
 
 
 def score_after_cut(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudsieve.functions.barrier import compiled_in_pieces, evaluated_once
+from fraudsieve.model import experiments
 from fraudsieve.operators import ordering
 from fraudsieve.plans import dashboards, evaluation, history, investigation, preparation
 from fraudsieve.session import cached
@@ -102,3 +103,13 @@ def test_barriers_still_steer_the_optimizer(spark):
 
     assert is_fused(F.sin("id")) and not is_fused(compiled_in_pieces(F.sin("id")))
     assert evaluations(F.sin("id")) > evaluations(evaluated_once(F.sin("id"))) == 1
+
+
+def test_labels_known_at_a_cut_are_joined_without_shuffling_signals(spark, awkward_dir):
+    past = history.History(spark, awkward_dir)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(experiments.known_before(past.payments, past.table("label_updates"), 1e6))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "v28" in plan and not re.search(r"\) Exchange\n", plan)
