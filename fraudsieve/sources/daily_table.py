@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from fraudsieve.session import cached, small_table
 from fraudsieve.sources import storage
 from fraudsieve.sources.pruning import covering_ranges
+from fraudsieve.sources.tables import without_repeats
 
 # So many parts that each hold equally many micro-batches are merged into one.
 PARTS_PER_MERGE = 4
@@ -73,7 +74,9 @@ class DailyTable:
         batch's own days need checking, and in them only the pages near its ids. What is read is first
         narrowed to the batch's ids, which Spark can do without a shuffle when the batch is small.
         """
-        once = batch.dropDuplicates(["txn_id"])
+        once = without_repeats(batch, "txn_id")
+        if not storage.exists(self._spark, self._folder):
+            return once
         with cached(batch.select("txn_id", "day_no")) as ids:
             if not (folders := list(self._current(self._day_folders(ids)))):
                 return once

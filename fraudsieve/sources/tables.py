@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from fraudsieve.schema import TABLE_SCHEMAS
 from fraudsieve.session import run_together
@@ -48,6 +49,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def without_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each key. ``dropDuplicates`` aggregates every column twice, where a sort moves whole rows."""
+    copy_no = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return rows.withColumn("_copy_no", copy_no).where("_copy_no = 1").drop("_copy_no")
+
+
 def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a Parquet table over any earlier one and return it as read back."""
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
