@@ -29,7 +29,7 @@ def bare_line(text: Column) -> Column:
     return F.when(marked, F.regexp_replace(text, rf"\A{_BYTE_ORDER_MARK}|\r\z", "")).otherwise(text)
 
 
-def _split_fields(line: Column) -> Column:
+def split_fields(line: Column) -> Column:
     """The line's raw fields, split at commas outside quotes; null if a quote stays open."""
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
@@ -37,7 +37,7 @@ def _split_fields(line: Column) -> Column:
     )
 
 
-def _field_text(field: Column) -> Column:
+def field_text(field: Column) -> Column:
     """A raw field without its enclosing quotes and the spaces on either side of them."""
     trimmed = F.trim(field)
     unquoted = F.trim(F.regexp_replace(trimmed, r'(?s)\A"(.*)"\z', "$1"))
@@ -55,20 +55,25 @@ def parse_number(text: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Colu
 
 def texts_of(line: Column) -> Column:
     """The line's fields as texts; null if a quote stays open."""
-    return F.transform(_split_fields(line), _field_text)
+    return F.transform(split_fields(line), field_text)
 
 
-def numbers_of(line: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    """All the line's fields, as by :func:`parse_number`.
+def parse_numbers(fields: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """An array of raw fields, each as by :func:`parse_number`.
 
-    Most lines hold nothing but numbers. One match shows that, and saves looking at each field.
+    Most arrays hold nothing but numbers. One match shows that, and saves looking at each field.
     """
-    one_by_one = F.transform(texts_of(line), lambda text: parse_number(text, null_tokens))
+    one_by_one = F.transform(F.transform(fields, field_text), lambda text: parse_number(text, null_tokens))
     if any(re.search("[0-9]", token) for token in null_tokens):
         return one_by_one
-    only_numbers = F.concat(line, F.lit(",")).rlike(_ONLY_NUMBERS)
-    at_once = F.split(F.replace(line, F.lit('"')), ",").cast("array<double>")
-    return F.when(only_numbers, at_once).otherwise(one_by_one)
+    joined = F.concat(F.concat_ws(",", fields), F.lit(","))
+    unquoted = F.when(joined.contains('"'), F.transform(fields, lambda field: F.replace(field, F.lit('"'))))
+    return F.when(joined.rlike(_ONLY_NUMBERS), unquoted.otherwise(fields).cast("array<double>")).otherwise(one_by_one)
+
+
+def numbers_of(line: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """All the line's fields, as by :func:`parse_number`."""
+    return parse_numbers(split_fields(line), null_tokens)
 
 
 def any_invalid(numbers: Column) -> Column:

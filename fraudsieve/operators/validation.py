@@ -103,12 +103,17 @@ def numeric_names(lines: DataFrame, null_tokens: Sequence[str]) -> dict[str, boo
         return dict.fromkeys(sorted(delivered), True)
 
     data, line = _data_lines(lines)
+    places = F.array_compact(F.transform("names", lambda name, place: F.when(name.isin(doubtful), place)))
+    fields, place = F.col("fields"), F.col("place")
+    # The first field nearly always shows that a line is no repeated header.
+    starts_otherwise = csv_text.field_text(F.get(fields, 0)) != F.get("names", 0)
     cells = (
-        join_lookup(data, headers, ["file_name"], spread_by="line_no")
-        .withColumn("texts", evaluated_once(csv_text.texts_of(line)))
-        .where("size(texts) = size(names) AND texts != names")
-        .select(F.inline(F.arrays_zip("names", "texts")))
-        .where(F.col("names").isin(doubtful))
+        join_lookup(data, headers.withColumn("places", places), ["file_name"], spread_by="line_no")
+        .withColumn("fields", evaluated_once(csv_text.split_fields(line)))
+        .where("size(fields) = size(names)")
+        .where(starts_otherwise | (F.transform(fields, csv_text.field_text) != F.col("names")))
+        .withColumn("place", F.explode("places"))
+        .select(F.get("names", place).alias("names"), csv_text.field_text(F.get(fields, place)).alias("texts"))
     )
     whole = F.coalesce(F.col("texts").try_cast("bigint").cast("double"), F.lit(float("nan")))
     value = F.when(F.col("names") == "txn_id", whole).otherwise(csv_text.parse_number(F.col("texts"), null_tokens))
@@ -126,13 +131,13 @@ def check_lines(lines: DataFrame, files: DataFrame, layout: Layout = STANDARD_LA
     Headers and blank lines are not data. Further columns of ``files`` are passed along.
     """
     data, line = _data_lines(lines)
-    values = F.transform("positions", lambda position: F.get("fields", position - 1))
+    known = F.transform("positions", lambda position: F.get("fields", position - 1))
     inputs = {name: F.expr(f"values[{place}]") for place, name in enumerate(layout.targets)}
     label = inputs.pop("class_label")
     if "txn_id" in inputs:
         # As a double, a long id would lose its last digits.
         id_field = F.col("positions")[layout.targets.index("txn_id")] - 1
-        inputs["txn_id"] = F.get(csv_text.texts_of(line), id_field).try_cast("bigint")
+        inputs["txn_id"] = csv_text.field_text(F.get("fields", id_field)).try_cast("bigint")
     verdict = (
         F.when(F.col("status") != ACCEPTED, F.col("status"))
         .when(~F.size("fields").eqNullSafe(F.col("field_count")), "bad_shape")
@@ -140,11 +145,12 @@ def check_lines(lines: DataFrame, files: DataFrame, layout: Layout = STANDARD_LA
         .when(label.isin(0.0, 1.0), ACCEPTED)
         .otherwise("bad_label")
     )
-    fields = F.when(F.col("status") == ACCEPTED, csv_text.numbers_of(line, layout.null_tokens))
+    fields = F.when(F.col("status") == ACCEPTED, csv_text.split_fields(line))
     return (
         join_lookup(data, files.drop("header"), ["file_name"], spread_by="line_no")
         .withColumn("fields", evaluated_once(fields))
-        .withColumn("values", evaluated_once(values))
+        .withColumn("known", evaluated_once(known))
+        .withColumn("values", evaluated_once(csv_text.parse_numbers(F.col("known"), layout.null_tokens)))
         .withColumns(
             {
                 "verdict": compiled_in_pieces(verdict),
@@ -154,7 +160,7 @@ def check_lines(lines: DataFrame, files: DataFrame, layout: Layout = STANDARD_LA
                 "class_label": (label == 1).cast("int"),
             }
         )
-        .drop("status", "field_count", "positions", "fields", "values")
+        .drop("status", "field_count", "positions", "fields", "known", "values")
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve import load_files
 from fraudsieve.functions import csv_text
-from fraudsieve.operators import joins
+from fraudsieve.operators import joins, validation
 from fraudsieve.plans.ingest import file_validation_report
 from fraudsieve.session import small_table
 from fraudsieve.sources.text_files import read_lines
@@ -130,3 +130,17 @@ def test_every_file_of_a_folder_is_loaded_or_refused_by_name(spark, tmp_path):
 def test_headers_too_many_to_broadcast_give_the_same_report(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     assert_same(file_validation_report(spark, awkward_dir), expected("file_validation_report", awkward_dir))
+
+
+def test_a_line_is_split_once_whatever_texts_stand_beside_its_numbers(spark, capsys):
+    # These lines, the faulty ones included, are made up for the test.
+    texts = ["note,txn_id,Amount,Class", f'"a,1",{2**62 + 1},"2.5",1', 'b, "7" ,NA,0', "c,8,1f,0", "d,9,1,0,0"]
+    rows = [("own.csv", line_no, text) for line_no, text in enumerate(texts, 1)]
+    lines = small_table(spark, rows, "file_name string, line_no bigint, line_text string")
+    layout = validation.Layout({"txn_id": "txn_id", "V1": "v1", "Amount": "amount", "Class": "class_label"})
+    checked = validation.check_lines(lines, validation.inspect_files(lines, layout), layout)
+    checked.explain("formatted")
+    assert capsys.readouterr().out.count("split(") == 1
+    found = checked.orderBy("line_no").select("txn_id", "v1", "amount", "class_label", "verdict").collect()
+    assert found[:2] == [(2**62 + 1, None, 2.5, 1, "accepted"), (7, None, None, 0, "accepted")]
+    assert [row.verdict for row in found[2:]] == ["bad_number", "bad_shape"]
