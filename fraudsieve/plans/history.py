@@ -20,7 +20,7 @@ from fraudsieve.schema import RAW_INPUTS
 from fraudsieve.sources import storage
 from fraudsieve.sources.commits import Releases
 from fraudsieve.sources.scratch import checkpoint
-from fraudsieve.sources.tables import read_table
+from fraudsieve.sources.tables import read_table, without_repeats
 
 
 class TriagedTest(NamedTuple):
@@ -56,7 +56,7 @@ class History:
     @cached_property
     def live_payments(self) -> DataFrame:
         """The new, unlabelled payments, each once and with NaN as null."""
-        return nan_to_null(self.table("live_transactions").dropDuplicates(["txn_id"]))
+        return nan_to_null(without_repeats(self.table("live_transactions"), "txn_id"))
 
     @cached_property
     def scores(self) -> DataFrame:

@@ -113,3 +113,10 @@ def test_labels_known_at_a_cut_are_joined_without_shuffling_signals(spark, awkwa
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "v28" in plan and not re.search(r"\) Exchange\n", plan)
+
+
+def test_repeats_of_live_payments_are_dropped_without_aggregating_their_columns(spark, awkward_dir):
+    source = history.History(spark, awkward_dir)
+    assert "Aggregate" not in plan_of(source.live_payments)
+    delivered = {row.txn_id for row in source.table("live_transactions").collect()}
+    assert sorted(row.txn_id for row in source.live_payments.collect()) == sorted(delivered)
