@@ -7,7 +7,7 @@ history makes more slabs and no larger ones.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudsieve.operators.blocks import ColumnBlocks
 from fraudsieve.sources.scratch import checkpoint
 
 MOST_SLAB_ROWS = 2**20
@@ -35,16 +36,29 @@ def bin_edges(values: np.ndarray, weights: np.ndarray, bins: int) -> np.ndarray:
     return halfway[np.unique(gaps.clip(0, len(halfway) - 1))]
 
 
-def _fit_edges(rows: DataFrame, column: str, class_sizes: Mapping[int, int], bins: int, seed: int) -> list[np.ndarray]:
-    """The edges of every input, with both classes weighing the same."""
+def edge_sample(class_sizes: Mapping[int, int], bins: int, seed: int) -> str:
+    """SQL for whether a row is among those that the edges come from."""
+    if not set(class_sizes) <= {0, 1}:
+        raise ValueError("The label must be 0 or 1 in every row")
     per_class = max(EDGE_ROWS, bins * bins) // len(class_sizes)
-    drawn = " OR ".join(
+    return " OR ".join(
         f"class_label = {label} AND pmod(xxhash64('edges', {seed:d}L, txn_id), {size}) < {per_class}"
         for label, size in class_sizes.items()
     )
-    sample = rows.where(drawn).select("class_label", column).toArrow()
-    labels = sample["class_label"].to_numpy().astype(int)
-    values = sample[column].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
+
+
+def _fit_edges(rows: ColumnBlocks, inputs: Callable, drawn: str, bins: int) -> list[np.ndarray]:
+    """The edges of every input, with both classes weighing the same."""
+    is_drawn, label = rows.reader(drawn), rows.reader("class_label")
+
+    def draw(matrix: np.ndarray) -> dict:
+        matrix = matrix[:, is_drawn(matrix) == 1]
+        values = np.column_stack(list(inputs(matrix)))
+        return {"label": label(matrix), "inputs": pa.array(list(values), pa.list_(pa.float64()))}
+
+    sample = rows.map(draw, "label double, inputs array<double>").toArrow()
+    labels = sample["label"].to_numpy().astype(int)
+    values = sample["inputs"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)
     # Whole numbers add up to the same in any order of the rows.
     weights = np.bincount(labels, minlength=2).clip(min=1)[1 - labels]
     return [bin_edges(of_input, weights, bins) for of_input in values.T]
@@ -63,27 +77,29 @@ class BinnedRows:
     code_type: np.dtype
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str, class_sizes: Mapping[int, int], bins: int, seed: int) -> BinnedRows:
-        """Bin and store rows that have a ``txn_id``, a ``class_label`` and an array of inputs in ``column``.
+    def of(
+        cls, rows: ColumnBlocks, inputs: Callable, class_sizes: Mapping[int, int], bins: int, seed: int
+    ) -> BinnedRows:
+        """Bin and store rows packed with their id, ``class_label`` and :func:`edge_sample`.
 
-        A row's slab and its place in it depend on the ids alone.
+        ``inputs`` makes each input's values of a packed matrix. A row's slab and its place in it depend on the
+        ids alone.
         """
-        if not set(class_sizes) <= {0, 1}:
-            raise ValueError("The label must be 0 or 1 in every row")
-        edges, code_type = _fit_edges(rows, column, class_sizes, bins, seed), np.min_scalar_type(2 * bins - 1)
+        edges = _fit_edges(rows, inputs, edge_sample(class_sizes, bins, seed), bins)
+        code_type, label = np.min_scalar_type(2 * bins - 1), rows.reader("class_label")
         # A power of two is easy to share out evenly among cores.
         slabs = 2 ** max(1, math.ceil(math.log2(sum(class_sizes.values()) / MOST_SLAB_ROWS)))
 
-        @F.arrow_udf("binary")
-        def encode(inputs: pa.Array, labels: pa.Array) -> pa.Array:
-            values = inputs.flatten().to_numpy().reshape(-1, len(edges)).T.copy()
-            if not np.isfinite(values).all():
-                raise ValueError("Model inputs must be finite")
-            found = [(of_input > cuts[:, None]).sum(axis=0, dtype=code_type) for of_input, cuts in zip(values, edges)]
-            codes = 2 * np.stack(found) + labels.to_numpy().astype(code_type)
+        def encode(matrix: np.ndarray) -> dict:
+            found = []
+            for values, cuts in zip(inputs(matrix), edges):
+                if not np.isfinite(values).all():
+                    raise ValueError("Model inputs must be finite")
+                found.append((values > cuts[:, None]).view(np.uint8).sum(axis=0, dtype=code_type))
+            codes = 2 * np.stack(found) + label(matrix).astype(code_type)
             row_type = pa.binary(len(edges) * code_type.itemsize)
-            packed = pa.Array.from_buffers(row_type, len(inputs), [None, pa.py_buffer(codes.T.tobytes())])
-            return packed.cast(pa.binary())
+            packed = pa.Array.from_buffers(row_type, codes.shape[1], [None, pa.py_buffer(codes.T.tobytes())])
+            return {"codes": packed.cast(pa.binary())}
 
         def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -91,6 +107,6 @@ class BinnedRows:
                 yield pa.record_batch({"slab": batch["slab"][:1], "codes": [codes.reshape(len(batch), -1).T.tobytes()]})
 
         slab = F.pmod(F.xxhash64("txn_id"), F.lit(slabs)).cast("int").alias("slab")
-        coded = rows.select(slab, "txn_id", encode(column, F.col("class_label").cast("int")).alias("codes"))
+        coded = rows.map(encode, "codes binary", id_name="txn_id").select(slab, "txn_id", "codes")
         dealt = coded.repartitionById(slabs, F.col("slab")).sortWithinPartitions("txn_id", "codes").drop("txn_id")
         return cls(checkpoint(dealt.mapInArrow(to_blocks, "slab int, codes binary")), slabs, edges, code_type)

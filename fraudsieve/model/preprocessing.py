@@ -2,15 +2,17 @@
 
 Spark ML's ``Imputer`` takes an approximate median without interpolating, and its
 ``StandardScaler`` uses the sample deviation, so both steps are plain aggregates here.
+A long history is read once and packed into blocks, which all passes of the fit then share.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +20,11 @@ from pyspark.sql import functions as F
 from fraudsieve import policy
 from fraudsieve.functions.barrier import compiled_in_pieces
 from fraudsieve.functions.numeric import double_sql
-from fraudsieve.model.binning import BinnedRows
-from fraudsieve.operators.features import Cutoffs, add_features, add_measures, cutoff_levels
+from fraudsieve.model.binning import BinnedRows, edge_sample
+from fraudsieve.operators.blocks import ColumnBlocks
+from fraudsieve.operators.features import Cutoffs, add_features, add_measures, cutoff_levels, flag_conditions
 from fraudsieve.operators.quantiles import Ranked, long_values, order_statistics, quantiles
-from fraudsieve.schema import model_inputs, numeric_columns, raw_inputs_in
+from fraudsieve.schema import extreme_flag, model_inputs, numeric_columns, raw_inputs_in, signals_in
 from fraudsieve.session import cached
 from fraudsieve.sources import storage
 from fraudsieve.sources.scratch import checkpoint
@@ -64,6 +67,51 @@ def fill_missing(features: DataFrame, medians: Mapping[str, float]) -> DataFrame
     return features.withColumns({**filled, "filled_count": count})
 
 
+def _packed(train: DataFrame, further: Sequence[str], *expressions: str) -> ColumnBlocks:
+    """Blocks of the inputs that need no cutoffs, and of some more SQL expressions."""
+    names = [*raw_inputs_in(numeric_columns(train)), "log_amount", "hour_proxy", "is_night_proxy", "pca_anomaly_score"]
+    return ColumnBlocks.of(add_measures(train), [*(f"`{name}`" for name in (*names, *further)), *expressions], "txn_id")
+
+
+def _filler(blocks: ColumnBlocks, inputs: Sequence[str], cutoffs: Cutoffs, medians: Mapping[str, float]) -> Callable:
+    """From a packed matrix to the values of each input, as :func:`add_features` and :func:`fill_missing` give them."""
+    conditions = {
+        name: (blocks.reader(value), {">": np.greater, "<": np.less}[comparison], np.nan if cutoff is None else cutoff)
+        for name, (value, comparison, cutoff) in flag_conditions(inputs, cutoffs).items()
+    }
+    readers = {name: blocks.reader(f"`{name}`") for name in inputs if name not in (*conditions, "extreme_v_count")}
+    extremes = list(map(extreme_flag, signals_in(inputs)))
+
+    def filled(matrix: np.ndarray) -> Iterator[np.ndarray]:
+        flags = {name: compare(read(matrix), cutoff) for name, (read, compare, cutoff) in conditions.items()}
+        flags["extreme_v_count"] = sum(map(flags.get, extremes), np.zeros(matrix.shape[1], np.int32))
+        for name in inputs:
+            values = flags[name].astype(float) if name in flags else readers[name](matrix)
+            yield np.where(np.isnan(values), medians[name], values) if name in medians else values
+
+    return filled
+
+
+def _block_moments(blocks: ColumnBlocks, filled: Callable) -> DataFrame:
+    """Each input's ``low``, ``high``, ``mean`` and ``deviation``, from the variance within and between blocks."""
+
+    def measure(matrix: np.ndarray) -> dict:
+        found = [(no, len(one), one.min(), one.max(), one.mean(), one.var()) for no, one in enumerate(filled(matrix))]
+        return dict(zip(("column_no", "rows", "low", "high", "centre", "variance"), map(np.array, zip(*found))))
+
+    measures = "column_no bigint, rows bigint, low double, high double, centre double, variance double"
+    mean = "sum(rows * centre) OVER (PARTITION BY column_no) / sum(rows) OVER (PARTITION BY column_no) AS mean"
+    deviation = F.expr("sqrt(sum(rows * (variance + pow(centre - mean, 2))) / sum(rows)) AS deviation")
+    parts = blocks.map(measure, measures).selectExpr("*", mean).groupBy("column_no")
+    return parts.agg(F.min("low").alias("low"), F.max("high").alias("high"), F.min("mean").alias("mean"), deviation)
+
+
+def _row_moments(values: DataFrame) -> DataFrame:
+    """:func:`_block_moments` of :func:`long_values`."""
+    measures = {"low": F.min, "high": F.max, "mean": F.avg, "deviation": F.stddev_pop}
+    return values.groupBy("column_no").agg(*(measure("value").alias(name) for name, measure in measures.items()))
+
+
 def balanced_weight(class_sizes: Mapping[int, int]) -> Column:
     """The row weight under which every class has the same total, and all rows together their number."""
     rows = sum(class_sizes.values())
@@ -82,20 +130,25 @@ class Preprocessing:
     scaling: dict[str, list[float]]
 
     @classmethod
-    def fit(cls, train: DataFrame, further_inputs: Sequence[str] = (), many_rows: bool = False) -> Preprocessing:
-        """Learn cutoffs, medians and scaling. A constant input is centred and divided by 1."""
+    def fit(
+        cls, train: DataFrame, further_inputs: Sequence[str] = (), blocks: ColumnBlocks | None = None
+    ) -> Preprocessing:
+        """Learn cutoffs, medians and scaling. A constant input is centred and divided by 1.
+
+        If ``train`` is already packed into ``blocks``, only those are read.
+        """
         columns = numeric_columns(train)
         # No input that can be missing depends on a cutoff, so both kinds of quantile share their scans.
         levels = cutoff_levels(columns) | _median_levels(columns, further_inputs)
-        ranked = quantiles(add_measures(train), levels, many_rows=many_rows)
+        ranked = quantiles(blocks or add_measures(train), levels)
         cutoffs, medians = Cutoffs.from_quantiles(ranked), _medians(ranked)
         inputs = [*model_inputs(columns), *further_inputs]
-        moments = (
-            long_values(add_features(train, cutoffs), [_filled_sql(name, medians) for name in inputs])
-            .groupBy("column_no")
-            .agg(F.expr("if(min(value) < max(value), array(avg(value), stddev_pop(value)), array(min(value), 1))"))
-        )
-        found = dict(moments.collect())
+        if blocks:
+            moments = _block_moments(blocks, _filler(blocks, inputs, cutoffs, medians))
+        else:
+            filled = [_filled_sql(name, medians) for name in inputs]
+            moments = _row_moments(long_values(add_features(train, cutoffs), filled))
+        found = dict(moments.selectExpr("column_no", "if(low < high, array(mean, deviation), array(low, 1))").collect())
         return cls(cutoffs, medians, {name: found.get(no, [0.0, 1.0]) for no, name in enumerate(inputs)})
 
     @property
@@ -111,6 +164,12 @@ class Preprocessing:
         )
         return add_features(payments, self.cutoffs).withColumn(INPUTS, compiled_in_pieces(F.expr(f"array({values})")))
 
+    def standardizer(self, blocks: ColumnBlocks) -> Callable:
+        """From a matrix of packed payments to the values of each of the ``INPUTS`` that :meth:`apply` gives them."""
+        filled = _filler(blocks, self.inputs, self.cutoffs, self.medians)
+        scaling = [(mean, 1 / (deviation or 1)) for mean, deviation in self.scaling.values()]
+        return lambda matrix: ((values - mean) * factor for values, (mean, factor) in zip(filled(matrix), scaling))
+
     def pick(self, names: Sequence[str]) -> Column:
         """The named ones of the ``INPUTS``, as an array."""
         if list(names) == self.inputs:
@@ -189,15 +248,22 @@ class TrainingSet:
         class_sizes = dict(train.groupBy("class_label").count().collect())
         quotas = _quotas(class_sizes, max_rows) if max_rows else class_sizes
         needed = train.select("txn_id", "class_label", *raw_inputs_in(numeric_columns(train)), *further_inputs)
-        is_whole = quotas == class_sizes
-        # A history beyond the bound is scanned again rather than held in memory.
-        with (cached if is_whole else nullcontext)(spread(needed)) as everything:
-            fitted = Preprocessing.fit(everything, further_inputs, sum(class_sizes.values()) > LARGE_TRAINING_ROWS)
+        everything, blocks, is_whole = spread(needed), None, quotas == class_sizes
+        is_binned = bins and sum(quotas.values()) > LARGE_TRAINING_ROWS
+        for_binning = ["class_label", edge_sample(quotas, bins, seed)] if is_binned else []
+        if sum(class_sizes.values()) > LARGE_TRAINING_ROWS:
+            blocks = _packed(everything, further_inputs, *for_binning)
+        with ExitStack() as stack:
+            # A history beyond the bound is scanned again rather than held in memory.
+            if is_whole:
+                stack.enter_context(blocks.kept() if blocks else cached(everything))
+            fitted = Preprocessing.fit(everything, further_inputs, blocks)
             preprocessing = replace(fitted, scaling={name: _steady(*pair) for name, pair in fitted.scaling.items()})
             chosen = everything if is_whole else _sample(everything, quotas, seed)
-            if bins and sum(quotas.values()) > LARGE_TRAINING_ROWS:
-                rows = preprocessing.apply(chosen).select("txn_id", "class_label", INPUTS)
-                return cls(preprocessing, quotas, rows.drop("txn_id"), BinnedRows.of(rows, INPUTS, quotas, bins, seed))
+            if is_binned:
+                blocks = blocks if is_whole else _packed(chosen, further_inputs, *for_binning)
+                binned = BinnedRows.of(blocks, preprocessing.standardizer(blocks), quotas, bins, seed)
+                return cls(preprocessing, quotas, preprocessing.apply(chosen).select("class_label", INPUTS), binned)
             dealt = chosen.repartition(_training_tasks(sum(quotas.values())), "txn_id")
             rows = checkpoint(preprocessing.apply(dealt.sortWithinPartitions("txn_id")).select("class_label", INPUTS))
         return cls(preprocessing, quotas, rows)

@@ -92,6 +92,16 @@ def add_measures(payments: DataFrame) -> DataFrame:
     return nan_to_null(payments).withColumns(_measures(numeric_columns(payments)))
 
 
+def flag_conditions(columns: Sequence[str], cutoffs: Cutoffs) -> dict[str, tuple[str, str, float | None]]:
+    """For each flag, the SQL value, the comparison and the cutoff that set it."""
+    return {
+        "is_high_amount": ("amount", ">", cutoffs.amount_high),
+        "is_very_high_amount": ("amount", ">", cutoffs.amount_very_high),
+        "is_micro_amount": ("amount", "<", cutoffs.amount_micro),
+        **{extreme_flag(signal): (f"abs({signal})", ">", cutoffs.tails.get(signal)) for signal in signals_in(columns)},
+    }
+
+
 def add_features(payments: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     """The table's other columns followed by all model inputs, in one pass without a shuffle.
 
@@ -100,17 +110,11 @@ def add_features(payments: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     anomaly, but a missing value in a column that exists stays missing.
     """
     columns = numeric_columns(payments)
-    extremes = {
-        extreme_flag(signal): f"abs({signal}) > {double_sql(cutoffs.tails.get(signal))}"
-        for signal in signals_in(columns)
-    }
-    conditions = {
-        "is_high_amount": f"amount > {double_sql(cutoffs.amount_high)}",
-        "is_very_high_amount": f"amount > {double_sql(cutoffs.amount_very_high)}",
-        "is_micro_amount": f"amount < {double_sql(cutoffs.amount_micro)}",
-        **extremes,
+    extremes = map(extreme_flag, signals_in(columns))
+    flags = {
+        name: f"if({value} {comparison} {double_sql(cutoff)}, 1, 0)"
+        for name, (value, comparison, cutoff) in flag_conditions(columns, cutoffs).items()
     }
-    flags = {name: f"if({condition}, 1, 0)" for name, condition in conditions.items()}
     derived = {
         **_measures(columns),
         **{name: F.expr(sql) for name, sql in flags.items()},

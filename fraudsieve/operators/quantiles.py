@@ -10,8 +10,7 @@ the number of rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import islice
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudsieve.operators.blocks import ColumnBlocks
 from fraudsieve.operators.ordering import with_running
 from fraudsieve.session import small_table
 from fraudsieve.sources.scratch import checkpoint
@@ -71,7 +71,7 @@ def column_name(names: Sequence[str]) -> Column:
 
 
 def order_statistics(
-    df: DataFrame,
+    df: DataFrame | ColumnBlocks,
     columns: Mapping[str, str],
     ranks: Callable[[str, int], Iterable[int]],
     rank_error: float = 0.0,
@@ -81,13 +81,15 @@ def order_statistics(
 
     ``ranks(name, size)`` says which ranks are wanted of a column that has ``size`` values. With a
     ``rank_error``, a value may be off by that share of the size, which usually saves the second scan.
-    For ``many_rows`` it pays to start Python workers, which count the first histogram in batches.
+    For ``many_rows`` it pays to start Python workers, which scan blocks. The table may also come packed as such.
     """
-    names = list(columns)
-    values = long_values(df, columns.values()).where("value IS NOT NULL AND NOT isnan(value)")
+    names, values = list(columns), None
     if many_rows:
-        histograms = _merged(_batch_histograms(df, columns.values()))
+        df = ColumnBlocks.of(df, columns.values())
+    if isinstance(df, ColumnBlocks):
+        histograms = _merged(_block_histograms(df, columns.values()))
     else:
+        values = long_values(df, columns.values()).where("value IS NOT NULL AND NOT isnan(value)")
         histograms = _histograms(values.selectExpr("column_no AS span_no", f"{_FIRST_BIN} AS bin", "value"))
     found = [Ranked(int(histograms[no]["rows"].sum()) if no in histograms else 0, {}) for no in range(len(names))]
     searches = [
@@ -102,27 +104,42 @@ def order_statistics(
         searches = [(rank, span) for rank, span in searches if found[span.column_no].values[rank] is None]
         if not searches:
             return dict(zip(names, found))
-        values, finer = _refine(values, sorted({span for _, span in searches}))
+        spans = sorted({span for _, span in searches})
+        values, finer = _refine(_block_values(df, columns.values(), spans) if values is None else values, spans)
         searches = [(rank, _span_holding(rank, finer[span], span.column_no, span.below)) for rank, span in searches]
 
 
-def _batch_histograms(df: DataFrame, expressions: Iterable[str]) -> DataFrame:
+def _block_histograms(blocks: ColumnBlocks, expressions: Iterable[str]) -> DataFrame:
     """Parts of the first histogram of each SQL expression. A double's leading bits serve as its logarithm."""
+    readers = list(map(blocks.reader, expressions))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while some := list(islice(batches, 8)):
-            for span_no, column in enumerate(pa.Table.from_batches(some).columns):
-                values = column.to_numpy()
-                if not len(values := np.sort(values[~np.isnan(values)])):
-                    continue
-                bins = (np.abs(values).view(np.int64) >> 46) * np.where(values < 0, -1, 1)
-                starts = np.append(0, np.flatnonzero(bins[1:] != bins[:-1]) + 1)
-                ends = np.append(starts[1:], len(values))
-                found = {"bin": bins[starts], "rows": ends - starts, "low": values[starts], "high": values[ends - 1]}
-                yield pa.record_batch({"span_no": np.full(len(starts), span_no, np.int32), **found})
+    def count(matrix: np.ndarray) -> dict[str, np.ndarray]:
+        parts = []
+        for span_no, read in enumerate(readers):
+            # Adding zero makes one value of the two zeros.
+            values = np.sort(read(matrix) + 0.0)
+            values = values[: values.searchsorted(np.nan)]
+            leading = values.view(np.int64) >> 46
+            bounds = np.unique([0, *(np.flatnonzero(leading[1:] != leading[:-1]) + 1).tolist(), len(values)])
+            low, high = values[bounds[:-1]], values[bounds[1:] - 1]
+            bins = (np.abs(low).view(np.int64) >> 46) * np.where(low < 0, -1, 1)
+            parts.append((np.full(len(low), span_no, np.int32), bins, np.diff(bounds), low, high))
+        return dict(zip(("span_no", "bin", "rows", "low", "high"), map(np.concatenate, zip(*parts))))
 
-    wide = df.selectExpr(*(f"double({expression}) AS value_{no}" for no, expression in enumerate(expressions)))
-    return wide.mapInArrow(count, "span_no int, bin bigint, rows bigint, low double, high double")
+    return blocks.map(count, "span_no int, bin bigint, rows bigint, low double, high double")
+
+
+def _block_values(blocks: ColumnBlocks, expressions: Iterable[str], spans: Sequence[_Span]) -> DataFrame:
+    """The :func:`long_values` that lie inside the spans."""
+    readers, bounds = list(map(blocks.reader, expressions)), [span[:3] for span in spans]
+    column_nos = np.array([span.column_no for span in spans], np.int32)
+
+    def pick(matrix: np.ndarray) -> dict[str, np.ndarray]:
+        columns = ((readers[column_no](matrix), low, high) for column_no, low, high in bounds)
+        inside = [values[(values >= low) & (values <= high)] for values, low, high in columns]
+        return {"column_no": column_nos.repeat(list(map(len, inside))), "value": np.concatenate(inside)}
+
+    return blocks.map(pick, "column_no int, value double")
 
 
 def _histograms(binned: DataFrame) -> dict[int, pd.DataFrame]:
@@ -161,7 +178,10 @@ def _span_holding(rank: int, histogram: pd.DataFrame, column_no: int, below: int
 
 
 def quantiles(
-    df: DataFrame, wanted: Mapping[str, tuple[str, Sequence[float]]], rank_error: float = 0.0, many_rows: bool = False
+    df: DataFrame | ColumnBlocks,
+    wanted: Mapping[str, tuple[str, Sequence[float]]],
+    rank_error: float = 0.0,
+    many_rows: bool = False,
 ) -> dict[str, Ranked]:
     """Quantiles by level, for each name's SQL expression and levels; None for a column without values.
 
