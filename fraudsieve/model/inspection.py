@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudsieve import policy
 from fraudsieve.functions.barrier import evaluated_once
+from fraudsieve.functions.names import named
 from fraudsieve.functions.triage import is_alert
 from fraudsieve.model.forest import FraudModel
 from fraudsieve.model.preprocessing import INPUTS
@@ -102,7 +103,10 @@ def explain_alerts(model: FraudModel, payments: DataFrame, strongest: int = 5) -
     The account is exact: ``base_probability`` plus the contributions of all inputs is the score.
     ``input_value`` is the input before filling and scaling, so it is null where it was missing.
     """
-    alerts = model.score_prepared(model.preprocessing.apply(payments)).where(is_alert())
+    # Deriving the inputs again for the few alerts costs less than carrying them past the trees for every payment.
+    raw = [named(name) for name in payments.columns if name in model.preprocessing.inputs]
+    scored = model.score(payments).select("txn_id", "fraud_probability", *raw)
+    alerts = model.preprocessing.apply(scored.where(is_alert()))
     contributions = model.trees.contributions(model.preprocessing.pick(model.inputs))
     largest_first = "sort_array(transform(contributions, (value, column_no) -> struct(-value, column_no))).column_no"
     return (

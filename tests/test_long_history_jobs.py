@@ -88,3 +88,9 @@ def test_every_payment_after_the_cut_is_scored(spark, history):
     scores = scores_in(JOBS["out_of_time_evaluation"](spark, history.data_dir, cut, SMALL))
     assert set(scores) == {row.txn_id for row in history.payments.where(f"time_sec >= {cut}").collect()}
     assert all(0 <= score <= 1 for score in scores.values())
+
+
+def test_no_flag_is_carried_past_the_trees_to_find_the_alerts(spark, history, model_dir, capsys):
+    JOBS["alert_score_explanations"](spark, history.data_dir, model_dir).explain("formatted")
+    (scoring,) = (step for step in capsys.readouterr().out.split("\n\n") if "sift_rows" in step)
+    assert "_extreme" not in scoring
