@@ -1,14 +1,15 @@
 """Growing a forest on many rows, by one Spark job for each level of all its trees.
 
-Tasks count their slab's rows by tree, node, input, bin and class. The counts are shuffled by tree and added
-up, and each node's best split is chosen there. Only the splits reach the driver.
+Tasks count their slabs' rows by tree, node, input, bin and class. The counts are shuffled by tree and added
+up, and each node's best split is chosen there. Only the splits and a bounded number of histograms reach the driver.
 
 The rules are those of Spark ML's forest: Poisson bootstrap, the square root of the inputs to choose from at
 each node, weighted Gini impurity, and no split below which all leaves favour one class. But nothing is stored
 per row and tree: each job draws the bootstrap again from its seed.
 
-Most splits part a few rows from many, so one node of a level tends to hold most of them. Those rows are not
-counted again: the first job counts every input at the root, and that node has the root's counts less the others'.
+Most splits part a few rows from many, and the many are not counted again. The first job counts every input at the
+root. From then on a large node's histograms are kept for one level: only its smaller child is counted, for every
+input, and the larger one has the rest. Where none are kept, a node with most rows has the root's less the others'.
 
 What runs on executors is written as closures, which get there without this package being installed. Rows are
 taken with ``mode="wrap"`` only because numpy does that twice as fast; no index is out of range.
@@ -17,8 +18,11 @@ taken with ``mode="wrap"`` only because numpy does that twice as fast; no index
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -35,17 +39,30 @@ _SPLIT = np.dtype(
     [("node", "i4"), ("input_no", "i4"), ("bin", "i4"), ("path", "i8"), ("users", "i8"), ("counts", "i8", (2, 2))]
 )
 
+_CHOSEN = "tree int, first_counts array<bigint>, root binary, splits binary, kept map<int, binary>"
+
+# Much of a task's time goes by the node rather than by the row, and is spent once for all its slabs.
+_SLABS_PER_TASK = 2
+
 # Reading a slab takes a task about as long as counting it for this many trees.
 _TREES_PER_READ = 20
 
 # A node with this many rows in a slab is counted alone, in joint tables. Smaller ones are counted together.
 _ROWS_COUNTED_ALONE = 4096
 
+# Histograms are kept of nodes with this share of their tree's rows, largest first, up to so many counts in a forest.
+_LEAST_KEPT_SHARE = 1 / 100
+_MOST_KEPT_COUNTS = 2**24
+
+# A node with this share of its tree's rows is split as a set of bits, a smaller one as a list of rows.
+_LEAST_SIFTED_SHARE = 1 / 48
+
 
 class _Frontier(NamedTuple):
     """The way down to a tree's newest level, and the number, path and users of each node there that may be split.
 
     ``largest`` is the place in ``nodes`` of the one with the most rows. It ``has_most`` if that is over half of all.
+    ``smaller`` has the smaller child of each split whose histograms are kept, and ``is_large`` a flag for each split.
     """
 
     routes: list[np.ndarray]
@@ -54,6 +71,8 @@ class _Frontier(NamedTuple):
     users: np.ndarray
     largest: int = 0
     has_most: bool = False
+    smaller: np.ndarray = np.empty(0, int)
+    is_large: Sequence[bytes] = ()
 
 
 @dataclass
@@ -61,10 +80,12 @@ class Sapling:
     """A tree's rows per class and the splits of each level, for several leaf sizes at once.
 
     Trees that differ only in leaf size agree on most large nodes, which are then counted once for all of them.
+    ``kept`` has the compressed histograms of all inputs for some splits of the last level, by their place in it.
     """
 
     root_counts: np.ndarray | None = None
     levels: list[np.ndarray] = field(default_factory=list)
+    kept: dict[int, bytes] = field(default_factory=dict)
 
     def frontier(self, leaf_sizes: Sequence[int]) -> _Frontier:
         """Where the tree can grow next."""
@@ -75,8 +96,13 @@ class Sapling:
         counts = last["counts"].reshape(-1, 2)
         nodes = np.flatnonzero(counts.all(axis=1) & (counts.sum(axis=1) >= 2 * min(leaf_sizes)))
         paths, users, sizes = 2 * last["path"][nodes // 2] + nodes % 2, last["users"][nodes // 2], counts[nodes].sum(1)
-        has_most = 2 * sizes.max(initial=0) > self.root_counts.sum()
-        return _Frontier(routes, nodes, paths, users, int(sizes.argmax()) if len(nodes) else 0, bool(has_most))
+        largest = int(sizes.argmax()) if len(nodes) else 0
+        kept = np.intersect1d(nodes // 2, np.fromiter(self.kept, int))
+        has_most = 2 * sizes.max(initial=0) > self.root_counts.sum() and nodes[largest] // 2 not in kept
+        smaller = 2 * kept + last["counts"][kept].sum(axis=2).argmin(axis=1)
+        least_rows = _LEAST_SIFTED_SHARE * self.root_counts.sum()
+        is_large = [(level["counts"].sum(axis=(1, 2)) >= least_rows).tobytes() for level in self.levels]
+        return _Frontier(routes, nodes, paths, users, largest, bool(has_most), smaller, is_large)
 
     def splits(self, max_depth: int, leaf_size_no: int, class_weights: np.ndarray) -> np.ndarray:
         """The splits of one finished tree. Its root is node 0, and the k-th split makes nodes 2k + 1 and 2k + 2."""
@@ -111,63 +137,98 @@ def _bootstrap_draw(seed: int) -> Callable:
     """How often a tree sees each row of a slab. Comparing with the steps of the Poisson law beats its sampler."""
     at_most = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
     table = at_most.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
-    *common_steps, first_rare = table.searchsorted(np.arange(5), side="right").tolist()
+    steps = table.searchsorted(np.arange(table[-1]), side="right").tolist()
 
     def copies(tree: int, slab: int, rows: int) -> np.ndarray:
         source, times = np.random.PCG64([seed, 1, tree, slab]), np.zeros(rows, np.uint8)
         for start in range(0, rows, 2**16):
             part = times[start : start + 2**16]
             draws = source.random_raw(math.ceil(len(part) / 4)).view(np.uint16)[: len(part)]
-            for step in common_steps:
+            for step in steps:
                 part += (draws >= step).view(np.uint8)
-            rare = (draws >= first_rare).nonzero()[0]
-            part[rare] = table.take(draws[rare])
         return times
 
     return copies
 
 
 def _router() -> Callable:
-    """From a tree's splits to the drawn rows of each node of its newest level.
+    """From a tree's splits to the drawn rows of the ``wanted`` nodes of its newest level, by default of all.
 
-    The trunk is the way to the ``largest`` node. It is followed by comparing whole inputs, which is far quicker
-    than picking rows out of them. If that node ``has_most``, it gets the rows outside it instead of its own.
+    Nodes hold one bit for each row for as long as ``is_large`` says so of their splits, which then pick no rows out
+    of an input. ``exceeding`` may supply those bits for an input and bin. If the ``largest`` node ``has_most``, it
+    gets the rows outside it instead of its own.
     """
 
-    def where(rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        return rows.take(wanted.nonzero()[0], mode="wrap")
-
-    def route(codes: np.ndarray, drawn: np.ndarray, routes: list, largest: int, has_most: bool) -> list[np.ndarray]:
-        levels, trunk = [level.tolist() for level in routes], [largest]
-        for level in levels[:0:-1]:
-            trunk.insert(0, level[trunk[0] // 2][0])
-        on_trunk, steps = drawn.copy(), np.zeros(len(drawn), np.uint8)
-        for level, child in zip(levels, trunk):
-            _, no, cut = level[child // 2]
-            on_trunk &= codes[no] > 2 * cut + 1 if child % 2 else codes[no] <= 2 * cut + 1
-            steps += on_trunk.view(np.uint8)
-        outside = (drawn ^ on_trunk).nonzero()[0]
-        turned_off_at, members = steps.take(outside, mode="wrap"), [None]
-        for depth, (level, child) in enumerate(zip(levels, trunk)):
-            parents, members = members, []
+    def listed(bits: np.ndarray) -> np.ndarray:
+        used = (bits != 0).nonzero()[0]
+        places = np.unpackbits(bits.take(used, mode="wrap")).view(bool).nonzero()[0]
+        return (used << 3).take(places >> 3, mode="wrap") | places & 7
+
+    def all_listed(sets: list[np.ndarray]) -> list[np.ndarray]:
+        """Sets that don't overlap are listed by one sort. The n-th plane has the n-th bit of each row's set."""
+        if len(sets) < 8:
+            return list(map(listed, sets))
+        union, overlap, *planes = np.zeros((2 + (len(sets) - 1).bit_length(), len(sets[0])), np.uint8)
+        for number, bits in enumerate(sets):
+            overlap |= union & bits
+            for plane in (union, *(plane for bit, plane in enumerate(planes) if number >> bit & 1)):
+                plane |= bits
+        # Another leaf size may split a node in its own way.
+        if overlap.any():
+            return list(map(listed, sets))
+        numbers = np.zeros(8 * len(union), np.min_scalar_type(len(sets)))
+        for plane in planes[::-1]:
+            numbers += numbers
+            numbers += np.unpackbits(plane)
+        rows, span = np.unpackbits(union).view(bool).nonzero()[0], 2 ** len(numbers).bit_length()
+        key_type = np.promote_types(np.min_scalar_type(span * len(sets)), np.uint32)
+        keys = np.sort(numbers.take(rows, mode="wrap").astype(key_type) * span + rows.astype(key_type))
+        bounds = keys.searchsorted(np.arange(len(sets) + 1, dtype=key_type) * span).tolist()
+        rows = (keys & span - 1).astype(np.intp)
+        return [rows[start:end] for start, end in pairwise(bounds)]
+
+    def route(
+        codes: np.ndarray,
+        drawn: np.ndarray,
+        routes: list,
+        largest: int,
+        has_most: bool,
+        wanted: Sequence[int] | None = None,
+        is_large: Sequence[bytes] | None = None,
+        exceeding: Callable | None = None,
+    ) -> list[np.ndarray]:
+        everyone, levels = np.packbits(drawn), [level.tolist() for level in routes]
+        wanted = range(2 * len(levels[-1])) if wanted is None else wanted
+        large, to_list, small_splits = {0: everyone}, {}, []
+        for depth, level in enumerate(levels):
+            parents, large = large, {}
             for split, (node, no, cut) in enumerate(level):
-                if split == child // 2:
-                    turning = where(outside, turned_off_at == depth)
-                    members += (turning, None) if child % 2 else (None, turning)
+                if node in parents and (is_large is None or is_large[depth][split]):
+                    right = parents[node] & (exceeding(no, cut) if exceeding else np.packbits(codes[no] > 2 * cut + 1))
+                    large[2 * split], large[2 * split + 1] = parents[node] ^ right, right
                     continue
-                # Another leaf size may split a node of the trunk in its own way.
-                rows = (drawn & (steps >= depth)).nonzero()[0] if parents[node] is None else parents[node]
-                goes_right = codes[no].take(rows, mode="wrap") > 2 * cut + 1
-                members += where(rows, ~goes_right), where(rows, goes_right)
-        members[largest] = outside if has_most else on_trunk.nonzero()[0]
-        return members
+                if node in parents:
+                    to_list[depth, node] = parents[node]
+                small_splits.append((depth, split, node, no, cut))
+        to_list |= {(len(levels), node): large[node] for node in wanted if node in large}
+        members = dict(zip(to_list, all_listed(list(to_list.values()))))
+        for depth, split, node, no, cut in small_splits:
+            rows = members[depth, node]
+            goes_right = codes[no].take(rows, mode="wrap") > 2 * cut + 1
+            members[depth + 1, 2 * split] = rows.compress(~goes_right)
+            members[depth + 1, 2 * split + 1] = rows.compress(goes_right)
+        if has_most:
+            outside = drawn.copy()
+            outside[members[len(levels), largest]] = False
+            members[len(levels), largest] = outside.nonzero()[0]
+        return [members[len(levels), node] for node in wanted]
 
     return route
 
 
 def _level_tallier(widths: Sequence[int]) -> Callable:
     """From the rows of each node of a level to a histogram of codes for each of its ``inputs``."""
-    size, rows_alone, (tally_node, _) = 2 * max(widths), _ROWS_COUNTED_ALONE, _talliers(widths)
+    size, rows_alone, (tally_node, *_) = 2 * max(widths), _ROWS_COUNTED_ALONE, _talliers(widths)
 
     def tally(codes: np.ndarray, members: list[np.ndarray], copies: np.ndarray, inputs: np.ndarray) -> np.ndarray:
         counts, small = np.zeros((*inputs.shape, size), np.int32), {}
@@ -188,15 +249,15 @@ def _level_tallier(widths: Sequence[int]) -> Callable:
     return tally
 
 
-def _talliers(widths: Sequence[int]) -> tuple[Callable, Callable]:
-    """Histograms of codes for some inputs of one node, and for all inputs of many roots. Inputs have ``widths`` bins.
+def _talliers(widths: Sequence[int]) -> tuple[Callable, Callable, Callable]:
+    """Histograms of codes for some inputs of a node, and for all of many roots or nodes. Inputs have ``widths`` bins.
 
     Counting is the slow step. So several inputs are counted in one joint table, whose margins are then read off.
     """
     size = 2 * max(widths)
 
-    def joint_keys(codes: Sequence[np.ndarray], inputs: Sequence[int]) -> Iterator[tuple[np.ndarray, int, list]]:
-        most_cells = min(len(codes[0]) // 2, 2**14)
+    def joint_keys(codes: Sequence[np.ndarray], inputs: Sequence[int], most_cells: int = 0) -> Iterator[tuple]:
+        most_cells = most_cells or min(len(codes[0]) // 2, 2**14)
         waiting = sorted((widths[no], slot) for slot, no in enumerate(inputs))
         while waiting:
             width, slot = waiting.pop()
@@ -213,10 +274,10 @@ def _talliers(widths: Sequence[int]) -> tuple[Callable, Callable]:
         # As one complex number, the counts of both classes are summed in one step.
         pairs = table.view(complex)
         for width, slot in joined[:0:-1]:
-            pairs = pairs.reshape(width, -1)
-            out[slot, : 2 * width] = np.add.reduce(pairs, 1).view(float)
-            pairs = np.add.reduce(pairs)
-        out[joined[0][1], : 2 * len(pairs)] = pairs.view(float)
+            pairs = pairs.reshape(*table.shape[:-1], width, -1)
+            out[slot, : 2 * width] = np.add.reduce(pairs, -1).view(float)
+            pairs = np.add.reduce(pairs, -2)
+        out[joined[0][1], : 2 * joined[0][0]] = pairs.view(float)
 
     def tally_node(codes: np.ndarray, rows: np.ndarray, copies: np.ndarray, inputs: list[int], out: np.ndarray) -> None:
         weights = copies.take(rows, mode="wrap").astype(float)
@@ -238,39 +299,74 @@ def _talliers(widths: Sequence[int]) -> tuple[Callable, Callable]:
                 read_margins(table, joined, counts)
             yield from [counts] if second is None else [counts % 2**26, counts // 2**26]
 
-    return tally_node, tally_roots
+    def full_tallier(codes: np.ndarray) -> Callable:
+        def joints(start: int, rows: int) -> Iterator[tuple]:
+            return zip(*joint_keys(codes[:, start : start + rows], range(len(codes)), 2**11))
+
+        first_keys, cells, joined = joints(0, 1)
+        # With a row's keys side by side, they are all fetched from memory at once.
+        by_row = np.empty((codes.shape[1], len(cells)), np.result_type(*first_keys))
+        for start in range(0, len(by_row), 2**13):
+            np.stack(next(joints(start, 2**13)), axis=1, out=by_row[start : start + 2**13])
+        # Tables of one shape have their margins read together.
+        alike, layout = {}, []
+        for table_no, members in enumerate(joined):
+            alike.setdefault(tuple(width for width, _ in members), []).append(table_no)
+        for shape, table_nos in alike.items():
+            slots = np.array([joined[table_no] for table_no in table_nos])[..., 1].T
+            layout.append((table_nos, list(zip(shape, slots))))
+
+        def tally_fully(rows: np.ndarray, copies: np.ndarray) -> np.ndarray:
+            tables, counts = np.zeros((len(cells), max(cells)), np.int32), np.zeros((len(codes), size), np.int32)
+            for start in range(0, len(rows), 2**12):
+                part = rows[start : start + 2**12]
+                weights = copies.take(part, mode="wrap").astype(np.int32)
+                for table, keys in zip(tables, by_row.take(part, axis=0, mode="wrap").T):
+                    np.add.at(table, keys, weights)
+            for table_nos, members in layout:
+                read_margins(tables[table_nos, : cells[table_nos[0]]].astype(float), members, counts)
+            return counts
+
+        return tally_fully
+
+    return tally_node, tally_roots, full_tallier
 
 
 def _counter(
     binned: BinnedRows, input_nos: list[int], frontiers: Broadcast, groups: int, seed: int, at_roots: bool
 ) -> Callable:
-    """From the blocks of one slab to its compressed histograms for one group of trees; ``at_roots``, of all inputs."""
+    """From the blocks of some slabs to compressed histograms for one group of trees; ``at_roots``, of all inputs."""
     candidates, copies = _candidate_draw(len(input_nos), seed), _bootstrap_draw(seed)
     stored_inputs, code_type = len(binned.edges), binned.code_type
     widths = [len(binned.edges[input_no]) + 1 for input_no in input_nos]
-    route, tally, (_, tally_roots) = _router(), _level_tallier(widths), _talliers(widths)
-
-    def tally_level(codes: np.ndarray, tree: int, slab: int) -> np.ndarray:
-        routes, nodes, paths, _, largest, has_most = frontiers.value[tree]
-        weights = copies(tree, slab, codes.shape[1])
-        members = route(codes, weights > 0, routes, int(nodes[largest]), has_most)
-        return tally(codes, [members[node] for node in nodes.tolist()], weights, candidates(tree, paths))
+    route, tally, (_, tally_roots, full_tallier) = _router(), _level_tallier(widths), _talliers(widths)
+
+    def tally_levels(codes: np.ndarray, trees: list[int], bootstraps: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+        exceeding = lru_cache(384)(lambda no, cut: np.packbits(codes[no] > 2 * cut + 1))
+        tally_fully = full_tallier(codes)
+        for tree, weights in zip(trees, bootstraps):
+            routes, nodes, paths, _, largest, has_most, smaller, is_large = frontiers.value[tree]
+            is_plain = ~np.isin(nodes // 2, smaller // 2)
+            wanted = [*smaller.tolist(), *nodes[is_plain].tolist()]
+            members = route(codes, weights > 0, routes, int(nodes[largest]), has_most, wanted, is_large, exceeding)
+            full = [tally_fully(rows, weights) for rows in members[: len(smaller)]]
+            plain = tally(codes, members[len(smaller) :], weights, candidates(tree, paths[is_plain]))
+            yield np.concatenate([*full, plain], axis=None)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = []
+        blocks, slab_rows = [], Counter()
         for batch in batches:
-            slab, group = batch["slab"][0].as_py(), batch["group"][0].as_py()
-            for block in batch["codes"]:
+            group = batch["group"][0].as_py()
+            for slab, block in zip(batch["slab"].to_pylist(), batch["codes"]):
                 blocks.append(np.frombuffer(block.as_buffer(), code_type).reshape(stored_inputs, -1)[input_nos])
+                slab_rows[slab] += blocks[-1].shape[1]
         if not blocks:
             return
         codes = np.concatenate(blocks, axis=1)
         blocks.clear()
         trees = list(frontiers.value)[group::groups]
-        if at_roots:
-            tallies = tally_roots(codes, (copies(tree, slab, codes.shape[1]) for tree in trees))
-        else:
-            tallies = (tally_level(codes, tree, slab) for tree in trees)
+        bootstraps = (np.concatenate([copies(tree, *slab) for slab in slab_rows.items()]) for tree in trees)
+        tallies = tally_roots(codes, bootstraps) if at_roots else tally_levels(codes, trees, bootstraps)
         for tree, counts in zip(trees, tallies):
             packed = pa.compress(counts.astype(np.int32, copy=False), "zstd", asbytes=True)
             yield pa.record_batch({"tree": pa.array([tree], pa.int32()), "counts": [packed]})
@@ -286,12 +382,19 @@ def _chooser(
     class_weights: np.ndarray,
     leaf_sizes: Sequence[int],
     seed: int,
+    parents: Broadcast | None = None,
+    most_kept: int = 0,
 ) -> Callable:
-    """From every slab's histograms for one tree to the best split of each node, for each leaf size.
+    """From every task's histograms for one tree to the best split of each node, for each leaf size.
 
     The first level also gives the compressed histograms of its ``root``, which later ones get back in ``roots``.
+    Those of the ``most_kept`` largest splits are ``kept``, and the next level gets them back in ``parents``.
     """
-    candidates, split_type = _candidate_draw(inputs, seed), _SPLIT
+    candidates, split_type, least_share = _candidate_draw(inputs, seed), _SPLIT, _LEAST_KEPT_SHARE
+    full_size = inputs * 2 * bins
+
+    def unpacked(histograms: bytes) -> np.ndarray:
+        return np.frombuffer(pa.decompress(histograms, 8 * full_size, "zstd"), np.int64).reshape(inputs, -1)
 
     def impurity(counts: np.ndarray) -> np.ndarray:
         others, frauds = counts[..., 0] * class_weights[0], counts[..., 1] * class_weights[1]
@@ -299,18 +402,23 @@ def _chooser(
 
     def choose(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = key[0].as_py()
-        _, nodes, paths, users, largest, has_most = frontiers.value[tree]
-        input_nos, root = candidates(tree, paths), b""
-        counts = np.zeros((input_nos.size if roots else inputs) * bins * 2, np.int64)
+        _, nodes, paths, users, largest, has_most, smaller, _ = frontiers.value[tree]
+        input_nos, counted = candidates(tree, paths), smaller if roots else nodes
+        is_plain = ~np.isin(nodes // 2, counted // 2)
+        sums = np.zeros(len(counted) * full_size + input_nos[is_plain].size * 2 * bins, np.int64)
         for batch in batches:
             for packed in batch["counts"]:
-                counts += np.frombuffer(pa.decompress(packed.as_buffer(), 4 * counts.size, "zstd"), np.int32)
-        counts = counts.reshape(len(nodes), -1, 2 * bins)
-        if not roots:
-            root, counts = pa.compress(counts, "zstd", asbytes=True), counts[0, input_nos]
-        elif has_most:
-            at_root = np.frombuffer(pa.decompress(roots.value[tree], 8 * inputs * 2 * bins, "zstd"), np.int64)
-            counts[largest] = at_root.reshape(inputs, -1)[input_nos[largest]] - counts[largest]
+                sums += np.frombuffer(pa.decompress(packed.as_buffer(), 4 * sums.size, "zstd"), np.int32)
+        of_counted, of_plain = np.split(sums, [len(counted) * full_size])
+        full = dict(zip(counted.tolist(), of_counted.reshape(-1, inputs, 2 * bins)))
+        full |= {node ^ 1: unpacked(parents.value[tree][node // 2]) - full[node] for node in smaller.tolist()}
+        at_root = unpacked(roots.value[tree]) if roots else full[0]
+        counts = np.empty((*input_nos.shape, 2 * bins), np.int64)
+        counts[is_plain] = of_plain.reshape(-1, *counts.shape[1:])
+        for place in np.flatnonzero(~is_plain):
+            counts[place] = full[nodes[place]][input_nos[place]]
+        if has_most:
+            counts[largest] = at_root[input_nos[largest]] - counts[largest]
         left = counts.reshape(-1, bins, 2).cumsum(axis=1).reshape(len(nodes), -1, 2)
         whole = left[:, -1:]
         right = whole - left
@@ -327,7 +435,15 @@ def _chooser(
         splits["node"], splits["path"], splits["users"] = nodes[at], paths[at], chosen_by[at, cut]
         splits["input_no"], splits["bin"] = input_nos[at, cut // bins], cut % bins
         splits["counts"] = np.stack([left[at, cut], right[at, cut]], axis=1)
-        found = {"first_counts": [whole[0, 0]], "root": [root], "splits": [splits.tobytes()]}
+        sizes = splits["counts"].sum(axis=(1, 2)) * ~is_plain[at]
+        large = [int(no) for no in np.argsort(-sizes)[:most_kept] if sizes[no] > least_share * at_root[0].sum()]
+        kept = [(no, pa.compress(full[nodes[at[no]]], "zstd", asbytes=True)) for no in large]
+        found = {
+            "first_counts": [whole[0, 0]],
+            "root": [b"" if roots else pa.compress(at_root, "zstd", asbytes=True)],
+            "splits": [splits.tobytes()],
+            "kept": pa.array([kept], pa.map_(pa.int32(), pa.binary())),
+        }
         yield pa.record_batch({"tree": pa.array([tree], pa.int32()), **found})
 
     return choose
@@ -345,22 +461,27 @@ def grow_saplings(
     """Grow trees on some of the binned inputs. A split names its input by its place in ``input_nos``."""
     spark = binned.blocks.sparkSession
     cores, bins = spark.sparkContext.defaultParallelism, max(len(binned.edges[no]) + 1 for no in input_nos)
+    shares = math.ceil(binned.slabs / _SLABS_PER_TASK)
     # Where slabs alone would leave cores idle, several tasks share the trees of each.
-    groups = min(range(1, cores + 1), key=lambda n: math.ceil(n * binned.slabs / cores) * (trees / n + _TREES_PER_READ))
-    work = binned.blocks.crossJoin(spark.range(groups, numPartitions=groups).toDF("group").hint("shuffle_replicate_nl"))
+    groups = min(range(1, cores + 1), key=lambda n: math.ceil(n * shares / cores) * (trees / n + _TREES_PER_READ))
+    group_nos = spark.range(groups, numPartitions=groups).toDF("group").hint("shuffle_replicate_nl")
+    work = binned.blocks.coalesce(shares).crossJoin(group_nos)
     mergers = min(trees, max(cores, binned.slabs))
+    most_kept = _MOST_KEPT_COUNTS // (2 * trees * sum(len(binned.edges[no]) + 1 for no in input_nos))
     saplings, roots = [Sapling() for _ in range(trees)], None
     for depth in range(max(1, max_depth)):
         frontiers = {tree: sapling.frontier(leaf_sizes) for tree, sapling in enumerate(saplings)}
         if not (growing := {tree: tuple(frontier) for tree, frontier in frontiers.items() if len(frontier.nodes)}):
             break
         shared = spark.sparkContext.broadcast(growing)
-        choose = _chooser(len(input_nos), bins, shared, roots, class_weights, leaf_sizes, seed)
+        parents = spark.sparkContext.broadcast({tree: saplings[tree].kept for tree in growing})
+        to_keep = most_kept if depth + 1 < max_depth else 0
+        choose = _chooser(len(input_nos), bins, shared, roots, class_weights, leaf_sizes, seed, parents, to_keep)
         chosen = (
             work.mapInArrow(_counter(binned, input_nos, shared, groups, seed, depth == 0), "tree int, counts binary")
             .repartitionById(mergers, F.col("tree"))
             .groupBy("tree")
-            .applyInArrow(choose, "tree int, first_counts array<bigint>, root binary, splits binary")
+            .applyInArrow(choose, _CHOSEN)
             .toArrow()
             .to_pylist()
         )
@@ -369,8 +490,10 @@ def grow_saplings(
             if not sapling.levels:
                 sapling.root_counts = np.array(row["first_counts"])
             sapling.levels.append(np.frombuffer(row["splits"], _SPLIT))
+            sapling.kept = dict(row["kept"])
         roots = roots or spark.sparkContext.broadcast({row["tree"]: row["root"] for row in chosen})
         shared.unpersist()
+        parents.destroy()
     if roots:
         roots.unpersist()
     return saplings

@@ -11,7 +11,7 @@ it may be collected and broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property, reduce
 
 import numpy as np
@@ -30,6 +30,9 @@ _NODES = "grove int, tree int, node int, input_no int, threshold double, left in
 # Sifting costs a little for every node, walking more for every level. Deeper trees have too many nodes to sift.
 MOST_SIFTED_LEVELS = 12
 
+# Arrow batches are joined until they have this many rows, since every level of every tree has a fixed cost too.
+ROWS_SIFTED_AT_ONCE = 30_000
+
 
 def _saved_nodes(spark: SparkSession, grove: RandomForestClassificationModel, number: int, folder: str) -> DataFrame:
     grove.save(f"{folder}/{number}")
@@ -167,10 +170,9 @@ class Trees:
 
     def _sift(self, inputs: Column) -> Column:
         """The vote of :meth:`_walk`, from sets of rows that are held as one bit a row."""
-        shared = self._sieves
+        shared, rows_at_once = self._sieves, ROWS_SIFTED_AT_ONCE
 
-        @F.arrow_udf("double")
-        def sift_rows(batch: pa.Array) -> pa.Array:
+        def sift(batch: pa.Array) -> pa.Array:
             (comparisons, sieves), size = shared.value, len(batch)
             values = batch.flatten().to_numpy().reshape(size, -1).T.astype(float, order="C")
             exceeds = np.zeros((len(comparisons), (size + 63) // 64), np.uint64)
@@ -194,6 +196,17 @@ class Trees:
                 total += votes.take(paths, mode="wrap")
             return pa.array(total / len(sieves))
 
+        @F.arrow_udf("double")
+        def sift_rows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            waiting = []
+            for batch in batches:
+                waiting.append(batch)
+                if sum(map(len, waiting)) >= rows_at_once:
+                    yield sift(pa.concat_arrays(waiting))
+                    waiting.clear()
+            if waiting:
+                yield sift(pa.concat_arrays(waiting))
+
         return sift_rows(inputs)
 
     def _walk(self, inputs: Column, explain: bool) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from fraudsieve.operators.triage import TRIAGE_COLUMNS, build_queue, triage, wit
 from fraudsieve.plans.ingest import load_own_files
 from fraudsieve.plans.sql_monitoring import SCORED_TABLE
 from fraudsieve.schema import FILE_COLUMNS, numeric_columns, raw_inputs_in
-from fraudsieve.session import small_table
+from fraudsieve.session import run_together, small_table
 from fraudsieve.sources import storage
 from fraudsieve.sources.scratch import checkpoint, new_folder
 from fraudsieve.sources.tables import export_csv, publishing, read_table, spread, write_table
@@ -90,14 +91,19 @@ def run_monitoring(
 
         scored_path = f"{folder}/{SCORED_TABLE}"
         scored = write_table(triage(held_out.where(F.col("split") == TEST), threshold, further_inputs), scored_path)
-        queue = build_queue(scored)
+        rankings = (
+            partial(build_queue, scored),
+            partial(headline_numbers, split, model.preprocessing.cutoffs, held_out, threshold),
+            partial(precision_recall_points, scored),
+        )
+        queue, summary, curve = run_together(spark, lambda rank: rank(), rankings)
         tables = {
             **report_tables(scored, queue, sweep, threshold),
             "feature_importance": impurity_importance(spark, model),
-            "run_summary": headline_numbers(split, model.preprocessing.cutoffs, held_out, threshold),
+            "run_summary": summary,
             "classification_report": evaluation.report_classes(scored, threshold),
             "confusion_matrix": evaluation.confusion_cells(scored, threshold),
-            "precision_recall_points": precision_recall_points(scored),
+            "precision_recall_points": curve,
             "input_columns": small_table(spark, columns, "delivered string, role string, name string").coalesce(1),
         }
         answers = monitoring_sql.ask_all(spark, f"parquet.`{scored_path}`")

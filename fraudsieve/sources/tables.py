@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudsieve.schema import TABLE_SCHEMAS
-from fraudsieve.session import run_together
+from fraudsieve.session import by_default, run_together
 from fraudsieve.sources import storage
 from fraudsieve.sources.commits import Releases
 
@@ -21,6 +21,9 @@ _CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 # An empty field is null either way; naming another null value keeps a quoted empty text from being one too.
 _STRICT_READING = {"enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0"}
 
+# Spark would compile the scan of a wider table into one long method, which runs slowly the first time.
+_UNFUSED_WIDE_SCANS = {"spark.sql.codegen.maxFields": "50"}
+
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a data folder keeps an input table: ``<name>.parquet``, a file or a folder of files."""
@@ -74,7 +77,8 @@ def export_csv(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFr
         table.write.mode("overwrite").options(**_CSV_FORMAT).csv(path)
         return spark.read.schema(table.schema).options(**_CSV_FORMAT, **_STRICT_READING).csv(path)
 
-    return dict(zip(tables, run_together(spark, export, tables)))
+    with by_default(spark, _UNFUSED_WIDE_SCANS):
+        return dict(zip(tables, run_together(spark, export, tables)))
 
 
 def publish_table(spark: SparkSession, name: str, path: str) -> None:

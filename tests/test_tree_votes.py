@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fraudsieve.model.trees import MOST_SIFTED_LEVELS, Trees
+from fraudsieve.model.trees import MOST_SIFTED_LEVELS, ROWS_SIFTED_AT_ONCE, Trees
 from fraudsieve.session import small_table
 
 
@@ -47,3 +47,13 @@ def test_votes_are_exact_and_only_very_deep_trees_are_walked(spark, monkeypatch,
     scored = rows.withColumn("vote", trees.probability(F.col("inputs"))).collect()
     assert trees.depth == max(depths)
     assert [row.vote for row in scored] == [mean_vote(forest, row.inputs) for row in scored]
+
+
+def test_batches_sifted_together_keep_each_vote_with_its_row(spark):
+    forest = [ragged_tree(random.Random(tree), tree, 6) for tree in range(2)]
+    trees = Trees(spark, pa.Table.from_pylist([node for nodes in forest for node in nodes]))
+    inputs = F.array(*(F.expr(f"double(pmod(hash(id, {no}), 5))") for no in range(8)))
+    rows = spark.range(ROWS_SIFTED_AT_ONCE + 10_003, numPartitions=1).select(inputs.alias("inputs"))
+    scored = rows.withColumn("vote", trees.probability(F.col("inputs"))).toArrow().to_pydict()
+    assert scored["vote"] == [mean_vote(forest, row) for row in scored["inputs"]]
+    assert len(scored["vote"]) == ROWS_SIFTED_AT_ONCE + 10_003
